@@ -1,76 +1,71 @@
-"""The cleaning rules that need nothing but the line itself. They work on streams too.
+"""One row per transaction out of an extract that delivers some lines several times."""
 
-A screened line carries up to three versions of a field: ``raw_<field>`` is the text as
-delivered, ``reported_<field>`` is that text read as its type, and ``<field>`` is the cleaned
-value. Jobs select what they need and Spark never computes the rest.
-"""
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleaning.money import reconcile
-from tillhouse.functions.parsing import parse
-from tillhouse.functions.text import payment_method, title_case
+from tillhouse.cleaning.screening import screen
+from tillhouse.operators.rows import select_computed
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
-from tillhouse.schemas import FIELD_TYPES, LABEL_COLUMNS, RAW_COLUMNS
-
-# Fields that are taken exactly as delivered.
-VERBATIM_FIELDS = (
-    "transaction_id", "order_id", "customer_id", "store_id", "store_name", "country",
-    "product_id", "sales_representative", "promotion_code",
-)
-
-# Typed fields that a later rule may correct.
-CORRECTABLE_FIELDS = (
-    "customer_age", "quantity", "discount_percentage", "sales_amount", "profit", "delivery_days",
-)
-
-
-def typed_name(field: str) -> str:
-    """The column of a screened line that holds ``field`` as it was read, before any repair."""
-    return f"reported_{field}" if field in CORRECTABLE_FIELDS else field
-
-
-def read_fields(raw: DataFrame) -> DataFrame:
-    """Type the dates, times and numbers, and give the labels one spelling each."""
-    rewritten = [name for name in RAW_COLUMNS if name not in VERBATIM_FIELDS]
-    return raw.select(
-        *[name for name in raw.columns if name not in rewritten],
-        *[F.expr(f"{name} AS raw_{name}") for name in rewritten],
-        *[parse(F.col(name), kind).alias(typed_name(name)) for name, kind in FIELD_TYPES.items()],
-        *[title_case(F.col(name)).alias(name) for name in LABEL_COLUMNS],
-        payment_method(F.col("payment_method")).alias("payment_method"),
-    )
+from tillhouse.schemas import RAW_COLUMNS
+
+KEY = "transaction_id"
 
 
-def flag_status(lines: DataFrame) -> DataFrame:
-    """Add the business flags. They are null where the status or return flag leaves them open.
+def spread_if_small(raw: DataFrame) -> DataFrame:
+    """Use all cores on an extract that is read by fewer tasks than there are cores.
 
-    Cancelled lines keep their amounts and are left out of revenue by ``is_net_revenue``. Where
-    the return flag and the status disagree, both are kept and the line is marked.
+    The shuffle is the one that removing copies needs anyway, only earlier. A larger extract is
+    left alone, so that it is narrowed and its copies are merged before they are shuffled.
     """
-    cancelled = F.col("order_status") == "Cancelled"
-    status_returned = F.col("order_status") == "Returned"
-    flagged_returned = F.col("return_flag") == "Yes"
-    return lines.withColumns(
-        {
-            "is_cancelled": cancelled,
-            "is_returned": flagged_returned | status_returned,
-            "status_return_mismatch": flagged_returned & ~status_returned,
-            "is_net_revenue": ~cancelled,
-        }
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.select(KEY).rdd.getNumPartitions() < cores:
+        return raw.repartition(cores, KEY)
+    return raw
+
+
+def merge_copies(raw: DataFrame) -> DataFrame:
+    """One row per transaction and its number of ``copies``. Rows that share an id must be equal."""
+    return spread_if_small(raw).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+
+
+def least_version(raw: DataFrame) -> DataFrame:
+    """Like :func:`merge_copies`, where rows that share an id may differ.
+
+    The least is kept, comparing column by column with null first. That depends on the values
+    alone, not on the files or the order that they came in.
+    """
+    versions = raw.groupBy(KEY).agg(
+        F.min(F.struct(*RAW_COLUMNS[1:])).alias("least"), F.count("*").alias("copies")
     )
+    return versions.select(KEY, "least.*", "copies")
 
 
-def screen(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Apply every single-line rule. Columns beyond the 36 raw ones pass through."""
-    return raw.transform(read_fields).transform(reconcile, rules).transform(flag_status)
+class Lines:
+    """The screened lines of an extract, each transaction once.
 
+    Jobs name the columns that they need. Only those are read and computed, and only those go
+    through the shuffle that removes copies. ``has_copies=False`` skips that shuffle for a table
+    that has been deduplicated already.
+    """
 
-def unreadable_fields() -> Column:
-    """How many of a screened line's values were present but could not be read."""
-    lost = [
-        (F.col(f"raw_{name}").isNotNull() & F.col(typed_name(name)).isNull()).cast("int")
-        for name in FIELD_TYPES
-    ]
-    return sum(lost[1:], lost[0])
+    def __init__(
+        self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, has_copies: bool = True
+    ):
+        self.raw = raw
+        self.rules = rules
+        self.has_copies = has_copies
+
+    @cached_property
+    def _screened(self) -> DataFrame:
+        return screen(spread_if_small(self.raw) if self.has_copies else self.raw, self.rules)
+
+    def select(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """``transaction_id`` and the given columns of the lines that meet ``where``."""
+        rows = self.select_with_copies(*columns, where=where)
+        return rows.distinct() if self.has_copies else rows
+
+    def select_with_copies(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """Like :meth:`select` without its shuffle, for work that copies cannot affect."""
+        return select_computed(self._screened, [KEY], columns, where)

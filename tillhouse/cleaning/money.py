@@ -2,20 +2,22 @@
 
 A sound line satisfies ``charge = quantity x price x (1 - discount)`` and
 ``profit = charge - cost``. Where one equation fails, the other one is the witness that says
-which field is wrong. Each step reads ``reported_*`` columns and adds its own, so the figures
-as delivered stay on the row. A null input leaves a flag null and a value as reported.
+which field is wrong. Each step is a set of new columns, built on ``reported_*`` columns and on
+earlier steps, so the figures as delivered stay on the row. A null input leaves a flag null and
+a value as reported.
 """
 
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money, percent_of, rounded_ratio
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
+from tillhouse.schemas import CLEAN_TYPES
 
-AMOUNT = "decimal(14,2)"
+Step = dict[str, Column]
 
 
 def line_amount(quantity: Column, unit_price: Column, discount: Column) -> Column:
@@ -32,104 +34,97 @@ def profit_agrees(charge: Column, profit: Column, rules: CleaningRules = DEFAULT
     return F.abs(charge - F.col("cost_amount") - profit) <= F.lit(rules.profit_tolerance)
 
 
-def flag_faults(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``is_bad_qty``, ``is_bad_disc`` and ``profit_confirms_sales``."""
-    return lines.withColumns(
-        {
-            "is_bad_qty": F.col("reported_quantity") <= 0,
-            "is_bad_disc": is_off_tier(F.col("reported_discount_percentage"), rules),
-            "profit_confirms_sales": profit_agrees(
-                F.col("reported_sales_amount"), F.col("reported_profit"), rules
-            ),
-        }
-    )
+def was_recomputed(field: str) -> Column:
+    """Whether reconciliation replaced the reported ``sales_amount`` or ``profit``."""
+    return F.col(field) != F.col(f"reported_{field}")
+
 
+def _corrected(field: str, condition: Column, replacement: Column) -> Step:
+    """``field`` as reported, except where the condition holds."""
+    clean_type = CLEAN_TYPES[field]
+    reported = F.col(f"reported_{field}").cast(clean_type)
+    return {field: F.when(condition, replacement.cast(clean_type)).otherwise(reported)}
 
-def repair_quantity(lines: DataFrame) -> DataFrame:
-    """Add ``quantity``: an impossible one is worked back from a charge that profit confirms."""
+
+def flag_faults(rules: CleaningRules) -> Step:
+    """Mark impossible quantities and discounts, and charges that cost and profit confirm."""
+    return {
+        "is_bad_qty": F.col("reported_quantity") <= 0,
+        "is_bad_disc": is_off_tier(F.col("reported_discount_percentage"), rules),
+        "profit_confirms_sales": profit_agrees(
+            F.col("reported_sales_amount"), F.col("reported_profit"), rules
+        ),
+    }
+
+
+def repair_quantity() -> Step:
+    """Work an impossible quantity back from a confirmed charge."""
     price, discount = F.col("unit_price"), F.col("reported_discount_percentage")
     repairable = (
         F.col("is_bad_qty") & F.col("profit_confirms_sales") & (price > 0) & (discount < 100)
     )
     pieces = rounded_ratio(F.col("reported_sales_amount") * 100, price * (100 - discount), places=0)
-    return lines.withColumn(
-        "quantity", F.when(repairable, pieces.cast("bigint")).otherwise(F.col("reported_quantity"))
-    )
+    return _corrected("quantity", repairable, pieces)
 
 
-def repair_discount(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``discount_percentage``: an off-tier one becomes the tier nearest to the charge.
+def repair_discount(rules: CleaningRules) -> list[Step]:
+    """Move an off-tier discount to the tier nearest to what a confirmed charge implies.
 
-    The discount that the charge implies is compared with the midpoints between tiers, cross-
-    multiplied so that no division blurs a tie. A tie goes to the lower tier. Without a positive
-    quantity and a price nothing is implied, and the discount becomes null.
+    The share of the list value that was paid is compared with the midpoints between tiers; it
+    has enough places that only a true tie looks like one, and that goes to the lower tier.
+    Without a positive quantity and a price nothing is implied, and the discount becomes null.
     """
     repairable = F.col("is_bad_disc") & F.col("profit_confirms_sales")
-    list_value = F.when(
-        repairable & (F.col("quantity") > 0) & (F.col("unit_price") != 0),
-        (F.col("quantity") * F.col("unit_price")).cast("decimal(26,2)"),
-    )
-    charge = F.col("reported_sales_amount")
-    staged = lines.withColumns(
-        {
-            "_list_value": F.abs(list_value),
-            "_charge": F.when(F.col("unit_price") < 0, -charge).otherwise(charge),
-        }
+    list_value = (F.col("quantity") * F.col("unit_price")).cast("decimal(22,2)")
+    implied = F.when(
+        repairable & (F.col("quantity") > 0), F.try_divide("reported_sales_amount", list_value)
     )
+    paid_share = F.col("implied_paid_share")
     tiers = sorted(rules.discount_tiers)
-    nearest = F.when(F.col("_list_value").isNull(), None)
+    nearest = F.when(paid_share.isNull(), None)
     for tier, next_tier in pairwise(tiers):
-        paid_at_midpoint = F.lit(1 - Decimal(tier + next_tier) / 200)
-        nearest = nearest.when(F.col("_charge") >= F.col("_list_value") * paid_at_midpoint, tier)
-    discount = F.when(repairable, nearest.otherwise(tiers[-1]).cast("decimal(6,2)")).otherwise(
-        F.col("reported_discount_percentage")
-    )
-    return staged.withColumn("discount_percentage", discount).drop("_list_value", "_charge")
+        nearest = nearest.when(paid_share >= 1 - Decimal(tier + next_tier) / 200, tier)
+    return [
+        {"implied_paid_share": implied},
+        _corrected("discount_percentage", repairable, nearest.otherwise(tiers[-1])),
+    ]
 
 
-def settle_charge(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``calc_amount``, ``sales_amount`` and ``is_unresolved_amount``.
+def settle_charge(rules: CleaningRules) -> list[Step]:
+    """Replace a charge that strays from the calculated amount, if cost and profit vouch for that.
 
-    A charge that strays from the calculated amount is replaced if cost and profit vouch for the
-    calculation. If they do not, it is kept and the line is flagged for an analyst.
+    If they do not, the charge is kept and the line is flagged for an analyst.
     """
-    calculated, charge = F.col("calc_amount"), F.col("reported_sales_amount")
-    gap = F.abs(charge - calculated)
-    strays = (gap > F.lit(rules.amount_tolerance)) & (
-        gap > F.abs(calculated) * F.lit(rules.relative_tolerance)
-    )
-    vouched_for = profit_agrees(calculated, F.col("reported_profit"), rules)
-    return lines.withColumn(
-        "calc_amount",
-        line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_percentage")),
-    ).withColumns(
+    expected = line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_percentage"))
+    calculated = F.col("calc_amount")
+    allowed = F.greatest(F.abs(calculated) * rules.relative_tolerance, F.lit(rules.amount_tolerance))
+    strays, vouched_for = F.col("charge_strays"), F.col("profit_confirms_calc")
+    return [
+        {"calc_amount": expected},
+        {
+            "charge_strays": F.abs(F.col("reported_sales_amount") - calculated) > allowed,
+            "profit_confirms_calc": profit_agrees(calculated, F.col("reported_profit"), rules),
+        },
         {
-            "sales_amount": F.when(strays & vouched_for, calculated).otherwise(charge).cast(AMOUNT),
+            **_corrected("sales_amount", strays & vouched_for, calculated),
             "is_unresolved_amount": strays & ~vouched_for,
-        }
-    )
+        },
+    ]
 
 
-def settle_profit(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``profit``: recomputed where it contradicts a charge that is beyond doubt."""
-    charge, reported = F.col("sales_amount"), F.col("reported_profit")
-    wrong = ~F.col("is_unresolved_amount") & ~profit_agrees(charge, reported, rules)
-    return lines.withColumn(
-        "profit", F.when(wrong, charge - F.col("cost_amount")).otherwise(reported).cast(AMOUNT)
-    )
+def settle_profit(rules: CleaningRules) -> Step:
+    """Recompute a profit that contradicts a charge that is beyond doubt."""
+    charge = F.col("sales_amount")
+    wrong = ~F.col("is_unresolved_amount") & ~profit_agrees(charge, F.col("reported_profit"), rules)
+    return _corrected("profit", wrong, charge - F.col("cost_amount"))
 
 
-def reconcile(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def reconciliation(rules: CleaningRules = DEFAULT_RULES) -> list[Step]:
     """All the steps above, in the order in which each needs the last."""
-    return (
-        lines.transform(flag_faults, rules)
-        .transform(repair_quantity)
-        .transform(repair_discount, rules)
-        .transform(settle_charge, rules)
-        .transform(settle_profit, rules)
-    )
-
-
-def was_recomputed(field: str) -> Column:
-    """Whether reconciliation replaced the reported ``sales_amount`` or ``profit``."""
-    return F.col(field) != F.col(f"reported_{field}")
+    return [
+        flag_faults(rules),
+        repair_quantity(),
+        *repair_discount(rules),
+        *settle_charge(rules),
+        settle_profit(rules),
+    ]

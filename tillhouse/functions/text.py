@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 
 _SEPARATOR = r"([^\p{L}\p{N}])"
-_WRONG_CASE = r"(?<![\p{L}\p{N}])\p{Ll}|[\p{L}\p{N}][\p{Lu}\p{Lt}]"
+_WELL_SPELT = r"\A\p{Lu}\p{Ll}*+(?:[ -]\p{Lu}\p{Ll}*+)*+\z"
 
 # Spellings of gender, in lower case, and the label that each stands for.
 GENDERS = {
@@ -23,10 +23,9 @@ def title_case(text: Column) -> Column:
     Spark's ``initcap`` starts a word only after a space, so a space is put after every
     separator and taken out again. Nearly all values are spelt right already and skip this.
     """
-    trimmed = F.trim(text)
-    spaced = F.regexp_replace(trimmed, _SEPARATOR, "$1 ")
+    spaced = F.regexp_replace(F.trim(text), _SEPARATOR, "$1 ")
     recased = F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
-    return F.when(text.rlike(_WRONG_CASE), recased).otherwise(trimmed)
+    return F.when(text.rlike(_WELL_SPELT), text).otherwise(recased)
 
 
 def payment_method(text: Column) -> Column:
@@ -43,3 +42,8 @@ def gender(text: Column) -> Column:
     """The standard label for a keyed-in gender; null if it is not recognised."""
     labels = F.create_map(*[F.lit(word) for pair in GENDERS.items() for word in pair])
     return F.try_element_at(labels, F.lower(F.trim(text)))
+
+
+def names_that_apply(conditions: dict[str, Column]) -> Column:
+    """The names of the conditions that are true, joined with commas; empty if none is."""
+    return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

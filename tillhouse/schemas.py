@@ -1,4 +1,4 @@
-"""Declared layouts of the inputs and of the published tables. Nothing is ever inferred."""
+"""Declared layouts of the inputs and of the published tables."""
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -63,11 +63,28 @@ PRODUCT_ATTRIBUTES = ("product_name", "product_category", "product_subcategory")
 STORE_ATTRIBUTES = ("store_name", "country", "region", "city")
 CUSTOMER_IDENTITY = ("customer_name", "customer_gender", "customer_age")
 
+# The types of cleaned columns. Repaired numbers are wider than reported ones; the rest is text.
+CLEAN_TYPES = {
+    **FIELD_TYPES,
+    "order_time": "string",
+    "quantity": "bigint",
+    "sales_amount": "decimal(14,2)",
+    "profit": "decimal(14,2)",
+    "delivery_days": "double",
+    "date_key": "int",
+    "year": "int",
+    **dict.fromkeys(FLAG_COLUMNS, "boolean"),
+}
+
 
 def text_schema(*columns: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def clean_schema(*columns: str) -> str:
+    return ", ".join(f"{name} {CLEAN_TYPES.get(name, 'string')}" for name in columns)
+
+
 RAW_SCHEMA = text_schema(*RAW_COLUMNS)
 
 FEED_SCHEMA = StructType(
@@ -87,3 +104,8 @@ STORE_REGIONS_SCHEMA = text_schema("store_id", "region_clean")
 DICTIONARY_SCHEMA = text_schema(
     "column_name", "description", "data_type", "example_value", "business_meaning"
 )
+
+CLEAN_SCHEMA = clean_schema(*CLEAN_COLUMNS)
+
+# The stored fact table has one folder per year.
+STORED_FACT_SCHEMA = clean_schema(*FACT_COLUMNS, "year")
