@@ -2,13 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.screening import screen
 from tillhouse.operators.rows import select_computed
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
 from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.sources import inputs
 
 KEY = "transaction_id"
 
@@ -57,6 +58,11 @@ class Lines:
         self.rules = rules
         self.has_copies = has_copies
 
+    @classmethod
+    def of_extract(cls, spark: SparkSession, data_dir: str) -> "Lines":
+        """The lines of the extract in a data folder, under the default rules."""
+        return cls(inputs.read_extract(spark, data_dir))
+
     @cached_property
     def _screened(self) -> DataFrame:
         return screen(spread_if_small(self.raw) if self.has_copies else self.raw, self.rules)

@@ -13,6 +13,11 @@ from tillhouse.schemas import PRODUCT_ATTRIBUTES
 UNKNOWN_CUSTOMER = "Unknown Customer"
 
 
+def region_lookup(store_regions: DataFrame) -> DataFrame:
+    """The region of each listed store. It overrules whatever the store's lines say."""
+    return store_regions.select("store_id", F.col("region_clean").alias("region"))
+
+
 def product_lookup(raw: DataFrame) -> DataFrame:
     """Name, category and subcategory per product, from its named line with the least id.
 

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.cleaning import lookups
 from tillhouse.cleaning.lines import KEY, Lines
 from tillhouse.operators.joins import attach
 from tillhouse.schemas import CLEAN_COLUMNS, CUSTOMER_IDENTITY, PRODUCT_ATTRIBUTES
 from tillhouse.session import checkpoint, in_parallel
+from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 
 
@@ -27,7 +28,7 @@ class Lookup:
 def _regions(sales: "CleanSales") -> DataFrame:
     if sales.store_regions is None:
         raise ValueError("The region of a line comes from the store regions; none were given.")
-    return sales.store_regions.selectExpr("store_id", "region_clean AS region")
+    return lookups.region_lookup(sales.store_regions)
 
 
 def _products(sales: "CleanSales") -> DataFrame:
@@ -69,6 +70,11 @@ class CleanSales:
         self._folder = folder
         self._built: dict[Lookup, DataFrame] = {}
 
+    @classmethod
+    def of_extract(cls, spark: SparkSession, data_dir: str) -> "CleanSales":
+        """The cleaned sales of a data folder, under the default rules."""
+        return cls(Lines.of_extract(spark, data_dir), inputs.read_store_regions(spark, data_dir))
+
     def table(self) -> DataFrame:
         """All 41 columns of the cleaned table."""
         return self.select(*CLEAN_COLUMNS).select(*CLEAN_COLUMNS)

@@ -71,7 +71,9 @@ def _steps(rules: CleaningRules) -> tuple[Step, ...]:
 
 
 def screen(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Apply every single-line rule. Columns beyond the 36 raw ones pass through."""
+    """Apply every single-line rule. Absent raw fields are null, and other columns pass through."""
+    if absent := [name for name in RAW_COLUMNS if name not in raw.columns]:
+        raw = raw.selectExpr("*", *[f"string(NULL) AS {name}" for name in absent])
     lines = raw.toDF(*[raw_name(name) if name in RAW_COLUMNS else name for name in raw.columns])
     for step in _steps(rules):
         lines = lines.withColumns(step)

@@ -38,10 +38,15 @@ def payment_method(text: Column) -> Column:
     )
 
 
+def translate(text: Column, labels: dict[str, str]) -> Column:
+    """The label that a text stands for; null if there is none."""
+    table = F.create_map(*[F.lit(word) for pair in labels.items() for word in pair])
+    return F.try_element_at(table, text)
+
+
 def gender(text: Column) -> Column:
     """The standard label for a keyed-in gender; null if it is not recognised."""
-    labels = F.create_map(*[F.lit(word) for pair in GENDERS.items() for word in pair])
-    return F.try_element_at(labels, F.lower(F.trim(text)))
+    return translate(F.lower(F.trim(text)), GENDERS)
 
 
 def names_that_apply(conditions: dict[str, Column]) -> Column:

@@ -1,0 +1,72 @@
+"""The customer dimension, settled anew for just the customers whom a batch touches."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.cleaning.lines import KEY, Lines
+from tillhouse.incremental.messages import VERSION, as_first_versions, newer_than_stored
+from tillhouse.operators.joins import attach
+from tillhouse.rules import DEFAULT_RULES, CleaningRules
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_IDENTITY, clean_schema, feed_schema
+from tillhouse.session import checkpoint
+from tillhouse.sources.folder import TableFolder
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.warehouse.dimensions import SEGMENT_COLUMNS, dim_customer_of_lines
+
+# The raw fields of a line that say something about its customer.
+EVIDENCE = (KEY, *SEGMENT_COLUMNS, *CUSTOMER_IDENTITY)
+
+
+class LiveCustomers:
+    """A customer dimension in ``folder`` that follows the till feed, and the evidence behind it."""
+
+    def __init__(self, folder: TableFolder, rules: CleaningRules = DEFAULT_RULES):
+        self.rules = rules
+        self.evidence = KeyedTable(folder, "customer_evidence", [KEY], feed_schema(*EVIDENCE, *VERSION))
+        self.dimension = KeyedTable(
+            folder, "live_customers", ["customer_id"], clean_schema("customer_id", *CUSTOMER_ATTRIBUTES)
+        )
+
+    def start_from(self, extract: DataFrame) -> None:
+        """Load an extract, unless an earlier run has done so."""
+        if not self.dimension.exists():
+            self.evidence.load(as_first_versions(extract.select(*EVIDENCE).distinct()))
+            self.dimension.load(self._settled(self.evidence.read()))
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Apply a batch of messages, and return the customers whom it changed.
+
+        A line that moves to another customer touches both. The evidence is stored last: after a
+        stop the batch is still new to it, and so leads to the same customers again.
+        """
+        news = checkpoint(
+            newer_than_stored(batch.select(*EVIDENCE, *VERSION), self.evidence, ["customer_id"])
+        )
+        both = F.explode(F.array("customer_id", "replaced.customer_id")).alias("customer_id")
+        touched = checkpoint(news.select(both).dropna().distinct())
+        standing = attach(self.evidence.read(), touched, ["customer_id"], "left_semi")
+        evidence = standing.join(news, KEY, "left_anti").unionByName(news.drop("replaced"))
+
+        before, after = self.dimension.find(touched), self._settled(checkpoint(evidence))
+        changes = checkpoint(differences(before, after))
+        self.dimension.apply(changes, deleted=F.col("change_type") == "delete")
+        self.evidence.apply(news)
+        return changes
+
+    def _settled(self, evidence: DataFrame) -> DataFrame:
+        return dim_customer_of_lines(Lines(evidence, self.rules, has_copies=False))
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one customer dimension into another."""
+    old, new = (
+        rows.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias(side))
+        for side, rows in (("old", before), ("new", after))
+    )
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        old.join(new, "customer_id", "full")
+        .where("old IS DISTINCT FROM new")
+        .withColumn("shown", F.coalesce("new", "old"))
+        .select("customer_id", change_type.alias("change_type"), "shown.*")
+    )

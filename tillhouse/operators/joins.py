@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 48 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 
 # A salted join cuts its rows into at least this many portions of about equal size.
 MIN_PORTIONS = 1024
@@ -23,41 +24,49 @@ def join_null_safe(
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure what a table of flat columns takes up in a join's hash table."""
-    text = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([str(16 * (len(rows.columns) + 1)), *text])
+    """Measure about what a table takes up in a join's hash table."""
+    lengths = [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in rows.dtypes
+        if "string" in kind
+    ]
+    row_size = " + ".join([str(16 * (len(rows.columns) + 1)), *lengths])
     return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    spread_by: Sequence[str] = ("transaction_id",),
-) -> DataFrame:
-    """Join a lookup with one row per key to a large table, however skewed its keys are.
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table may be broadcast. It is read to find out, so store or checkpoint it."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return size_in_bytes(rows) <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For joins whose keys are spread evenly enough for a plain shuffle to be the fallback."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
 
-    The lookup is measured first, so it should be stored or checkpointed. A small one is
-    broadcast. Otherwise the rows of each busy key are spread over several tasks by a hash of
-    ``spread_by``.
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored or checkpointed lookup to a large table, however skewed its keys are.
+
+    A lookup that measures small is broadcast. Otherwise the join is salted.
     """
-    if size_in_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread_by)
+    return salted_join(rows, lookup, on, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """A shuffle join that gives each busy key, null included, tasks in proportion to its rows."""
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that gives each busy key, null included, tasks in proportion to its rows.
+
+    The salt is a hash of the row, so a task that is run again sends every row the same way.
+    """
     busy = F.broadcast(checkpoint(_busiest_keys(rows, on)))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(side, busy, on, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    spread = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 

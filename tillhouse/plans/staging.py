@@ -32,3 +32,14 @@ def quarantined_records(folder: TableFolder) -> DataFrame:
     """The ``file_name`` and text of every record with too few or too many fields."""
     records = folder.read("delivered_records", _DELIVERED_SCHEMA)
     return records.where("outcome = 'quarantined'").select("file_name", MALFORMED)
+
+
+def delivery_receipts(folder: TableFolder) -> DataFrame:
+    """Per file with records: how many were staged, quarantined, or staged without an id."""
+    staged = F.col("outcome") == "staged"
+    return folder.read("delivered_records", _DELIVERED_SCHEMA).groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.count_if(staged).alias("staged"),
+        F.count_if(~staged).alias("quarantined"),
+        F.count_if(staged & F.isnull("transaction_id")).alias("staged_without_id"),
+    )

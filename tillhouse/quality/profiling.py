@@ -118,3 +118,26 @@ def attribute_conflicts(lines: Lines) -> DataFrame:
         (F.sum("n") - F.max("n")).alias("dissenting_lines"),
     )
     return entities.where("variants > 1")
+
+
+def store_region_coverage(lines: Lines, store_regions: DataFrame) -> DataFrame:
+    """Per store: whether the hand-kept list has it, and how its own lines spell the region.
+
+    An ``unlisted`` store loses its region in cleaning, and its usual spelling suggests the entry
+    to add. An ``idle`` one is listed and has no lines.
+    """
+    spellings = (
+        lines.select("store_id", "raw_region", where=F.col("store_id").isNotNull())
+        .groupBy("store_id", "raw_region")
+        .agg(F.count("*").alias("n"))
+    )
+    listed = F.col("listed_region")
+    stores = spellings.join(store_regions.toDF("store_id", "listed_region"), "store_id", "full")
+    status = F.when(listed.isNull(), "unlisted").when(F.count("n") == 0, "idle").otherwise("listed")
+    return stores.groupBy("store_id", "listed_region").agg(
+        status.alias("status"),
+        F.zeroifnull(F.sum("n")).alias("line_count"),
+        _commonest("raw_region", "n")["raw_region"].alias("usual_spelling"),
+        F.count("raw_region").alias("spellings"),
+        F.sum(F.when(F.col("raw_region") != listed, F.col("n")).otherwise(0)).alias("respelt_lines"),
+    )

@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import percent_of, rounded_percent, total
+from tillhouse.functions import dates
+from tillhouse.functions.arithmetic import percent, percent_of, rounded_percent, total
 from tillhouse.rules import DEEP_MARKDOWN
 
 
@@ -18,6 +19,16 @@ def orders() -> Column:
     return F.count_distinct("customer_id", "order_date").alias("orders")
 
 
+def days_in_month() -> Column:
+    """The number of different days among lines of one month. For one customer, their orders."""
+    return F.bit_count(F.bit_or(dates.day_bit()))
+
+
+def customers() -> Column:
+    """The size of a group that has one row per customer."""
+    return F.count("*").alias("customers")
+
+
 def units_sold() -> Column:
     return F.sum("quantity").alias("units_sold")
 
@@ -40,6 +51,16 @@ def profit_margin_pct() -> Column:
     return rounded_percent("net_profit", "net_revenue").alias("profit_margin_pct")
 
 
+def margin_pct() -> Column:
+    """Like :func:`profit_margin_pct`, unrounded."""
+    return percent("net_profit", "net_revenue").alias("margin_pct")
+
+
+def share_pct(figure: str, *within: str) -> Column:
+    """A row's share of its group. For finished summaries only: a group is seen by one task."""
+    return percent(figure, F.sum(figure).over(Window.partitionBy(*within)))
+
+
 def has_amounts() -> Column:
     return F.expr("sales_amount IS NOT NULL AND profit IS NOT NULL")
 
@@ -56,7 +77,7 @@ def list_value() -> Column:
 
 def markdown() -> Column:
     """What a line's discount gave away, unrounded."""
-    return percent_of(list_value(), F.col("discount_percentage"))
+    return percent_of(list_value(), F.col("discount_percentage")).alias("markdown")
 
 
 def exact_days() -> Column:

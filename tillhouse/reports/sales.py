@@ -19,12 +19,11 @@ def monthly_kpis(star: Star) -> DataFrame:
     customer_months = (
         star.net_lines("customer_id", "order_date", "quantity", "sales_amount", "profit")
         .groupBy(dates.month_start(), "customer_id")
-        .agg(*m.revenue_and_profit(), m.units_sold(), F.bit_or(dates.day_bit()).alias("days"))
+        .agg(*m.revenue_and_profit(), m.units_sold(), m.days_in_month().alias("orders"))
     )
     months = customer_months.groupBy("month_start").agg(
         *m.added_up("net_revenue", "net_profit"),
-        *m.counted_up("units_sold"),
-        F.sum(F.bit_count("days")).alias("orders"),
+        *m.counted_up("units_sold", "orders"),
         F.count("*").alias("active_customers"),
     )
 

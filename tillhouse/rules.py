@@ -14,9 +14,10 @@ MARGIN_FLOOR = Decimal("0.16")
 PEAK_MONTHS = (11, 12)
 BASELINE_MONTH = 10
 
-# The valid range of star ratings, and of delivery days that can be believed.
+# The valid range of star ratings, and the delivery days and discounts that can be believed.
 RATING_SCALE = (1, 5)
 CREDIBLE_DELIVERY_DAYS = (0, 60)
+CREDIBLE_DISCOUNTS = (0, 30)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,5 @@
 """Declared layouts of the inputs and of the published tables."""
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
 # The fields of a till line, in the order in which the tills export them.
 RAW_COLUMNS = (
     "transaction_id", "order_id", "customer_id", "customer_name", "customer_age",
@@ -62,10 +60,15 @@ FACT_COLUMNS = (
 PRODUCT_ATTRIBUTES = ("product_name", "product_category", "product_subcategory")
 STORE_ATTRIBUTES = ("store_name", "country", "region", "city")
 CUSTOMER_IDENTITY = ("customer_name", "customer_gender", "customer_age")
+CUSTOMER_ATTRIBUTES = (*CUSTOMER_IDENTITY, "age_band", "latest_segment")
+
+MESSAGE_TYPES = {"message_id": "bigint", "sent_at": "timestamp"}
 
 # The types of cleaned columns. Repaired numbers are wider than reported ones; the rest is text.
 CLEAN_TYPES = {
+    **MESSAGE_TYPES,
     **FIELD_TYPES,
+    "reported_delivery_days": FIELD_TYPES["delivery_days"],
     "order_time": "string",
     "quantity": "bigint",
     "sales_amount": "decimal(14,2)",
@@ -77,8 +80,12 @@ CLEAN_TYPES = {
 }
 
 
-def text_schema(*columns: str) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+def text_schema(*columns: str) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
+def feed_schema(*columns: str) -> str:
+    return ", ".join(f"{name} {MESSAGE_TYPES.get(name, 'string')}" for name in columns)
 
 
 def clean_schema(*columns: str) -> str:
@@ -87,17 +94,9 @@ def clean_schema(*columns: str) -> str:
 
 RAW_SCHEMA = text_schema(*RAW_COLUMNS)
 
-FEED_SCHEMA = StructType(
-    [StructField("message_id", LongType()), StructField("sent_at", TimestampType()), *RAW_SCHEMA]
-)
+FEED_SCHEMA = feed_schema(*MESSAGE_TYPES, *RAW_COLUMNS)
 
-EXPORT_ARCHIVE_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("delivered_at", TimestampType()),
-        StructField("content", StringType()),
-    ]
-)
+EXPORT_ARCHIVE_SCHEMA = "file_name string, delivered_at timestamp, content string"
 
 STORE_REGIONS_SCHEMA = text_schema("store_id", "region_clean")
 

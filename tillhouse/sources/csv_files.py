@@ -28,9 +28,9 @@ _DIALECT = {
 
 
 def unpack_archive(archive: DataFrame, landing: str) -> None:
-    """Write each archived delivery to ``landing/file_name=<its name>/`` as the file it was."""
+    """Write each archived delivery to ``file_name=<its name>/`` in a new landing folder."""
     files = archive.select("file_name", "content").hint("rebalance", "file_name")
-    files.write.mode("overwrite").partitionBy("file_name").text(landing)
+    files.write.partitionBy("file_name").text(landing)
 
 
 def read_deliveries(
@@ -50,7 +50,7 @@ def read_deliveries(
     text_lines = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     parsed_in_blocks = (
         _join_lines_into_records(text_lines)
-        .select("file_path", F.from_csv("record", _RECORD_SCHEMA.toDDL(), _DIALECT).alias("fields"))
+        .select("file_path", F.from_csv("record", _RECORD_SCHEMA, _DIALECT).alias("fields"))
         .select("file_path", "fields.*")
     )
     records = parsed_whole.unionByName(parsed_in_blocks)

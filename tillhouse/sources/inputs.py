@@ -1,7 +1,6 @@
 """The input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 
@@ -10,7 +9,7 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(input_path(data_dir, table))
 
 
@@ -29,13 +28,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
 
 
-def stream_feed(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The till messages as a stream that picks up new files as they land."""
-    reader = spark.readStream.schema(schemas.FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The till messages as a stream that picks up new files as they land.
+
+    A backlog is worked off in batches of bounded size, by default 128 MB for each core.
+    """
+    limit = bytes_per_batch or spark.sparkContext.defaultParallelism * 128 * 1024 * 1024
+    reader = spark.readStream.schema(schemas.FEED_SCHEMA).option("maxBytesPerTrigger", limit)
     # A stream cannot be opened on a single file, but it can on a pattern that matches one.
     return reader.parquet(input_path(data_dir, "{pos_feed}"))
 
@@ -55,7 +54,7 @@ def read_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "field_dictionary", schemas.DICTIONARY_SCHEMA)
 
 
-def read_hand_kept(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A small table such as the store regions, from a CSV file with a header or from Parquet."""
     reader = spark.read.schema(schema)
     if path.lower().endswith(".csv"):

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.cleaning.lines import Lines
+from tillhouse.cleaning.lookups import resolve_customers
 from tillhouse.functions import dates
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.operators.rows import first_per_key
@@ -75,6 +77,11 @@ def dim_customer(clean: DataFrame, customer_lookup: DataFrame) -> DataFrame:
     )
 
 
+def dim_customer_of_lines(lines: Lines) -> DataFrame:
+    """The customer dimension straight from raw lines, without cleaning their other fields."""
+    return dim_customer(lines.select_with_copies(*SEGMENT_COLUMNS), resolve_customers(lines))
+
+
 def segment_history(clean: DataFrame) -> DataFrame:
     """Each customer's segments as numbered versions, valid from one day up to (not on) another.
 

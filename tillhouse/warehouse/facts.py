@@ -35,15 +35,24 @@ def is_admitted(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
     return ~F.expr(" OR ".join(_breaches(calendar).values()))
 
 
+def is_net_line(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
+    """Whether a cleaned line is admitted and not cancelled."""
+    return is_admitted(calendar) & F.col("is_net_revenue")
+
+
 def as_facts(admitted: DataFrame) -> DataFrame:
     """Cleaned lines that passed :func:`is_admitted`, in the layout of the fact table."""
     return admitted.withColumn("date_key", dates.date_key("order_date")).select(*FACT_COLUMNS)
 
 
+def reasons(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
+    """The names of the constraints that a cleaned line breaks."""
+    return names_that_apply(line_violations(calendar)).alias("reasons")
+
+
 def as_rejects(rejected: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Cleaned lines that failed :func:`is_admitted`, with the constraints broken as ``reasons``."""
-    reasons = names_that_apply(line_violations(calendar))
-    return rejected.select(*SOURCE_COLUMNS, reasons.alias("reasons"))
+    return rejected.select(*SOURCE_COLUMNS, reasons(calendar))
 
 
 def write_facts(facts: DataFrame, folder: TableFolder) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.functions import dates
 from tillhouse.operators.joins import attach
 from tillhouse.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, CleaningRules
 from tillhouse.schemas import (
-    CUSTOMER_IDENTITY,
+    CUSTOMER_ATTRIBUTES,
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
     STORED_FACT_SCHEMA,
@@ -28,10 +28,12 @@ from tillhouse.session import checkpoint_all
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import dimensions
-from tillhouse.warehouse.facts import is_admitted
+from tillhouse.warehouse.facts import is_admitted, is_net_line
+
+ORDER = ("customer_id", "order_date")
 
 ATTRIBUTES_BY_ENTITY = {
-    "customer": (*CUSTOMER_IDENTITY, "age_band", "latest_segment"),
+    "customer": CUSTOMER_ATTRIBUTES,
     "product": PRODUCT_ATTRIBUTES,
     "store": STORE_ATTRIBUTES,
 }
@@ -64,8 +66,21 @@ class Star(ABC):
 
     def screened_net_lines(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """The net lines with screened columns that the fact table does not keep."""
-        is_net_line = is_admitted(self.calendar) & F.col("is_net_revenue")
-        return self.lines.select(*columns, where=_both(is_net_line, where))
+        return self.lines.select(*columns, where=_both(is_net_line(self.calendar), where))
+
+    def combinations(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """The different combinations of the given columns among the fact rows."""
+        return self.facts(*columns, where=where).select(*columns).distinct()
+
+    @property
+    def named_products(self) -> DataFrame:
+        """The product dimension, perhaps without the products whose attributes are all null."""
+        return self.dim_product
+
+    @property
+    def customer_identities(self) -> DataFrame:
+        """The customer dimension, perhaps without the latest segment."""
+        return self.dim_customer
 
     def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer, product and store attributes to fact rows that carry those ids.
@@ -160,6 +175,20 @@ class ExtractStar(Star):
     def facts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         return self._sales.select(*columns, where=_both(is_admitted(self.calendar), where))
 
+    def combinations(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Copies add no combination, so the shuffle that removes them is skipped."""
+        admitted = _both(is_admitted(self.calendar), where)
+        return self.lines.select_with_copies(*columns, where=admitted).select(*columns).distinct()
+
+    @cached_property
+    def named_products(self) -> DataFrame:
+        return lookups.product_lookup(self.lines.raw)
+
+    @cached_property
+    def customer_identities(self) -> DataFrame:
+        band = dimensions.age_band(F.col("customer_age"))
+        return lookups.resolve_customers(self.lines).withColumn("age_band", band)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.calendar)
@@ -171,9 +200,8 @@ class ExtractStar(Star):
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.lines.raw, lookups.product_lookup(self.lines.raw))
+        return dimensions.dim_product(self.lines.raw, self.named_products)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        segments = self.lines.select_with_copies(*dimensions.SEGMENT_COLUMNS)
-        return dimensions.dim_customer(segments, lookups.resolve_customers(self.lines))
+        return dimensions.dim_customer_of_lines(self.lines)
