@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.cleaning import lookups
 from tillhouse.cleaning.lines import KEY, Lines
-from tillhouse.operators.joins import attach
-from tillhouse.schemas import CLEAN_COLUMNS, CUSTOMER_IDENTITY, PRODUCT_ATTRIBUTES
+from tillhouse.cleaning.screening import VERBATIM_FIELDS
+from tillhouse.operators.joins import join_for
+from tillhouse.schemas import CUSTOMER_IDENTITY, PRODUCT_ATTRIBUTES
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
@@ -75,10 +76,6 @@ class CleanSales:
         """The cleaned sales of a data folder, under the default rules."""
         return cls(Lines.of_extract(spark, data_dir), inputs.read_store_regions(spark, data_dir))
 
-    def table(self) -> DataFrame:
-        """All 41 columns of the cleaned table."""
-        return self.select(*CLEAN_COLUMNS).select(*CLEAN_COLUMNS)
-
     def select(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """``transaction_id``, the given cleaned or screened columns, and the keys they needed.
 
@@ -97,10 +94,10 @@ class CleanSales:
             *[column for column in columns if isinstance(column, Column)],
             where=where,
         )
-        tables = in_parallel(rows.sparkSession, *[partial(self.lookup, each) for each in needed])
-        for lookup, table in zip(needed, tables):
+        joins = in_parallel(rows.sparkSession, *[partial(self._join_for, each) for each in needed])
+        for lookup, join in zip(needed, joins):
             used = [name for name in lookup.supplies if name in names]
-            rows = attach(rows, table.select(lookup.key, *used), [lookup.key])
+            rows = join(rows, self.lookup(lookup).select(lookup.key, *used), [lookup.key])
         if imputed:
             rows = rows.withColumn("delivery_days", lookups.imputed_delivery_days(self.lines.rules))
         return rows
@@ -112,3 +109,7 @@ class CleanSales:
                 self._folder.write(lookup.name, table) if self._folder else checkpoint(table)
             )
         return self._built[lookup]
+
+    def _join_for(self, lookup: Lookup) -> Callable[..., DataFrame]:
+        keys_like = self.lines.raw if lookup.key in VERBATIM_FIELDS else None
+        return join_for(self.lookup(lookup), keys_like)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.money import Step, reconciliation
 from tillhouse.functions.parsing import parse
-from tillhouse.functions.text import payment_method, title_case
+from tillhouse.functions.text import payment_method, reads, title_case
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
 from tillhouse.schemas import FIELD_TYPES, LABEL_COLUMNS, RAW_COLUMNS
 
@@ -53,9 +53,9 @@ def flag_status() -> Step:
     Cancelled lines keep their amounts and are left out of revenue by ``is_net_revenue``. Where
     the return flag and the status disagree, both are kept and the line is marked.
     """
-    cancelled = F.col("order_status") == "Cancelled"
-    status_returned = F.col("order_status") == "Returned"
-    flagged_returned = F.col("return_flag") == "Yes"
+    cancelled = reads(F.col("raw_order_status"), "Cancelled")
+    status_returned = reads(F.col("raw_order_status"), "Returned")
+    flagged_returned = reads(F.col("raw_return_flag"), "Yes")
     return {
         "is_cancelled": cancelled,
         "is_returned": flagged_returned | status_returned,

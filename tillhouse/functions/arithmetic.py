@@ -28,6 +28,23 @@ def total_or_zero(amount: Operand) -> Column:
     return money(F.coalesce(F.sum(amount), F.lit(0)))
 
 
+def hundredths(amount: Column) -> Column:
+    """A decimal with two places and up to 14 digits as a whole number: cents, or basis points.
+
+    A double holds such a number to far less than half a hundredth, so the result is exact.
+    """
+    return F.rint(amount.cast("double") * 100).cast("long")
+
+
+def from_hundredths(count: Column, decimal_type: str) -> Column:
+    return (count.cast("decimal(14,0)") * Decimal("0.01")).cast(decimal_type)
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Division of whole numbers, cut off towards zero."""
+    return F.call_function("div", dividend, divisor)
+
+
 def percent_of(amount: Column, percentage: Column) -> Column:
     """``percentage`` percent of ``amount``. Multiplying keeps it exact; dividing would not."""
     return amount * percentage * F.lit(Decimal("0.01"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-_SEPARATOR = r"([^\p{L}\p{N}])"
+_RUN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}]++"
 _WELL_SPELT = r"\A\p{Lu}\p{Ll}*+(?:[ -]\p{Lu}\p{Ll}*+)*+\z"
 
 # Spellings of gender, in lower case, and the label that each stands for.
@@ -20,20 +20,26 @@ GENDERS = {
 def title_case(text: Column) -> Column:
     """Trim, then capitalise every run of letters and digits: ``' IN-STORE'`` to ``'In-Store'``.
 
-    Spark's ``initcap`` starts a word only after a space, so a space is put after every
-    separator and taken out again. Nearly all values are spelt right already and skip this.
+    Spark's ``initcap`` starts a word only after a space, so the text is cut before every run.
+    Nearly all values are spelt right already and skip this. The lambda also has Spark compile
+    the reading of a line apart from the later rules; as one method they are too large for the JIT.
     """
-    spaced = F.regexp_replace(F.trim(text), _SEPARATOR, "$1 ")
-    recased = F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
+    runs = F.regexp_extract_all(F.trim(text), F.lit(_RUN), 0)
+    recased = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
     return F.when(text.rlike(_WELL_SPELT), text).otherwise(recased)
 
 
+def reads(text: Column, word: str) -> Column:
+    """Whether the text is this word, leaving case and outer spaces aside."""
+    return text.rlike(rf"(?i)\A *{word} *\z")
+
+
 def payment_method(text: Column) -> Column:
     """Title-case a payment method, except for the two names that title-casing gets wrong."""
     return (
         F.when(text.isNull(), UNKNOWN)
-        .when(text.rlike(r"(?i)\A *d *e *b *i *t *c *a *r *d *\z"), "Debit Card")
-        .when(text.rlike(r"(?i)\A *paypal *\z"), "PayPal")
+        .when(reads(text, " *".join("debitcard")), "Debit Card")
+        .when(reads(text, "paypal"), "PayPal")
         .otherwise(title_case(text))
     )
 

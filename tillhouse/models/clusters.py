@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio
@@ -23,9 +23,10 @@ def customer_clusters(star: Star, clusters: int = 6, starts: int = 4) -> DataFra
         "customer_id", "recency_days", "frequency", "monetary",
         ratio("discounts", "lines").alias("avg_discount_pct"),
     )
-    if customers.isEmpty():
+    coordinates = _coordinates(customers)
+    if not coordinates:
         return customers.withColumn("cluster", F.lit(0))
-    located = _with_features(customers)
+    located = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     points = checkpoint(located.select("features"))
 
     def fit(seed: int) -> KMeansModel:
@@ -36,8 +37,8 @@ def customer_clusters(star: Star, clusters: int = 6, starts: int = 4) -> DataFra
     return best.transform(located).drop("features")
 
 
-def _with_features(customers: DataFrame) -> DataFrame:
-    """Add the four coordinates, standardised. Logs keep the biggest accounts from dominating."""
+def _coordinates(customers: DataFrame) -> list[Column]:
+    """The measures in which customers differ, standardised. Logs tame the biggest accounts."""
     coordinates = [
         F.col("recency_days"),
         F.log("frequency"),
@@ -45,8 +46,8 @@ def _with_features(customers: DataFrame) -> DataFrame:
         F.col("avg_discount_pct"),
     ]
     moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in coordinates])
-    standardised = [
-        (value - mean) / deviation if deviation else F.lit(0.0)
+    return [
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(coordinates, moments.first())
+        if deviation
     ]
-    return customers.withColumn("features", array_to_vector(F.array(*standardised)))

@@ -11,8 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach
-from tillhouse.session import checkpoint
+from tillhouse.operators.joins import attach, join_for
+from tillhouse.session import scratch_table
+
+# Each node follows its leader's leader this many times, which saves about half of the passes.
+_HOPS = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Neither end of a link may be null.
     """
-    links = checkpoint(links.toDF("one", "other"))
+    links = scratch_table(links.toDF("one", "other"))
     contractions = []
     while True:
-        leaders = checkpoint(_leaders(links, seed=len(contractions)))
+        leaders = scratch_table(_followed(scratch_table(_leaders(links, seed=len(contractions)))))
         contractions.append(leaders)
-        links = checkpoint(_between_leaders(links, leaders))
+        links = scratch_table(_between_leaders(links, leaders))
         if links.isEmpty():
             return reduce(_hand_down, reversed(contractions)).toDF("node", "component")
 
@@ -36,13 +39,22 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
         for end in links.columns
     ]
-    offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader"))
+    offers = links.withColumn("node", F.explode(F.array(*links.columns)))
+    return offers.groupBy("node").agg(F.min(F.least(*bids))["leader"].alias("leader"))
+
+
+def _followed(leaders: DataFrame) -> DataFrame:
+    join, followed = join_for(leaders), leaders
+    for _ in range(_HOPS):
+        followed = join(followed.toDF("node", "via"), leaders.toDF("via", "leader"), ["via"])
+        followed = followed.select("node", "leader")
+    return followed
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    join = join_for(leaders)
     for end in ("one", "other"):
-        links = attach(links, leaders.toDF(end, f"{end}_leader"), [end])
+        links = join(links, leaders.toDF(end, f"{end}_leader"), [end])
     ends = ("one_leader", "other_leader")
     merged = links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     return merged.where("one <> other").distinct()
@@ -50,5 +62,5 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _hand_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give the nodes of an earlier pass the final leader of their own leader."""
-    followed = attach(earlier, checkpoint(later).toDF("leader", "final"), ["leader"])
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    followed = attach(earlier, later.toDF("leader", "final"), ["leader"])
+    return scratch_table(followed.select("node", F.coalesce("final", "leader").alias("leader")))

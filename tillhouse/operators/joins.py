@@ -1,6 +1,7 @@
 """Joins for keys that can be hot or null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,21 +47,37 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a stored or checkpointed lookup to a large table, however skewed its keys are.
+    """Join a stored or checkpointed lookup to a large table, however skewed its keys are."""
+    return join_for(lookup)(rows, lookup, on, how)
 
-    A lookup that measures small is broadcast. Otherwise the join is salted.
+
+def join_for(lookup: DataFrame, keys_like: DataFrame | None = None) -> Callable[..., DataFrame]:
+    """Measure a lookup and return the join that suits it: a broadcast, or else a salted one.
+
+    Salting starts by counting keys. ``keys_like`` is a table to count them on that is cheaper to
+    read than the rows themselves, such as the extract that they are cleaned from.
     """
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return _broadcast_join if is_small(lookup) else partial(salted_join, keys_like=keys_like)
+
+
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(on), how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that gives each busy key, null included, tasks in proportion to its rows.
 
     The salt is a hash of the row, so a task that is run again sends every row the same way.
     """
-    busy = F.broadcast(checkpoint(_busiest_keys(rows, on)))
+    busy = F.broadcast(checkpoint(_busiest_keys(rows if keys_like is None else keys_like, on)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lines import KEY, Lines, least_version, merge_copies
-from tillhouse.cleaning.sales import CleanSales
-from tillhouse.quality.checks import closing_checks, validate
-from tillhouse.quality.log import write_quality_log
+from tillhouse.cleaning.sales import CUSTOMERS, CleanSales
+from tillhouse.quality.checks import closing_checks, revenue_change, validate
+from tillhouse.quality.log import marked_lines, quality_log, write_quality_log
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
-from tillhouse.schemas import CLEAN_SCHEMA
+from tillhouse.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillhouse.session import in_parallel
 from tillhouse.sources.folder import TableFolder
 
@@ -46,16 +46,17 @@ def clean_staged(
 def _clean(
     unique: DataFrame, store_regions: DataFrame, folder: TableFolder, rules: CleaningRules
 ) -> DataFrame:
+    """The lines are cleaned once. The log and the checks are then counted on the stored table."""
     sales = CleanSales(Lines(unique, rules, has_copies=False), store_regions, folder)
-    table = sales.table()
-    clean, _ = in_parallel(
+    marked = marked_lines(sales, *CLEAN_COLUMNS, revenue_change())
+    clean = folder.write("sales_clean", marked.select(*CLEAN_COLUMNS, "touched_by", "revenue_change"))
+    checks, _ = in_parallel(
         folder.spark,
-        lambda: folder.write("sales_clean", table),
-        lambda: write_quality_log(sales, folder),
+        lambda: folder.write("post_clean_checks", closing_checks(sales.lines, clean)).first(),
+        lambda: write_quality_log(quality_log(unique, clean, sales.lookup(CUSTOMERS)), folder),
     )
-    checks = folder.write("post_clean_checks", closing_checks(sales.lines, clean))
-    log.info("Cleaning finished: %s", checks.first().asDict())
-    return clean
+    log.info("Cleaning finished: %s", checks.asDict())
+    return clean.select(*CLEAN_COLUMNS)
 
 
 def stored_sales(folder: TableFolder) -> DataFrame:

@@ -1,10 +1,10 @@
 """Checks on the cleaned table. They report what they find and never change or stop anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lines import Lines
-from tillhouse.cleaning.money import is_off_tier, profit_agrees, was_recomputed
+from tillhouse.cleaning.money import is_off_tier, was_recomputed
 from tillhouse.functions.arithmetic import total
 from tillhouse.operators.rows import side_by_side
 
@@ -28,32 +28,35 @@ VALIDATED_COLUMNS = (
 )
 
 
-def _rows_with_a_null(columns: tuple[str, ...]):
+def _rows_with_a_null(columns: tuple[str, ...]) -> Column:
     return F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in columns)))
 
 
+def revenue_change() -> Column:
+    """What correcting its charge added to a screened line; null if the charge stood."""
+    change = F.col("sales_amount") - F.col("reported_sales_amount")
+    return F.when(was_recomputed("sales_amount"), change).alias("revenue_change")
+
+
 def closing_checks(lines: Lines, clean: DataFrame) -> DataFrame:
     """One row that closes a cleaning run: was a line lost, what is missing, what did it cost?
 
-    ``net_revenue_impact`` is what the corrected charges added to revenue; null if none changed.
+    ``clean`` needs the core fields and :func:`revenue_change`.
     """
-    change = (F.col("sales_amount") - F.col("reported_sales_amount")).alias("change")
-    corrected = lines.select(change, where=was_recomputed("sales_amount"))
     return side_by_side(
         lines.select().agg(F.count("*").alias("deduped_rows")),
         clean.agg(
             F.count("*").alias("clean_rows"),
             _rows_with_a_null(CORE_FIELDS).alias("rows_missing_core_fields"),
-        ),
-        corrected.agg(
-            F.count("*").alias("rows_changed"), total("change").alias("net_revenue_impact")
+            F.count("revenue_change").alias("rows_changed"),
+            total("revenue_change").alias("net_revenue_impact"),
         ),
     )
 
 
 def validate(lines: Lines, clean: DataFrame) -> DataFrame:
     """One row of counts: lines dropped, unexpected nulls and breaches of the money rules."""
-    books_agree = profit_agrees(F.col("sales_amount"), F.col("profit"), lines.rules)
+    books_agree = F.expr("abs(sales_amount - cost_amount - profit)") <= lines.rules.profit_tolerance
     breaches = {
         "invalid_quantity_remaining": F.col("quantity") <= 0,
         "invalid_discounts_remaining": is_off_tier(F.col("discount_percentage"), lines.rules),

@@ -2,14 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lookups import UNKNOWN_CUSTOMER
 from tillhouse.cleaning.money import was_recomputed
-from tillhouse.cleaning.sales import CUSTOMERS, REGIONS, CleanSales
-from tillhouse.functions.text import UNKNOWN
-from tillhouse.operators.joins import attach
+from tillhouse.cleaning.sales import CleanSales
+from tillhouse.functions.text import UNKNOWN, names_that_apply
 from tillhouse.operators.rows import side_by_side
 from tillhouse.sources.folder import TableFolder
 
@@ -39,62 +38,57 @@ LOGGED_RULES = (
 )
 
 
-def quality_log(sales: CleanSales) -> DataFrame:
-    """One row per rule with its step, description and ``rows_affected``, zeros included."""
-    counts = side_by_side(
-        sales.lines.raw.agg(_deliveries(sales.lines.raw).alias("deliveries")),
-        _line_counts(sales),
-        _customer_counts(sales.lookup(CUSTOMERS)),
-    ).withColumn("duplicates", F.col("deliveries") - F.col("lines"))
-    entries = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(rule).alias("rule"),
-            F.lit(description).alias("description"),
-            F.col(rule).alias("rows_affected"),
-        )
-        for step, rule, description in LOGGED_RULES
-    ]
-    return counts.select(F.inline(F.array(*entries)))
-
-
-def write_quality_log(sales: CleanSales, folder: TableFolder) -> DataFrame:
-    """Store the log with the time of this run, in place of the last one."""
-    stamped = quality_log(sales).withColumn("logged_at", F.current_timestamp())
-    return folder.write("data_quality_log", stamped)
-
-
-def _deliveries(raw: DataFrame):
-    """The rows as delivered, also once their copies have been merged."""
-    return F.zeroifnull(F.sum("copies")) if "copies" in raw.columns else F.count("*")
-
-
-def _line_counts(sales: CleanSales) -> DataFrame:
-    touched_by = {
-        "product_name_missing": F.isnull("raw_product_name"),
-        "payment_normalised": F.col("raw_payment_method") != F.col("payment_method"),
-        "bad_quantity": F.col("is_bad_qty"),
-        "bad_discount": F.col("is_bad_disc"),
-        "sales_recomputed": was_recomputed("sales_amount"),
-        "profit_recomputed": was_recomputed("profit"),
-        "unresolved_amount": F.col("is_unresolved_amount"),
-        "delivery_missing": F.isnull("reported_delivery_days"),
-        "cancelled": F.col("is_cancelled"),
-        "status_return_mismatch": F.col("status_return_mismatch"),
-    }
-    flags = sales.lines.select(
-        "store_id", "raw_region", *[flag.alias(rule) for rule, flag in touched_by.items()]
-    )
-    return attach(flags, sales.lookup(REGIONS), ["store_id"]).agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("raw_region") != F.col("region")).alias("region_normalised"),
-        *[F.count_if(rule).alias(rule) for rule in touched_by],
+def marked_lines(sales: CleanSales, *columns: Column | str) -> DataFrame:
+    """The given cleaned columns, and ``touched_by``: the rules that apply to the line, as a list.
+
+    Stored with the cleaned table, it lets the log be counted without cleaning a second time.
+    """
+    on_its_own = names_that_apply(
+        {
+            "product_name_missing": F.isnull("raw_product_name"),
+            "payment_normalised": F.col("raw_payment_method") != F.col("payment_method"),
+            "bad_quantity": F.col("is_bad_qty"),
+            "bad_discount": F.col("is_bad_disc"),
+            "sales_recomputed": was_recomputed("sales_amount"),
+            "profit_recomputed": was_recomputed("profit"),
+            "unresolved_amount": F.col("is_unresolved_amount"),
+            "delivery_missing": F.isnull("reported_delivery_days"),
+            "cancelled": F.col("is_cancelled"),
+            "status_return_mismatch": F.col("status_return_mismatch"),
+        }
     )
+    rows = sales.select(*columns, "region", "raw_region", on_its_own.alias("touched_by"))
+    relocated = F.when(F.col("raw_region") != F.col("region"), "region_normalised")
+    touched_by = F.concat_ws(",", F.nullif("touched_by", F.lit("")), relocated)
+    return rows.withColumn("touched_by", touched_by).drop("raw_region")
+
 
+def quality_log(raw: DataFrame, marked: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per rule with its step, description and ``rows_affected``, zeros included.
 
-def _customer_counts(customers: DataFrame) -> DataFrame:
-    return customers.agg(
+    ``raw`` is the extract, before or after its copies were merged.
+    """
+    deliveries = F.zeroifnull(F.sum("copies")) if "copies" in raw.columns else F.count("*")
+    by_customer = customers.agg(
         F.count_if(F.col("customer_name") == UNKNOWN_CUSTOMER).alias("customer_name_unknown"),
         F.count_if(F.col("customer_gender") == UNKNOWN).alias("customer_gender_unknown"),
         F.count_if(F.col("distinct_ages") > 1).alias("age_conflicts"),
     )
+    by_line = marked.groupBy("touched_by").count().selectExpr(
+        "zeroifnull(sum(count)) AS lines",
+        *[
+            f"zeroifnull(sum(count) FILTER (WHERE find_in_set('{rule}', touched_by) > 0)) AS {rule}"
+            for _, rule, _ in LOGGED_RULES
+            if rule not in ("duplicates", *by_customer.columns)
+        ],
+    )
+    counts = side_by_side(raw.agg(deliveries.alias("deliveries")), by_line, by_customer)
+    entries = ", ".join(f"{step}, '{rule}', '{text}', {rule}" for step, rule, text in LOGGED_RULES)
+    return counts.withColumn("duplicates", F.col("deliveries") - F.col("lines")).selectExpr(
+        f"stack({len(LOGGED_RULES)}, {entries}) AS (step, rule, description, rows_affected)"
+    )
+
+
+def write_quality_log(log: DataFrame, folder: TableFolder) -> DataFrame:
+    """Store the log with the time of this run, in place of the last one."""
+    return folder.write("data_quality_log", log.withColumn("logged_at", F.current_timestamp()))

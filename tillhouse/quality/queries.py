@@ -6,6 +6,7 @@ What is stored goes to ``out_dir``, or without one to a new folder in the shared
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.lines import Lines
+from tillhouse.cleaning.lookups import resolve_customers
 from tillhouse.cleaning.sales import CleanSales
 from tillhouse.plans.cleaning import validate_stored
 from tillhouse.quality import anomalies, checks, corrections, log, order_ids, profiling
@@ -18,14 +19,16 @@ from tillhouse.warehouse.star import ExtractStar
 def data_quality_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log of how many rows each cleaning rule touched, and return its counts."""
     sales = CleanSales.of_extract(spark, data_dir)
-    stored = log.write_quality_log(sales, TableFolder(spark, out_dir))
+    counts = log.quality_log(sales.lines.raw, log.marked_lines(sales), resolve_customers(sales.lines))
+    stored = log.write_quality_log(counts, TableFolder(spark, out_dir))
     return stored.select("step", "rule", "rows_affected")
 
 
 def post_clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cleaning lost a line, what it left missing, and what it did to revenue."""
     sales = CleanSales.of_extract(spark, data_dir)
-    return checks.closing_checks(sales.lines, sales.select(*checks.CORE_FIELDS))
+    clean = sales.select(*checks.CORE_FIELDS, checks.revenue_change())
+    return checks.closing_checks(sales.lines, clean)
 
 
 def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:

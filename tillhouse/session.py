@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these; they make the jobs faster and free the shared folder.
+# Results do not depend on these; they suit unattended jobs and make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,6 +65,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet, for loops.
+
+    A checkpoint inherits the size estimate of its plan, and a loop of joins multiplies those
+    into numbers that take longer to compute than the job. A table has its true size.
+    """
+    path = fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once, so that the tail of one leaves no cores idle."""
     if len(jobs) < 2:

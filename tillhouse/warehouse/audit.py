@@ -34,7 +34,7 @@ def constraint_audit(clean: DataFrame, star: Star) -> DataFrame:
     ``clean`` is read several times, so it should be stored or checkpointed.
     """
     offenders = {
-        f"orphan_{entity}": _orphans(clean, star.dimension(entity), f"{entity}_id")
+        f"orphan_{entity}": _orphans(clean, star.dimension_keys(entity), f"{entity}_id")
         for entity in ATTRIBUTES_BY_ENTITY
     }
     offenders["duplicate_transaction_id"] = _repeated(clean, "transaction_id")

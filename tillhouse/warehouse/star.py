@@ -6,8 +6,9 @@ reuse order ids for other customers and days.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillhouse.cleaning import lookups
 from tillhouse.cleaning.lines import KEY, Lines
 from tillhouse.cleaning.sales import CleanSales
 from tillhouse.functions import dates
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import join_for
 from tillhouse.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, CleaningRules
 from tillhouse.schemas import (
     CUSTOMER_ATTRIBUTES,
@@ -24,7 +25,7 @@ from tillhouse.schemas import (
     STORE_ATTRIBUTES,
     STORED_FACT_SCHEMA,
 )
-from tillhouse.session import checkpoint_all
+from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import dimensions
@@ -93,15 +94,31 @@ class Star(ABC):
             for entity, names in ATTRIBUTES_BY_ENTITY.items()
             if (used := [name for name in names if name in attributes])
         }
-        tables = [self.dimension(entity).select(f"{entity}_id", *used) for entity, used in wanted.items()]
-        for entity, table in zip(wanted, checkpoint_all(*tables)):
-            rows = attach(rows, table, [f"{entity}_id"])
+
+        def joiner(entity: str) -> Callable[[DataFrame], DataFrame]:
+            lookup = self._lookup(entity, f"{entity}_id", *wanted[entity])
+            return partial(join_for(lookup, self._id_source), lookup=lookup, on=[f"{entity}_id"])
+
+        for join in in_parallel(rows.sparkSession, *[partial(joiner, name) for name in wanted]):
+            rows = join(rows)
         return rows
 
+    @abstractmethod
+    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+        """Columns of a dimension that are cheap to read more than once."""
+
+    @property
+    @abstractmethod
+    def _id_source(self) -> DataFrame:
+        """A stored table in which the ids are about as frequent as among the facts."""
+
     def dimension(self, entity: str) -> DataFrame:
         """The dimension of ``customer``, ``product`` or ``store``. Its key is ``<entity>_id``."""
         return getattr(self, f"dim_{entity}")
 
+    def dimension_keys(self, entity: str) -> DataFrame:
+        return self.dimension(entity).select(f"{entity}_id")
+
 
 class StoredStar(Star):
     """The star schema that a build left in a folder. Reports on it clean nothing again."""
@@ -151,6 +168,13 @@ class StoredStar(Star):
     def dim_customer(self) -> DataFrame:
         return self.folder.read("dim_customer")
 
+    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+        return self.dimension(entity).select(*columns)
+
+    @property
+    def _id_source(self) -> DataFrame:
+        return self.fact_sales
+
 
 class ExtractStar(Star):
     """The star schema worked out from the raw tables of a data folder, without storing it.
@@ -180,6 +204,9 @@ class ExtractStar(Star):
         admitted = _both(is_admitted(self.calendar), where)
         return self.lines.select_with_copies(*columns, where=admitted).select(*columns).distinct()
 
+    def dimension_keys(self, entity: str) -> DataFrame:
+        return self.lines.raw.select(f"{entity}_id").dropna().distinct()
+
     @cached_property
     def named_products(self) -> DataFrame:
         return lookups.product_lookup(self.lines.raw)
@@ -205,3 +232,11 @@ class ExtractStar(Star):
     @cached_property
     def dim_customer(self) -> DataFrame:
         return dimensions.dim_customer_of_lines(self.lines)
+
+    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+        dimension = self.named_products if entity == "product" else self.dimension(entity)
+        return checkpoint(dimension.select(*columns))
+
+    @property
+    def _id_source(self) -> DataFrame:
+        return self.lines.raw
