@@ -1,4 +1,4 @@
-"""Each cleaning rule on lines made for it. The sound line is 2 x 50.00 less 10 percent, at 60.00 cost."""
+"""Each cleaning rule on made-up lines. The sound one is 2 x 50.00 less 10 percent, costing 60."""
 
 from decimal import Decimal
 
@@ -69,18 +69,24 @@ def money_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def settled(spark, money_dir):
-    return {case: rest for case, *rest in Lines.of_extract(spark, money_dir).select(*SETTLED).collect()}
+    return {
+        case: rest for case, *rest in Lines.of_extract(spark, money_dir).select(*SETTLED).collect()
+    }
 
 
 @pytest.mark.parametrize("case", MONEY_CASES)
 def test_money_is_reconciled(settled, case):
     _, expected = MONEY_CASES[case]
-    assert settled[case] == [Decimal(value) if isinstance(value, str) else value for value in expected]
+    assert settled[case] == [
+        Decimal(value) if isinstance(value, str) else value for value in expected
+    ]
 
 
 def test_tiers_and_tolerances_are_parameters(spark, money_dir):
     rules = CleaningRules(discount_tiers=(0, 12), profit_tolerance=Decimal("0.06"))
-    lines = Lines(read_extract(spark, money_dir), rules).select("discount_percentage", "is_bad_disc")
+    lines = Lines(read_extract(spark, money_dir), rules).select(
+        "discount_percentage", "is_bad_disc"
+    )
     found = {case: rest for case, *rest in lines.collect()}
     assert found["off-tier discount"] == [12, False]
     assert found["profit past its tolerance"] == [12, True]

@@ -21,7 +21,10 @@ def assert_maps(spark, function, expected: dict, kind: str = "string"):
     [
         ("int", {"28.0": 28, "28.5": 29, "-28.5": -29, " +7 ": 7, "2147483647.5": None}),
         ("int", dict.fromkeys(["", "1e3", "1,299", "NaN", "3\t", "3\n", "5.", ".5", "٣", None])),
-        ("decimal(6,2)", {"46.405": Decimal("46.41"), "-0.005": Decimal("-0.01"), "9999.995": None}),
+        (
+            "decimal(6,2)",
+            {"46.405": Decimal("46.41"), "-0.005": Decimal("-0.01"), "9999.995": None},
+        ),
         ("date", {" 2024-02-29 ": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None}),
         ("date", {"0000-01-01": None, "2024-01-05 10:00": None, "17/06/2023": None}),
         ("time", {" 23:59:59": "23:59:59", "24:00:00": None, "9:15:00": None, "10:60:00": None}),
@@ -60,7 +63,9 @@ def test_a_ratio_is_rounded_once_and_away_from_zero(spark, divisor):
         dividend: (Decimal(dividend) / divisor).quantize(Decimal("0.01"), ROUND_HALF_UP)
         for dividend in [0, 1, -1, 201, 1_000_000, 10**17 + 1]
     }
-    assert_maps(spark, lambda given: arithmetic.rounded_ratio(given, F.lit(divisor)), expected, "long")
+    assert_maps(
+        spark, lambda given: arithmetic.rounded_ratio(given, F.lit(divisor)), expected, "long"
+    )
 
 
 def test_a_zero_divisor_gives_null(spark):

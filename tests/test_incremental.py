@@ -1,7 +1,5 @@
 """Applying the feed in any order, more than once, and across a stop."""
 
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +48,8 @@ def test_batches_can_come_backwards_and_twice(spark, folder, awkward_dir):
     for batch in (late, early, late):
         lines.merge(batch)
     assert_as_defined(lines.read(), "merge_feed_upsert", awkward_dir)
-    assert lines.quarantine.read().count() == feed.where("transaction_id IS NULL").distinct().count() > 0
+    without_id = feed.where("transaction_id IS NULL").distinct()
+    assert lines.quarantine.read().count() == without_id.count() > 0
 
 
 @pytest.mark.parametrize("table", ["live_sales/changes-0*1", "live_delivery_days/version-1"])
@@ -63,7 +62,9 @@ def test_the_facts_recover_from_a_stop(spark, folder, awkward_dir, table):
     assert facts.count() + rejected == defined("merged_lines", awkward_dir).num_rows
 
 
-def test_versions_move_lines_between_facts_and_rejects_and_shift_the_median(spark, folder, tmp_path):
+def test_versions_move_lines_between_facts_and_rejects_and_shift_the_median(
+    spark, folder, tmp_path
+):
     lines = [line("untouched", delivery_days=None), line("broken"), line("mended", store_id=None)]
     messages = [
         message(1, 0, line("broken", order_date="soon", delivery_days="8")),
@@ -71,17 +72,23 @@ def test_versions_move_lines_between_facts_and_rejects_and_shift_the_median(spar
     ]
     data_dir = data_folder(tmp_path / "data", lines, messages)
     facts = queries.incremental_fact_refresh(spark, data_dir, folder.root)
-    assert dict(facts.select("transaction_id", "delivery_days").collect()) == {"untouched": 8.5, "mended": 9}
+    assert dict(facts.select("transaction_id", "delivery_days").collect()) == {
+        "untouched": 8.5, "mended": 9
+    }
     rejects = LiveFacts(folder).rejected_lines().select("transaction_id", "reasons")
     assert rejects.collect() == [("broken", "null_order_date")]
 
 
 def test_customers_are_inserted_updated_and_deleted_once(spark, folder, tmp_path):
-    lines = [line("T1", customer_id="gone"), line("T2", customer_id="older"), line("T3", customer_id="same")]
+    lines = [
+        line("T1", customer_id="gone"),
+        line("T2", customer_id="older"),
+        line("T3", customer_id="same"),
+    ]
     messages = [
         message(1, 0, line("T1", customer_id="new")),
         message(2, 0, line("T2", customer_id="older", customer_age="70")),
-        message(3, 0, line("T4", customer_id="same", order_date=str(date(2025, 9, 1)))),
+        message(3, 0, line("T4", customer_id="same", order_date="2025-09-01")),
     ]
     data_dir = data_folder(tmp_path / "data", lines, messages)
     with stopped_while_writing("live_customers/changes-.*"):

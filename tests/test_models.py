@@ -17,7 +17,8 @@ from tillhouse.warehouse.star import ExtractStar
 
 def area_under_curve(outcome: pd.Series, probability: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (probability.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = probability.rank()[outcome].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def column_by_key(result, column: str, *key: str) -> dict:
@@ -27,10 +28,20 @@ def column_by_key(result, column: str, *key: str) -> dict:
 @pytest.fixture(scope="module")
 def two_futures(tmp_path_factory) -> list[str]:
     """The same awkward history, with two different ends of 2025."""
-    history = [row for row in awkward_lines(500) if not (row["order_date"] or "").startswith("2025-1")]
+    history = [
+        row for row in awkward_lines(500) if not (row["order_date"] or "").startswith("2025-1")
+    ]
     endings = [
         [line("late", customer_id="C1", order_date="2025-11-01", **priced(1, "10.00"))],
-        [line("late", customer_id="C2", order_date="2025-11-01", return_flag="Yes", **priced(9, "10.00"))],
+        [
+            line(
+                "late",
+                customer_id="C2",
+                order_date="2025-11-01",
+                return_flag="Yes",
+                **priced(9, "10.00"),
+            )
+        ],
     ]
     return [data_folder(tmp_path_factory.mktemp("future"), history + ending) for ending in endings]
 
@@ -44,7 +55,9 @@ def two_futures(tmp_path_factory) -> list[str]:
     ],
 )
 def test_what_is_predicted_has_no_bearing_on_the_prediction(spark, two_futures, query, column, key):
-    first, second = (column_by_key(query(spark, data_dir), column, *key) for data_dir in two_futures)
+    first, second = (
+        column_by_key(query(spark, data_dir), column, *key) for data_dir in two_futures
+    )
     assert first and all(0 <= value < np.inf for value in first.values())
     assert first == pytest.approx(second, abs=1e-9)
 
@@ -61,12 +74,17 @@ def test_return_risk_holds_on_the_last_year_and_the_saved_model_agrees(spark, sa
     assert np.allclose(again.return_probability_x, again.return_probability_y)
 
 
-def test_repeat_purchases_are_foreseen_and_the_saved_model_agrees(spark, sample_dir, sample_net_lines, tmp_path):
+def test_repeat_purchases_are_foreseen_and_the_saved_model_agrees(
+    spark, sample_dir, sample_net_lines, tmp_path
+):
     scored = queries.repeat_purchase_model(spark, sample_dir, str(tmp_path)).toPandas()
     scored = scored.set_index("customer_id").sort_index()
     before = sample_net_lines.date_key < 20250701
-    assert scored.past_orders.to_dict() == sample_net_lines[before].groupby("customer_id").date_key.nunique().to_dict()
-    assert list(scored.bought_again) == list(scored.index.isin(sample_net_lines[~before].customer_id))
+    past_orders = sample_net_lines[before].groupby("customer_id").date_key.nunique()
+    assert scored.past_orders.to_dict() == past_orders.to_dict()
+    assert list(scored.bought_again) == list(
+        scored.index.isin(sample_net_lines[~before].customer_id)
+    )
     assert area_under_curve(scored.bought_again, scored.repeat_probability) >= 0.80
     assert scored.repeat_probability.mean() == pytest.approx(scored.bought_again.mean(), rel=0.25)
 
@@ -80,8 +98,9 @@ def test_the_forecast_beats_a_flat_year(spark, sample_dir, sample_net_lines):
     sold = sample_net_lines[sample_net_lines.quantity > 0]
     forecast = queries.demand_forecast(spark, sample_dir).toPandas()
     assert len(forecast) == 12 * sold.product_category.nunique()
-    assert forecast.actual_units.sum() == sold[sold.year == 2025].groupby("product_category").quantity.sum().sum()
-    flat = forecast.product_category.map(sold[sold.year == 2024].groupby("product_category").quantity.sum() / 12)
+    units = sold.groupby(["year", "product_category"]).quantity.sum()
+    assert forecast.actual_units.sum() == units[2025].sum()
+    flat = forecast.product_category.map(units[2024] / 12)
     error = (forecast.forecast_units - forecast.actual_units).abs().sum()
     assert error <= 0.9 * (flat - forecast.actual_units).abs().sum()
 
@@ -107,8 +126,10 @@ def test_rating_effects_equal_least_squares(spark, request, data):
             design, stars = np.c_[np.ones(len(group)), group[columns[:3]]], group.customer_rating
             fit, (residual,), *_ = np.linalg.lstsq(design, stars)
             r_squared = 1 - residual / ((stars - stars.mean()) ** 2).sum()
-            expected[None if pd.isna(category) else category] = pytest.approx([len(group), *fit, r_squared], abs=1e-9)
-    assert {category: rest for category, *rest in queries.rating_drivers(spark, data_dir).collect()} == expected
+            name = None if pd.isna(category) else category
+            expected[name] = pytest.approx([len(group), *fit, r_squared], abs=1e-9)
+    fits = queries.rating_drivers(spark, data_dir).collect()
+    assert {category: rest for category, *rest in fits} == expected
 
 
 def test_rating_effects_are_null_where_they_cannot_be_told_apart(spark, tmp_path):
@@ -124,14 +145,20 @@ def test_rating_effects_are_null_where_they_cannot_be_told_apart(spark, tmp_path
         *[rated("Tied", n, 3 * (n % 7) + 1, n % 3 == 0, 1 + n % 5) for n in range(40)],
         *[rated("Flat", n, n % 4, n % 3 == 0, 4) for n in range(40)],
     ]
-    fits = {category: rest for category, _, *rest in queries.rating_drivers(spark, data_folder(tmp_path, lines)).collect()}
+    rows = queries.rating_drivers(spark, data_folder(tmp_path, lines)).collect()
+    fits = {category: rest for category, _, *rest in rows}
     assert fits == {"Kept": [None] * 5, "Tied": [None] * 5, "Flat": [4, 0, 0, 0, None]}
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     customers = queries.customer_clusters(spark, sample_dir).toPandas()
     spend = customers.monetary.astype(float).fillna(0).clip(lower=0)
-    points = np.c_[customers.recency_days, np.log(customers.frequency), np.log1p(spend), customers.avg_discount_pct]
+    points = np.c_[
+        customers.recency_days,
+        np.log(customers.frequency),
+        np.log1p(spend),
+        customers.avg_discount_pct,
+    ]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[customers.cluster == cluster].mean(axis=0) for cluster in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -141,12 +168,16 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
 
 def test_equal_customers_share_a_cluster(spark, tmp_path):
     data_dir = data_folder(tmp_path, [line(name, customer_id=name) for name in "abc"])
-    assert [row.cluster for row in queries.customer_clusters(spark, data_dir).collect()] == [0, 0, 0]
+    assert [row.cluster for row in queries.customer_clusters(spark, data_dir).collect()] == [
+        0, 0, 0
+    ]
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_dir, sample_net_lines):
     pairs = sample_net_lines.groupby(sample_net_lines.year < 2025)[["customer_id", "product_id"]]
-    bought, later = (set(pairs.get_group(past).itertuples(index=False, name=None)) for past in (True, False))
+    bought, later = (
+        set(pairs.get_group(past).itertuples(index=False, name=None)) for past in (True, False)
+    )
     buyers = pd.Series([product for _, product in bought]).value_counts()
     best_sellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
     baseline = {
@@ -164,7 +195,7 @@ def test_recommendations_equal_scoring_every_product(spark, awkward_dir):
     columns = ["customer_id", "product_id", "product_category"]
     history = defined("net_lines", awkward_dir).select([*columns, "year"]).to_pandas()
     bought = history[history.year < 2025][columns].fillna("no category").drop_duplicates()
-    products = bought.groupby(["product_id", "product_category"]).size().rename("buyers").reset_index()
+    products = bought.groupby(["product_id", "product_category"]).size().reset_index(name="buyers")
     in_category = products.buyers / products.groupby("product_category").buyers.transform("sum")
 
     offered = queries.product_recommendations(spark, awkward_dir).orderBy("position").toPandas()
@@ -178,7 +209,11 @@ def test_recommendations_equal_scoring_every_product(spark, awkward_dir):
 def test_a_promotion_that_only_gives_money_away_is_seen_through(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(365)]
     lines = [
-        line(f"{day} {number}", order_date=str(day), **priced(1, "100.00", 20 if day.month > 10 else 0, "60"))
+        line(
+            f"{day} {number}",
+            order_date=str(day),
+            **priced(1, "100.00", 20 if day.month > 10 else 0, "60"),
+        )
         for day in days
         for number in range(2 if day.month > 10 else 1)
     ]
@@ -191,10 +226,11 @@ def test_a_promotion_that_only_gives_money_away_is_seen_through(spark, tmp_path)
 def test_a_promotion_gets_credit_for_the_traffic_and_units_that_it_brings(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(365)]
     on_sale, usual = priced(4, "100.00", 20, "60"), priced(1, "100.00", 0, "60")
+    sale_days = {7: [on_sale] * 2, 11: [on_sale] * 4, 12: [on_sale] * 4}
     lines = [
         line(f"{day} {number}", order_date=str(day), **terms)
         for day in days
-        for number, terms in enumerate({7: [on_sale] * 2, 11: [on_sale] * 4, 12: [on_sale] * 4}.get(day.month, [usual]))
+        for number, terms in enumerate(sale_days.get(day.month, [usual]))
     ]
     (row,) = queries.promotion_incremental_profit(spark, data_folder(tmp_path, lines)).collect()
     assert row.traffic_drawn_in_pct == pytest.approx(50)
@@ -213,12 +249,20 @@ def test_markdowns_go_to_slow_stock_as_far_as_the_margin_allows(spark, tmp_path)
         "unknown": (None, "50"), **{f"quick {number}": (10, "50") for number in range(8)},
     }
     lines = [
-        line(f"{name} {discount}", product_id=name, inventory_level=stock and str(stock), **priced(units, "100.00", discount, cost))
+        line(
+            f"{name} {discount}",
+            product_id=name,
+            inventory_level=stock and str(stock),
+            **priced(units, "100.00", discount, cost),
+        )
         for name, (stock, cost) in products.items()
         for discount, units in ((0, 16), (20, 25))
     ]
     plan = queries.markdown_plan(spark, data_folder(tmp_path, lines))
-    chosen = {name: rest for name, *rest in plan.select("product_id", "recommended_discount", "reason").collect()}
+    chosen = {
+        name: rest
+        for name, *rest in plan.select("product_id", "recommended_discount", "reason").collect()
+    }
     assert chosen["quick 0"] == [0, "sells_well"]
     assert chosen["a little slow"] == [10, "clears_stock"]
     assert chosen["very slow"] == [15, "deepest_affordable"]

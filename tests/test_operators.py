@@ -82,7 +82,8 @@ def test_components_cover_long_chains_hubs_and_loops(spark):
     chain, hub, pair, loop = nodes[:1000], nodes[1000:1497], nodes[1497:1499], nodes[1499:]
     links = [*pairwise(chain), *[(spoke, hub[0]) for spoke in hub[1:]], pair, pair[::-1], loop * 2]
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(pd.DataFrame(links))).collect():
+    components = connected_components(spark.createDataFrame(pd.DataFrame(links)))
+    for node, component in components.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, hub, pair, loop]))
 
@@ -99,7 +100,9 @@ def test_itemsets_equal_brute_force_however_the_baskets_are_split(spark, small_b
         [(number, item) for number, basket in enumerate(baskets) for item in basket],
         columns=["basket", "product"],
     )
-    found = frequent_itemsets(spark.createDataFrame(holdings), ["basket"], "product", 12, 4, small_basket)
+    found = frequent_itemsets(
+        spark.createDataFrame(holdings), ["basket"], "product", 12, 4, small_basket
+    )
     assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(
         (items, count) for items, count in counts.items() if count >= 12
     )

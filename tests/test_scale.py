@@ -33,7 +33,9 @@ def test_a_report_reads_only_its_columns_and_parses_each_once(spark, sample_dir,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["product_lookup", "dim_customer", "top_bottom_products", "return_reasons"])
+@pytest.mark.parametrize(
+    "name", ["product_lookup", "dim_customer", "top_bottom_products", "return_reasons"]
+)
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, capsys, name):
     plan = plan_of(all_queries()[name](spark, sample_dir), capsys)
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)

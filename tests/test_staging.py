@@ -40,5 +40,7 @@ def test_broken_records_are_quarantined_and_a_rerun_replaces_both_tables(spark,
     ]
 
     (landing / "monday.csv").write_text(csv_text([line("T2")]))
-    assert [row.transaction_id for row in stage_deliveries(str(landing), folder).collect()] == ["T2"]
+    assert [row.transaction_id for row in stage_deliveries(str(landing), folder).collect()] == [
+        "T2"
+    ]
     assert quarantined_records(folder).count() == 0

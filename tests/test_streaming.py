@@ -35,7 +35,8 @@ def forget_last_commit(out_dir: str) -> None:
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_resumed_stream_ends_as_an_unbroken_one(session, tmp_path, name):
     messages = awkward_messages(400, seed=5)
-    data_dir, out_dir = data_folder(tmp_path / "data", messages=messages[:250]), str(tmp_path / "out")
+    data_dir = data_folder(tmp_path / "data", messages=messages[:250])
+    out_dir = str(tmp_path / "out")
     run = all_queries()[name]
     run(session, data_dir, out_dir)
     forget_last_commit(out_dir)
@@ -50,7 +51,8 @@ def test_totals_are_taken_back_once_across_a_stop(session, tmp_path, table):
         message(2, 0, line("T2", order_date="2025-09-09")),
         message(3, 0, line("T3", customer_id="mistaken")),
     ]
-    data_dir, folder = data_folder(tmp_path / "data", messages=sales), TableFolder(session, tmp_path / "out")
+    data_dir = data_folder(tmp_path / "data", messages=sales)
+    folder = TableFolder(session, tmp_path / "out")
     corrections = [
         message(4, 1, line("T2", order_date="2025-09-09", order_status="Cancelled")),
         message(5, 1, line("T3", order_date="2025-09-01")),

@@ -102,7 +102,9 @@ def test_broken_keys_are_found(folder, copied):
         audit.enforce_keys(StoredStar(copied))
 
     clean = stored_sales(folder)
-    found = audit.constraint_audit(clean.union(clean.where("transaction_id = 'T7'")), StoredStar(copied))
+    found = audit.constraint_audit(
+        clean.union(clean.where("transaction_id = 'T7'")), StoredStar(copied)
+    )
     violations = dict(found.select("check_name", "violations").collect())
     assert violations["duplicate_transaction_id"] == 2
     assert violations["orphan_product"] >= clean.where("product_id = 'P1'").count() > 0
@@ -113,7 +115,9 @@ def test_lost_facts_and_wrong_control_totals_fail_the_checks(folder, copied):
     checks = audit.reconcile(
         stored_sales(folder), StoredStar(copied), folder.read("rejected_lines"), {"net_revenue": 1}
     )
-    with pytest.raises(audit.IntegrityError, match="cancelled_rows, control_net_revenue, row_count"):
+    with pytest.raises(
+        audit.IntegrityError, match="cancelled_rows, control_net_revenue, row_count"
+    ):
         require_passed(checks)
 
 

@@ -49,9 +49,14 @@ def customer_lifecycle(star: Star) -> DataFrame:
 def repeat_buyers_vs_deal_seekers(
     star: Star, deep: int | Decimal = DEEP_MARKDOWN, floor: Decimal = MARGIN_FLOOR
 ) -> DataFrame:
-    """Customers by whether they came back, buy mostly deep markdowns, and clear the margin floor."""
+    """Customers by whether they came back, mostly buy deep markdowns, and earn a high margin."""
     lines = star.net_lines(
-        "customer_id", "order_date", "sales_amount", "profit", m.is_deep(deep), where=m.has_amounts()
+        "customer_id",
+        "order_date",
+        "sales_amount",
+        "profit",
+        m.is_deep(deep),
+        where=m.has_amounts(),
     )
     customers = lines.groupBy("customer_id").agg(
         F.count_distinct("order_date").alias("orders"),
@@ -116,7 +121,8 @@ def cohort_retention(star: Star, deep: int | Decimal = DEEP_MARKDOWN) -> DataFra
         .groupBy("first_month", "won_by_markdown", "month_start")
         .agg(F.count("*").alias("active_customers"), *m.added_up("net_profit"))
     )
-    cohort_size = F.max("active_customers").over(Window.partitionBy("first_month", "won_by_markdown"))
+    cohort = Window.partitionBy("first_month", "won_by_markdown")
+    cohort_size = F.max("active_customers").over(cohort)
     return cells.select(
         dates.year_month("first_month").alias("cohort"),
         "won_by_markdown",

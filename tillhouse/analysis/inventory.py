@@ -55,10 +55,11 @@ def inventory_turnover(
 
     A product moves fast if under ``fast_share_pct`` percent of the month's products outsold it.
     """
+    lines = star.net_lines(
+        "product_id", dates.month_start(), "quantity", "inventory_level", m.is_deep(deep)
+    )
     products = checkpoint(
-        star.net_lines("product_id", dates.month_start(), "quantity", "inventory_level", m.is_deep(deep))
-        .groupBy("product_id", "month_start")
-        .agg(
+        lines.groupBy("product_id", "month_start").agg(
             m.units_sold(),
             F.avg("inventory_level").alias("avg_inventory"),
             F.count_if("is_deep").alias("deep_lines"),

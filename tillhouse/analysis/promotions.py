@@ -32,7 +32,7 @@ def q4_margin_comparison(star: Star) -> DataFrame:
         "sales_amount",
         "profit",
         "discount_percentage",
-        where=month.isin(BASELINE_MONTH, *PEAK_MONTHS),
+        among=month.isin(BASELINE_MONTH, *PEAK_MONTHS),
     )
 
     def figures(period: str, within: Column) -> list[Column]:
@@ -140,7 +140,8 @@ def discount_cap_impact(star: Star, caps: Sequence[int] = (10, 15)) -> DataFrame
     in_peak = F.month("order_date").isin(*PEAK_MONTHS)
     lines = star.net_lines(
         dates.year(), "quantity", "unit_price", "discount_percentage", "sales_amount", "profit",
-        where=in_peak & m.has_amounts() & ~F.col("is_unresolved_amount"),
+        among=in_peak,
+        where=m.has_amounts() & ~F.col("is_unresolved_amount"),
     )
     excess = F.col("discount_percentage") - F.col("cap")
     gain = F.when(excess > 0, money(percent_of(m.list_value(), excess)))

@@ -50,6 +50,7 @@ def delivery_rating_correlation(star: Star) -> DataFrame:
         dates.year(),
         days.cast("double").alias("days"),
         stars.cast("double").alias("stars"),
+        among=F.col("raw_customer_rating").isNotNull(),
         where=days.between(*CREDIBLE_DELIVERY_DAYS) & stars.between(*RATING_SCALE),
     )
     covariance = F.covar_pop("days", "stars")
@@ -67,17 +68,19 @@ def return_reasons(star: Star, places: int = 5) -> DataFrame:
     all of them. It is summed as a row of its own, which leads the category's short list.
     """
     reason = F.coalesce(F.nullif("return_reason", F.lit("")), F.lit(UNKNOWN)).alias("reason")
-    lines = star.net_lines("product_id", reason, "sales_amount", where=F.col("is_returned"))
+    lines = star.net_lines("product_id", reason, "sales_amount", among=F.col("is_returned"))
+    key = ["product_category", "reason"]
     counts = (
         star.with_attributes(lines, "product_category")
-        .groupingSets([["product_category", "reason"], ["product_category"]], "product_category", "reason")
+        .groupingSets([key, ["product_category"]], *key)
         .agg(
             F.count("*").alias("returned_lines"),
             total_or_zero("sales_amount").alias("returned_revenue"),
         )
     )
     category = Window.partitionBy("product_category")
-    place = F.row_number().over(category.orderBy(F.desc("returned_lines"), F.asc_nulls_first("reason")))
+    commonest_first = category.orderBy(F.desc("returned_lines"), F.asc_nulls_first("reason"))
+    place = F.row_number().over(commonest_first)
     short_lists = counts.withColumn("place", place).where(F.col("place") <= places + 1)
     return short_lists.select(
         "product_category",

@@ -53,7 +53,9 @@ def profit_drilldown(star: Star) -> DataFrame:
     def is_first_of(period: str) -> Column:
         return ~F.trunc(previous, period).eqNullSafe(F.trunc("month_start", period))
 
-    firsts = {"all": previous.isNull(), "year": is_first_of("year"), "quarter": is_first_of("quarter")}
+    firsts = {
+        "all": previous.isNull(), "year": is_first_of("year"), "quarter": is_first_of("quarter")
+    }
     quarters = (
         _customer_months_per_place(star)
         .withColumns({f"first_in_{level}": first for level, first in firsts.items()})
@@ -72,7 +74,12 @@ def profit_drilldown(star: Star) -> DataFrame:
     ]
     return (
         quarters.select(
-            *place, F.inline(F.array(*periods)), "transactions", "orders", "net_revenue", "net_profit"
+            *place,
+            F.inline(F.array(*periods)),
+            "transactions",
+            "orders",
+            "net_revenue",
+            "net_profit",
         )
         .groupBy("geo_level", "time_level", *GEOGRAPHY, "year", "quarter")
         .agg(
@@ -98,7 +105,9 @@ def _customer_months_per_place(star: Star) -> DataFrame:
         .groupBy("customer_id", "store_id", dates.month_start())
         .agg(m.transactions(), *m.revenue_and_profit(), F.bit_or(dates.day_bit()).alias("days"))
     )
-    places = [_level("geo_level", level, GEOGRAPHY, depth) for depth, level in enumerate(GEO_LEVELS)]
+    places = [
+        _level("geo_level", level, GEOGRAPHY, depth) for depth, level in enumerate(GEO_LEVELS)
+    ]
     return (
         star.with_attributes(in_stores, "country", "region")
         .repartition("customer_id")

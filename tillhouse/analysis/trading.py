@@ -10,7 +10,7 @@ from tillhouse.warehouse.star import Star
 
 
 def hourly_trading_pattern(star: Star) -> DataFrame:
-    """Per channel, weekday and hour on the till's clock: lines, revenue and share of the channel."""
+    """Per channel, weekday and local hour: lines, revenue and their share of the channel."""
     hour = F.substring("order_time", 1, 2).cast("int").alias("hour")
     return (
         star.net_lines("sales_channel", dates.weekday_num(), hour, "sales_amount")
@@ -23,9 +23,9 @@ def hourly_trading_pattern(star: Star) -> DataFrame:
 def daily_sales_calendar(star: Star) -> DataFrame:
     """The date dimension with each day's net sales, zero where there were none, for charts."""
     days = (
-        star.net_lines(F.col("order_date").alias("full_date"), "customer_id", "sales_amount", "profit")
-        .groupBy("full_date")
-        .agg(m.transactions(), F.count_distinct("customer_id").alias("orders"), *m.revenue_and_profit())
+        star.net_lines("customer_id", "order_date", "sales_amount", "profit")
+        .groupBy(F.col("order_date").alias("full_date"))
+        .agg(m.transactions(), m.orders(), *m.revenue_and_profit())
     )
     figures = days.drop("full_date").columns
     every_day = star.dim_date.join(days, "full_date", "left").fillna(0, figures)

@@ -67,11 +67,20 @@ class Lines:
     def _screened(self) -> DataFrame:
         return screen(spread_if_small(self.raw) if self.has_copies else self.raw, self.rules)
 
-    def select(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
-        """``transaction_id`` and the given columns of the lines that meet ``where``."""
-        rows = self.select_with_copies(*columns, where=where)
+    def select(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """``transaction_id`` and the given columns of the lines that meet both conditions.
+
+        ``among`` is pushed down to the scan, so other lines are never cleaned. It suits tests of
+        ids, dates and status. ``where`` is tested after cleaning, and suits reconciled figures.
+        """
+        rows = self.select_with_copies(*columns, among=among, where=where)
         return rows.distinct() if self.has_copies else rows
 
-    def select_with_copies(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def select_with_copies(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
         """Like :meth:`select` without its shuffle, for work that copies cannot affect."""
-        return select_computed(self._screened, [KEY], columns, where)
+        rows = self._screened if among is None else self._screened.where(among)
+        return select_computed(rows, [KEY], columns, where)

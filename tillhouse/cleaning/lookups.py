@@ -47,7 +47,7 @@ def age_claims(lines: Lines) -> DataFrame:
         F.col("reported_customer_age").alias("age"),
         F.col("raw_customer_name").alias("name"),
         gender(F.col("raw_customer_gender")).alias("gender"),
-        where=F.col("customer_id").isNotNull(),
+        among=F.col("customer_id").isNotNull(),
     )
     return entries.groupBy("customer_id", "age_text", "age").agg(
         F.col("age").between(*lines.rules.plausible_ages).alias("is_plausible"),
@@ -66,7 +66,12 @@ def resolve_customers(lines: Lines) -> DataFrame:
     the smaller.
     """
     strength = F.struct(
-        "is_plausible", "line_count", F.isnull("last_seen"), "last_seen", F.bitwise_not("age"), "age"
+        "is_plausible",
+        "line_count",
+        F.isnull("last_seen"),
+        "last_seen",
+        F.bitwise_not("age"),
+        "age",
     )
     return age_claims(lines).groupBy("customer_id").agg(
         F.coalesce(F.max("name"), F.lit(UNKNOWN_CUSTOMER)).alias("customer_name"),

@@ -7,7 +7,7 @@ earlier steps, so the figures as delivered stay on the row. A null input leaves
 a value as reported.
 
 Every job runs these steps on every line, so they work in whole cents and basis points. That is
-as exact as decimals, and about twice as fast.
+as exact as decimals, and a good deal faster.
 """
 
 from itertools import pairwise
@@ -80,9 +80,11 @@ def flag_faults(rules: CleaningRules) -> Step:
 def repair_quantity() -> Step:
     """Work an impossible quantity back from a confirmed charge, to the nearest piece."""
     price, paid_points = F.col("price_cents"), FULL_PRICE_POINTS - F.col("reported_points")
-    repairable = F.col("is_bad_qty") & F.col("profit_confirms_sales") & (price > 0) & (paid_points > 0)
-    half_pieces = quotient(F.col("reported_charge_cents") * (2 * FULL_PRICE_POINTS), price * paid_points)
-    return {"quantity": F.when(repairable, _halved(half_pieces)).otherwise(F.col("reported_quantity"))}
+    has_a_price = (price > 0) & (paid_points > 0)
+    repairable = F.col("is_bad_qty") & F.col("profit_confirms_sales") & has_a_price
+    charge = F.col("reported_charge_cents")
+    pieces = _halved(quotient(2 * FULL_PRICE_POINTS * charge, price * paid_points))
+    return {"quantity": F.when(repairable, pieces).otherwise(F.col("reported_quantity"))}
 
 
 def _halved(halves: Column) -> Column:
@@ -117,8 +119,9 @@ def calculate_charge() -> list[Step]:
     quantity, per_piece = F.col("quantity"), F.col("piece_in_cent_points")
     beyond = F.when(quantity.isNotNull() & per_piece.isNotNull(), _OUT_OF_RANGE)
     exact = F.coalesce(F.try_multiply(quantity, per_piece), beyond)
+    paid_points = FULL_PRICE_POINTS - F.col("discount_points")
     return [
-        {"piece_in_cent_points": F.col("price_cents") * (FULL_PRICE_POINTS - F.col("discount_points"))},
+        {"piece_in_cent_points": F.col("price_cents") * paid_points},
         {"calc_half_cents": quotient(exact, F.lit(FULL_PRICE_POINTS // 2))},
         {"calc_cents": _halved(F.col("calc_half_cents"))},
     ]
@@ -149,12 +152,12 @@ def settle_charge(rules: CleaningRules) -> list[Step]:
 
 def settled_figures(rules: CleaningRules) -> list[Step]:
     """Back to decimals, recomputing a profit that contradicts a charge that is beyond doubt."""
-    charge = F.col("charge_cents")
+    charge, profit = F.col("charge_cents"), F.col("reported_profit_cents")
     wrong = ~F.col("is_unresolved_amount") & ~_books_confirm("charge_cents", rules)
     figures = {
         "discount_percentage": F.col("discount_points"),
         "sales_amount": charge,
-        "profit": F.when(wrong, charge - F.col("cost_cents")).otherwise(F.col("reported_profit_cents")),
+        "profit": F.when(wrong, charge - F.col("cost_cents")).otherwise(profit),
     }
     calculated = line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_percentage"))
     return [

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.cleaning import lookups
 from tillhouse.cleaning.lines import KEY, Lines
 from tillhouse.cleaning.screening import VERBATIM_FIELDS
-from tillhouse.operators.joins import join_for
+from tillhouse.operators.joins import Join, join_for
 from tillhouse.schemas import CUSTOMER_IDENTITY, PRODUCT_ATTRIBUTES
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import inputs
@@ -47,7 +47,9 @@ def _delivery_medians(sales: "CleanSales") -> DataFrame:
 REGIONS = Lookup("region_lookup", "store_id", ("region",), _regions)
 PRODUCTS = Lookup("product_lookup", "product_id", PRODUCT_ATTRIBUTES, _products)
 CUSTOMERS = Lookup("customer_lookup", "customer_id", CUSTOMER_IDENTITY, _customers)
-DELIVERY_MEDIANS = Lookup("delivery_medians", "shipping_method", ("median_days",), _delivery_medians)
+DELIVERY_MEDIANS = Lookup(
+    "delivery_medians", "shipping_method", ("median_days",), _delivery_medians
+)
 
 # The largest comes first: if its join has to shuffle, the rows are still at their narrowest.
 LOOKUPS = (CUSTOMERS, PRODUCTS, REGIONS, DELIVERY_MEDIANS)
@@ -76,10 +78,12 @@ class CleanSales:
         """The cleaned sales of a data folder, under the default rules."""
         return cls(Lines.of_extract(spark, data_dir), inputs.read_store_regions(spark, data_dir))
 
-    def select(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def select(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
         """``transaction_id``, the given cleaned or screened columns, and the keys they needed.
 
-        What comes from a lookup can only be asked for by name, and cannot be used in ``where``.
+        What comes from a lookup can only be asked for by name, and cannot be filtered on here.
         """
         names = [name for name in columns if isinstance(name, str)]
         imputed = "delivery_days" in names
@@ -92,6 +96,7 @@ class CleanSales:
         rows = self.lines.select(
             *[name for name in own if name not in elsewhere],
             *[column for column in columns if isinstance(column, Column)],
+            among=among,
             where=where,
         )
         joins = in_parallel(rows.sparkSession, *[partial(self._join_for, each) for each in needed])
@@ -110,6 +115,6 @@ class CleanSales:
             )
         return self._built[lookup]
 
-    def _join_for(self, lookup: Lookup) -> Callable[..., DataFrame]:
+    def _join_for(self, lookup: Lookup) -> Join:
         keys_like = self.lines.raw if lookup.key in VERBATIM_FIELDS else None
         return join_for(self.lookup(lookup), keys_like)

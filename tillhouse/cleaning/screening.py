@@ -66,7 +66,7 @@ def flag_status() -> Step:
 
 @cache
 def _steps(rules: CleaningRules) -> tuple[Step, ...]:
-    """The expressions depend on the rules alone and take a second to build, so that is done once."""
+    """The expressions depend on the rules alone and are slow to build, so that is done once."""
     return (read_fields(), *reconciliation(rules), flag_status())
 
 

@@ -118,16 +118,16 @@ _OPTIONS = {
     "--tables": {"help": "where the query keeps the tables that it stores"},
     "--result": {"help": "a new folder for the result, which is otherwise shown"},
 }
-_STAR_OPTIONS = ("--first-day", "--last-day", "--control-total")
+_STAR_OPTIONS = ("--warehouse", "--first-day", "--last-day", "--control-total")
 
 _COMMANDS = {
     "rebuild": (
         _rebuild,
-        ("--deliveries", "--store-regions", "--warehouse", "--start-at", "--database", *_STAR_OPTIONS),
+        ("--deliveries", "--store-regions", *_STAR_OPTIONS, "--start-at", "--database"),
     ),
     "stage": (_stage, ("--deliveries", "--warehouse")),
     "clean": (_clean, ("--store-regions", "--warehouse", "--extract")),
-    "star": (_star, ("--warehouse", *_STAR_OPTIONS)),
+    "star": (_star, _STAR_OPTIONS),
     "publish": (_publish, ("--warehouse", "--database")),
     "validate": (_validate, ("--warehouse",)),
     "query": (_query, ("--data", "--tables", "--result")),

@@ -19,7 +19,10 @@ def heavy_hitters(
     """
     candidates = raw.stat.freqItems(list(columns), support=float(min_share_pct) / 200).first()
     narrowed = raw.select(
-        *[F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates)]
+        *[
+            F.when(F.col(name).isin(found), F.col(name)).alias(name)
+            for name, found in zip(columns, candidates)
+        ]
     )
     return (
         narrowed.unpivot([], list(columns), "column_name", "value")

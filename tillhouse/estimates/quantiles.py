@@ -28,22 +28,23 @@ def order_value_quantiles(star: Star, percentiles: Sequence[int] = (50, 90, 99))
         F.lit(list(percentiles)).alias("percentile"),
         F.percentile_approx("value", shares, ACCURACY).alias("order_value"),
     )
-    spread = months.select("month_start", "orders", F.inline(F.arrays_zip("percentile", "order_value")))
+    estimates = F.inline(F.arrays_zip("percentile", "order_value"))
+    spread = months.select("month_start", "orders", estimates)
     return spread.select(dates.year_month(), "percentile", "orders", "order_value")
 
 
 def rfm_scores(star: Star) -> DataFrame:
-    """RFM scores from estimated cut points. Equal customers score alike, so fifths can be uneven."""
+    """RFM scores from estimated cut points. Equal customers score alike, so fifths vary in size."""
     activity = rfm.customer_activity(star)
     spend = F.coalesce(F.col("monetary").cast("double"), F.lit(math.inf))
     measures = dict(zip(rfm.SCORES, (-F.col("recency_days"), F.col("frequency"), spend)))
     shares = [level / rfm.SCORE_LEVELS for level in range(1, rfm.SCORE_LEVELS)]
     cut_points = activity.agg(
-        *[F.percentile_approx(value, shares, ACCURACY).alias(name) for name, value in measures.items()]
+        *[F.percentile_approx(value, shares, ACCURACY) for value in measures.values()]
     ).first()
     scores = {
-        name: sum([(value > cut).cast("int") for cut in cut_points[name] or []], F.lit(1))
-        for name, value in measures.items()
+        name: sum([(value > cut).cast("int") for cut in cuts or []], F.lit(1))
+        for (name, value), cuts in zip(measures.items(), cut_points)
     }
     return activity.withColumns(scores).select(
         "customer_id", "recency_days", "frequency", "monetary", *scores,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-_RUN = r"[\p{L}\p{N}]++|[^\p{L}\p{N}]++"
+_WORD = r"[\p{L}\p{N}]++"
+_RUN = _WORD + r"|[^\p{L}\p{N}]++"
 _WELL_SPELT = r"\A\p{Lu}\p{Ll}*+(?:[ -]\p{Lu}\p{Ll}*+)*+\z"
 
 # Spellings of gender, in lower case, and the label that each stands for.
@@ -21,14 +22,19 @@ def title_case(text: Column) -> Column:
     """Trim, then capitalise every run of letters and digits: ``' IN-STORE'`` to ``'In-Store'``.
 
     Spark's ``initcap`` starts a word only after a space, so the text is cut before every run.
-    Nearly all values are spelt right already and skip this. The lambda also has Spark compile
-    the reading of a line apart from the later rules; as one method they are too large for the JIT.
+    Nearly all values are spelt right already and skip this. ``transform`` also makes Spark
+    compile the reading of a line apart from the later rules, which keeps both within reach of
+    the JIT compiler.
     """
     runs = F.regexp_extract_all(F.trim(text), F.lit(_RUN), 0)
-    recased = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    recased = F.array_join(F.transform(runs, _capitalised), "")
     return F.when(text.rlike(_WELL_SPELT), text).otherwise(recased)
 
 
+def _capitalised(run: Column) -> Column:
+    return F.when(run.rlike(_WORD), F.initcap(run)).otherwise(run)
+
+
 def reads(text: Column, word: str) -> Column:
     """Whether the text is this word, leaving case and outer spaces aside."""
     return text.rlike(rf"(?i)\A *{word} *\z")

@@ -1 +1 @@
-"""Keep the stored tables current from the till feed, at a cost that follows the feed's size."""
+"""Keep the stored tables current from the till feed, without cleaning or writing history again."""

@@ -16,16 +16,17 @@ from tillhouse.warehouse.dimensions import SEGMENT_COLUMNS, dim_customer_of_line
 # The raw fields of a line that say something about its customer.
 EVIDENCE = (KEY, *SEGMENT_COLUMNS, *CUSTOMER_IDENTITY)
 
+_EVIDENCE_SCHEMA = feed_schema(*EVIDENCE, *VERSION)
+_DIMENSION_SCHEMA = clean_schema("customer_id", *CUSTOMER_ATTRIBUTES)
+
 
 class LiveCustomers:
     """A customer dimension in ``folder`` that follows the till feed, and the evidence behind it."""
 
     def __init__(self, folder: TableFolder, rules: CleaningRules = DEFAULT_RULES):
         self.rules = rules
-        self.evidence = KeyedTable(folder, "customer_evidence", [KEY], feed_schema(*EVIDENCE, *VERSION))
-        self.dimension = KeyedTable(
-            folder, "live_customers", ["customer_id"], clean_schema("customer_id", *CUSTOMER_ATTRIBUTES)
-        )
+        self.evidence = KeyedTable(folder, "customer_evidence", [KEY], _EVIDENCE_SCHEMA)
+        self.dimension = KeyedTable(folder, "live_customers", ["customer_id"], _DIMENSION_SCHEMA)
 
     def start_from(self, extract: DataFrame) -> None:
         """Load an extract, unless an earlier run has done so."""
@@ -63,7 +64,9 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
         rows.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias(side))
         for side, rows in (("old", before), ("new", after))
     )
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    change_type = (
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    )
     return (
         old.join(new, "customer_id", "full")
         .where("old IS DISTINCT FROM new")

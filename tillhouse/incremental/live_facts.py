@@ -52,7 +52,8 @@ class LiveFacts:
         """Clean a batch of messages, and insert, update or reject the lines that they carry."""
         cleaned = Lines(batch, self.rules).select_with_copies(*VERSION, *_LINE_COLUMNS)
         changes = checkpoint(newer_than_stored(cleaned, self.table, recall=_DELIVERY))
-        counts = [self._histogram(), _weighed(changes, 1), _weighed(changes.select("replaced.*"), -1)]
+        replaced = changes.select("replaced.*")
+        counts = [self._histogram(), _weighed(changes, 1), _weighed(replaced, -1)]
         self.table.apply(changes)
         self._store_histogram(union_all(counts))
 
@@ -78,7 +79,9 @@ class LiveFacts:
         return self.folder.read(self._histogram_name(), _HISTOGRAM_SCHEMA)
 
     def _store_histogram(self, counts: DataFrame) -> None:
-        histogram = counts.groupBy("shipping_method", "days").agg(F.sum("line_count").alias("line_count"))
+        histogram = counts.groupBy("shipping_method", "days").agg(
+            F.sum("line_count").alias("line_count")
+        )
         self.folder.write(self._histogram_name(), histogram.where("line_count > 0"))
 
 

@@ -1,6 +1,7 @@
 """Which version of a line stands: the one sent last, and of those the greatest message id."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ def as_first_versions(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "timestamp(NULL) AS sent_at", "bigint(NULL) AS message_id")
 
 
-def newer_than_stored(messages: DataFrame, table: KeyedTable, recall: Sequence[str] = ()) -> DataFrame:
+def newer_than_stored(
+    messages: DataFrame, table: KeyedTable, recall: Sequence[str] = ()
+) -> DataFrame:
     """The latest message of each transaction, unless ``table`` has that version or a later one.
 
     The struct ``replaced`` holds the ``recall`` columns of the stored line, or null for a new
@@ -39,7 +42,8 @@ def in_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     if first is None:
         return []
     span = (last - first) // count + 1
+    bounds = [F.timestamp_micros(F.lit(first + span * step)) for step in range(count + 1)]
     return [
-        feed.where(f"sent_at BETWEEN timestamp_micros({start}) AND timestamp_micros({start + span - 1})")
-        for start in range(first, last + 1, span)
+        feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end))
+        for start, end in pairwise(bounds)
     ]

@@ -25,7 +25,9 @@ def restated_months(
     One shuffle by transaction removes copies and finds each line's first and latest version.
     """
     rows = as_first_versions(extract).unionByName(feed.where(F.col(KEY).isNotNull()))
-    sale = F.when(is_net_line(calendar), F.struct("customer_id", "order_date", "sales_amount", "profit"))
+    sale = F.when(
+        is_net_line(calendar), F.struct("customer_id", "order_date", "sales_amount", "profit")
+    )
     lines = (
         Lines(rows, rules)
         .select_with_copies(*VERSION, sale.alias("sale"))

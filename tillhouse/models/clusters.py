@@ -13,7 +13,7 @@ from tillhouse.session import checkpoint, in_parallel
 from tillhouse.warehouse.star import Star
 
 
-def customer_clusters(star: Star, clusters: int = 6, starts: int = 4) -> DataFrame:
+def customer_clusters(star: Star, clusters: int = 6, starts: int = 2) -> DataFrame:
     """Every customer's cluster by recency, frequency, spend and average discount.
 
     K-means can settle in a poor optimum, so the best of several seeded ``starts`` is kept.
@@ -30,7 +30,8 @@ def customer_clusters(star: Star, clusters: int = 6, starts: int = 4) -> DataFra
     points = checkpoint(located.select("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+        return k_means.fit(points)
 
     models = in_parallel(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

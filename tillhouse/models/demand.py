@@ -25,12 +25,15 @@ def demand_forecast(star: Star, year: int | None = None) -> DataFrame:
     past = F.col("year") < year
     sold = F.when(past, F.col("units"))
     category = Window.partitionBy("product_category")
-    same_month, own_month = Window.partitionBy("month"), Window.partitionBy("product_category", "month")
+    same_month = Window.partitionBy("month")
+    own_month = Window.partitionBy("product_category", "month")
 
     yearly_mean = F.avg(sold).over(Window.partitionBy("product_category", "year"))
     chain_index = ratio(F.sum(sold).over(same_month), F.sum("yearly_mean").over(same_month))
     weight = F.when(past, F.pow(YEARLY_DECAY, year - F.col("year")))
-    level = ratio(F.sum(weight * sold).over(category), F.sum(weight * F.col("index")).over(category))
+    level = ratio(
+        F.sum(weight * sold).over(category), F.sum(weight * F.col("index")).over(category)
+    )
     own_deviation = ratio(
         F.sum(sold).over(own_month) + SEASON_PRIOR_UNITS,
         F.sum(F.col("yearly_mean") * F.col("index")).over(own_month) + SEASON_PRIOR_UNITS,

@@ -14,9 +14,9 @@ def is_informative() -> Column:
     return (F.col("quantity") > 0) & F.col("discount_percentage").between(*CREDIBLE_DISCOUNTS)
 
 
-def price_share(discount: Column | None = None) -> Column:
-    """The share of the list price that is paid at a discount, by default the line's own."""
-    return 1 - (F.col("discount_percentage") if discount is None else discount).cast("double") / 100
+def price_share(discount: Column) -> Column:
+    """The share of the list price that is paid at a discount."""
+    return 1 - discount.cast("double") / 100
 
 
 def price_points(star: Star, lines: DataFrame, *keys: str, **sums: Column) -> DataFrame:
@@ -24,7 +24,7 @@ def price_points(star: Star, lines: DataFrame, *keys: str, **sums: Column) -> Da
     points = lines.groupBy("product_id", "discount_percentage", *keys).agg(
         m.transactions(),
         F.sum(F.log("quantity")).alias("log_quantity"),
-        *[F.sum(amount).cast("double").alias(name) for name, amount in sums.items()],
+        *[F.sum(amount).alias(name) for name, amount in sums.items()],
     )
     categories = star.named_products.select("product_id", "product_category")
     return points.join(categories, "product_id", "left")
@@ -36,7 +36,8 @@ def fit_elasticity(points: DataFrame) -> DataFrame:
     Comparing a product only with itself keeps cheap bulk goods from passing as a price effect.
     That needs just five sums per product. The slope is null if no product's discount ever varied.
     """
-    x, n, y = F.log(price_share()), F.col("transactions"), F.col("log_quantity")
+    x = F.log(price_share(F.col("discount_percentage")))
+    n, y = F.col("transactions"), F.col("log_quantity")
     varies = F.min("discount_percentage") < F.max("discount_percentage")
     x_mean = F.sum(n * x) / F.sum(n)
     products = points.groupBy("product_id", "product_category").agg(

@@ -1,4 +1,4 @@
-"""What the holiday promotions really earned, and which markdowns would be worth giving."""
+"""Which markdowns are worth giving: those that clear slow stock and keep the margin."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -7,132 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.arithmetic import money, percent, ratio
-from tillhouse.functions.text import UNKNOWN
-from tillhouse.models.elasticity import fit_elasticity, is_informative, price_points, price_share
+from tillhouse.functions.arithmetic import ratio
+from tillhouse.models import price_response as response
+from tillhouse.models.elasticity import price_share
 from tillhouse.operators.joins import attach
 from tillhouse.reports import measures as m
-from tillhouse.rules import BASELINE_MONTH, DEFAULT_RULES, MARGIN_FLOOR, PEAK_MONTHS
+from tillhouse.rules import DEFAULT_RULES, MARGIN_FLOOR
 from tillhouse.session import checkpoint
 from tillhouse.warehouse.star import Star
 
 
-def _sound_lines(star: Star, *columns: str) -> DataFrame:
-    """Net lines whose price, quantity and amounts agree, so that a price can be changed on paper."""
-    is_sound = is_informative() & m.has_amounts() & F.expr("unit_price > 0 AND NOT is_unresolved_amount")
-    return star.net_lines(
-        "product_id", dates.month_start(), "discount_percentage", "quantity", "unit_price",
-        "sales_amount", "profit", *columns, where=is_sound,
-    )
-
-
-def _monthly_price_points(star: Star, lines: DataFrame) -> DataFrame:
-    """Sales per product, month and discount, with the ``elasticity`` of the product's category.
-
-    An elasticity that is unknown, or says that lower prices sell less, is taken as no response.
-    """
-    points = price_points(
-        star,
-        lines,
-        "month_start",
-        units=F.col("quantity"),
-        list_value=m.list_value(),
-        cost=F.col("sales_amount") - F.col("profit"),
-        profit=F.col("profit"),
-    )
-    points = checkpoint(points.fillna(UNKNOWN, "product_category"))
-    response = fit_elasticity(points).select(
-        "product_category", F.least("elasticity", F.lit(0.0)).alias("elasticity")
-    )
-    return attach(points, checkpoint(response), ["product_category"])
-
-
-def _lift(share_of_list_price: Column) -> Column:
-    """How many times its undiscounted quantity a line sells at that price."""
-    return F.pow(share_of_list_price, "elasticity")
-
-
-def _undiscounted(*names: str) -> list[Column]:
-    """Aggregates: the sums of price points had no discount been given."""
-    return [F.sum(F.col(name) / _lift(price_share())).alias(f"base_{name}") for name in names]
-
-
-def _mean_discount() -> Column:
-    weighted = F.sum(F.col("discount_percentage") * F.col("transactions"))
-    return ratio(weighted, F.sum("transactions")).alias("avg_discount_pct")
-
-
-def promotion_incremental_profit(star: Star) -> DataFrame:
-    """Per year and category, the peak's profit against what it would have been at October's prices.
-
-    Without the promotions every line would have had October's average discount, and a quantity
-    lower by the category's elasticity. Some lines would not have been sold at all. How many is
-    estimated from how the chain's traffic follows its discounts in the rest of the year. That is
-    the least certain part, so both extremes are given too: all traffic above October's is due to
-    the season (``if_traffic_seasonal``), or to the promotions (``if_traffic_promoted``).
-    """
-    months = (
-        _monthly_price_points(star, _sound_lines(star))
-        .groupBy("product_category", "elasticity", "month_start")
-        .agg(
-            *m.counted_up("transactions", "profit"),
-            _mean_discount(),
-            *_undiscounted("list_value", "cost"),
-        )
-        .select("*", dates.year("month_start"), F.month("month_start").alias("month"))
-        .withColumn("daily_lines", F.col("transactions") / F.day(F.last_day("month_start")))
-    )
-    months = checkpoint(months)
-
-    def in_peak(name: str) -> Column:
-        return F.when(F.col("month").isin(*PEAK_MONTHS), F.col(name))
-
-    def in_baseline(name: str) -> Column:
-        return F.when(F.col("month") == BASELINE_MONTH, F.col(name))
-
-    seasons = months.groupBy("year", "product_category", "elasticity").agg(
-        *[F.sum(in_peak(name)).alias(name) for name in ("transactions", "profit", "base_list_value", "base_cost")],
-        F.avg(in_peak("avg_discount_pct")).alias("peak_discount_pct"),
-        F.avg(in_baseline("avg_discount_pct")).alias("usual_discount_pct"),
-        F.least(ratio(F.avg(in_baseline("daily_lines")), F.avg(in_peak("daily_lines"))), F.lit(1.0)).alias("usual_traffic"),
-    )
-    usual_price = price_share(F.col("usual_discount_pct"))
-    at_usual_price = _lift(usual_price) * (F.col("base_list_value") * usual_price - F.col("base_cost"))
-    drawn_in = _traffic_response(months) * F.expr("greatest(peak_discount_pct - usual_discount_pct, 0)")
-    traffic_kept = F.greatest(F.exp(-drawn_in), "usual_traffic")
-    actual, without = money("profit"), money(at_usual_price * traffic_kept)
-    return seasons.dropna(subset=["peak_discount_pct", "usual_discount_pct"]).select(
-        "year",
-        "product_category",
-        "transactions",
-        "peak_discount_pct",
-        "usual_discount_pct",
-        "elasticity",
-        (100 * (1 - traffic_kept)).alias("traffic_drawn_in_pct"),
-        actual.alias("actual_profit"),
-        without.alias("profit_without_promotions"),
-        money(actual - without).alias("incremental_profit"),
-        money(actual - money(at_usual_price)).alias("if_traffic_seasonal"),
-        money(actual - money(at_usual_price * F.col("usual_traffic"))).alias("if_traffic_promoted"),
-    )
-
-
-def _traffic_response(months: DataFrame) -> float:
-    """The growth in log lines a day per point of discount, between off-peak months of one year."""
-    chain = (
-        months.where(~F.col("month").isin(*PEAK_MONTHS))
-        .withColumnRenamed("avg_discount_pct", "discount_percentage")
-        .groupBy("year", "month")
-        .agg(F.log(F.sum("daily_lines")).alias("traffic"), _mean_discount())
-    )
-    years = chain.groupBy("year").agg(
-        F.regr_sxy("traffic", "avg_discount_pct").alias("covariation"),
-        F.regr_sxx("traffic", "avg_discount_pct").alias("variation"),
-    )
-    slope = years.agg(ratio(F.sum("covariation"), F.sum("variation"))).first()[0]
-    return max(slope or 0.0, 0.0)
-
-
 def markdown_plan(
     star: Star,
     floor: Decimal = MARGIN_FLOOR,
@@ -145,56 +29,60 @@ def markdown_plan(
     of its category. It gets the shallowest tier that brings it back to that target, or else the
     deepest that keeps the margin at the floor. Everything else gets no discount.
     """
-    position = checkpoint(_stock_position(star))
-    peers = ["product_category", "month_start"]
-    usual_cover = ratio(F.sum("stock"), F.sum(F.when(F.col("stock").isNotNull(), F.col("base_units"))))
-    targets = position.groupBy(*peers).agg((slow_factor * usual_cover).alias("target_cover"))
-
-    def margin(discount: Column) -> Column:
-        return 1 - ratio("cost", F.col("list_value") * price_share(discount))
-
-    def cover(discount: Column) -> Column:
-        return ratio("stock", F.col("base_units") * _lift(price_share(discount)))
-
-    def clears(discount: Column) -> Column:
-        return cover(discount) <= F.col("target_cover")
-
     none, chosen = F.lit(0), F.col("recommended_discount")
-    affordable = F.filter(F.lit(sorted(tiers)), lambda tier: margin(tier) >= float(floor))
-    best = F.coalesce(F.array_min(F.filter(affordable, clears)), F.array_max(affordable))
-    is_slow = F.coalesce(~clears(none), F.lit(False))
+    is_slow, responds = F.coalesce(~_clears(none), F.lit(False)), F.col("elasticity") < 0
+    affordable = F.filter(F.lit(sorted(tiers)), lambda tier: _margin(tier) >= float(floor))
+    best = F.coalesce(F.array_min(F.filter(affordable, _clears)), F.array_max(affordable))
     reason = (
-        F.when(margin(none) < float(floor), "below_floor_at_list_price")
+        F.when(_margin(none) < float(floor), "below_floor_at_list_price")
         .when(F.isnull("stock"), "stock_unknown")
         .when(~is_slow, "sells_well")
-        .when(F.col("elasticity") == 0, "no_price_response")
-        .when(clears(chosen), "clears_stock")
+        .when(~responds, "no_price_response")
+        .when(_clears(chosen), "clears_stock")
         .otherwise("deepest_affordable")
     )
     return (
-        attach(position, checkpoint(targets), peers)
-        .withColumn("recommended_discount", F.coalesce(F.when(is_slow & (F.col("elasticity") < 0), best), none))
+        _with_target_cover(checkpoint(_stock_position(star)), slow_factor)
+        .withColumn("recommended_discount", F.coalesce(F.when(is_slow & responds, best), none))
         .select(
             "product_id",
             dates.year_month(),
             "product_category",
             "stock",
-            cover(none).alias("months_of_cover"),
+            _cover(none).alias("months_of_cover"),
             "target_cover",
             is_slow.alias("is_slow"),
             "avg_discount_pct",
             "recommended_discount",
-            (F.col("base_units") * _lift(price_share(chosen))).alias("expected_units"),
-            percent(margin(chosen), F.lit(1)).alias("expected_margin_pct"),
+            _units(chosen).alias("expected_units"),
+            (100 * _margin(chosen)).alias("expected_margin_pct"),
             reason.alias("reason"),
         )
     )
 
 
+def _units(discount: Column) -> Column:
+    return F.col("base_units") * response.lift(discount)
+
+
+def _margin(discount: Column) -> Column:
+    return 1 - ratio("cost", F.col("list_value") * price_share(discount))
+
+
+def _cover(discount: Column) -> Column:
+    """The months that the stock would last at a discount."""
+    return ratio("stock", _units(discount))
+
+
+def _clears(discount: Column) -> Column:
+    return _cover(discount) <= F.col("target_cover")
+
+
 def _stock_position(star: Star) -> DataFrame:
     """Per product and month: demand, cost and the ``stock`` of the stores that sold it."""
     key = ["product_id", "month_start"]
-    lines = checkpoint(_sound_lines(star, "store_id", "inventory_level").drop("transaction_id"))
+    lines = response.sound_lines(star, "store_id", "inventory_level")
+    lines = checkpoint(lines.drop("transaction_id"))
     stock = (
         lines.where("inventory_level >= 0")
         .groupBy(*key, "store_id")
@@ -203,8 +91,23 @@ def _stock_position(star: Star) -> DataFrame:
         .agg(F.sum("stock").alias("stock"))
     )
     demand = (
-        _monthly_price_points(star, lines)
+        response.monthly_price_points(star, lines)
         .groupBy(*key, "product_category", "elasticity")
-        .agg(*m.counted_up("list_value", "cost"), _mean_discount(), *_undiscounted("units"))
+        .agg(
+            *m.counted_up("list_value", "cost"),
+            response.mean_discount(),
+            *response.undiscounted("units"),
+        )
     )
     return demand.join(stock, key, "left")
+
+
+def _with_target_cover(position: DataFrame, slow_factor: float) -> DataFrame:
+    peers = ["product_category", "month_start"]
+    usual_cover = ratio(F.sum("stock"), F.sum("base_units"))
+    targets = (
+        position.where("stock IS NOT NULL")
+        .groupBy(*peers)
+        .agg((slow_factor * usual_cover).alias("target_cover"))
+    )
+    return attach(position, checkpoint(targets), peers)

@@ -13,6 +13,7 @@ from tillhouse.models import (
     demand,
     elasticity,
     markdowns,
+    promotion_effect,
     ratings,
     recommendations,
     repeat_purchase,
@@ -70,7 +71,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_incremental_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit that the holiday promotions added or destroyed, per year and category."""
-    return markdowns.promotion_incremental_profit(ExtractStar(spark, data_dir))
+    return promotion_effect.promotion_incremental_profit(ExtractStar(spark, data_dir))
 
 
 def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ _WHOLE_RANGE = "all"
 _RUN = 1024
 
 
-def product_recommendations(star: Star, count: int = 5, before_year: int | None = None) -> DataFrame:
+def product_recommendations(
+    star: Star, count: int = 5, before_year: int | None = None
+) -> DataFrame:
     """Up to ``count`` products per customer, from the history before the calendar's last year."""
     before_year = before_year or star.calendar.last_day.year
     in_history = F.col("is_net_revenue") & (F.year("order_date") < before_year)
@@ -36,7 +38,8 @@ def product_recommendations(star: Star, count: int = 5, before_year: int | None
 
     own_weight = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("owned")).otherwise(0)
     score = own_weight * F.col("shelf_share") + PRIOR_PURCHASES * F.col("range_share")
-    candidates = attach(_positions_to_try(bought, shelves, count), shelves, ["shelf", "position"], "inner")
+    positions = _positions_to_try(bought, shelves, count)
+    candidates = attach(positions, shelves, ["shelf", "position"], "inner")
     unbought = (
         union_all([candidates.select(*bought.columns, score.alias("score")), bought])
         .groupBy("customer_id", "product_id")
@@ -52,11 +55,12 @@ def product_recommendations(star: Star, count: int = 5, before_year: int | None
 def _shelves(star: Star, bought: DataFrame) -> DataFrame:
     """Each product's ``position`` by buyers on its shelves, and its share of shelf and range."""
     own_shelf = F.concat_ws(":", F.lit("category"), "product_category")
+    both_shelves = F.array(own_shelf, F.lit(_WHOLE_RANGE))
     placed = checkpoint(
         bought.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))
         .join(star.named_products, "product_id", "left")
-        .select("product_id", "buyers", F.explode(F.array(own_shelf, F.lit(_WHOLE_RANGE))).alias("shelf"))
+        .select("product_id", "buyers", F.explode(both_shelves).alias("shelf"))
     )
     totals = placed.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     ranked = rank_descending(placed, "buyers", "product_id", within=["shelf"])
@@ -78,5 +82,7 @@ def _positions_to_try(bought: DataFrame, shelves: DataFrame, count: int) -> Data
         .agg(F.count("*").alias("owned"))
         .withColumn("run", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN))))
         .repartition("customer_id", "run")
-        .withColumn("position", F.explode(F.sequence("run", F.least(last, F.col("run") + _RUN - 1))))
+        .withColumn(
+            "position", F.explode(F.sequence("run", F.least(last, F.col("run") + _RUN - 1)))
+        )
     )

@@ -1,66 +1,63 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction.
 
-In every pass each node joins the neighbour with the smallest hash, and the links are rewritten
-between these leaders. A fixed share of the nodes disappears each time, so the passes grow with
-the logarithm of the graph rather than with its longest chain, and each is cheaper than the last.
-No neighbours are ever gathered in one place, so a hub with most of the links does no harm.
+In every pass each node points at its neighbour with the smallest hash and follows the pointers
+to a leader, and the links are rewritten between leaders. Most nodes disappear each time, so the
+passes grow with the logarithm of the graph rather than with its longest chain. No neighbours are
+ever gathered in one place, so a hub with most of the links does no harm.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach, join_for
-from tillhouse.session import scratch_table
+from tillhouse.operators.joins import Join, broadcast_join, join_for
+from tillhouse.session import checkpoint, scratch_table
 
-# Each node follows its leader's leader this many times, which saves about half of the passes.
-_HOPS = 2
+# How far the pointers are followed. Few trails are longer, and the next pass joins those up.
+_HOPS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of every row of a two-column table of links.
 
-    A component is named after one of its nodes. Neither end of a link may be null.
+    A component is named after one of its nodes. Neither end of a link may be null. ``links`` is
+    read twice, so it should be stored or checkpointed.
     """
-    links = scratch_table(links.toDF("one", "other"))
-    contractions = []
-    while True:
-        leaders = scratch_table(_followed(scratch_table(_leaders(links, seed=len(contractions)))))
-        contractions.append(leaders)
-        links = scratch_table(_between_leaders(links, leaders))
-        if links.isEmpty():
-            return reduce(_hand_down, reversed(contractions)).toDF("node", "component")
+    return _contract(links.toDF("one", "other"), seed=0, join=None).toDF("node", "component")
+
+
+def _contract(links: DataFrame, seed: int, join: Join | None) -> DataFrame:
+    """Each node's final ``leader``. The nodes only get fewer: once small, they stay small."""
+    pointers = checkpoint(_pointers(links, seed))
+    if join is not broadcast_join:
+        join = join_for(pointers)
+    leaders = checkpoint(_leaders(pointers, join))
+    remaining = scratch_table(_between_leaders(links, leaders, join))
+    if remaining.isEmpty():
+        return leaders
+    later = _contract(remaining, seed + 1, join).toDF("leader", "final")
+    final = F.coalesce("final", "leader").alias("leader")
+    return join(leaders, later, ["leader"]).select("node", final)
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    bids = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
-        for end in links.columns
-    ]
-    offers = links.withColumn("node", F.explode(F.array(*links.columns)))
-    return offers.groupBy("node").agg(F.min(F.least(*bids))["leader"].alias("leader"))
+def _pointers(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``next`` one: its neighbour with the smallest hash."""
+    neighbours = links.selectExpr("stack(2, one, other, other, one) AS (node, next)")
+    draw = F.struct(F.xxhash64(F.lit(str(seed)), "next"), "next")
+    return neighbours.groupBy("node").agg(F.min(draw)["next"].alias("next"))
 
 
-def _followed(leaders: DataFrame) -> DataFrame:
-    join, followed = join_for(leaders), leaders
+def _leaders(pointers: DataFrame, join: Join) -> DataFrame:
+    """Where the pointers lead. They end in two nodes that point at each other: take the lesser."""
+    walk = pointers
     for _ in range(_HOPS):
-        followed = join(followed.toDF("node", "via"), leaders.toDF("via", "leader"), ["via"])
-        followed = followed.select("node", "leader")
-    return followed
+        walk = walk.select("node", F.col("next").alias("via"))
+        walk = join(walk, pointers.toDF("via", "next"), ["via"])
+    return walk.select("node", F.least("via", "next").alias("leader"))
 
 
-def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    join = join_for(leaders)
+def _between_leaders(links: DataFrame, leaders: DataFrame, join: Join) -> DataFrame:
     for end in ("one", "other"):
         links = join(links, leaders.toDF(end, f"{end}_leader"), [end])
     ends = ("one_leader", "other_leader")
     merged = links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     return merged.where("one <> other").distinct()
-
-
-def _hand_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Give the nodes of an earlier pass the final leader of their own leader."""
-    followed = attach(earlier, later.toDF("leader", "final"), ["leader"])
-    return scratch_table(followed.select("node", F.coalesce("final", "leader").alias("leader")))

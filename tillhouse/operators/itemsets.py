@@ -11,7 +11,7 @@ the baskets are counted in two ways:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach, broadcast_if_small
@@ -75,7 +75,7 @@ def frequent_itemsets(
     return union_all(level.select("items", "baskets") for level in levels)
 
 
-def _in_large():
+def _in_large() -> Column:
     return F.zeroifnull(F.sum(F.bit_count("bits"))).alias("in_large")
 
 
@@ -110,8 +110,9 @@ def _joined(frequent: DataFrame, size: int) -> DataFrame:
         {"stem": F.slice("items", 1, size - 2), "item": F.element_at("items", -1)}
     )
     endings = sets.select("stem", F.col("item").alias("ending"))
+    cores = frequent.sparkSession.sparkContext.defaultParallelism
     return (
-        attach(sets, endings, ["stem"], "inner")
+        attach(sets.repartition(cores, "items"), endings, ["stem"], "inner")
         .where("ending > item")
         .select(F.array_append("items", F.col("ending")).alias("items"), "in_large")
     )

@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # A salted join cuts its rows into at least this many portions of about equal size.
 MIN_PORTIONS = 1024
 
+# A function of rows, a lookup, the key columns and optionally the kind of join.
+Join = Callable[..., DataFrame]
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -51,16 +54,16 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return join_for(lookup)(rows, lookup, on, how)
 
 
-def join_for(lookup: DataFrame, keys_like: DataFrame | None = None) -> Callable[..., DataFrame]:
+def join_for(lookup: DataFrame, keys_like: DataFrame | None = None) -> Join:
     """Measure a lookup and return the join that suits it: a broadcast, or else a salted one.
 
     Salting starts by counting keys. ``keys_like`` is a table to count them on that is cheaper to
     read than the rows themselves, such as the extract that they are cleaned from.
     """
-    return _broadcast_join if is_small(lookup) else partial(salted_join, keys_like=keys_like)
+    return broadcast_join if is_small(lookup) else partial(salted_join, keys_like=keys_like)
 
 
-def _broadcast_join(
+def broadcast_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     return rows.join(F.broadcast(lookup), list(on), how)

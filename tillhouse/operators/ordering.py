@@ -7,6 +7,7 @@ The tie-breaking key is part of the range, so a value that most rows share is sp
 
 from collections import defaultdict
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.session import checkpoint
 
+_MEASURE = "decimal(30,6)"
+_AFTER_ANY_MEASURE = Decimal(10**23)
+
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice``. Spark samples range bounds anew on every run, hence the checkpoint."""
@@ -26,7 +30,8 @@ def _carried(sliced: DataFrame, group: Sequence[str], **amounts: Column) -> Data
     A group is a contiguous run of the ordering, so only one can enter each slice. The result
     has at most one row per slice.
     """
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*group).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy("_slice", *group).agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
@@ -99,30 +104,39 @@ def with_tiles(
     is read more than once, so it should be stored or checkpointed.
     """
     applies = {name: (only_where or {}).get(name, F.lit(True)) for name in measures}
-    values = {name: measure.cast("decimal(30,6)") for name, measure in measures.items()}
+    values = {
+        name: F.coalesce(measure.cast(_MEASURE), F.lit(_AFTER_ANY_MEASURE))
+        for name, measure in measures.items()
+    }
     entries = [
-        F.struct(F.lit(index).alias("measure"), value.alias("value"), applies[name].alias("applies"))
+        F.struct(
+            F.lit(index).alias("measure"), value.alias("value"), applies[name].alias("applies")
+        )
         for index, (name, value) in enumerate(values.items())
     ]
     stacked = rows.select(F.col(tiebreak).alias("key"), F.inline(F.array(*entries)))
     openers = _tile_openers(stacked.where("applies").drop("applies"), tiles)
 
-    def reaches(value: Column, opener: Row) -> Column:
-        later_key = F.col(tiebreak) >= opener.key
-        if opener.value is None:
-            return value.isNull() & later_key
-        return value.isNull() | (value > opener.value) | ((value == opener.value) & later_key)
-
     scores = {}
     for index, (name, value) in enumerate(values.items()):
-        passed = [reaches(value, row).cast("int") for row in openers if row.measure == index]
-        scores[name] = F.when(applies[name], sum(passed, F.lit(1)))
+        own_openers = [row for row in openers if row.measure == index]
+        scores[name] = F.when(applies[name], 1 + _reached(value, F.col(tiebreak), own_openers))
     return rows.withColumns(scores)
 
 
+def _reached(value: Column, key: Column, openers: list[Row]) -> Column:
+    """How many of the rows that open a tile come no later than this one."""
+    if not openers:
+        return F.lit(0)
+    places = F.array(
+        *[F.struct(F.lit(row.value).cast(_MEASURE), F.lit(row.key)) for row in openers]
+    )
+    return F.size(F.filter(places, lambda place: place <= F.struct(value, key)))
+
+
 def _tile_openers(stacked: DataFrame, tiles: int) -> list[Row]:
     """The first row of every later tile of every measure. Only their slices are sorted."""
-    order = [F.asc_nulls_last("value"), "key"]
+    order = ["value", "key"]
     sliced = _sliced(stacked, ["measure", *order])
     slice_sizes = defaultdict(dict)
     for measure, slice_id, size in sorted(sliced.groupBy("measure", "_slice").count().collect()):

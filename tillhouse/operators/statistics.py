@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,16 @@ def with_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str)
     return placed.withColumn("median", median).drop("_through")
 
 
-def most_frequent(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key and separately for each text column: the commonest non-null value, least on a tie."""
-    variants = rows.groupBy(key, *columns).agg(F.count("*").alias("votes"))
-    ballots = variants.unpivot([key, "votes"], list(columns), "attribute", "value")
-    tally = ballots.groupBy(key, "attribute", "value").agg(F.sum("votes").alias("votes"))
+def most_frequent(counts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key and separately for each text column: the commonest non-null value, least on a tie.
+
+    A row of ``counts`` stands for ``count`` rows.
+    """
+    ballots = counts.unpivot([key, "count"], list(columns), "attribute", "value")
+    tally = ballots.groupBy(key, "attribute", "value").agg(F.sum("count").alias("votes"))
     standing = F.struct(-F.col("votes"), "value")
 
-    def winner(name: str):
+    def winner(name: str) -> Column:
         stands = (F.col("attribute") == name) & F.col("value").isNotNull()
         return F.min(F.when(stands, standing))["value"].alias(name)
 

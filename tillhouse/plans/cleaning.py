@@ -49,7 +49,9 @@ def _clean(
     """The lines are cleaned once. The log and the checks are then counted on the stored table."""
     sales = CleanSales(Lines(unique, rules, has_copies=False), store_regions, folder)
     marked = marked_lines(sales, *CLEAN_COLUMNS, revenue_change())
-    clean = folder.write("sales_clean", marked.select(*CLEAN_COLUMNS, "touched_by", "revenue_change"))
+    clean = folder.write(
+        "sales_clean", marked.select(*CLEAN_COLUMNS, "touched_by", "revenue_change")
+    )
     checks, _ = in_parallel(
         folder.spark,
         lambda: folder.write("post_clean_checks", closing_checks(sales.lines, clean)).first(),

@@ -23,7 +23,9 @@ def price_outliers(star: Star, factor: int | Decimal = 5, min_lines: int = 5) ->
     priced = checkpoint(
         star.facts("product_id", dates.year(), "unit_price", where=F.col("unit_price") > 0)
     )
-    prices = with_median(priced.groupBy(*key).count(), ["product_id", "year"], "unit_price", "count")
+    prices = with_median(
+        priced.groupBy(*key).count(), ["product_id", "year"], "unit_price", "count"
+    )
     price, median = F.col("unit_price"), F.col("median")
     outlying = prices.where(
         (F.col("observations") >= min_lines)
@@ -48,7 +50,9 @@ def daily_revenue_anomalies(star: Star, window_days: int = 28, threshold: float
         .groupBy("store_id", "order_date")
         .agg(total_or_zero("sales_amount").alias("takings"))
     )
-    next_trading_day = F.lead("order_date").over(Window.partitionBy("store_id").orderBy("order_date"))
+    next_trading_day = F.lead("order_date").over(
+        Window.partitionBy("store_id").orderBy("order_date")
+    )
     every_day = (
         trading_days.withColumn("until", F.coalesce(F.date_sub(next_trading_day, 1), "order_date"))
         .withColumn("full_date", F.explode(F.sequence("order_date", "until")))

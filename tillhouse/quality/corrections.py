@@ -27,7 +27,9 @@ def leakage_by_rule(lines: Lines) -> DataFrame:
         "profit_recomputed": (was_recomputed("profit"), F.col("profit") - F.col("reported_profit")),
         "unresolved_amount": (F.col("is_unresolved_amount"), charge - F.col("calc_amount")),
     }
-    gaps = [F.when(met, money(F.zeroifnull(gap))).alias(rule) for rule, (met, gap) in faults.items()]
+    gaps = [
+        F.when(met, money(F.zeroifnull(gap))).alias(rule) for rule, (met, gap) in faults.items()
+    ]
     faulty = lines.select("store_id", *gaps, where=F.greatest(*[met for met, _ in faults.values()]))
     return (
         faulty.unpivot("store_id", list(faults), "rule", "gap")
@@ -46,7 +48,8 @@ def correction_trail(sales: CleanSales) -> DataFrame:
     versions = [(raw_name(field), typed_name(field), field) for field in CORRECTABLE_FIELDS]
     rows = sales.select(*[name for names in versions for name in names])
     entries = ", ".join(
-        f"'{field}', {raw}, double({reported}), double({field})" for raw, reported, field in versions
+        f"'{field}', {raw}, double({reported}), double({field})"
+        for raw, reported, field in versions
     )
     return rows.selectExpr(
         "transaction_id",

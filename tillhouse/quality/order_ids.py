@@ -67,7 +67,7 @@ def order_id_customer_clusters(star: Star) -> DataFrame:
         .drop("holders")
     )
     sharing = checkpoint(attach(holders, shared_ids, ["order_id"], "inner").drop("order_id"))
-    links = sharing.where("customer_id <> least_holder").distinct()
+    links = sharing.where("customer_id <> least_holder")
     members = checkpoint(connected_components(links).toDF("customer_id", "component"))
     clusters = checkpoint(
         members.groupBy("component").agg(

@@ -58,7 +58,9 @@ def dictionary_conformance(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     Names match whatever their case. The extract is scanned once, and each column is tested only
     for the types that the dictionary declares for it.
     """
-    documented = dictionary.select("column_name", "data_type", F.lower("column_name").alias("field"))
+    documented = dictionary.select(
+        "column_name", "data_type", F.lower("column_name").alias("field")
+    )
     documented = documented.withColumn(
         "test", F.when(F.col("data_type").isin(*TYPE_TESTS), F.col("data_type")).otherwise("Any")
     )
@@ -102,14 +104,22 @@ def _fault(column: str, test: str) -> Column:
 
 def attribute_conflicts(lines: Lines) -> DataFrame:
     """The ids for which an attribute has several values, leaving case and outer spaces aside."""
-    attributes = [(key, name) for key, names in ATTRIBUTES_BY_ID.items() for name in names]
-    rows = lines.select(*ATTRIBUTES_BY_ID, *[raw_name(name) for _, name in attributes])
-    claims = ", ".join(f"'{name}', {key}, {raw_name(name)}" for key, name in attributes)
+    descriptions = [[key, *map(raw_name, names)] for key, names in ATTRIBUTES_BY_ID.items()]
+    columns = [name for description in descriptions for name in description]
+    # Most lines describe their store, product and customer as others do, so count those first.
+    described = lines.select(*columns).groupingSets(descriptions, *columns).count()
+
+    claims = [
+        f"'{name}', {key}, {raw_name(name)}"
+        for key, names in ATTRIBUTES_BY_ID.items()
+        for name in names
+    ]
+    one_by_one = f"stack({len(claims)}, {', '.join(claims)}) AS (attribute, entity_id, text)"
     variants = (
-        rows.selectExpr(f"stack({len(attributes)}, {claims}) AS (attribute, entity_id, text)")
+        described.selectExpr("count", one_by_one)
         .where("entity_id IS NOT NULL AND text IS NOT NULL")
         .groupBy("attribute", "entity_id", F.lower(F.trim("text")).alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("count").alias("n"))
     )
     entities = variants.groupBy("attribute", "entity_id").agg(
         F.count("*").alias("variants"),
@@ -127,17 +137,18 @@ def store_region_coverage(lines: Lines, store_regions: DataFrame) -> DataFrame:
     to add. An ``idle`` one is listed and has no lines.
     """
     spellings = (
-        lines.select("store_id", "raw_region", where=F.col("store_id").isNotNull())
+        lines.select("store_id", "raw_region", among=F.col("store_id").isNotNull())
         .groupBy("store_id", "raw_region")
         .agg(F.count("*").alias("n"))
     )
     listed = F.col("listed_region")
     stores = spellings.join(store_regions.toDF("store_id", "listed_region"), "store_id", "full")
     status = F.when(listed.isNull(), "unlisted").when(F.count("n") == 0, "idle").otherwise("listed")
+    respelt = F.when(F.col("raw_region") != listed, F.col("n")).otherwise(0)
     return stores.groupBy("store_id", "listed_region").agg(
         status.alias("status"),
         F.zeroifnull(F.sum("n")).alias("line_count"),
         _commonest("raw_region", "n")["raw_region"].alias("usual_spelling"),
         F.count("raw_region").alias("spellings"),
-        F.sum(F.when(F.col("raw_region") != listed, F.col("n")).otherwise(0)).alias("respelt_lines"),
+        F.sum(respelt).alias("respelt_lines"),
     )

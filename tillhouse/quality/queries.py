@@ -19,7 +19,8 @@ from tillhouse.warehouse.star import ExtractStar
 def data_quality_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log of how many rows each cleaning rule touched, and return its counts."""
     sales = CleanSales.of_extract(spark, data_dir)
-    counts = log.quality_log(sales.lines.raw, log.marked_lines(sales), resolve_customers(sales.lines))
+    customers = resolve_customers(sales.lines)
+    counts = log.quality_log(sales.lines.raw, log.marked_lines(sales), customers)
     stored = log.write_quality_log(counts, TableFolder(spark, out_dir))
     return stored.select("step", "rule", "rows_affected")
 

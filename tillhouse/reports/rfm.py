@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import rounded_ratio, total
 from tillhouse.operators.ordering import with_tiles
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, in_parallel
 from tillhouse.warehouse.star import Star
 
 SCORE_LEVELS = 5
@@ -72,12 +72,14 @@ def with_scores(activity: DataFrame) -> DataFrame:
 
 def customer_rfm(star: Star) -> DataFrame:
     """Every customer with net lines, with their attributes, activity, scores and segment."""
-    return with_scores(customer_activity(star)).join(star.dim_customer, "customer_id").select(
-        "customer_id",
-        "customer_name",
-        "customer_gender",
-        "age_band",
-        "latest_segment",
+    described = ("customer_id", "customer_name", "customer_gender", "age_band", "latest_segment")
+    scores, customers = in_parallel(
+        star.spark,
+        lambda: with_scores(customer_activity(star)),
+        lambda: star.lookup("customer", *described),
+    )
+    return scores.join(customers, "customer_id").select(
+        *described,
         "last_order_date",
         "recency_days",
         "frequency",

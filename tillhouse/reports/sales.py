@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.arithmetic import money, rounded_mean, rounded_percent, rounded_ratio, total
+from tillhouse.functions.arithmetic import (
+    money,
+    rounded_mean,
+    rounded_percent,
+    rounded_ratio,
+    total,
+)
 from tillhouse.reports import measures as m
 from tillhouse.schemas import STORE_ATTRIBUTES
 from tillhouse.warehouse.star import Star

@@ -4,7 +4,7 @@ Fields are comma-separated and may be double-quoted; inside quotes, commas and l
 data and a doubled quote is one quote. The first record of a file is its header.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import RAW_COLUMNS, text_schema
@@ -14,6 +14,8 @@ MALFORMED = "malformed_record"
 # Files up to this size are parsed by one task each.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
+_MIN_TRAYS = 48
+
 _RECORD_SCHEMA = text_schema(*RAW_COLUMNS, MALFORMED)
 
 _DIALECT = {
@@ -28,9 +30,15 @@ _DIALECT = {
 
 
 def unpack_archive(archive: DataFrame, landing: str) -> None:
-    """Write each archived delivery to ``file_name=<its name>/`` in a new landing folder."""
-    files = archive.select("file_name", "content").hint("rebalance", "file_name")
-    files.write.partitionBy("file_name").text(landing)
+    """Write each archived delivery to ``tray=<n>/file_name=<its name>/`` in a new landing folder.
+
+    Spark lists a folder with one task per subfolder. The trays make that a task per tray, not
+    one per file.
+    """
+    trays = max(_MIN_TRAYS, archive.sparkSession.sparkContext.defaultParallelism)
+    tray = F.pmod(F.xxhash64("file_name"), F.lit(trays)).alias("tray")
+    files = archive.select(tray, "file_name", "content").hint("rebalance", "tray")
+    files.write.partitionBy("tray", "file_name").text(landing)
 
 
 def read_deliveries(
@@ -57,10 +65,10 @@ def read_deliveries(
     return records.select(_delivered_name("file_path").alias("file_name"), "*").drop("file_path")
 
 
-def _delivered_name(file_uri: str):
+def _delivered_name(file_uri: str) -> Column:
     """A file's own name, or the one in its folder's name if it came out of the archive."""
 
-    def unescaped(text):
+    def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)

@@ -24,7 +24,8 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of its last version, and return it as stored."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:

@@ -28,7 +28,9 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
 
 
-def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The till messages as a stream that picks up new files as they land.
 
     A backlog is worked off in batches of bounded size, by default 128 MB for each core.

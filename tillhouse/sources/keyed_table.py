@@ -67,7 +67,7 @@ class KeyedTable:
         """The current rows."""
         snapshot, changes = self._parts()
         if snapshot and changes:
-            changed = self._scan(changes).select(*self.keys)
+            changed = broadcast_if_small(self._scan(changes).select(*self.keys))
             kept = join_null_safe(self._scan(snapshot), changed, self.keys, "left_anti")
             return kept.select(*self._fields.names).union(self._latest(self._scan(changes)))
         if changes:
@@ -88,7 +88,7 @@ class KeyedTable:
 
     @cached_property
     def _fields(self) -> StructType:
-        return self.folder.spark.read.schema(self.schema).parquet().schema
+        return StructType.fromDDL(self.schema)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = first_per_key(rows, self.keys, [F.desc("_version")])
@@ -117,9 +117,13 @@ class KeyedTable:
 
     def _scan(self, parts: list[str]) -> DataFrame:
         stored = f"{self.schema}, _version bigint, _deleted boolean"
+        if not parts:
+            return self.folder.spark.createDataFrame([], stored).limit(0)
         return self.folder.spark.read.schema(stored).parquet(*map(self.folder.path, parts))
 
-    def _write(self, kind: str, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
+    def _write(
+        self, kind: str, version: int, rows: DataFrame, deleted: Column | None = None
+    ) -> None:
         stamped = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self._fields],
             F.lit(version).cast("long").alias("_version"),

@@ -65,7 +65,7 @@ def margin_alerts(
     floor: Decimal = MARGIN_FLOOR,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamJob:
-    """Raise one alert for every promoted sale whose margin, as the till has it, is below the floor."""
+    """Raise one alert for every promoted sale whose reported margin is below the floor."""
     charge, cost = F.col("reported_sales_amount"), F.col("cost_amount")
     is_promoted_sale = F.expr("promotion_code IS NOT NULL AND is_cancelled IS NOT TRUE")
     alerts = distinct_messages(

@@ -35,7 +35,10 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start with one of Spark's triggers, such as ``processingTime="1 minute"``."""
         progress = self.folder.path(f"stream_progress/{self.name}")
-        with unless_set(self.folder.spark, STATE_SETTINGS):
+        spark = self.folder.spark
+        # Streams do not merge small partitions, and each partition opens its own stores.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with unless_set(spark, STATE_SETTINGS | one_per_core):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self) -> DataFrame:
@@ -50,7 +53,9 @@ def appending(
     """Append a stream to a Parquet table. The sink's own log makes each row appear once."""
     path = folder.path(name)
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return StreamJob(name, folder, writer, lambda: folder.spark.read.schema(rows.schema).parquet(path))
+    return StreamJob(
+        name, folder, writer, lambda: folder.spark.read.schema(rows.schema).parquet(path)
+    )
 
 
 def upserting(name: str, folder: TableFolder, totals: DataFrame, keys: Sequence[str]) -> StreamJob:

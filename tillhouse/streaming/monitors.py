@@ -18,7 +18,7 @@ from tillhouse.streaming.job import StreamJob, upserting
 def quality_monitor(
     feed: DataFrame, folder: TableFolder, late_days: int = 7, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Per UTC day of sending and store: deliveries, different messages, and those with each fault."""
+    """Per UTC day of sending and store: deliveries, messages, and those with each fault."""
     sent_day = dates.utc_day("sent_at")
     faults = {
         "missing_id": F.isnull(KEY),

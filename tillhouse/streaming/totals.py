@@ -25,7 +25,7 @@ from tillhouse.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class DailyTotals:
-    """Lines, revenue and profit per ``owner`` (a store or a customer) and day, with their ledger."""
+    """Lines, revenue and profit per ``owner`` (a store or a customer) and day."""
 
     folder: TableFolder
     name: str
@@ -48,7 +48,8 @@ class DailyTotals:
         )
         versions = Lines(batch, self.rules).select_with_copies(*VERSION, *columns)
         changes = checkpoint(newer_than_stored(versions, ledger.at(batch_id - 1), recall=columns))
-        added, taken_back = self._entries(changes, 1), self._entries(changes.select("replaced.*"), -1)
+        added = self._entries(changes, 1)
+        taken_back = self._entries(changes.select("replaced.*"), -1)
         entries, _ = in_parallel(
             batch.sparkSession,
             lambda: checkpoint(self._summed(added, taken_back)),

@@ -49,7 +49,9 @@ def constraint_audit(clean: DataFrame, star: Star) -> DataFrame:
     breaches = clean.where(checks["any_violation"]).select(
         F.explode(broken).alias("check_name"), "transaction_id"
     )
-    every_check = clean.sparkSession.range(1).select(F.explode(F.lit(list(checks))).alias("check_name"))
+    every_check = clean.sparkSession.range(1).select(
+        F.explode(F.lit(list(checks))).alias("check_name")
+    )
     return union_all([breaches, every_check]).groupBy("check_name").agg(
         (F.count("*") - 1).alias("violations"),
         F.min("transaction_id").alias("first_transaction_id"),
@@ -118,7 +120,9 @@ def reconcile(
     if unknown := controls.keys() - measures.keys():
         raise ValueError(f"No such measures: {sorted(unknown)}. Choose from {list(measures)}.")
 
-    used = ("order_date", "sales_amount", "is_net_revenue", "is_cancelled", "status_return_mismatch")
+    used = (
+        "order_date", "sales_amount", "is_net_revenue", "is_cancelled", "status_return_mismatch"
+    )
     sides = {"expected": clean, "in_fact": star.facts(*used), "in_rejects": rejects}
     rows = union_all(table.selectExpr(f"'{side}' AS side", *used) for side, table in sides.items())
     days = F.broadcast(star.dim_date.select("full_date"))

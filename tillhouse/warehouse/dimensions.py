@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lines import Lines
-from tillhouse.cleaning.lookups import resolve_customers
+from tillhouse.cleaning.lookups import region_lookup, resolve_customers
 from tillhouse.functions import dates
-from tillhouse.functions.text import UNKNOWN
+from tillhouse.functions.text import UNKNOWN, title_case
 from tillhouse.operators.rows import first_per_key
 from tillhouse.operators.statistics import most_frequent
 from tillhouse.rules import DEFAULT_CALENDAR, Calendar
@@ -43,7 +43,22 @@ def dim_date(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> Data
 
 def dim_store(clean: DataFrame) -> DataFrame:
     """One row per store. Its lines vote on each attribute, which drowns leftover variants."""
-    return most_frequent(clean.where("store_id IS NOT NULL"), "store_id", STORE_ATTRIBUTES)
+    variants = clean.where("store_id IS NOT NULL").groupBy("store_id", *STORE_ATTRIBUTES).count()
+    return most_frequent(variants, "store_id", STORE_ATTRIBUTES)
+
+
+def dim_store_of_lines(lines: Lines, store_regions: DataFrame) -> DataFrame:
+    """The store dimension straight from raw lines. Spellings are counted, and then cleaned."""
+    spellings = ("store_id", "store_name", "country", "raw_city")
+    variants = (
+        lines.select(*spellings, among=F.col("store_id").isNotNull())
+        .groupBy(*spellings)
+        .count()
+        .withColumn("city", title_case(F.col("raw_city")))
+    )
+    stores = most_frequent(variants, "store_id", ("store_name", "country", "city"))
+    located = stores.join(region_lookup(store_regions), "store_id", "left")
+    return located.select("store_id", *STORE_ATTRIBUTES)
 
 
 def dim_product(clean: DataFrame, product_lookup: DataFrame) -> DataFrame:

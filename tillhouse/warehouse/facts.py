@@ -12,27 +12,41 @@ from tillhouse.sources.folder import TableFolder
 REQUIRED_COLUMNS = (
     "order_id", "order_date", "customer_id", "product_id", "store_id", *FLAG_COLUMNS,
 )
+REQUIRED_IDS = tuple(name for name in REQUIRED_COLUMNS if name.endswith("_id"))
 
 # The cleaned columns from which a fact row is made.
 SOURCE_COLUMNS = tuple("order_date" if name == "date_key" else name for name in FACT_COLUMNS)
 
 
-def _breaches(calendar: Calendar) -> dict[str, str]:
-    within = f"BETWEEN DATE'{calendar.first_day}' AND DATE'{calendar.last_day}'"
-    return {
-        **{f"null_{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
-        "orphan_date": f"(order_date {within}) IS FALSE",
-    }
+def _is_in_calendar(calendar: Calendar) -> Column:
+    return F.col("order_date").between(calendar.first_day, calendar.last_day)
+
+
+def _none_is_null(columns: tuple[str, ...]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def line_violations(calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, Column]:
     """The constraints that a cleaned line can break on its own. No condition is ever null."""
-    return {name: F.expr(condition) for name, condition in _breaches(calendar).items()}
+    return {
+        **{f"null_{name}": F.isnull(name) for name in REQUIRED_COLUMNS},
+        "orphan_date": _is_in_calendar(calendar).eqNullSafe(False),
+    }
+
+
+def has_ids() -> Column:
+    """The half of :func:`is_admitted` that a scan of raw lines can test."""
+    return _none_is_null(REQUIRED_IDS)
+
+
+def is_dated_and_flagged(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
+    """The half of :func:`is_admitted` that needs the line to be cleaned."""
+    return _none_is_null(("order_date", *FLAG_COLUMNS)) & _is_in_calendar(calendar)
 
 
 def is_admitted(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
-    """Whether a cleaned line has all its keys and flags, and a day within the calendar."""
-    return ~F.expr(" OR ".join(_breaches(calendar).values()))
+    """Whether a cleaned line has all its ids and flags, and a day within the calendar."""
+    return has_ids() & is_dated_and_flagged(calendar)
 
 
 def is_net_line(calendar: Calendar = DEFAULT_CALENDAR) -> Column:

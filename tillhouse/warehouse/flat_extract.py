@@ -24,7 +24,11 @@ EXTRACT_COLUMNS = (
 def flat_extract(star: Star) -> DataFrame:
     """Every fact row, cancelled ones too, with the attributes of its four dimensions."""
     rows = star.facts(
-        F.col("order_date").alias("full_date"), "customer_id", "product_id", "store_id", *LINE_COLUMNS
+        F.col("order_date").alias("full_date"),
+        "customer_id",
+        "product_id",
+        "store_id",
+        *LINE_COLUMNS,
     )
     rows = star.with_attributes(rows, *EXTRACT_COLUMNS)
     days = F.broadcast(star.dim_date.select(*DATE_COLUMNS))

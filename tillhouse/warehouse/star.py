@@ -24,12 +24,13 @@ from tillhouse.schemas import (
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
     STORED_FACT_SCHEMA,
+    clean_schema,
 )
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import dimensions
-from tillhouse.warehouse.facts import is_admitted, is_net_line
+from tillhouse.warehouse.facts import has_ids, is_dated_and_flagged
 
 ORDER = ("customer_id", "order_date")
 
@@ -47,6 +48,7 @@ def _both(first: Column, second: Column | None) -> Column:
 class Star(ABC):
     """Fact rows, a few columns at a time, and the dimensions around them."""
 
+    spark: SparkSession
     calendar: Calendar
     lines: Lines
     dim_date: DataFrame
@@ -55,34 +57,34 @@ class Star(ABC):
     dim_customer: DataFrame
 
     @abstractmethod
-    def facts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
-        """``transaction_id`` and the given columns of the fact rows that meet ``where``.
+    def facts(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """``transaction_id`` and the given columns of the fact rows that meet both conditions.
 
         The day is available as ``order_date``. ``delivery_days`` can only be asked for by name.
+        :meth:`Lines.select` says which condition suits what.
         """
 
-    def net_lines(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def net_lines(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
         """Like :meth:`facts`, without the cancelled rows."""
-        return self.facts(*columns, where=_both(F.col("is_net_revenue"), where))
+        return self.facts(*columns, among=among, where=_both(F.col("is_net_revenue"), where))
 
-    def screened_net_lines(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def screened_net_lines(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The net lines with screened columns that the fact table does not keep."""
-        return self.lines.select(*columns, where=_both(is_net_line(self.calendar), where))
+        is_net = is_dated_and_flagged(self.calendar) & F.col("is_net_revenue")
+        return self.lines.select(
+            *columns, among=_both(has_ids(), among), where=_both(is_net, where)
+        )
 
     def combinations(self, *columns: str, where: Column | None = None) -> DataFrame:
         """The different combinations of the given columns among the fact rows."""
         return self.facts(*columns, where=where).select(*columns).distinct()
 
-    @property
-    def named_products(self) -> DataFrame:
-        """The product dimension, perhaps without the products whose attributes are all null."""
-        return self.dim_product
-
-    @property
-    def customer_identities(self) -> DataFrame:
-        """The customer dimension, perhaps without the latest segment."""
-        return self.dim_customer
-
     def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer, product and store attributes to fact rows that carry those ids.
 
@@ -96,15 +98,32 @@ class Star(ABC):
         }
 
         def joiner(entity: str) -> Callable[[DataFrame], DataFrame]:
-            lookup = self._lookup(entity, f"{entity}_id", *wanted[entity])
+            lookup = self.lookup(entity, f"{entity}_id", *wanted[entity])
             return partial(join_for(lookup, self._id_source), lookup=lookup, on=[f"{entity}_id"])
 
         for join in in_parallel(rows.sparkSession, *[partial(joiner, name) for name in wanted]):
             rows = join(rows)
         return rows
 
+    def dimension(self, entity: str) -> DataFrame:
+        """The dimension of ``customer``, ``product`` or ``store``. Its key is ``<entity>_id``."""
+        return getattr(self, f"dim_{entity}")
+
+    def dimension_keys(self, entity: str) -> DataFrame:
+        return self.dimension(entity).select(f"{entity}_id")
+
+    @property
+    def named_products(self) -> DataFrame:
+        """The product dimension, perhaps without the products whose attributes are all null."""
+        return self.dim_product
+
+    @property
+    def customer_identities(self) -> DataFrame:
+        """The customer dimension, perhaps without the latest segment."""
+        return self.dim_customer
+
     @abstractmethod
-    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+    def lookup(self, entity: str, *columns: str) -> DataFrame:
         """Columns of a dimension that are cheap to read more than once."""
 
     @property
@@ -112,18 +131,12 @@ class Star(ABC):
     def _id_source(self) -> DataFrame:
         """A stored table in which the ids are about as frequent as among the facts."""
 
-    def dimension(self, entity: str) -> DataFrame:
-        """The dimension of ``customer``, ``product`` or ``store``. Its key is ``<entity>_id``."""
-        return getattr(self, f"dim_{entity}")
-
-    def dimension_keys(self, entity: str) -> DataFrame:
-        return self.dimension(entity).select(f"{entity}_id")
-
 
 class StoredStar(Star):
     """The star schema that a build left in a folder. Reports on it clean nothing again."""
 
     def __init__(self, folder: TableFolder, rules: CleaningRules = DEFAULT_RULES):
+        self.spark = folder.spark
         self.folder = folder
         self.rules = rules
 
@@ -131,9 +144,11 @@ class StoredStar(Star):
     def fact_sales(self) -> DataFrame:
         return self.folder.read("fact_sales", STORED_FACT_SCHEMA)
 
-    def facts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    def facts(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
         rows = self.fact_sales.withColumn("order_date", dates.day_of_key("date_key"))
-        return rows.where(_both(F.lit(True), where)).select(KEY, *columns)
+        return rows.where(_both(_both(F.lit(True), among), where)).select(KEY, *columns)
 
     def between(self, first_day: date, last_day: date) -> "StoredStar":
         """The same star with only the facts of these days. Other files are not read."""
@@ -158,17 +173,17 @@ class StoredStar(Star):
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return self.folder.read("dim_store")
+        return self.folder.read("dim_store", clean_schema("store_id", *STORE_ATTRIBUTES))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self.folder.read("dim_product")
+        return self.folder.read("dim_product", clean_schema("product_id", *PRODUCT_ATTRIBUTES))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self.folder.read("dim_customer")
+        return self.folder.read("dim_customer", clean_schema("customer_id", *CUSTOMER_ATTRIBUTES))
 
-    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+    def lookup(self, entity: str, *columns: str) -> DataFrame:
         return self.dimension(entity).select(*columns)
 
     @property
@@ -196,13 +211,15 @@ class ExtractStar(Star):
         self.lines = Lines(inputs.read_extract(spark, data_dir), rules)
         self._sales = CleanSales(self.lines)
 
-    def facts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
-        return self._sales.select(*columns, where=_both(is_admitted(self.calendar), where))
+    def facts(
+        self, *columns: Column | str, among: Column | None = None, where: Column | None = None
+    ) -> DataFrame:
+        return self._sales.select(*columns, **self._admitting(among, where))
 
     def combinations(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Copies add no combination, so the shuffle that removes them is skipped."""
-        admitted = _both(is_admitted(self.calendar), where)
-        return self.lines.select_with_copies(*columns, where=admitted).select(*columns).distinct()
+        rows = self.lines.select_with_copies(*columns, **self._admitting(None, where))
+        return rows.select(*columns).distinct()
 
     def dimension_keys(self, entity: str) -> DataFrame:
         return self.lines.raw.select(f"{entity}_id").dropna().distinct()
@@ -222,8 +239,8 @@ class ExtractStar(Star):
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        located = CleanSales(self.lines, inputs.read_store_regions(self.spark, self.data_dir))
-        return dimensions.dim_store(located.select("store_id", *STORE_ATTRIBUTES))
+        store_regions = inputs.read_store_regions(self.spark, self.data_dir)
+        return dimensions.dim_store_of_lines(self.lines, store_regions)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -233,7 +250,13 @@ class ExtractStar(Star):
     def dim_customer(self) -> DataFrame:
         return dimensions.dim_customer_of_lines(self.lines)
 
-    def _lookup(self, entity: str, *columns: str) -> DataFrame:
+    def _admitting(self, among: Column | None, where: Column | None) -> dict[str, Column]:
+        return {
+            "among": _both(has_ids(), among),
+            "where": _both(is_dated_and_flagged(self.calendar), where),
+        }
+
+    def lookup(self, entity: str, *columns: str) -> DataFrame:
         dimension = self.named_products if entity == "product" else self.dimension(entity)
         return checkpoint(dimension.select(*columns))
 
