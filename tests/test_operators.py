@@ -91,7 +91,7 @@ def test_components_cover_long_chains_hubs_and_loops(spark):
 @pytest.mark.parametrize("small_basket", [1, 4, 100])
 def test_itemsets_equal_brute_force_however_the_baskets_are_split(spark, small_basket):
     rng = random.Random(0)
-    sizes = rng.choices([1, 2, 3, 5, 9, 14], weights=[3, 3, 3, 3, 2, 1], k=200)
+    sizes = rng.choices([1, 2, 3, 5, 9, 14], weights=[3, 3, 3, 3, 2, 1], k=1200)
     baskets = [sorted(rng.sample("abcdefghijklmnop", size)) for size in sizes] + [["a", "rare"]]
     counts = Counter(
         items for basket in baskets for size in range(1, 5) for items in combinations(basket, size)
@@ -101,8 +101,8 @@ def test_itemsets_equal_brute_force_however_the_baskets_are_split(spark, small_b
         columns=["basket", "product"],
     )
     found = frequent_itemsets(
-        spark.createDataFrame(holdings), ["basket"], "product", 12, 4, small_basket
+        spark.createDataFrame(holdings), ["basket"], "product", 70, 4, small_basket
     )
     assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(
-        (items, count) for items, count in counts.items() if count >= 12
+        (items, count) for items, count in counts.items() if count >= 70
     )

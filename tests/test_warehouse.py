@@ -85,10 +85,11 @@ def test_an_analysis_runs_on_the_stored_star(folder, data_dir):
 
 
 def test_a_date_range_is_pushed_into_the_scan(folder, data_dir, capsys):
-    november = StoredStar(folder).between(date(2023, 11, 1), date(2023, 11, 30)).facts()
+    november = StoredStar(folder).between(date(2023, 11, 1), date(2023, 11, 30))
     keys = defined("fact_sales", data_dir)["date_key"].to_pylist()
-    assert november.count() == sum(key // 100 == 202311 for key in keys) > 0
-    november.explain("formatted")
+    assert november.facts().count() == sum(key // 100 == 202311 for key in keys) > 0
+    assert november.screened_net_lines().count() == november.net_lines().count()
+    november.facts().explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date_key,20231101)" in plan
     assert "PartitionFilters: [isnotnull(year" in plan

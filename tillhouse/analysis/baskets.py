@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import join_for
 from tillhouse.session import checkpoint
 from tillhouse.warehouse.star import ORDER, Star
 
@@ -63,16 +63,16 @@ def frequent_baskets(
 ) -> DataFrame:
     """Every set of two to ``max_size`` products that enough orders hold, with support and lift."""
     sets = _common_sets(star, min_orders, min_share_pct, max_size)
-    members = sets.where("size(items) > 1").withColumn("product_id", F.explode("items"))
-    return (
-        attach(members, _single_products(sets).toDF("product_id", "own_support"), ["product_id"])
-        .groupBy("items", "orders", "support")
-        .agg(F.product("own_support").alias("by_chance"))
-        .select(
-            F.array_join("items", ",").alias("products"),
-            F.size("items").alias("set_size"),
-            "orders",
-            "support",
-            ratio("support", "by_chance").alias("lift"),
-        )
+    singles, rows = _single_products(sets), sets.where("size(items) > 1")
+    join, lift = join_for(singles), F.col("support")
+    for position in range(max_size):
+        rows = rows.withColumn("member", F.get("items", position))
+        rows = join(rows, singles.toDF("member", f"support_{position}"), ["member"])
+        lift = lift / F.coalesce(f"support_{position}", F.lit(1))
+    return rows.select(
+        F.array_join("items", ",").alias("products"),
+        F.size("items").alias("set_size"),
+        "orders",
+        "support",
+        lift.alias("lift"),
     )

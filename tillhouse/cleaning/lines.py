@@ -15,13 +15,14 @@ KEY = "transaction_id"
 
 
 def spread_if_small(raw: DataFrame) -> DataFrame:
-    """Use all cores on an extract that is read by fewer tasks than there are cores.
+    """Use all cores on an extract that is so small that three tasks or fewer would read it.
 
-    The shuffle is the one that removing copies needs anyway, only earlier. A larger extract is
-    left alone, so that it is narrowed and its copies are merged before they are shuffled.
+    The shuffle is the one that removing copies needs anyway, only earlier. Even if a third of
+    the rows are copies of one line, their task gets about as much as it would have read. A larger
+    extract is left alone, so that its copies are merged before they are shuffled.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.select(KEY).rdd.getNumPartitions() < cores:
+    if raw.select(KEY).rdd.getNumPartitions() <= min(3, cores // 2):
         return raw.repartition(cores, KEY)
     return raw
 

@@ -33,7 +33,7 @@ def hundredths(amount: Column) -> Column:
 
     A double holds such a number to far less than half a hundredth, so the result is exact.
     """
-    return F.rint(amount.cast("double") * 100).cast("long")
+    return F.floor(amount.cast("double") * 100 + 0.5)
 
 
 def from_hundredths(count: Column, decimal_type: str) -> Column:

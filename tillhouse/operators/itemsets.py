@@ -6,7 +6,7 @@ the baskets are counted in two ways:
 
 * A small basket lists the sets that it holds. Its size bounds how many those are.
 * A large basket lists nothing. It is one bit in a bitmap per item, and a set that could still
-  reach the threshold is looked up in 64 such baskets at a time, by AND and bit count.
+  reach the threshold is looked up in hundreds of such baskets at a time, by AND and bit count.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach, broadcast_if_small
+from tillhouse.operators.joins import Join, attach, broadcast_if_small, join_for
 from tillhouse.operators.rows import union_all
 from tillhouse.session import checkpoint
 
 SMALL_BASKET = 12
 
+# A block of a bitmap is this many 64-bit columns.
+_WORDS = tuple(f"word{number}" for number in range(12))
+
 # Large baskets are given their bits in groups of about this many, each group by one task.
-_NUMBERED_TOGETHER = 4096
+_NUMBERED_TOGETHER = 8192
 
 
 def frequent_itemsets(
@@ -44,15 +47,14 @@ def frequent_itemsets(
     baskets = checkpoint(
         attach(holdings, singles.select(item), [item], "left_semi")
         .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list(item)).alias("members"))
+        .agg(F.collect_list(item).alias("members"))
         .where("size(members) > 1")
     )
     is_small = F.size("members") <= small_basket
-    bitmaps = checkpoint(_bitmaps(baskets.where(~is_small), basket))
-    bitmap_lookup = broadcast_if_small(bitmaps)
+    bitmaps = broadcast_if_small(checkpoint(_bitmaps(baskets.where(~is_small), basket)))
 
-    level = (
-        singles.select(F.col(item).alias("item"), "baskets")
+    level = checkpoint(
+        singles.toDF("item", "baskets")
         .join(bitmaps, "item", "left")
         .groupBy(F.array("item").alias("items"), "baskets")
         .agg(_in_large())
@@ -60,35 +62,42 @@ def frequent_itemsets(
     listed = baskets.where(is_small).select("members", F.explode("members").alias("item"))
     listed = listed.select("members", F.array("item").alias("items"))
 
-    levels = [checkpoint(level)]
+    levels = [level]
     for size in range(2, max_size + 1):
-        listed = _extended(attach(listed.drop("in_large"), levels[-1], ["items"], "inner"))
-        unlisted = _joined(levels[-1].where(F.col("in_large") >= min_baskets), size)
+        join = join_for(level)
+        listed = _extended(join(listed.drop("in_large"), level, ["items"], "inner"))
+        unlisted = _joined(level.where(F.col("in_large") >= min_baskets), size, join)
         candidates = (
             union_all([listed.withColumn("in_small", F.lit(1)), unlisted])
             .groupBy("items")
             .agg(F.count("in_small").alias("in_small"), F.max("in_large").alias("at_most"))
             .where(F.col("in_small") + F.col("at_most") >= min_baskets)
         )
-        counted = _with_large_baskets(candidates, bitmap_lookup, size)
-        levels.append(checkpoint(counted.where(F.col("baskets") >= min_baskets)))
-    return union_all(level.select("items", "baskets") for level in levels)
+        counted = _with_large_baskets(candidates, bitmaps, size)
+        level = checkpoint(counted.where(F.col("baskets") >= min_baskets))
+        levels.append(level)
+    return union_all(levels).select("items", "baskets")
 
 
 def _in_large() -> Column:
-    return F.zeroifnull(F.sum(F.bit_count("bits"))).alias("in_large")
+    """Aggregate: the number of baskets in blocks of a bitmap."""
+    in_block = " + ".join(f"bit_count({word})" for word in _WORDS)
+    return F.expr(f"zeroifnull(sum({in_block})) AS in_large")
 
 
 def _bitmaps(large: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Per ``item`` and ``block`` of 64 baskets, the ``bits`` of the baskets that hold it."""
+    """Per ``item`` and ``block`` of baskets, the bits of the baskets that hold the item."""
     groups = large.count() // _NUMBERED_TOGETHER + 1
     grouped = large.withColumn("group", F.pmod(F.xxhash64(*basket), F.lit(groups)))
     number = F.row_number().over(Window.partitionBy("group").orderBy(*basket)) - 1
-    return (
-        grouped.withColumn("number", number)
-        .withColumn("item", F.explode("members"))
-        .groupBy("item", F.expr(f"number div 64 * {groups} + group").alias("block"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("bits"))
+    bits = grouped.withColumn("number", number).selectExpr(
+        f"number div {64 * len(_WORDS)} * {groups} + group AS block",
+        f"number div 64 % {len(_WORDS)} AS word",
+        "shiftleft(1L, number % 64) AS bit",
+        "explode(members) AS item",
+    )
+    return bits.groupBy("item", "block").agg(
+        *[F.expr(f"bit_or(if(word = {at}, bit, 0)) AS {word}") for at, word in enumerate(_WORDS)]
     )
 
 
@@ -97,36 +106,38 @@ def _extended(listed: DataFrame) -> DataFrame:
     return (
         listed.withColumn("item", F.explode("members"))
         .where(F.col("item") > F.element_at("items", -1))
-        .select("members", F.array_append("items", F.col("item")).alias("items"), "in_large")
+        .select("members", F.concat("items", F.array("item")).alias("items"), "in_large")
     )
 
 
-def _joined(frequent: DataFrame, size: int) -> DataFrame:
+def _joined(frequent_in_large: DataFrame, size: int, join: Join) -> DataFrame:
     """The sets of ``size`` items made of two given sets that differ in their last item.
 
-    Only these can be frequent without any small basket having listed them.
+    Only these can be frequent without any small basket having listed them. There are none once
+    the threshold exceeds the number of large baskets.
     """
-    sets = frequent.withColumns(
+    sets = frequent_in_large.withColumns(
         {"stem": F.slice("items", 1, size - 2), "item": F.element_at("items", -1)}
     )
     endings = sets.select("stem", F.col("item").alias("ending"))
-    cores = frequent.sparkSession.sparkContext.defaultParallelism
+    cores = sets.sparkSession.sparkContext.defaultParallelism
     return (
-        attach(sets.repartition(cores, "items"), endings, ["stem"], "inner")
+        join(sets.repartition(cores, "items"), endings, ["stem"], "inner")
         .where("ending > item")
-        .select(F.array_append("items", F.col("ending")).alias("items"), "in_large")
+        .select(F.concat("items", F.array("ending")).alias("items"), "in_large")
     )
 
 
 def _with_large_baskets(candidates: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:
     """Complete the count of each candidate with the large baskets that hold all its items."""
+    following = bitmaps.withColumnsRenamed({word: f"next_{word}" for word in _WORDS})
+    in_both = [f"{word} & next_{word} AS {word}" for word in _WORDS]
     held = candidates.withColumn("item", F.col("items")[0]).join(bitmaps, "item", "left")
     for position in range(1, size):
         held = (
             held.withColumn("item", F.col("items")[position])
-            .withColumnRenamed("bits", "so_far")
-            .join(bitmaps, ["item", "block"], "left")
-            .selectExpr("items", "in_small", "block", "bits & so_far AS bits")
+            .join(following, ["item", "block"], "left")
+            .selectExpr("items", "in_small", "block", *in_both)
         )
     counted = held.groupBy("items", "in_small").agg(_in_large())
     return counted.selectExpr("items", "in_small + in_large AS baskets", "in_large")

@@ -24,8 +24,9 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 class KeyedTable:
     """A stored table with one row per ``keys``. Before its first write it is empty.
 
-    Every ``compact_every`` versions the changes are folded into a new snapshot. Folders older
-    than the last two snapshots are never read again and may be archived.
+    Every ``compact_every`` versions the changes are folded into a new snapshot, if they have
+    grown to a tenth of the last one; a trickle never rewrites a large table. Folders older than
+    the last two snapshots are not read again and may be archived.
     """
 
     folder: TableFolder
@@ -61,7 +62,9 @@ class KeyedTable:
         version = self._next_version() if version is None else version
         self._write(_CHANGES, version, changes, deleted)
         if version > 0 and version % self.compact_every == 0:
-            self._write(_SNAPSHOT, version, self.at(version).read())
+            snapshot, changed = map(self._scan, self.at(version)._parts())
+            if 10 * changed.count() >= snapshot.count():
+                self._write(_SNAPSHOT, version, self.at(version).read())
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -21,7 +21,10 @@ SEGMENT_COLUMNS = ("customer_id", "customer_segment", "order_date", "order_time"
 
 
 def dim_date(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """One row per day of the calendar, keyed by the number ``yyyyMMdd``."""
+    """One row per day of the calendar, keyed by the number ``yyyyMMdd``.
+
+    It does not grow with the data, so it is always safe to broadcast.
+    """
     length = (calendar.last_day - calendar.first_day).days + 1
     day = F.date_add(F.lit(calendar.first_day), F.col("id").cast("int"))
     return spark.range(length, numPartitions=1).select(

@@ -153,6 +153,9 @@ class StoredStar(Star):
     def between(self, first_day: date, last_day: date) -> "StoredStar":
         """The same star with only the facts of these days. Other files are not read."""
         period = StoredStar(self.folder, self.rules)
+        period.calendar = Calendar(
+            max(first_day, self.calendar.first_day), min(last_day, self.calendar.last_day)
+        )
         period.fact_sales = self.fact_sales.where(
             F.col("year").between(first_day.year, last_day.year)
             & F.col("date_key").between(dates.key_of(first_day), dates.key_of(last_day))
