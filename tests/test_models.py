@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from tests.building import awkward_lines, data_folder, line, priced
 from tests.comparing import defined
+from tillhouse.analysis.queries import delivery_rating_correlation
 from tillhouse.models import queries, repeat_purchase, return_risk
 from tillhouse.models.recommendations import PRIOR_PURCHASES
 from tillhouse.warehouse.star import ExtractStar
@@ -277,3 +278,26 @@ def test_no_planned_markdown_breaks_the_floor(spark, request, data):
     assert not plan.duplicated(["product_id", "year_month"]).any()
     assert len(marked_down) > 0 and marked_down.is_slow.all()
     assert (marked_down.expected_margin_pct >= 16).all()
+
+
+def test_a_constant_is_not_mistaken_for_a_tiny_variance(as_at_scale, tmp_path):
+    """Means of a constant differ in their last bit from one partition to the next."""
+    lines = [
+        line(
+            f"{days} {number}",
+            product_id=days,
+            product_category=days,
+            shipping_method=days,
+            delivery_days=days,
+            customer_rating=str(1 + number % 5),
+            return_flag="No" if number % 3 else "Yes",
+            **priced(1, "10.00", 5 * (number % 7)),
+        )
+        for days in [f"{tenths / 10}" for tenths in range(1, 40)]
+        for number in range(98)
+    ]
+    data_dir = data_folder(tmp_path, lines)
+    correlations = delivery_rating_correlation(as_at_scale, data_dir)
+    assert set(correlations.select("correlation", "stars_per_day").collect()) == {(None, None)}
+    fits = queries.rating_drivers(as_at_scale, data_dir)
+    assert {row.per_delivery_day for row in fits.collect()} == {None}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.arithmetic import mean, percent, ratio, total_or_zero
+from tillhouse.functions.arithmetic import mean, percent, ratio, total_or_zero, variance
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.reports import measures as m
 from tillhouse.rules import CREDIBLE_DELIVERY_DAYS, RATING_SCALE
@@ -56,8 +56,8 @@ def delivery_rating_correlation(star: Star) -> DataFrame:
     covariance = F.covar_pop("days", "stars")
     return lines.groupBy("shipping_method", "year").agg(
         F.count("*").alias("rated_lines"),
-        ratio(covariance, F.sqrt(F.var_pop("days") * F.var_pop("stars"))).alias("correlation"),
-        ratio(covariance, F.var_pop("days")).alias("stars_per_day"),
+        ratio(covariance, F.sqrt(variance("days") * variance("stars"))).alias("correlation"),
+        ratio(covariance, variance("days")).alias("stars_per_day"),
     )
 
 

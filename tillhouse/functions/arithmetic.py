@@ -85,3 +85,11 @@ def percent(part: Operand, whole: Operand) -> Column:
 def mean(value: Operand) -> Column:
     """Aggregate: the unrounded mean. Spark's ``avg`` of a decimal keeps only six places."""
     return ratio(F.sum(value), F.count(value))
+
+
+def variance(value: Operand) -> Column:
+    """Aggregate: the population variance; null unless there are two different values.
+
+    Merged from several partitions, the variance of a constant can come out just above zero.
+    """
+    return F.when(F.min(value) < F.max(value), F.var_pop(value))

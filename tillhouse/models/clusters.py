@@ -1,5 +1,6 @@
 """Customer groups found by k-means, as a check on the fixed RFM rules."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -7,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import ratio
+from tillhouse.functions.arithmetic import ratio, variance
 from tillhouse.reports import rfm
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.warehouse.star import Star
@@ -46,9 +47,9 @@ def _coordinates(customers: DataFrame) -> list[Column]:
         F.log1p(F.greatest("monetary", F.lit(0))),
         F.col("avg_discount_pct"),
     ]
-    moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in coordinates])
+    moments = customers.agg(*[F.array(F.avg(value), variance(value)) for value in coordinates])
     return [
-        (value - mean) / deviation
-        for value, (mean, deviation) in zip(coordinates, moments.first())
-        if deviation
+        (value - mean) / math.sqrt(spread)
+        for value, (mean, spread) in zip(coordinates, moments.first())
+        if spread
     ]

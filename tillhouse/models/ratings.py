@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import variance
 from tillhouse.rules import CREDIBLE_DELIVERY_DAYS, CREDIBLE_DISCOUNTS, RATING_SCALE
 from tillhouse.warehouse.star import Star
 
@@ -32,7 +33,7 @@ def rating_drivers(star: Star, min_lines: int = 30) -> DataFrame:
         & F.col("discount_percentage").between(*CREDIBLE_DISCOUNTS),
     ).where(F.col("delivery_days").between(*CREDIBLE_DELIVERY_DAYS))
 
-    variables = [f"double({name})" for name in (*EFFECTS.values(), "customer_rating")]
+    variables = [F.col(name).cast("double") for name in (*EFFECTS.values(), "customer_rating")]
     cells = list(product(range(len(variables)), repeat=2))
     rating = len(EFFECTS)
     moments = (
@@ -40,10 +41,10 @@ def rating_drivers(star: Star, min_lines: int = 30) -> DataFrame:
         .groupBy("product_category")
         .agg(
             F.count("*").alias("rated_lines"),
-            *[F.expr(f"avg({value}) AS mean{i}") for i, value in enumerate(variables)],
-            *[F.expr(f"var_pop({value}) AS variance{i}") for i, value in enumerate(variables)],
+            *[F.avg(value).alias(f"mean{i}") for i, value in enumerate(variables)],
+            *[variance(value).alias(f"variance{i}") for i, value in enumerate(variables)],
             *[
-                F.expr(f"covar_pop({variables[min(i, j)]}, {variables[max(i, j)]}) AS c{i}{j}")
+                F.covar_pop(variables[min(i, j)], variables[max(i, j)]).alias(f"c{i}{j}")
                 for i, j in cells
             ],
         )

@@ -28,15 +28,14 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
 
 
-def stream_feed(
-    spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None
-) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 2**30) -> DataFrame:
     """The till messages as a stream that picks up new files as they land.
 
-    A backlog is worked off in batches of bounded size, by default 128 MB for each core.
+    A backlog is worked off in batches of bounded size. That also bounds what a single task gets
+    when a till redelivers one message without end.
     """
-    limit = bytes_per_batch or spark.sparkContext.defaultParallelism * 128 * 1024 * 1024
-    reader = spark.readStream.schema(schemas.FEED_SCHEMA).option("maxBytesPerTrigger", limit)
+    reader = spark.readStream.schema(schemas.FEED_SCHEMA)
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A stream cannot be opened on a single file, but it can on a pattern that matches one.
     return reader.parquet(input_path(data_dir, "{pos_feed}"))
 
