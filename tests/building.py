@@ -155,6 +155,7 @@ def awkward_exports() -> dict[str, str]:
         "_windows.csv": "﻿" + csv_text(second, ending="\r\n") + "\r\n\r\n",
         "no/final:end.csv.gz": csv_text([line("X1"), line(None), line("")]).rstrip("\n"),
         "broken.csv": "\n" + csv_text([line("#X2")]) + "a,b\n\n \n" + "," * 36 + "\n" + "," * 35,
+        "run together.csv": csv_text([line("X3")]) + "x," * 30_000,
         "header only.csv": csv_text([]),
         "empty.csv": "",
     }

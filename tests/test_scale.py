@@ -6,7 +6,13 @@ import pytest
 
 from tests.comparing import assert_as_defined
 from tillhouse.catalogue import all_queries
-from tillhouse.session import SHARED_FOLDER_SETTING, fresh_folder, unless_set
+from tillhouse.session import (
+    PARTITIONS_SETTING,
+    SHARED_FOLDER_SETTING,
+    fresh_folder,
+    size_shuffles,
+    unless_set,
+)
 
 
 def plan_of(result, capsys) -> str:
@@ -46,7 +52,16 @@ def test_scratch_goes_to_the_folder_that_the_cluster_names(spark):
 
 
 def test_settings_of_the_user_are_kept_and_others_are_restored(spark):
-    chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    chosen, open_choice = PARTITIONS_SETTING, "spark.sql.files.maxRecordsPerFile"
     with unless_set(spark, {chosen: "1", open_choice: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "5")
     assert spark.conf.get(open_choice, None) is None
+
+
+def test_shuffles_are_sized_from_the_input_unless_the_user_did(spark):
+    session = spark.newSession()
+    size_shuffles(session, input_bytes=2**40)
+    assert session.conf.get(PARTITIONS_SETTING) == "8"
+    session.conf.unset(PARTITIONS_SETTING)
+    size_shuffles(session, input_bytes=2**40)
+    assert session.conf.get(PARTITIONS_SETTING) == "16384"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import all_queries
 from tillhouse.plans import cleaning, staging, star_schema
@@ -15,14 +15,21 @@ from tillhouse.plans.rebuild import STAGES, rebuild
 from tillhouse.reports.publishing import publish_views, share_views
 from tillhouse.rules import DEFAULT_CALENDAR, Calendar
 from tillhouse.schemas import RAW_SCHEMA, STORE_REGIONS_SCHEMA
-from tillhouse.session import session_builder
+from tillhouse.session import session_builder, size_shuffles
+from tillhouse.sources.files import bytes_under
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_hand_kept
 from tillhouse.warehouse.star import StoredStar
 
 
-def _warehouse(args: Namespace) -> TableFolder:
-    return TableFolder(session_builder().getOrCreate(), args.warehouse)
+def _session_for(input_path: str) -> SparkSession:
+    spark = session_builder().getOrCreate()
+    size_shuffles(spark, bytes_under(spark, input_path))
+    return spark
+
+
+def _warehouse(args: Namespace, input_path: str | None = None) -> TableFolder:
+    return TableFolder(_session_for(input_path or args.warehouse), args.warehouse)
 
 
 def _store_regions(folder: TableFolder, args: Namespace) -> DataFrame:
@@ -31,7 +38,7 @@ def _store_regions(folder: TableFolder, args: Namespace) -> DataFrame:
 
 def _rebuild(args: Namespace) -> None:
     """Run every stage, from delivered CSV files to stored reports."""
-    folder = _warehouse(args)
+    folder = _warehouse(args, args.deliveries)
     rebuild(
         args.deliveries,
         _store_regions(folder, args),
@@ -45,12 +52,12 @@ def _rebuild(args: Namespace) -> None:
 
 def _stage(args: Namespace) -> None:
     """Load delivered CSV files as text, and quarantine broken records."""
-    staging.stage_deliveries(args.deliveries, _warehouse(args))
+    staging.stage_deliveries(args.deliveries, _warehouse(args, args.deliveries))
 
 
 def _clean(args: Namespace) -> None:
     """Clean the staged records, or a Parquet extract, and write the quality log."""
-    folder = _warehouse(args)
+    folder = _warehouse(args, args.extract)
     if args.extract:
         extract = folder.spark.read.schema(RAW_SCHEMA).parquet(args.extract)
         cleaning.clean_extract(extract, _store_regions(folder, args), folder)
@@ -84,7 +91,7 @@ def _query(args: Namespace) -> None:
     query = all_queries()[args.name]
     stores_tables = "out_dir" in inspect.signature(query).parameters
     options = {"out_dir": args.tables} if stores_tables else {}
-    result = query(session_builder().getOrCreate(), args.data, **options)
+    result = query(_session_for(args.data), args.data, **options)
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -22,10 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Neither end of a link may be null. ``links`` is
     read twice, so it should be stored or checkpointed.
     """
-    return _contract(links.toDF("one", "other"), seed=0, join=None).toDF("node", "component")
+    return _shrink(links.toDF("one", "other"), seed=0, join=None).toDF("node", "component")
 
 
-def _contract(links: DataFrame, seed: int, join: Join | None) -> DataFrame:
+def _shrink(links: DataFrame, seed: int, join: Join | None) -> DataFrame:
     """Each node's final ``leader``. The nodes only get fewer: once small, they stay small."""
     pointers = checkpoint(_pointers(links, seed))
     if join is not broadcast_join:
@@ -34,7 +34,7 @@ def _contract(links: DataFrame, seed: int, join: Join | None) -> DataFrame:
     remaining = scratch_table(_between_leaders(links, leaders, join))
     if remaining.isEmpty():
         return leaders
-    later = _contract(remaining, seed + 1, join).toDF("leader", "final")
+    later = _shrink(remaining, seed + 1, join).toDF("leader", "final")
     final = F.coalesce("final", "leader").alias("leader")
     return join(leaders, later, ["leader"]).select("node", final)
 

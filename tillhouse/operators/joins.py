@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint
+from tillhouse.session import PARTITIONS_SETTING, checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
@@ -93,7 +93,7 @@ def salted_join(
 
 def _busiest_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The N busiest keys and the portions that each gets. Any other has under 1/N of the rows."""
-    portions = max(MIN_PORTIONS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    portions = max(MIN_PORTIONS, int(rows.sparkSession.conf.get(PARTITIONS_SETTING)))
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     busiest = sizes.orderBy(F.desc("_rows")).limit(portions)
     share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())

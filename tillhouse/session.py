@@ -11,6 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# This much Parquet is about two million lines, or a gigabyte of full rows in memory.
+INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 # Results do not depend on these; they suit unattended jobs and make them faster.
 RECOMMENDED_SETTINGS = {
@@ -27,6 +31,16 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give an input enough shuffle partitions not to spill, unless the user has chosen a number.
+
+    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        needed = input_bytes // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the user has not chosen."""

@@ -26,6 +26,8 @@ _DIALECT = {
     "columnNameOfCorruptRecord": MALFORMED,
     # Fields that are skipped are not counted, and a short record would go unnoticed.
     "columnPruning": "false",
+    # The parser gives up beyond this many fields, as in a file that has lost its line breaks.
+    "maxColumns": "250000",
 }
 
 

@@ -3,9 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.session import fresh_folder
+from tillhouse.sources import files
+
+# Whatever the cluster's defaults: replace the whole table, and mark it once it is complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class IncompleteTableError(RuntimeError):
@@ -24,11 +30,11 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of its last version, and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.parquet(self.path(name), partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A stored table. One that was left half written is refused."""
         if not self.complete_tables(name):
             raise IncompleteTableError(f"There is no complete table at {self.path(name)}.")
@@ -37,7 +43,4 @@ class TableFolder:
 
     def complete_tables(self, pattern: str = "*") -> list[str]:
         """The names of the tables whose last write finished."""
-        context = self.spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.path(pattern)}/_SUCCESS")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        return sorted(marker.getPath().getParent().getName() for marker in found or [])
+        return files.folders_holding(self.spark, f"{self.path(pattern)}/_SUCCESS")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import unless_set
+from tillhouse.session import PARTITIONS_SETTING, unless_set
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.keyed_table import KeyedTable
 
@@ -37,7 +37,7 @@ class StreamJob:
         progress = self.folder.path(f"stream_progress/{self.name}")
         spark = self.folder.spark
         # Streams do not merge small partitions, and each partition opens its own stores.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        one_per_core = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
         with unless_set(spark, STATE_SETTINGS | one_per_core):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
