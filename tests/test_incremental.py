@@ -99,7 +99,7 @@ def test_customers_are_inserted_updated_and_deleted_once(spark, folder, tmp_path
         "gone": "delete", "new": "insert", "older": "update",
     }
     assert queries.incremental_customer_refresh(spark, data_dir, folder.root).count() == 0
-    stored = LiveCustomers(folder).dimension.read().select("customer_id", "age_band")
+    stored = LiveCustomers(folder).read().select("customer_id", "age_band")
     assert sorted(stored.collect()) == [("new", "35-44"), ("older", "65+"), ("same", "35-44")]
 
 

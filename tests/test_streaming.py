@@ -8,10 +8,12 @@ import pytest
 from tests.building import awkward_messages, data_folder, deliver, line, message
 from tests.comparing import assert_as_defined
 from tests.stopping import stopped_while_writing
+from tillhouse import cli
 from tillhouse.catalogue import all_queries
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import stream_feed
 from tillhouse.streaming import queries, totals
+from tillhouse.streaming.live_tables import LIVE_TABLES, live_table
 
 STREAMS = [name for name in all_queries() if name.startswith("stream_")]
 
@@ -82,3 +84,20 @@ def test_a_return_waits_for_its_sale(session, tmp_path):
     deliver(data_dir, [message(9999, 0, line("T1"))])
     matches = queries.stream_sale_to_return(session, data_dir, out_dir)
     assert sorted(row.hours_to_return for row in matches.collect()) == [1, 720]
+
+
+def test_every_live_table_has_its_stream(session, tmp_path):
+    data_dir, folder = data_folder(tmp_path / "data"), TableFolder(session, tmp_path / "out")
+    assert tuple(live_table(name, data_dir, folder).name for name in LIVE_TABLES) == LIVE_TABLES
+
+
+@pytest.mark.parametrize("table", ["staged_lines", "live_sales", "live_customers"])
+def test_tables_of_the_extract_follow_new_files(spark, tmp_path, table):
+    data_dir = data_folder(tmp_path / "data", [line("T1")], [message(1, 0, line("T2"))])
+    folder = TableFolder(spark, tmp_path / "out")
+    command = ["follow", table, "--data", data_dir, "--warehouse", folder.root]
+    cli.main(command)
+    deliver(data_dir, [message(2, 1, line("T1", customer_id="C2"))])
+    cli.main(command)
+    stored = live_table(table, data_dir, folder).read()
+    assert sorted(row.customer_id for row in stored.collect()) == ["C1", "C2"]

@@ -10,7 +10,7 @@ from tests.building import awkward_lines, csv_text, data_folder, line
 from tests.comparing import assert_as_defined, defined
 from tests.stopping import stopped_while_writing
 from tillhouse import cli
-from tillhouse.analysis.customers import customer_lifecycle
+from tillhouse.catalogue import all_queries
 from tillhouse.plans.cleaning import stored_sales
 from tillhouse.plans.star_schema import require_passed
 from tillhouse.reports.publishing import VIEWS
@@ -80,8 +80,9 @@ def test_another_session_reads_the_views_by_name(spark, folder, data_dir, view):
     assert_as_defined(spark.newSession().sql(f"SELECT * FROM dashboards.{view}"), view, data_dir)
 
 
-def test_an_analysis_runs_on_the_stored_star(folder, data_dir):
-    assert_as_defined(customer_lifecycle(StoredStar(folder)), "customer_lifecycle", data_dir)
+@pytest.mark.parametrize("name", ["customer_lifecycle", "demographic_mix", "q4_margin_comparison"])
+def test_analyses_run_on_the_stored_star(spark, folder, data_dir, name):
+    assert_as_defined(all_queries()[name](spark, folder.root), name, data_dir)
 
 
 def test_a_date_range_is_pushed_into_the_scan(folder, data_dir, capsys):

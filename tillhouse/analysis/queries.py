@@ -1,4 +1,4 @@
-"""The analyses with their default parameters, each worked out from a data folder."""
+"""The analyses with their default parameters, on a folder of raw tables or a built warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,138 +13,138 @@ from tillhouse.analysis import (
     trading,
 )
 from tillhouse.sources.folder import TableFolder
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import open_star
 
 
 def q4_margin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """October against the November and December promotions, per year."""
-    return promotions.q4_margin_comparison(ExtractStar(spark, data_dir))
+    return promotions.q4_margin_comparison(open_star(spark, data_dir))
 
 
 def deep_markdown_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly share of lines and orders sold at a deep markdown."""
-    return promotions.deep_markdown_share(ExtractStar(spark, data_dir))
+    return promotions.deep_markdown_share(open_star(spark, data_dir))
 
 
 def margin_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion codes and discounts that push margins below the floor."""
-    return promotions.margin_guardrail(ExtractStar(spark, data_dir))
+    return promotions.margin_guardrail(open_star(spark, data_dir))
 
 
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, profit and markdown of each promotion code, per year."""
-    return promotions.promotion_performance(ExtractStar(spark, data_dir))
+    return promotions.promotion_performance(open_star(spark, data_dir))
 
 
 def discount_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit that capping holiday discounts at 10 or 15 percent would have kept."""
-    return promotions.discount_cap_impact(ExtractStar(spark, data_dir))
+    return promotions.discount_cap_impact(open_star(spark, data_dir))
 
 
 def basket_incentive_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What markdowns cost against an offer of 25 off orders over 200."""
-    return promotions.basket_incentive_cost(ExtractStar(spark, data_dir))
+    return promotions.basket_incentive_cost(open_star(spark, data_dir))
 
 
 def inventory_vs_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether deep discounts fall on surplus or on scarce stock."""
-    return inventory.inventory_vs_markdown(ExtractStar(spark, data_dir))
+    return inventory.inventory_vs_markdown(open_star(spark, data_dir))
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock turnover per product, and deep markdowns on fast movers."""
-    return inventory.inventory_turnover(ExtractStar(spark, data_dir))
+    return inventory.inventory_turnover(open_star(spark, data_dir))
 
 
 def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order as new or returning business, going by real order history."""
-    return customers.customer_lifecycle(ExtractStar(spark, data_dir))
+    return customers.customer_lifecycle(open_star(spark, data_dir))
 
 
 def repeat_buyers_vs_deal_seekers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of high-margin repeat buyers and of one-time deal seekers."""
-    return customers.repeat_buyers_vs_deal_seekers(ExtractStar(spark, data_dir))
+    return customers.repeat_buyers_vs_deal_seekers(open_star(spark, data_dir))
 
 
 def customer_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by profit, with the running share of the total."""
-    return customers.customer_profit_ranking(ExtractStar(spark, data_dir))
+    return customers.customer_profit_ranking(open_star(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first month keep buying."""
-    return customers.cohort_retention(ExtractStar(spark, data_dir))
+    return customers.cohort_retention(open_star(spark, data_dir))
 
 
 def demographic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each age band and gender buys."""
-    return customers.demographic_mix(ExtractStar(spark, data_dir))
+    return customers.demographic_mix(open_star(spark, data_dir))
 
 
 def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between RFM segments from one year end to the next."""
-    return segments.rfm_migration(ExtractStar(spark, data_dir))
+    return segments.rfm_migration(open_star(spark, data_dir))
 
 
 def rfm_promotion_targets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the list of customers with their segment and offer, and return its summary."""
-    targets = segments.promotion_targets(ExtractStar(spark, data_dir))
+    targets = segments.promotion_targets(open_star(spark, data_dir))
     stored = TableFolder(spark, out_dir).write("promotion_targets", targets)
     return segments.targets_by_segment(stored)
 
 
 def region_channel_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and return on sales by region and channel."""
-    return stores.region_channel_profit(ExtractStar(spark, data_dir))
+    return stores.region_channel_profit(open_star(spark, data_dir))
 
 
 def profit_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals at every level of geography and calendar."""
-    return stores.profit_drilldown(ExtractStar(spark, data_dir))
+    return stores.profit_drilldown(open_star(spark, data_dir))
 
 
 def top_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most and five least profitable products of each store and year."""
-    return stores.top_bottom_products(ExtractStar(spark, data_dir))
+    return stores.top_bottom_products(open_star(spark, data_dir))
 
 
 def representative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales representatives ranked within their store."""
-    return stores.representative_performance(ExtractStar(spark, data_dir))
+    return stores.representative_performance(open_star(spark, data_dir))
 
 
 def hourly_trading_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each channel trades, by weekday and hour."""
-    return trading.hourly_trading_pattern(ExtractStar(spark, data_dir))
+    return trading.hourly_trading_pattern(open_star(spark, data_dir))
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the calendar with its attributes and its net sales."""
-    return trading.daily_sales_calendar(ExtractStar(spark, data_dir))
+    return trading.daily_sales_calendar(open_star(spark, data_dir))
 
 
 def delivery_days_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, cancellations and returns by lead time."""
-    return service.delivery_days_outcomes(ExtractStar(spark, data_dir))
+    return service.delivery_days_outcomes(open_star(spark, data_dir))
 
 
 def delivery_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation between delivery time and rating."""
-    return service.delivery_rating_correlation(ExtractStar(spark, data_dir))
+    return service.delivery_rating_correlation(open_star(spark, data_dir))
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading causes of returns in each category."""
-    return service.return_reasons(ExtractStar(spark, data_dir))
+    return service.return_reasons(open_star(spark, data_dir))
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three best companions in an order."""
-    return baskets.product_bundles(ExtractStar(spark, data_dir))
+    return baskets.product_bundles(open_star(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that are often bought together."""
-    return baskets.frequent_baskets(ExtractStar(spark, data_dir))
+    return baskets.frequent_baskets(open_star(spark, data_dir))

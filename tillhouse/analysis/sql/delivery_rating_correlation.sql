@@ -1,5 +1,6 @@
 WITH rated AS (
-    SELECT shipping_method, year, reported.delivery_days AS waited, reported.customer_rating AS stars
+    SELECT shipping_method, year, reported.delivery_days AS waited,
+           reported.customer_rating AS stars
     FROM net_lines JOIN typed_values reported USING (transaction_id)
     WHERE waited BETWEEN 0 AND 60 AND stars BETWEEN 1 AND 5
 )

@@ -11,5 +11,6 @@ WITH sums AS (
 )
 SELECT *,
        if(net_profit IS NULL, NULL,
-          rank() OVER (PARTITION BY store_id ORDER BY net_profit DESC NULLS LAST))::INT AS profit_rank
+          rank() OVER (PARTITION BY store_id ORDER BY net_profit DESC NULLS LAST))::INT
+              AS profit_rank
 FROM sums

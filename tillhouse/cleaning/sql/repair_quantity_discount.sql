@@ -2,7 +2,8 @@
 WITH whole AS (
     SELECT transaction_id, quantity AS reported_quantity, discount_percentage AS reported_discount,
            quantity < 1 AS is_bad_qty,
-           NOT (discount_percentage BETWEEN 0 AND 30 AND discount_percentage % 5 = 0) AS is_bad_disc,
+           NOT (discount_percentage BETWEEN 0 AND 30 AND discount_percentage % 5 = 0)
+               AS is_bad_disc,
            sales_amount - cost_amount - profit BETWEEN -0.05 AND 0.05 AS profit_confirms_sales,
            (sales_amount * 100)::HUGEINT AS charge,
            (unit_price * 100)::HUGEINT AS price,

@@ -6,7 +6,8 @@ WITH identities AS (
     GROUP BY customer_id
 ), ages AS (
     SELECT customer_id, count(DISTINCT age) AS different,
-           first(age ORDER BY NOT is_plausible, -line_count, last_seen DESC NULLS FIRST, age) AS best
+           first(age ORDER BY NOT is_plausible, -line_count, last_seen DESC NULLS FIRST, age)
+               AS best
     FROM customer_age_claims
     GROUP BY customer_id
 )

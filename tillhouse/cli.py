@@ -19,6 +19,7 @@ from tillhouse.session import session_builder, size_shuffles
 from tillhouse.sources.files import bytes_under
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_hand_kept
+from tillhouse.streaming.live_tables import LIVE_TABLES, live_table
 from tillhouse.warehouse.star import StoredStar
 
 
@@ -87,7 +88,7 @@ def _validate(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run one query on a folder of raw tables."""
+    """Run one query on a folder of raw tables, or a report or analysis on a warehouse."""
     query = all_queries()[args.name]
     stores_tables = "out_dir" in inspect.signature(query).parameters
     options = {"out_dir": args.tables} if stores_tables else {}
@@ -98,6 +99,15 @@ def _query(args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _follow(args: Namespace) -> None:
+    """Keep a table current from the files that arrive in the till feed."""
+    job = live_table(args.table, args.data, _warehouse(args, args.data))
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _list(args: Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
@@ -121,8 +131,9 @@ _OPTIONS = {
         "type": _control_total, "action": "append", "default": [], "metavar": "MEASURE=FIGURE",
     },
     "--database": {"help": "a catalog database in which to keep a view of each report"},
-    "--data": {"required": True, "help": "the folder of the raw tables"},
+    "--data": {"required": True, "help": "the folder of the input tables"},
     "--tables": {"help": "where the query keeps the tables that it stores"},
+    "--every": {"help": "an interval such as '1 minute'; without one, catch up and stop"},
     "--result": {"help": "a new folder for the result, which is otherwise shown"},
 }
 _STAR_OPTIONS = ("--warehouse", "--first-day", "--last-day", "--control-total")
@@ -138,6 +149,7 @@ _COMMANDS = {
     "publish": (_publish, ("--warehouse", "--database")),
     "validate": (_validate, ("--warehouse",)),
     "query": (_query, ("--data", "--tables", "--result")),
+    "follow": (_follow, ("--data", "--warehouse", "--every")),
     "list": (_list, ()),
 }
 
@@ -151,6 +163,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["query"].add_argument("name", choices=all_queries(), metavar="NAME")
+    commands.choices["follow"].add_argument("table", choices=LIVE_TABLES)
 
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")

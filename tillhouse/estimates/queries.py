@@ -6,26 +6,26 @@ from tillhouse.estimates import activity, quantiles
 from tillhouse.estimates.heavy_hitters import heavy_hitters
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import open_star
 
 
 def approx_active_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a summary per store and month, and estimate customers and orders from those alone."""
-    summaries = activity.activity_summaries(ExtractStar(spark, data_dir))
+    summaries = activity.activity_summaries(open_star(spark, data_dir))
     stored = TableFolder(spark, out_dir).write("activity_summaries", summaries)
     return activity.active_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of order value per month."""
-    return quantiles.order_value_quantiles(ExtractStar(spark, data_dir))
+    return quantiles.order_value_quantiles(open_star(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores in approximate fifths that treat equal customers alike."""
-    return quantiles.rfm_scores(ExtractStar(spark, data_dir))
+    return quantiles.rfm_scores(open_star(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ class LiveCustomers:
         self.evidence.apply(news)
         return changes
 
+    def read(self) -> DataFrame:
+        """The current dimension."""
+        return self.dimension.read()
+
     def _settled(self, evidence: DataFrame) -> DataFrame:
         return dim_customer_of_lines(Lines(evidence, self.rules, has_copies=False))
 

@@ -57,10 +57,12 @@ class LiveFacts:
         self.table.apply(changes)
         self._store_histogram(union_all(counts))
 
-    def fact_sales(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current fact table."""
         return facts.as_facts(self._cleaned().where(facts.is_admitted(self.calendar)))
 
     def rejected_lines(self) -> DataFrame:
+        """The lines whose latest version breaks a constraint, with their reasons."""
         rejected = self._cleaned().where(~facts.is_admitted(self.calendar))
         return facts.as_rejects(rejected, self.calendar)
 

@@ -34,7 +34,7 @@ def incremental_fact_refresh(
     facts.start_from(inputs.read_extract(spark, data_dir))
     for batch in in_batches(inputs.read_feed(spark, data_dir), batches):
         facts.merge(batch)
-    return facts.fact_sales()
+    return facts.read()
 
 
 def incremental_customer_refresh(

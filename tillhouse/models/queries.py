@@ -1,4 +1,4 @@
-"""The models with their default parameters, each fitted on the raw tables of a data folder.
+"""The models with their default parameters, on a folder of raw tables or a built warehouse.
 
 A saved model is read back with ``PipelineModel.load`` and passed to its module's ``score``.
 """
@@ -21,22 +21,22 @@ from tillhouse.models import (
 )
 from tillhouse.session import checkpoint
 from tillhouse.sources.folder import TableFolder
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import open_star
 
 
 def discount_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly quantity responds to price in each category."""
-    return elasticity.discount_elasticity(ExtractStar(spark, data_dir))
+    return elasticity.discount_elasticity(open_star(spark, data_dir))
 
 
 def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of delivery time, discount and returns on ratings."""
-    return ratings.rating_drivers(ExtractStar(spark, data_dir))
+    return ratings.rating_drivers(open_star(spark, data_dir))
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from the earlier years, save the model, and score the last year's net lines."""
-    star = ExtractStar(spark, data_dir)
+    star = open_star(spark, data_dir)
     features = checkpoint(return_risk.checkout_features(star))
     is_past = F.col("year") < star.calendar.last_day.year
     model = return_risk.train(features.where(is_past))
@@ -48,7 +48,7 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Learn from the orders before the cut-off, save the model, and score every customer."""
-    orders = repeat_purchase.order_days(ExtractStar(spark, data_dir))
+    orders = repeat_purchase.order_days(open_star(spark, data_dir))
     model = repeat_purchase.train(orders, cut_off)
     model.write().overwrite().save(TableFolder(spark, out_dir).path("repeat_purchase_model"))
     return repeat_purchase.score(model, orders, cut_off)
@@ -56,24 +56,24 @@ def repeat_purchase_model(
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units per category in the calendar's last year, forecast from the years before."""
-    return demand.demand_forecast(ExtractStar(spark, data_dir))
+    return demand.demand_forecast(open_star(spark, data_dir))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of customers by recency, frequency, spend and taste for discounts."""
-    return clusters.customer_clusters(ExtractStar(spark, data_dir))
+    return clusters.customer_clusters(open_star(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each customer that they have not bought yet."""
-    return recommendations.product_recommendations(ExtractStar(spark, data_dir))
+    return recommendations.product_recommendations(open_star(spark, data_dir))
 
 
 def promotion_incremental_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit that the holiday promotions added or destroyed, per year and category."""
-    return promotion_effect.promotion_incremental_profit(ExtractStar(spark, data_dir))
+    return promotion_effect.promotion_incremental_profit(open_star(spark, data_dir))
 
 
 def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A discount tier per product and month that clears slow stock above the margin floor."""
-    return markdowns.markdown_plan(ExtractStar(spark, data_dir))
+    return markdowns.markdown_plan(open_star(spark, data_dir))

@@ -13,7 +13,7 @@ from tillhouse.quality import anomalies, checks, corrections, log, order_ids, pr
 from tillhouse.session import in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import open_star
 
 
 def data_quality_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,19 +83,19 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices keyed in a magnitude too high or too low."""
-    return anomalies.price_outliers(ExtractStar(spark, data_dir))
+    return anomalies.price_outliers(open_star(spark, data_dir))
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a store's revenue departs sharply from its last four weeks."""
-    return anomalies.daily_revenue_anomalies(ExtractStar(spark, data_dir))
+    return anomalies.daily_revenue_anomalies(open_star(spark, data_dir))
 
 
 def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often order ids are reused, and what that does to the average order value."""
-    return order_ids.order_id_collisions(ExtractStar(spark, data_dir))
+    return order_ids.order_id_collisions(open_star(spark, data_dir))
 
 
 def order_id_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customers that reused order ids tangle together."""
-    return order_ids.order_id_customer_clusters(ExtractStar(spark, data_dir))
+    return order_ids.order_id_customer_clusters(open_star(spark, data_dir))

@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT transaction_id, product_id, year, unit_price,
-           median(unit_price::DECIMAL(18, 3)) OVER peers AS middle, count(*) OVER peers AS peer_lines
+           median(unit_price::DECIMAL(18, 3)) OVER peers AS middle, count(*) OVER peers
+               AS peer_lines
     FROM star_rows
     WHERE unit_price > 0
     WINDOW peers AS (PARTITION BY product_id, year)

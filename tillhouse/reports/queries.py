@@ -1,51 +1,51 @@
-"""The nine reports, each worked out from the raw tables of a data folder."""
+"""The nine reports, on a folder of raw tables or on a built warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import fulfilment, products, rfm, sales
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import open_star
 
 
 def v_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, orders and customers per month, with growth and year to date."""
-    return sales.monthly_kpis(ExtractStar(spark, data_dir))
+    return sales.monthly_kpis(open_star(spark, data_dir))
 
 
 def v_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories and subcategories ranked by profit."""
-    return products.category_performance(ExtractStar(spark, data_dir))
+    return products.category_performance(open_star(spark, data_dir))
 
 
 def v_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by profit from the top, from the bottom and within their category."""
-    return products.product_performance(ExtractStar(spark, data_dir))
+    return products.product_performance(open_star(spark, data_dir))
 
 
 def v_store_region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores compared on orders, profit, delivery time and rating."""
-    return sales.store_region_performance(ExtractStar(spark, data_dir))
+    return sales.store_region_performance(open_star(spark, data_dir))
 
 
 def v_discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, margin and loss-making lines at each discount level."""
-    return sales.discount_impact(ExtractStar(spark, data_dir))
+    return sales.discount_impact(open_star(spark, data_dir))
 
 
 def v_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers scored in exact fifths by recency, frequency and spend, with their segment."""
-    return rfm.customer_rfm(ExtractStar(spark, data_dir))
+    return rfm.customer_rfm(open_star(spark, data_dir))
 
 
 def v_return_cancel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and cancellation rates by category and region."""
-    return fulfilment.return_cancel_rates(ExtractStar(spark, data_dir))
+    return fulfilment.return_cancel_rates(open_star(spark, data_dir))
 
 
 def v_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue by payment method and sales channel."""
-    return sales.payment_mix(ExtractStar(spark, data_dir))
+    return sales.payment_mix(open_star(spark, data_dir))
 
 
 def v_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping methods compared on delivery time, cancellations, returns and rating."""
-    return fulfilment.delivery_performance(ExtractStar(spark, data_dir))
+    return fulfilment.delivery_performance(open_star(spark, data_dir))

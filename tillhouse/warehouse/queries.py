@@ -11,7 +11,7 @@ from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import audit, dimensions, facts
 from tillhouse.warehouse.flat_extract import write_flat_extract
-from tillhouse.warehouse.star import ExtractStar
+from tillhouse.warehouse.star import ExtractStar, open_star
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the facts with all their dimension attributes, one folder per year."""
-    return write_flat_extract(ExtractStar(spark, data_dir), TableFolder(spark, out_dir))
+    return write_flat_extract(open_star(spark, data_dir), TableFolder(spark, out_dir))
 
 
 def customer_segment_history(

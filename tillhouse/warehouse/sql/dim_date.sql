@@ -5,4 +5,5 @@ SELECT strftime(full_date, '%Y%m%d')::INT AS date_key, full_date,
        week(full_date)::INT AS iso_week, day(full_date)::INT AS day_of_month,
        isodow(full_date)::INT AS weekday_num, dayname(full_date) AS weekday_name,
        weekday_num > 5 AS is_weekend
-FROM (SELECT range::DATE AS full_date FROM range(DATE '2022-01-01', DATE '2026-01-01', INTERVAL 1 DAY))
+FROM (SELECT range::DATE AS full_date
+    FROM range(DATE '2022-01-01', DATE '2026-01-01', INTERVAL 1 DAY))

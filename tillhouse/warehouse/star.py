@@ -266,3 +266,9 @@ class ExtractStar(Star):
     @property
     def _id_source(self) -> DataFrame:
         return self.lines.raw
+
+
+def open_star(spark: SparkSession, path: str) -> Star:
+    """The star schema of a folder: as stored if it is a built warehouse, else of its raw tables."""
+    folder = TableFolder(spark, path)
+    return StoredStar(folder) if folder.complete_tables("star_checks") else ExtractStar(spark, path)
