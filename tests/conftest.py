@@ -4,8 +4,20 @@ from pathlib import Path
 import pytest
 
 from tests import building, comparing
+from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tillhouse.session import SHARED_FOLDER_SETTING, session_builder
 
+# On small data the time goes into compiling, so compile cheaply and keep what was compiled.
+MANY_SMALL_JOBS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,15 +26,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("tillhouse-tests")
         .master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
-        .config("spark.default.parallelism", "2")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config(map=MANY_SMALL_JOBS)
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config(SHARED_FOLDER_SETTING, str(scratch / "shared"))
@@ -36,7 +40,7 @@ def spark(tmp_path_factory):
 def as_at_scale(spark):
     """A session in which nothing is small: no broadcasts, and no merging of partitions."""
     session = spark.newSession()
-    session.conf.set("spark.tillhouse.broadcastLimitBytes", -1)
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.arithmetic import total
+from tillhouse.functions.arithmetic import hundredths, total
 from tillhouse.functions.text import translate
 from tillhouse.operators.ordering import with_tiles
 from tillhouse.reports import measures as m
@@ -89,7 +89,7 @@ def _year_end_segments(star: Star) -> DataFrame:
         .agg(
             F.unix_date(F.max("order_date")).alias("last_day"),
             m.days_in_month().alias("orders"),
-            F.sum("sales_amount").alias("spent"),
+            F.sum(hundredths(F.col("sales_amount"))).alias("cents"),
         )
         .withColumn("year", F.year("month_start"))
     )
@@ -99,7 +99,7 @@ def _year_end_segments(star: Star) -> DataFrame:
         def so_far(name: str) -> Column:
             return F.when(F.col("year") <= year, F.col(name))
 
-        measures = (F.max(so_far("last_day")), F.sum(so_far("orders")), F.sum(so_far("spent")))
+        measures = (F.max(so_far("last_day")), F.sum(so_far("orders")), F.sum(so_far("cents")))
         return [measure.alias(name) for name, measure in zip(scores[year], measures)]
 
     activity = checkpoint(

@@ -37,6 +37,7 @@ def hundredths(amount: Column) -> Column:
 
 
 def from_hundredths(count: Column, decimal_type: str) -> Column:
+    """The inverse of :func:`hundredths`."""
     return (count.cast("decimal(14,0)") * Decimal("0.01")).cast(decimal_type)
 
 

@@ -28,6 +28,7 @@ def checkout_features(star: Star) -> DataFrame:
 
 
 def train(features: DataFrame) -> PipelineModel:
+    """Learn from lines of :func:`checkout_features` whose returns are known."""
     return classifier.fit(features, FEATURES, "is_returned")
 
 

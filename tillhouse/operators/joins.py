@@ -66,6 +66,7 @@ def join_for(lookup: DataFrame, keys_like: DataFrame | None = None) -> Join:
 def broadcast_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
+    """For a lookup that :func:`join_for` found to be small. The rows stay where they are."""
     return rows.join(F.broadcast(lookup), list(on), how)
 
 

@@ -7,7 +7,6 @@ The tie-breaking key is part of the range, so a value that most rows share is sp
 
 from collections import defaultdict
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.session import checkpoint
 
-_MEASURE = "decimal(30,6)"
-_AFTER_ANY_MEASURE = Decimal(10**23)
+_AFTER_ANY_MEASURE = 2**63 - 1
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -97,7 +95,7 @@ def with_tiles(
 ) -> DataFrame:
     """Add, for each named measure, what ``ntile(tiles)`` over the whole table would give.
 
-    Measures are exact numbers with up to six decimals. They are ordered ascending with null
+    Measures are whole numbers, such as days or cents. They are ordered ascending with null
     last, and ties by the unique key ``tiebreak``. A measure named in ``only_where`` orders just
     the rows that meet its condition and is null on the others. Only the row that opens each
     tile is looked for; comparing with those few then scores every row without a join. ``rows``
@@ -105,7 +103,7 @@ def with_tiles(
     """
     applies = {name: (only_where or {}).get(name, F.lit(True)) for name in measures}
     values = {
-        name: F.coalesce(measure.cast(_MEASURE), F.lit(_AFTER_ANY_MEASURE))
+        name: F.coalesce(measure.cast("long"), F.lit(_AFTER_ANY_MEASURE))
         for name, measure in measures.items()
     }
     entries = [
@@ -128,9 +126,7 @@ def _reached(value: Column, key: Column, openers: list[Row]) -> Column:
     """How many of the rows that open a tile come no later than this one."""
     if not openers:
         return F.lit(0)
-    places = F.array(
-        *[F.struct(F.lit(row.value).cast(_MEASURE), F.lit(row.key)) for row in openers]
-    )
+    places = F.array(*[F.struct(F.lit(row.value).cast("long"), F.lit(row.key)) for row in openers])
     return F.size(F.filter(places, lambda place: place <= F.struct(value, key)))
 
 

@@ -62,6 +62,7 @@ def _clean(
 
 
 def stored_sales(folder: TableFolder) -> DataFrame:
+    """The 41 cleaned columns of a finished cleaning run."""
     return folder.read("sales_clean", CLEAN_SCHEMA)
 
 

@@ -65,7 +65,7 @@ def customer_activity(star: Star, **sums: Column) -> DataFrame:
 
 def with_scores(activity: DataFrame) -> DataFrame:
     """Add the three scores, in exact fifths with ties broken by id, and ``rfm_segment``."""
-    measures = (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))
+    measures = (-F.col("recency_days"), F.col("frequency"), 100 * F.col("monetary"))
     scored = with_tiles(activity, dict(zip(SCORES, measures)), "customer_id", SCORE_LEVELS)
     return scored.withColumn("rfm_segment", segment())
 

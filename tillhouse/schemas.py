@@ -85,10 +85,12 @@ def text_schema(*columns: str) -> str:
 
 
 def feed_schema(*columns: str) -> str:
+    """The layout of these columns in a till message: typed id and time, and the rest as text."""
     return ", ".join(f"{name} {MESSAGE_TYPES.get(name, 'string')}" for name in columns)
 
 
 def clean_schema(*columns: str) -> str:
+    """The layout of these columns after cleaning."""
     return ", ".join(f"{name} {CLEAN_TYPES.get(name, 'string')}" for name in columns)
 
 
