@@ -32,7 +32,7 @@ def size_in_bytes(rows: DataFrame) -> int:
     lengths = [
         f"coalesce(octet_length(string(`{name}`)), 0)"
         for name, kind in rows.dtypes
-        if "string" in kind
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
     ]
     row_size = " + ".join([str(16 * (len(rows.columns) + 1)), *lengths])
     return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]

@@ -42,6 +42,17 @@ def _carried(sliced: DataFrame, group: Sequence[str], **amounts: Column) -> Data
     return F.broadcast(carried.where("_earlier_slices > 0").drop("_earlier_slices"))
 
 
+def with_position(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position`` (1, 2, 3, ...) in ascending ``order`` within each ``within`` group."""
+    sliced = _sliced(rows, [*within, *order])
+    one_slice = Window.partitionBy("_slice", *within).orderBy(*order)
+    local = sliced.withColumn("position", F.row_number().over(one_slice))
+    earlier = _carried(sliced, within, _rows=F.lit(1))
+    placed = join_null_safe(local, earlier, ["_slice", *within], "left")
+    position = F.col("position") + F.coalesce("_rows", F.lit(0))
+    return placed.withColumn("position", position).drop("_slice", "_rows")
+
+
 def rank_descending(
     rows: DataFrame, value: str, tiebreak: str, within: Sequence[str] = ()
 ) -> DataFrame:
