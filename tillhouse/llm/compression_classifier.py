@@ -4,9 +4,13 @@ One Zstandard dictionary is trained on good text and one on bad. A text is compr
 and the difference of the two sizes, over their sum, says which kind it resembles. A text that
 mostly repeats itself needs neither dictionary, so its difference is near zero whatever it says;
 the calibration therefore also gets to see how far the text shrank.
+
+Deep into a long text the compressor has learnt from the text itself and the dictionary no longer
+matters. Texts are therefore compressed in short segments, all of which count alike.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,7 @@ class Dictionaries:
     bad: bytes
     good: bytes
     level: int
+    segment_bytes: int
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         return [
@@ -38,12 +43,17 @@ class Dictionaries:
         """Per text, the normalised difference in size and the log of the share that is left."""
         raw = texts.cast(pa.large_binary()).to_pylist()
         bad, good = [
-            np.array([len(compressor.compress(text)) for text in raw])
+            np.array([self._compressed_size(text, compressor) for text in raw])
             for compressor in self.compressors()
         ]
         sizes = np.array([max(len(text), 1) for text in raw])
         return np.column_stack([(bad - good) / (bad + good), np.log((bad + good) / (2 * sizes))])
 
+    def _compressed_size(self, text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+        segments = max(1, round(len(text) / self.segment_bytes))
+        cuts = [len(text) * number // segments for number in range(segments + 1)]
+        return sum(len(compressor.compress(text[start:stop])) for start, stop in pairwise(cuts))
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
@@ -59,13 +69,14 @@ class CompressionClassifier:
 
 
 def fit_classifier(
-    sample: Sample, dictionary_bytes: int = 256 * 1024, level: int = 3
+    sample: Sample, dictionary_bytes: int = 256 * 1024, level: int = 3, segment_bytes: int = 1024
 ) -> CompressionClassifier:
     """Train both dictionaries on the sample, and calibrate on texts held out fold by fold."""
 
     def trained(rows: np.ndarray) -> Dictionaries:
         classes = [sample.texts.take(rows[sample.labels[rows] == label]) for label in (0, 1)]
-        return Dictionaries(*[_dictionary(it, dictionary_bytes, level) for it in classes], level)
+        bad, good = [_dictionary(texts, dictionary_bytes, level) for texts in classes]
+        return Dictionaries(bad, good, level, segment_bytes)
 
     def held_out_margins(learn: np.ndarray, judge: np.ndarray) -> np.ndarray:
         return trained(learn).margins(sample.texts.take(judge))
