@@ -12,13 +12,14 @@ models in machine translation", 2007). The model is as large as the corpus, so i
 
 An n-gram leaves each block once, however often it occurs there, so the most frequent words weigh
 no more on a shard than others. The n-grams that one block sends to one shard share a row, at
-about six bytes each; a row apiece would make the shuffle several times the size of the corpus.
+four to six bytes each, where a row apiece would take several times that.
 
 An n-gram is known by its shard and 40 further bits of its hash. Shards do not grow with the
 corpus, so at any size about one lookup in a million, at most, finds a stranger's count.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,17 +30,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm import packing
 from tillhouse.llm.batches import chunks, lists_of, ranges, whole_text
-from tillhouse.llm.packing import pack_fixed, pack_varying, unpack_fixed, unpack_varying
 from tillhouse.llm.words import split_words, window_hashes, within_one_text, xxh64
-from tillhouse.session import scratch_table
+from tillhouse.session import PARTITIONS_SETTING, fresh_folder
 
-_KEY_BYTES = 5
-_KEY_BITS = np.uint64(8 * _KEY_BYTES)
-_SHARD_BITS = np.uint64(64 - 8 * _KEY_BYTES)
+_KEY_BITS = np.uint64(40)
+_SHARD_BITS = np.uint64(64) - _KEY_BITS
 _MIN_SHARDS = 256
 
-_COUNT_FIELDS = "shard int, keys binary, counts binary"
+# Most n-grams occur once, so a count is stored as the number of repeats.
+_COUNT_FIELDS = f"shard int, keys {packing.ASCENDING}, repeats {packing.SPARSE}"
 
 
 @dataclass(frozen=True)
@@ -98,12 +99,22 @@ def score_against(docs: DataFrame, counts: NgramCounts) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, settings: Backoff) -> DataFrame:
-    """The blocks are stored, so they keep their numbers and contents when a task runs again."""
+    """The blocks are stored, so they keep their numbers and contents when a task runs again.
+
+    They are bucketed by number, so that the counts come to them and they need not be shuffled.
+    Only the catalog can write buckets; it forgets the table again at once, and the files stay.
+    """
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     fields = f"ids array<{id_type}>, lengths array<long>, vocabulary binary, codes binary"
     blocks = texts.mapInArrow(partial(_encode_blocks, block_bytes=settings.block_bytes), fields)
-    return scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
+    spark, name = docs.sparkSession, f"ngram_blocks_{uuid.uuid4().hex}"
+    writer = blocks.withColumn("block", F.monotonically_increasing_id()).write
+    writer = writer.bucketBy(int(spark.conf.get(PARTITIONS_SETTING)), "block")
+    writer.saveAsTable(name, "parquet", path=fresh_folder(spark), compression="zstd")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def _size_of(blocks: DataFrame, settings: Backoff) -> tuple[int, int]:
@@ -121,17 +132,14 @@ def _ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
 def _added_up(ngrams: DataFrame, min_count: int) -> DataFrame:
     def add_up(rows: pa.Table) -> pa.Table:
-        keys, _ = unpack_fixed(_column(rows, "keys"), _KEY_BYTES)
+        keys, counts = _unpacked(rows)
         order = np.argsort(keys)
         firsts = _run_starts(keys[order])
-        totals = np.add.reduceat(unpack_varying(_column(rows, "counts"))[order], firsts)
+        totals = np.add.reduceat(counts[order], firsts)
         kept = totals >= min_count
         one_run = np.array([0, kept.sum()])
-        return pa.table({
-            "shard": rows["shard"][:1],
-            "keys": pack_fixed(keys[order[firsts[kept]]], one_run, _KEY_BYTES),
-            "counts": pack_varying(totals[kept], one_run),
-        })
+        cells = _packed(keys[order[firsts[kept]]], totals[kept], one_run)
+        return pa.table({"shard": rows["shard"][:1], **cells})
 
     return ngrams.groupBy("shard").applyInArrow(add_up, _COUNT_FIELDS)
 
@@ -140,7 +148,7 @@ def _scores(
     blocks: DataFrame, ngrams: DataFrame, counts: NgramCounts, leave_own_out: bool
 ) -> DataFrame:
     by_shard = ngrams.groupBy("shard").cogroup(counts.table.groupBy("shard"))
-    found = by_shard.applyInArrow(_join_shard, "block long, shard int, counts binary")
+    found = by_shard.applyInArrow(_join_shard, f"block long, shard int, counts {packing.SPARSE}")
     shards, n_words, settings = counts.shards, counts.n_words, counts.settings
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -157,6 +165,22 @@ def _column(rows: pa.Table, name: str) -> pa.Array:
     return rows[name].combine_chunks()
 
 
+def _packed(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {
+        "keys": packing.pack_ascending(keys, bounds),
+        "repeats": packing.pack_sparse(counts - 1, bounds),
+    }
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, bounds = packing.unpack_ascending(_column(rows, "keys"))
+    return keys, packing.unpack_sparse(_column(rows, "repeats"), bounds) + 1
+
+
+def _key_of(hashes: np.ndarray) -> np.ndarray:
+    return hashes << _SHARD_BITS >> _SHARD_BITS
+
+
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where a row differs from the one before it."""
     opens = np.arange(len(columns[0])) == 0
@@ -172,11 +196,12 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
             words = split_words(pc.utf8_lower(texts[chunk]))
             vocabulary, codes = words.encoded()
             by_use = np.argsort(-np.bincount(codes), kind="stable")
+            hashes, codes = xxh64(vocabulary)[by_use], np.argsort(by_use)[codes]
             yield pa.record_batch({
                 "ids": lists_of(ids[chunk], [len(words.counts)]),
                 "lengths": lists_of(words.counts, [len(words.counts)]),
-                "vocabulary": pack_fixed(xxh64(vocabulary)[by_use], np.array([0, len(by_use)]), 8),
-                "codes": pack_varying(np.argsort(by_use)[codes], np.array([0, len(codes)])),
+                "vocabulary": packing.pack_fixed(hashes, np.array([0, len(hashes)]), 8),
+                "codes": packing.pack_varying(codes, np.array([0, len(codes)])),
             })
 
 
@@ -184,12 +209,13 @@ def _addresses(block: pa.RecordBatch, order: int, shards: int) -> Iterator[tuple
     """Per width: the words at which n-grams start, and each one's shard and key as one number."""
     lengths = block["lengths"].flatten().to_numpy()
     owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    hashes = unpack_fixed(block["vocabulary"], 8)[0][unpack_varying(block["codes"])]
+    vocabulary, _ = packing.unpack_fixed(block["vocabulary"], 8)
+    hashes = vocabulary[packing.unpack_varying(block["codes"])]
     for width, windows in enumerate(window_hashes(hashes, order), start=1):
         starts = np.flatnonzero(within_one_text(owners, width))
         windows = windows[starts]
         shard = ((windows >> _KEY_BITS) * np.uint64(shards)) >> _SHARD_BITS
-        yield starts, (shard << _KEY_BITS) | (windows << _SHARD_BITS >> _SHARD_BITS)
+        yield starts, (shard << _KEY_BITS) | _key_of(windows)
 
 
 def _explode_blocks(
@@ -203,18 +229,17 @@ def _explode_blocks(
         yield pa.record_batch({
             "block": np.full(len(firsts), block["block"][0].as_py()),
             "shard": (addresses[firsts] >> _KEY_BITS).astype(np.int32),
-            "keys": pack_fixed(addresses, bounds, _KEY_BYTES),
-            "counts": pack_varying(counts, bounds),
+            **_packed(_key_of(addresses), counts, bounds),
         })
 
 
 def _join_shard(ngrams: pa.Table, counts: pa.Table) -> pa.Table:
     """A left join on the key. The counts go back in the order asked for, so the keys need not."""
-    asked, bounds = unpack_fixed(_column(ngrams, "keys"), _KEY_BYTES)
-    known, _ = unpack_fixed(_column(counts, "keys"), _KEY_BYTES)
+    asked, bounds = packing.unpack_ascending(_column(ngrams, "keys"))
+    known, totals = _unpacked(counts)
     rows = pc.index_in(asked, value_set=pa.array(known)).fill_null(len(known)).to_numpy()
-    found = np.append(unpack_varying(_column(counts, "counts")), 0)[rows]
-    return ngrams.select(["block", "shard"]).append_column("counts", pack_varying(found, bounds))
+    found = packing.pack_sparse(np.append(totals, 0)[rows], bounds)
+    return ngrams.select(["block", "shard"]).append_column("counts", found)
 
 
 def _counts_by_width(
@@ -224,13 +249,14 @@ def _counts_by_width(
     starts, addresses = zip(*_addresses(block, order, shards))
     addresses = np.concatenate(addresses)
     ranking = np.argsort(addresses)
-    kinds = np.zeros(len(ranking), np.int64)
-    kinds[_run_starts(addresses[ranking])[1:]] = 1
+    kinds, firsts = np.zeros(len(ranking), np.int64), _run_starts(addresses[ranking])
+    kinds[firsts[1:]] = 1
     # Sorting again, by kind and then by place, lines up the repeats within each document.
     ranked = np.sort((np.cumsum(kinds) << 32) | ranking)
     kinds, ranking = ranked >> 32, ranked & 0xFFFFFFFF
 
-    totals = unpack_varying(_column(answers.sort_by("shard"), "counts"))[kinds]
+    by_shard = np.append(_run_starts(addresses[ranking[firsts]] >> _KEY_BITS), len(firsts))
+    totals = packing.unpack_sparse(_column(answers.sort_by("shard"), "counts"), by_shard)[kinds]
     if owners is not None:
         writers = np.concatenate([owners[each] for each in starts])[ranking]
         own = np.diff(_run_starts(kinds, writers), append=len(kinds))

@@ -1,19 +1,28 @@
-"""Runs of whole numbers packed into binary cells, for shuffles where a row each costs too much."""
+"""Runs of whole numbers packed into binary cells, for shuffles where a row each costs too much.
+
+Packing takes the numbers of all runs end to end and the bounds between the runs, and gives one
+cell per run. No code here loops over cells, so many small ones are as quick as a few large ones.
+"""
 
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import bounds_of, bytes_of, cut_bytes
+from tillhouse.llm.batches import bounds_of, bytes_of, cut_bytes, ranges, struct_of
+
+ASCENDING = "struct<low binary, steps binary>"
+SPARSE = "struct<filled binary, values binary>"
+
+_LOW_BYTES = 3
 
 
 def pack_fixed(numbers: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
-    """One cell per run between ``bounds``, with the lowest ``width`` bytes of each number."""
+    """The lowest ``width`` bytes of each number."""
     low_bytes = numbers.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
     return cut_bytes(low_bytes.flatten(), bounds * width)
 
 
 def unpack_fixed(cells: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all cells end to end, and the bounds between the cells."""
+    """The numbers and the bounds."""
     data, bounds = bytes_of(cells)
     wide = np.zeros((len(data) // width, 8), np.uint8)
     wide[:, :width] = data.reshape(-1, width)
@@ -21,7 +30,7 @@ def unpack_fixed(cells: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_varying(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One cell per run, at seven bits a byte. The top bit says that the number goes on."""
+    """Seven bits a byte. The top bit says that the number goes on."""
     sizes = np.ones(len(numbers), np.uint8)
     for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
         sizes += numbers >= 1 << shift
@@ -35,7 +44,6 @@ def pack_varying(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def unpack_varying(cells: pa.Array) -> np.ndarray:
-    """The numbers of all cells end to end."""
     data, _ = bytes_of(cells)
     ends = np.flatnonzero(data < 128)
     numbers = data[ends].astype(np.int64)
@@ -46,3 +54,43 @@ def unpack_varying(cells: pa.Array) -> np.ndarray:
         back += 1
         longer = longer[data[ends[longer] - back] > 127]
     return numbers
+
+
+def pack_ascending(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For runs that ascend: the low bytes as they are, and the rest as a step from the last."""
+    high = (numbers >> 8 * _LOW_BYTES).astype(np.int64)
+    steps, firsts = np.diff(high, prepend=0), bounds[bounds < len(numbers)]
+    steps[firsts] = high[firsts]
+    return struct_of(low=pack_fixed(numbers, bounds, _LOW_BYTES), steps=pack_varying(steps, bounds))
+
+
+def unpack_ascending(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bounds."""
+    low, bounds = unpack_fixed(cells.field("low"), _LOW_BYTES)
+    climbed = bounds_of(unpack_varying(cells.field("steps")))
+    high = climbed[1:] - np.repeat(climbed[bounds[:-1]], np.diff(bounds))
+    return (high.view(np.uint64) << 8 * _LOW_BYTES) | low, bounds
+
+
+def pack_sparse(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For numbers that are mostly zero: a bit each, and the values of the others."""
+    filled = np.flatnonzero(numbers)
+    bit_places, byte_bounds = _bits_by_cell(bounds)
+    bits = np.zeros(8 * byte_bounds[-1], bool)
+    bits[bit_places[filled]] = True
+    values = pack_varying(numbers[filled], np.searchsorted(filled, bounds))
+    return struct_of(filled=cut_bytes(np.packbits(bits), byte_bounds), values=values)
+
+
+def unpack_sparse(cells: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    bits = np.unpackbits(bytes_of(cells.field("filled"))[0]).view(bool)
+    numbers = np.zeros(bounds[-1], np.int64)
+    numbers[bits[_bits_by_cell(bounds)[0]]] = unpack_varying(cells.field("values"))
+    return numbers
+
+
+def _bits_by_cell(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit of each number when every cell starts on a new byte, and the bounds in bytes."""
+    sizes = np.diff(bounds)
+    byte_bounds = bounds_of((sizes + 7) // 8)
+    return ranges(8 * byte_bounds[:-1], sizes), byte_bounds
