@@ -46,8 +46,8 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int = 204
     """
     if not 0 <= radius < bucket_limit.bit_length() - 1:
         raise ValueError("The bucket limit must be at least 2 ** (radius + 1).")
-    entries = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    entries, settled = _refined(entries, [0], radius), []
+    first_masks = F.lit(covering_masks(radius)).cast("array<long>")
+    entries, settled = _under(fingerprints.withColumn("finer", F.explode(first_masks))), []
     while True:
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = checkpoint(sizes.where(F.col("count") > bucket_limit).select(*_BUCKET))
@@ -71,8 +71,11 @@ def _refined(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Enter each fingerprint under every finer mask. How many masks there can be is fixed."""
     pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
     table = pa.table(list(np.array(pairs, np.int64).T), names=["mask", "finer"])
-    refined = entries.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "mask")
-    return refined.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS key")
+    return _under(entries.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "mask"))
+
+
+def _under(masked: DataFrame) -> DataFrame:
+    return masked.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS key")
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
