@@ -22,8 +22,8 @@ from tillhouse.session import checkpoint, scratch_table
 
 LEVELS = ("domain", "lang", "source")
 
-# An epoch is cut into 2 ** 12 stretches by the leading bits of its order.
-_STRETCH_BITS = 12
+# The end of an epoch is narrowed down by this many leading bits of its order, step by step.
+_NARROWING_BITS = (8, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -176,20 +176,24 @@ def _fill_siblings(nodes: DataFrame, path: tuple[str, ...], max_epochs: int) ->
 def _last_draws(sizes: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """Per leaf with a partial epoch, the ``last_draw`` that it uses.
 
-    First the stretch is found in which the remainder runs out, then the document within it.
+    The order is cut into 256 stretches, then the one in which the remainder runs out is, and only
+    the documents of the last stretch are sorted. So no task ever holds a leaf.
     """
-    partial = plans.where("remainder > 0").select("leaf", "epochs", "remainder")
-    drawn = attach(sizes, partial, ["leaf"], "inner")
-    drawn = drawn.withColumn("draw", _draw(seed, F.col("epochs"), "identity"))
-    drawn = drawn.withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
-    stretches = checkpoint(_where_it_runs_out(drawn, "stretch"))
-    near_the_end = attach(drawn.drop("remainder"), stretches, ["leaf", "stretch"], "inner")
-    return _where_it_runs_out(near_the_end, "draw").select("leaf", F.col("draw").alias("last_draw"))
-
-
-def _where_it_runs_out(drawn: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the step that reaches its ``remainder``, and what remains as that step begins."""
-    steps = drawn.groupBy("leaf", "remainder", step).agg(F.sum("tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
+    partial = plans.where("remainder > 0")
+    drawn = attach(sizes, partial.select("leaf", "epochs"), ["leaf"], "inner")
+    drawn = drawn.select("leaf", "tokens", _draw(seed, F.col("epochs"), "identity").alias("draw"))
+    ends, within = partial.select("leaf", "remainder"), ["leaf"]
+    for bits in _NARROWING_BITS:
+        stretch = F.shiftright("draw", 64 - bits)
+        near_the_end = attach(drawn, ends, within, "inner").withColumn("stretch", stretch)
+        ends = checkpoint(_where_it_runs_out(near_the_end))
+        drawn, within = drawn.withColumn("stretch", stretch), ["leaf", "stretch"]
+    return ends.select("leaf", F.col("stretch").alias("last_draw"))
+
+
+def _where_it_runs_out(drawn: DataFrame) -> DataFrame:
+    """Per leaf, the stretch that reaches its ``remainder``, and what remains as it begins."""
+    steps = drawn.groupBy("leaf", "remainder", "stretch").agg(F.sum("tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("stretch")) - F.col("tokens")
     steps = steps.withColumn("remainder", F.col("remainder") - before)
-    return steps.where("remainder > 0 AND remainder <= tokens").select("leaf", step, "remainder")
+    return steps.where("remainder > 0 AND remainder <= tokens").drop("tokens")
