@@ -5,12 +5,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Array code needs some tens of bytes of scratch memory for each byte of text.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# A batch is held several times over, in the JVM and in Python, outside the memory Spark manages.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * CHUNK_BYTES
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts in small batches from now on, unless the user chose a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and a broken byte is U+FFFD."""
@@ -35,6 +45,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """One value of type ``returns`` per row. ``function`` gets chunks of texts, never a null."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

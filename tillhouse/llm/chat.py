@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.batches import whole_text
+from tillhouse.llm.batches import limit_batches, whole_text
 from tillhouse.operators.joins import join_for
 from tillhouse.operators.ordering import with_position
 from tillhouse.session import checkpoint
@@ -130,6 +130,7 @@ def format_conversations(
     null role or text is empty, and the rows without a ``conv_id`` are one conversation. Texts are
     never cut. Other columns are not read.
     """
+    limit_batches(turns.sparkSession)
     tokenizer = turns.sparkSession.sparkContext.broadcast(_with_markers(tokenizer_path, template))
 
     @F.arrow_udf(from_arrow_schema(_EXAMPLE))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounds_of, chunks, lists_of, whole_text
+from tillhouse.llm.batches import bounds_of, chunks, limit_batches, lists_of, whole_text
 from tillhouse.llm.rows import document_key, unused_name
 from tillhouse.llm.templates import WORD, Tokens, read_tokens
 from tillhouse.llm.words import window_hashes, within_one_text
@@ -158,6 +158,7 @@ def _windows(keyed_texts: DataFrame, select, more_fields: str = "") -> DataFrame
 
     ``select`` takes tokens and yields a width, starts, hashes and any further columns.
     """
+    limit_batches(keyed_texts.sparkSession)
     key, key_type = keyed_texts.dtypes[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import packing
-from tillhouse.llm.batches import chunks, lists_of, ranges, whole_text
+from tillhouse.llm.batches import chunks, limit_batches, lists_of, ranges, whole_text
 from tillhouse.llm.words import split_words, window_hashes, within_one_text, xxh64
 from tillhouse.session import PARTITIONS_SETTING, fresh_folder
 
@@ -104,6 +104,7 @@ def _blocks(docs: DataFrame, settings: Backoff) -> DataFrame:
     They are bucketed by number, so that the counts come to them and they need not be shuffled.
     Only the catalog can write buckets; it forgets the table again at once, and the files stay.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     fields = f"ids array<{id_type}>, lengths array<long>, vocabulary binary, codes binary"
@@ -189,20 +190,30 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The documents in blocks of their own size, whatever the size of Spark's batches."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        waiting = [rows[chunk] for chunk in chunks(rows["text"], block_bytes)]
+        while len(waiting) > 1:
+            yield waiting.pop(0)
+    yield from waiting
+
+
 def _encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The most frequent words of a block get its shortest codes."""
-    for ids, texts in (batch.columns for batch in batches):
-        for chunk in chunks(texts, block_bytes):
-            words = split_words(pc.utf8_lower(texts[chunk]))
-            vocabulary, codes = words.encoded()
-            by_use = np.argsort(-np.bincount(codes), kind="stable")
-            hashes, codes = xxh64(vocabulary)[by_use], np.argsort(by_use)[codes]
-            yield pa.record_batch({
-                "ids": lists_of(ids[chunk], [len(words.counts)]),
-                "lengths": lists_of(words.counts, [len(words.counts)]),
-                "vocabulary": packing.pack_fixed(hashes, np.array([0, len(hashes)]), 8),
-                "codes": packing.pack_varying(codes, np.array([0, len(codes)])),
-            })
+    for docs in _full_blocks(batches, block_bytes):
+        words = split_words(pc.utf8_lower(docs["text"]))
+        vocabulary, codes = words.encoded()
+        by_use = np.argsort(-np.bincount(codes), kind="stable")
+        hashes, codes = xxh64(vocabulary)[by_use], np.argsort(by_use)[codes]
+        yield pa.record_batch({
+            "ids": lists_of(docs["doc_id"], [len(docs)]),
+            "lengths": lists_of(words.counts, [len(docs)]),
+            "vocabulary": packing.pack_fixed(hashes, np.array([0, len(hashes)]), 8),
+            "codes": packing.pack_varying(codes, np.array([0, len(codes)])),
+        })
 
 
 def _addresses(block: pa.RecordBatch, order: int, shards: int) -> Iterator[tuple]:

@@ -87,7 +87,7 @@ def propagate(
 
 
 def _flows(edges: DataFrame, settings: Propagation) -> tuple[DataFrame, DataFrame]:
-    """Each edge in both directions with its ``share`` and ``lane``, and the ``lanes`` per sender."""
+    """Each edge in both directions with its ``share`` and ``lane``, and ``lanes`` per sender."""
     flows = scratch_table(edges).selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, target)"
     )

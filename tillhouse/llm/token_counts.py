@@ -49,9 +49,9 @@ class TokenCounter:
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of tokens in the whole text; 0 if it is null or empty."""
-        return map_texts(text, self._count_chunk, "long")
+        return map_texts(text, self.count_texts, "long")
 
-    def _count_chunk(self, texts: pa.Array) -> pa.Array:
+    def count_texts(self, texts: pa.Array) -> pa.Array:
         pieces, text_bounds = cut_pieces(texts, self.cut_between)
         encoded = pieces.dictionary_encode()
         keys, lengths = self.shared.value["table"]
