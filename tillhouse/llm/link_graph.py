@@ -39,8 +39,9 @@ class Propagation:
 def host_edges(pages: DataFrame, link_parents: bool = True) -> DataFrame:
     """The distinct ``source`` and ``target`` hosts of the anchors in the ``html`` of all pages.
 
-    With ``link_parents``, a subdomain and the domain just above it also link to each other, as
-    they tend to have one owner. Links within a host, and pages without a host, give no edge.
+    With ``link_parents``, a domain also counts as linking to the subdomains that it hosts. They
+    inherit its trust, and it answers for their spam, which does not harm their siblings. Links
+    within a host, and pages without a host, give no edge.
     """
     linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST))
     edges = pages.select(
@@ -50,7 +51,7 @@ def host_edges(pages: DataFrame, link_parents: bool = True) -> DataFrame:
     if link_parents:
         parent = F.regexp_extract("source", r"^[^.]*+\.(.*\.[^.0-9][^.]*+)$", 1)
         edges = edges.withColumn("parent", parent).selectExpr(
-            "stack(3, source, target, source, parent, parent, source) AS (source, target)"
+            "stack(2, source, target, parent, source) AS (source, target)"
         )
     return edges.where("source <> '' AND target <> '' AND source <> target").distinct()
 

@@ -51,7 +51,8 @@ def filter_urls(
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     edges = checkpoint(host_edges(pages))
-    hosts = located.select("host").union(edges.select("target")).where("host <> ''").distinct()
+    linked = edges.select(F.explode(F.array("source", "target")))
+    hosts = located.select("host").union(linked).where("host <> ''").distinct()
     hosts = checkpoint(_with_rules(hosts, rules))
     seeds = checkpoint(_seeds(hosts, blocked_words) if seeds is None else seeds)
 
