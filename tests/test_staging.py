@@ -2,25 +2,25 @@
 
 from collections import Counter
 
-import pytest
-
-from tests.building import awkward_lines, csv_text, line
-from tillhouse.plans.staging import quarantined_records, stage_deliveries
+from tests.building import awkward_lines, csv_text, data_folder, line
+from tillhouse.plans import queries
+from tillhouse.plans.staging import delivery_receipts, quarantined_records, stage_deliveries
 from tillhouse.schemas import RAW_COLUMNS
-from tillhouse.sources.csv_files import MALFORMED, WHOLE_FILE_BYTES, read_deliveries
+from tillhouse.sources.csv_files import MALFORMED, Landing, load_deliveries
 from tillhouse.sources.folder import TableFolder
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "in blocks"])
-def test_files_come_back_exactly_as_written(spark, tmp_path, whole_file_bytes):
+def test_files_come_back_exactly_as_written_from_one_scan(spark, tmp_path, capsys):
     long_note = 'first "line",\n\n' * 400
     lines = [*awkward_lines(150), line("long", return_reason=long_note), line("#last")]
+    lines += [line("marker", city="\ufffe\uffff", region="null")]
     (tmp_path / "unix 1+1.csv").write_bytes(("\n" + csv_text(lines) + "a,b").encode())
     (tmp_path / "windows.csv").write_bytes(csv_text(lines, "\r\n").encode("utf-8-sig"))
 
-    session = spark.newSession()
+    session, loaded = spark.newSession(), []
     session.conf.set("spark.sql.files.maxPartitionBytes", 2048)
-    records = read_deliveries(session, str(tmp_path), whole_file_bytes).collect()
+    load_deliveries(session, Landing(str(tmp_path)), loaded.append)
+    records = loaded[0].collect()
 
     assert [row[MALFORMED] for row in records if row[MALFORMED]] == ["a,b"]
     assert Counter(row[:-1] for row in records if not row[MALFORMED]) == Counter(
@@ -28,6 +28,45 @@ def test_files_come_back_exactly_as_written(spark, tmp_path, whole_file_bytes):
         for name in ("unix 1+1.csv", "windows.csv")
         for row in lines
     )
+    loaded[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_every_file_gets_a_receipt_whatever_is_wrong_with_it(spark, tmp_path):
+    sound = csv_text([line(f"T{number}") for number in range(1000)])
+    too_wide = "x," * 250_000 + "x"
+    contents = {
+        "inch mark.csv": sound.replace("Kettle,", '12" pizza,', 1),
+        "lost its line breaks.csv": sound.replace("T500,", too_wide + "\nT500,"),
+        "header 100%.csv": csv_text([]),
+        "empty.csv": "",
+        "_uploading.csv": sound,
+        "week 2/.uploading.csv": sound,
+    }
+    (tmp_path / "landing" / "week 2").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).write_text(content)
+    folder = TableFolder(spark, tmp_path / "tables")
+    staged = stage_deliveries(str(tmp_path / "landing"), folder)
+
+    assert staged.where("""product_name = '12" pizza'""").count() == 1
+    assert quarantined_records(folder).collect() == [("lost its line breaks.csv", too_wide)]
+    assert sorted(delivery_receipts(folder).collect()) == [
+        (".uploading.csv", 0, 0, 0, 0, False),
+        ("_uploading.csv", 0, 0, 0, 0, False),
+        ("empty.csv", 0, 0, 0, 0, True),
+        ("header 100%.csv", 0, 0, 0, 0, True),
+        ("inch mark.csv", 1000, 1000, 0, 0, True),
+        ("lost its line breaks.csv", 1001, 1000, 1, 0, True),
+    ]
+
+
+def test_archived_files_keep_their_names(spark, tmp_path):
+    exports = {f"{number}.csv": csv_text([line(f"{number}.csv")]) for number in range(120)}
+    staged = queries.stage_csv_exports(spark, data_folder(tmp_path, exports=exports))
+    assert staged.where("file_name = transaction_id").count() == 120
+    assert queries.delivery_receipts(spark, data_folder(tmp_path / "none")).count() == 0
 
 
 def test_broken_records_are_quarantined_and_a_rerun_replaces_both_tables(spark, tmp_path):

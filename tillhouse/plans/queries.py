@@ -13,16 +13,14 @@ from tillhouse.plans.rebuild import rebuild
 from tillhouse.plans.star_schema import build_star
 from tillhouse.reports.publishing import publish_views, view_row_counts
 from tillhouse.sources import inputs
-from tillhouse.sources.csv_files import unpack_archive
+from tillhouse.sources.csv_files import Landing, unpack_archive
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse.star import StoredStar
 
 
-def _landed(spark: SparkSession, data_dir: str) -> str:
+def _landed(spark: SparkSession, data_dir: str) -> Landing:
     """The folder of CSV files that the archived deliveries once were."""
-    landing = TableFolder(spark).path("landing")
-    unpack_archive(inputs.read_export_archive(spark, data_dir), landing)
-    return landing
+    return unpack_archive(inputs.read_export_archive(spark, data_dir))
 
 
 def _cleaned(spark: SparkSession, data_dir: str, out_dir: str | None) -> TableFolder:

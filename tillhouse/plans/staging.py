@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import union_all
 from tillhouse.schemas import RAW_COLUMNS, text_schema
-from tillhouse.sources.csv_files import MALFORMED, read_deliveries
+from tillhouse.sources.csv_files import FILES_SCHEMA, MALFORMED, Landing, load_deliveries
 from tillhouse.sources.folder import TableFolder
 
 _DELIVERED_SCHEMA = text_schema("file_name", *RAW_COLUMNS, MALFORMED, "outcome")
 
 
-def stage_deliveries(landing: str, folder: TableFolder) -> DataFrame:
+def stage_deliveries(landing: Landing | str, folder: TableFolder) -> DataFrame:
     """Load the CSV files under ``landing`` and return the staging table.
 
-    The files are parsed once. One write puts sound records in ``outcome=staged`` and the rest in
-    ``outcome=quarantined``, so the two always come from the same run. Repeats are kept.
+    One write puts sound records in ``outcome=staged`` and the rest in ``outcome=quarantined``, so
+    the two always come from the same run. Repeats are kept. A name that starts with ``_`` or a
+    dot marks an upload in progress: such a file is not read, and its receipt says so.
     """
-    records = read_deliveries(folder.spark, landing)
     outcome = F.when(F.isnull(MALFORMED), "staged").otherwise("quarantined")
-    folder.write("delivered_records", records.withColumn("outcome", outcome), ["outcome"])
+
+    def store(records: DataFrame) -> None:
+        folder.write("delivered_records", records.withColumn("outcome", outcome), ["outcome"])
+
+    landing = Landing(landing) if isinstance(landing, str) else landing
+    folder.write("delivered_files", load_deliveries(folder.spark, landing, store))
     return staged_records(folder)
 
 
+def delivered_files(folder: TableFolder) -> DataFrame:
+    """Every file of the landing folder, with or without records."""
+    return folder.read("delivered_files", FILES_SCHEMA)
+
+
 def staged_records(folder: TableFolder) -> DataFrame:
     """The staging table: ``file_name`` and the 36 fields of every sound record."""
     records = folder.read("delivered_records", _DELIVERED_SCHEMA)
@@ -35,11 +46,13 @@ def quarantined_records(folder: TableFolder) -> DataFrame:
 
 
 def delivery_receipts(folder: TableFolder) -> DataFrame:
-    """Per file with records: how many were staged, quarantined, or staged without an id."""
+    """Per delivered file, empty ones too: its records staged, quarantined, or without an id."""
     staged = F.col("outcome") == "staged"
-    return folder.read("delivered_records", _DELIVERED_SCHEMA).groupBy("file_name").agg(
-        F.count("*").alias("records"),
+    rows = union_all([folder.read("delivered_records", _DELIVERED_SCHEMA), delivered_files(folder)])
+    return rows.groupBy("file_name").agg(
+        F.count("outcome").alias("records"),
         F.count_if(staged).alias("staged"),
         F.count_if(~staged).alias("quarantined"),
         F.count_if(staged & F.isnull("transaction_id")).alias("staged_without_id"),
+        F.bool_and("was_read").alias("was_read"),
     )

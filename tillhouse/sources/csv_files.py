@@ -1,131 +1,125 @@
 """Delivered CSV files, read as text so that no stray value or broken record stops a load.
 
 Fields are comma-separated and may be double-quoted; inside quotes, commas and line breaks are
-data and a doubled quote is one quote. The first record of a file is its header.
+data and a doubled quote is one quote. The first record of a file is its header. Spark's own
+parser reads every file, whatever its size, one task per file and without a shuffle.
 """
 
+import logging
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import attach
 from tillhouse.schemas import RAW_COLUMNS, text_schema
+from tillhouse.session import PARTITIONS_SETTING, checkpoint, fresh_folder, in_parallel
+from tillhouse.sources import files
 
-MALFORMED = "malformed_record"
+log = logging.getLogger(__name__)
 
-# Files up to this size are parsed by one task each.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+MALFORMED = "malformed_record"
 
-_MIN_TRAYS = 48
+FILES_SCHEMA = "file_name string, delivered_at timestamp, was_read boolean"
 
 _RECORD_SCHEMA = text_schema(*RAW_COLUMNS, MALFORMED)
 
 _DIALECT = {
+    "header": "true",
+    "multiLine": "true",
     "escape": '"',
-    # With a null marker that text cannot contain, only an unquoted empty field is null.
-    "nullValue": "￾￿",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
     # Fields that are skipped are not counted, and a short record would go unnoticed.
     "columnPruning": "false",
-    # The parser gives up beyond this many fields, as in a file that has lost its line breaks.
-    "maxColumns": "250000",
+    "recursiveFileLookup": "true",
 }
 
+# The parser's buffer starts with room for this many fields, and grows by this factor.
+_FIRST_BUFFER, _BUFFER_GROWTH = 2**16, 16
 
-def unpack_archive(archive: DataFrame, landing: str) -> None:
-    """Write each archived delivery to ``tray=<n>/file_name=<its name>/`` in a new landing folder.
 
-    Spark lists a folder with one task per subfolder. The trays make that a task per tray, not
-    one per file.
-    """
-    trays = max(_MIN_TRAYS, archive.sparkSession.sparkContext.defaultParallelism)
-    tray = F.pmod(F.xxhash64("file_name"), F.lit(trays)).alias("tray")
-    files = archive.select(tray, "file_name", "content").hint("rebalance", "tray")
-    files.write.partitionBy("tray", "file_name").text(landing)
+@dataclass(frozen=True)
+class Landing:
+    """A folder of CSV files. If they were unpacked from an archive, ``names`` says who is who."""
 
+    path: str
+    names: DataFrame | None = None
 
-def read_deliveries(
-    spark: SparkSession, landing: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every record of the files under ``landing``: ``file_name`` and the 36 text fields.
 
-    ``malformed_record`` holds the text of a record with another number of fields, else null.
+def unpack_archive(archive: DataFrame) -> Landing:
+    """Write each archived delivery as a file of its own, all in one new folder.
+
+    Spark numbers the files by task and by order of writing. Both follow from the name alone.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    parsed_whole = (
-        spark.read.options(**_DIALECT, recursiveFileLookup=True)
-        .csv(landing, _RECORD_SCHEMA, header=True, multiLine=True)
-        .where(is_small)
-        .select("_metadata.file_path", "*")
-    )
-    text_lines = spark.read.text(landing, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    parsed_in_blocks = (
-        _join_lines_into_records(text_lines)
-        .select("file_path", F.from_csv("record", _RECORD_SCHEMA, _DIALECT).alias("fields"))
-        .select("file_path", "fields.*")
+    spark = archive.sparkSession
+    path, tasks = fresh_folder(spark), int(spark.conf.get(PARTITIONS_SETTING))
+    task = F.pmod(F.hash("file_name"), F.lit(tasks))
+    contents = archive.repartitionById(tasks, task).sortWithinPartitions("file_name")
+    number = F.row_number().over(Window.partitionBy(task).orderBy("file_name")) - 1
+    names = archive.select(task.alias("task"), number.alias("number"), "file_name", "delivered_at")
+    names, _ = in_parallel(
+        spark,
+        lambda: checkpoint(names),
+        lambda: contents.select("content").write.option("maxRecordsPerFile", 1).text(path),
     )
-    records = parsed_whole.unionByName(parsed_in_blocks)
-    return records.select(_delivered_name("file_path").alias("file_name"), "*").drop("file_path")
-
-
-def _delivered_name(file_uri: str) -> Column:
-    """A file's own name, or the one in its folder's name if it came out of the archive."""
+    return Landing(path, names)
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
-    archived_name = unescaped(unescaped(F.substring_index(folder, "=", -1)))
-    return F.when(folder.startswith("file_name="), archived_name).otherwise(
-        unescaped(F.substring_index(file_uri, "/", -1))
-    )
 
+def load_deliveries(
+    spark: SparkSession, landing: Landing, store: Callable[[DataFrame], object]
+) -> DataFrame:
+    """Hand all records to ``store``, and return the files, in the layout of ``FILES_SCHEMA``.
 
-def _join_lines_into_records(text_lines: DataFrame) -> DataFrame:
-    """The records of files that were read line by line, in blocks, by many tasks.
+    A record has its ``file_name``, the 36 text fields, and ``malformed_record``: its text if it
+    has another number of fields, else null.
 
-    Spark gives a file with quoted line breaks to a single task, because a block does not know
-    whether it starts inside quotes. Each block therefore numbers its records both ways, and the
-    count of quotes in the blocks before it then says which way is right.
+    The parser cannot enlarge its buffer while it runs. Should a record overflow it, as in a file
+    that has lost its line breaks, ``store`` is called again with a larger one, until any record
+    fits. It must therefore replace what an earlier call left.
     """
-    lines = text_lines.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-        "value IN ('', '\\r') AS is_empty",
-        "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line")
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-    lines = lines.withColumns(
-        {
-            "opened_if_outside": F.count_if(F.expr("parity = 0 AND NOT is_empty")).over(in_block),
-            "opened_if_inside": F.count_if(F.expr("parity = 1 AND NOT is_empty")).over(in_block),
-        }
-    )
-    opened = F.expr("if(start_parity = 0, opened_if_outside, opened_if_inside)")
-
-    earlier = Window.partitionBy("file_path").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("opened_if_outside").alias("opened_if_outside"),
-            F.max("opened_if_inside").alias("opened_if_inside"),
-        )
-        .withColumn("start_parity", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
-        .withColumn("opened_earlier", F.zeroifnull(F.sum(opened).over(earlier)))
-        .select("file_path", "block", "start_parity", "opened_earlier")
-    )
-
-    pieces = (
-        lines.join(blocks, ["file_path", "block"])
-        .withColumn("record_number", F.col("opened_earlier") + opened)
-        .where("record_number > 1 AND NOT (is_empty AND parity = start_parity)")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    return pieces.groupBy("file_path", "record_number").agg(
-        F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias("record")
-    )
+    fields = _FIRST_BUFFER
+    while True:
+        # With a null marker that no file can contain, only an unquoted empty field is null.
+        reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, maxColumns=fields)
+        parsed = reader.csv(landing.path, _RECORD_SCHEMA)
+        try:
+            store(_named(parsed, landing).select("file_name", *RAW_COLUMNS, MALFORMED))
+        except Py4JJavaError as error:
+            if f"Index {fields} out of bounds for length {fields}" not in str(error):
+                raise
+            log.warning("A record has over %d fields; reading again with more room.", fields)
+            fields *= _BUFFER_GROWTH
+        else:
+            return _files(parsed, landing)
+
+
+def _named(parsed: DataFrame, landing: Landing) -> DataFrame:
+    stored_as = F.col("_metadata.file_name")
+    if landing.names is None:
+        return parsed.withColumn("file_name", _unescaped(stored_as))
+    numbers = {
+        name: F.regexp_extract(stored_as, pattern, 1).cast("int")
+        for name, pattern in (("task", r"^part-(\d+)"), ("number", r"c(\d+)\.txt$"))
+    }
+    return attach(parsed.withColumns(numbers), landing.names, list(numbers))
+
+
+def _files(parsed: DataFrame, landing: Landing) -> DataFrame:
+    if landing.names is not None:
+        return landing.names.selectExpr("file_name", "delivered_at", "true AS was_read")
+    spark = parsed.sparkSession
+    hidden = files.hidden_under(spark, landing.path)
+    if hidden:
+        log.warning("Not loaded, as their names start with _ or a dot: %s", ", ".join(hidden))
+    listed = [(uri.rpartition("/")[2], None, True) for uri in parsed.inputFiles()]
+    found = spark.createDataFrame(listed + [(name, None, False) for name in hidden], FILES_SCHEMA)
+    name = F.when(F.col("was_read"), _unescaped(F.col("file_name"))).otherwise(F.col("file_name"))
+    return found.withColumn("file_name", name)
+
+
+def _unescaped(name_in_uri: Column) -> Column:
+    return F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))

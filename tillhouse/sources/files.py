@@ -1,5 +1,7 @@
 """Questions to Hadoop's file system API, for which PySpark has no wrapper."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,14 +11,52 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the folders in which a file matches the pattern, sorted."""
+def _matches(spark: SparkSession, pattern: str):
     file_system, location = _located(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+    return file_system.globStatus(location) or []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _located(spark, path)
+    return file_system.exists(location)
+
+
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, from the last. Only those that are asked for leave the JVM."""
+    return (match.getPath().getName() for match in reversed(_matches(spark, f"{folder}/*")))
+
+
+def hidden_under(spark: SparkSession, folder: str) -> list[str]:
+    """The names, at any depth, that Spark's readers pass over as they start with ``_`` or ``.``."""
+    names = []
+    while len(_matches(spark, f"{folder}/*")):
+        names += [match.getPath().getName() for match in _matches(spark, f"{folder}/[_.]*")]
+        folder += "/[^_.]*"
+    return sorted(name for name in names if name != "_SUCCESS" and not name.endswith(".crc"))
 
 
 def bytes_under(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, location = _located(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _located(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, location = _located(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

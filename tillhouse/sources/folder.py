@@ -1,6 +1,7 @@
 """A folder of named Parquet tables on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,12 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def subfolder(self, name: str) -> "TableFolder":
+        return TableFolder(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of its last version, and return it as stored."""
         writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
@@ -36,11 +43,23 @@ class TableFolder:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A stored table. One that was left half written is refused."""
-        if not self.complete_tables(name):
+        if not self.has(f"{name}/_SUCCESS"):
             raise IncompleteTableError(f"There is no complete table at {self.path(name)}.")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
-    def complete_tables(self, pattern: str = "*") -> list[str]:
-        """The names of the tables whose last write finished."""
-        return files.folders_holding(self.spark, f"{self.path(pattern)}/_SUCCESS")
+    def write_note(self, name: str, note: dict) -> None:
+        """Store a few facts about the tables, such as which of them belong together."""
+        files.write_text(self.spark, self.path(name), json.dumps(note))
+
+    def read_note(self, name: str) -> dict:
+        """A stored note. One that is missing or was left half written is empty."""
+        try:
+            return json.loads(files.read_text(self.spark, self.path(name)))
+        except json.JSONDecodeError:
+            return {}
+
+    def notes_descending(self, name: str) -> Iterator[dict]:
+        """The finished notes of a subfolder, from the last by name. Each is read when reached."""
+        names = files.names_descending(self.spark, self.path(name))
+        yield from filter(None, (self.read_note(f"{name}/{each}") for each in names))
