@@ -1,135 +1,199 @@
-"""Upserts on plain Parquet: a snapshot, and the sets of changed rows that came after it.
+"""Upserts on plain Parquet: a snapshot sorted by key, and the changed rows that came after it.
 
-A batch writes only the rows that it changes, as a new numbered folder, and counts once that
-folder is complete. A job can therefore stop anywhere without harming the table, and readers
-never see half a batch. Reading lays the latest change of each key over the snapshot.
+A batch writes only the rows that it changes, as a new folder, and then a note that lists the
+folders of the new version. A job can therefore stop anywhere without harming the table, and
+readers never see half a batch. Reading lays the latest change of each key over the snapshot.
 """
 
+import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe
+from tillhouse.operators.joins import broadcast_if_small, is_small, join_null_safe
 from tillhouse.operators.rows import first_per_key
 from tillhouse.sources.folder import TableFolder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A snapshot and merged changes are sorted, and each of their files has its key range on record.
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
+
+# A sorted folder is rewritten only when what came after it has a tenth as many rows.
+_GROWTH = 10
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per ``keys``. Before its first write it is empty.
 
-    Every ``compact_every`` versions the changes are folded into a new snapshot, if they have
-    grown to a tenth of the last one; a trickle never rewrites a large table. Folders older than
-    the last two snapshots are not read again and may be archived.
+    When ``merge_every`` sets of changes have piled up they are merged into one, so a version has
+    few folders and a trickle never rewrites a large snapshot. Folders that the latest notes do
+    not list are not read again and may be archived.
+
+    With a ``base``, the table holds only the changes to rows that are stored elsewhere.
     """
 
     folder: TableFolder
     name: str
     keys: Sequence[str]
     schema: str
-    compact_every: int = 100
+    merge_every: int = 8
+    base: DataFrame | None = None
     as_of: int | None = None
 
     def at(self, version: int) -> "KeyedTable":
         """The table as it was at an earlier version, whatever is written later."""
         return replace(self, as_of=version)
 
-    def latest_version(self) -> int | None:
-        """The number of the last write that finished; ``None`` if there was none."""
-        return max(self._versions(_SNAPSHOT) + self._versions(_CHANGES), default=None)
-
     def exists(self) -> bool:
-        return self.latest_version() is not None
+        return bool(self._note()["parts"])
 
-    def load(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(_SNAPSHOT, self._next_version(), rows)
+    def load(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole content of the table. They are read twice, to sort them."""
+        version = self._note()["version"] + 1 if version is None else version
+        snapshot = self._write_sorted(_SNAPSHOT, version, self._stamped(rows, version))
+        self._commit(version, [snapshot])
 
     def apply(
         self, changes: DataFrame, deleted: Column | None = None, version: int | None = None
-    ) -> None:
-        """Insert or replace the rows of ``changes``, and remove those that meet ``deleted``.
+    ) -> DataFrame:
+        """Upsert ``changes``, remove those that meet ``deleted``, and return the rest as stored.
 
         ``changes`` has at most one row per key. A stream passes its batch number as ``version``,
         so that a batch that is run again takes the place of its first attempt.
         """
-        version = self._next_version() if version is None else version
-        self._write(_CHANGES, version, changes, deleted)
-        if version > 0 and version % self.compact_every == 0:
-            snapshot, changed = map(self._scan, self.at(version)._parts())
-            if 10 * changed.count() >= snapshot.count():
-                self._write(_SNAPSHOT, version, self.at(version).read())
+        version = self._note()["version"] + 1 if version is None else version
+        parts = [*self.at(version - 1)._note()["parts"], _new_part(_CHANGES, version)]
+        stored = self._home.write(parts[-1], self._stamped(changes, version, deleted))
+        if sum(part.startswith(_CHANGES) for part in parts) >= self.merge_every:
+            parts = self._merge(parts, version)
+        self._commit(version, parts)
+        return stored.where("NOT _deleted").select(*self._fields.names)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._parts()
-        if snapshot and changes:
-            changed = broadcast_if_small(self._scan(changes).select(*self.keys))
-            kept = join_null_safe(self._scan(snapshot), changed, self.keys, "left_anti")
-            return kept.select(*self._fields.names).union(self._latest(self._scan(changes)))
-        if changes:
-            return self._latest(self._scan(changes))
-        return self._scan(snapshot).select(*self._fields.names)
+        parts, below = self._note()["parts"], self.base
+        if parts and parts[0].startswith(_SNAPSHOT):
+            below, parts = self._scan(parts[:1]), parts[1:]
+        if below is None:
+            return self._current(self._scan(parts))
+        below = below.select(*self._fields.names)
+        if not parts:
+            return below
+        changed = broadcast_if_small(self._scan(parts).select(*self.keys))
+        kept = join_null_safe(below, changed, self.keys, "left_anti")
+        return kept.union(self._current(self._scan(parts)))
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a checkpointed frame on the key columns that it has.
+        """The current rows that match a checkpointed frame on the leading keys that it has.
 
-        As long as ``wanted`` is the size of a batch, the table is filtered and not shuffled.
+        As long as ``wanted`` is small enough to broadcast, only the files whose key range holds
+        one of its keys are opened, and they are filtered, not shuffled. A base is not searched.
         """
         on = [key for key in self.keys if key in wanted.columns]
-        snapshot, changes = self._parts()
-        stored = self._scan(snapshot + changes)
-        if snapshot or changes:
-            stored = stored.join(broadcast_if_small(wanted.select(*on)), on, "left_semi")
-        return self._latest(stored) if changes else stored.select(*self._fields.names)
+        if on != list(self.keys[: len(on)]):
+            raise ValueError(f"Rows are found by the first of the keys {list(self.keys)}.")
+        parts, keys = self._note()["parts"], wanted.select(*on)
+        if not parts:
+            return self._scan([]).select(*self._fields.names)
+        sources = parts
+        if is_small(keys):
+            sources, keys = self._files_holding(parts, keys), F.broadcast(keys)
+        found = join_null_safe(self._scan(sources), keys, on, "left_semi")
+        is_unchanged = parts[-1].startswith(_SNAPSHOT)
+        return found.select(*self._fields.names) if is_unchanged else self._current(found)
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def _home(self) -> TableFolder:
+        return self.folder.subfolder(self.name)
+
+    def _note(self) -> dict:
+        """The number and the folders of the newest finished version."""
+        if self.as_of is None:
+            notes = self._home.notes_descending("versions")
+        else:
+            exact = self._home.read_note(f"versions/{self.as_of:010d}")
+            notes = chain([exact] if exact else [], self._home.notes_descending("versions"))
+            notes = (note for note in notes if note["version"] <= self.as_of)
+        return next(notes, {"version": -1, "parts": []})
+
+    def _commit(self, version: int, parts: list[str]) -> None:
+        self._home.write_note(f"versions/{version:010d}", {"version": version, "parts": parts})
+
     def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = first_per_key(rows, self.keys, [F.desc("_version")])
-        return latest.where("NOT _deleted").select(*self._fields.names)
-
-    def _part(self, kind: str, version: int) -> str:
-        return f"{self.name}/{kind}-{version:08d}"
-
-    def _versions(self, kind: str) -> list[int]:
-        names = self.folder.complete_tables(f"{self.name}/{kind}-*")
-        versions = [int(name.removeprefix(f"{kind}-")) for name in names]
-        return [version for version in versions if self.as_of is None or version <= self.as_of]
-
-    def _next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
-
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes since."""
-        base = self._versions(_SNAPSHOT)[-1:]
-        later = [version for version in self._versions(_CHANGES) if version > max(base, default=-1)]
-        return (
-            [self._part(_SNAPSHOT, version) for version in base],
-            [self._part(_CHANGES, version) for version in later],
-        )
+        return first_per_key(rows, self.keys, [F.desc("_version")])
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._latest(rows).where("NOT _deleted").select(*self._fields.names)
+
+    def _scan(self, sources: list[str]) -> DataFrame:
         stored = f"{self.schema}, _version bigint, _deleted boolean"
-        if not parts:
+        if not sources:
             return self.folder.spark.createDataFrame([], stored).limit(0)
-        return self.folder.spark.read.schema(stored).parquet(*map(self.folder.path, parts))
+        return self.folder.spark.read.schema(stored).parquet(*map(self._home.path, sources))
 
-    def _write(
-        self, kind: str, version: int, rows: DataFrame, deleted: Column | None = None
-    ) -> None:
-        stamped = rows.select(
+    def _stamped(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
+        return rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self._fields],
             F.lit(version).cast("long").alias("_version"),
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
-        self.folder.write(self._part(kind, version), stamped)
+
+    def _write_sorted(self, kind: str, version: int, rows: DataFrame) -> str:
+        part, key = _new_part(kind, version), F.struct(*self.keys)
+        clustered = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        by_file = self._home.write(part, clustered).groupBy("_metadata.file_name")
+        ranges = by_file.agg(F.min(key), F.max(key), F.count("*"))
+        self._home.write(f"ranges/{part}", ranges.toDF("file_name", "low", "high", "rows"))
+        return part
+
+    def _ranges(self, part: str) -> list[Row]:
+        return _collected(self.folder.spark, self._home.path(f"ranges/{part}"))
+
+    def _files_holding(self, parts: list[str], keys: DataFrame) -> list[str]:
+        sought, width = sorted(map(_in_order, keys.collect())), len(keys.columns)
+        sources = [part for part in parts if part.startswith(_CHANGES)]
+        for part in parts[: len(parts) - len(sources)]:
+            for file in self._ranges(part):
+                low, high = _in_order(file.low[:width]), _in_order(file.high[:width])
+                if bisect_left(sought, low) < bisect_right(sought, high):
+                    sources.append(f"{part}/{file.file_name}")
+        return sources
+
+    def _merge(self, parts: list[str], version: int) -> list[str]:
+        kept = [part for part in parts if not part.startswith(_CHANGES)]
+        newer_rows = self._scan(parts[len(kept) :]).count()
+        while kept:
+            rows = sum(file.rows for file in self._ranges(kept[-1]))
+            if rows > _GROWTH * newer_rows:
+                break
+            newer_rows += rows
+            kept.pop()
+        merged = self._latest(self._scan(parts[len(kept) :]))
+        if kept or self.base is not None:
+            return [*kept, self._write_sorted(_MERGED, version, merged)]
+        return [self._write_sorted(_SNAPSHOT, version, merged.where("NOT _deleted"))]
+
+
+def _new_part(kind: str, version: int) -> str:
+    return f"{kind}-{version:08d}-{uuid.uuid4().hex[:8]}"
+
+
+@lru_cache(maxsize=64)
+def _collected(spark: SparkSession, ranges_path: str) -> list[Row]:
+    """One row per file of a sorted folder, which never changes once it is written."""
+    return spark.read.parquet(ranges_path).collect()
+
+
+def _in_order(key: Sequence) -> tuple:
+    """A key that sorts in Python as it does in Spark, where null comes first."""
+    return tuple((value is not None, value) for value in key)
