@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import attach
-from tillhouse.operators.ordering import rank_descending, with_tiles
+from tillhouse.operators.itemsets import frequent_itemsets, pairs_within
+from tillhouse.operators.joins import attach, broadcast_join, salted_join
+from tillhouse.operators.ordering import rank_descending, with_position, with_tiles
 from tillhouse.operators.statistics import with_median
 
 
@@ -106,3 +106,26 @@ def test_itemsets_equal_brute_force_however_the_baskets_are_split(spark, small_b
     assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(
         (items, count) for items, count in counts.items() if count >= 70
     )
+
+
+def test_large_baskets_propose_only_the_pairs_that_occur(spark):
+    rng = random.Random(0)
+    baskets = [rng.sample(range(3000), 20) for _ in range(1500)] + [rng.sample(range(3000), 300)]
+    large = spark.createDataFrame(pd.DataFrame({"basket": range(1501), "members": baskets}))
+    singles = spark.range(1, 3000).select(F.array("id").alias("items"))
+    found = pairs_within(large, ["basket"], singles, broadcast_join).toArrow().to_pydict()
+    occurring = Counter(pair for held in baskets for pair in combinations(sorted({*held} - {0}), 2))
+    assert len(found["items"]) == len(occurring)
+    assert dict(zip(map(tuple, found["items"]), found["in_large"])) == occurring
+
+
+def test_positions_run_through_a_group_that_spans_many_slices(as_at_scale):
+    rows = as_at_scale.range(900).selectExpr("if(id % 3 = 0, 'rare', NULL) AS kind", "-id AS rank")
+    by_window = F.row_number().over(Window.partitionBy("kind").orderBy("rank"))
+    numbered = with_position(rows, ["rank"], within=["kind"]).withColumn("expected", by_window)
+    assert numbered.where("position = expected").count() == 900
+
+
+def test_a_salted_join_takes_any_other_columns(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id AS `a.b`", "map(id, id) AS tags")
+    assert salted_join(rows, spark.range(1).toDF("key"), ["key"], "left_anti").count() == 50

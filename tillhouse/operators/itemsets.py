@@ -5,8 +5,11 @@ it exponentially many sets. Here sets grow one item at a time from frequent ones
 the baskets are counted in two ways:
 
 * A small basket lists the sets that it holds. Its size bounds how many those are.
-* A large basket lists nothing. It is one bit in a bitmap per item, and a set that could still
-  reach the threshold is looked up in hundreds of such baskets at a time, by AND and bit count.
+* A large basket is one bit in a bitmap per item, and a set that could still reach the threshold
+  is verified in hundreds of such baskets at a time, by AND and bit count.
+
+A set can also be frequent among the large baskets alone. To find those, they count the pairs that
+really occur in them, chunk by chunk, and larger sets are put together from the frequent pairs.
 """
 
 from collections.abc import Sequence
@@ -23,6 +26,9 @@ SMALL_BASKET = 12
 # A block of a bitmap is this many 64-bit columns.
 _WORDS = tuple(f"word{number}" for number in range(12))
 
+# A large basket is taken apart into chunks of this many items, which different tasks pair up.
+_CHUNK = 64
+
 # Large baskets are given their bits in groups of about this many, each group by one task.
 _NUMBERED_TOGETHER = 8192
 
@@ -66,7 +72,13 @@ def frequent_itemsets(
     for size in range(2, max_size + 1):
         join = join_for(level)
         listed = _extended(join(listed.drop("in_large"), level, ["items"], "inner"))
-        unlisted = _joined(level.where(F.col("in_large") >= min_baskets), size, join)
+        frequent_in_large = level.where(F.col("in_large") >= min_baskets)
+        if size == 2:
+            unlisted = pairs_within(baskets.where(~is_small), basket, frequent_in_large, join)
+            unlisted = unlisted.where(F.col("in_large") >= min_baskets)
+        else:
+            pairs = levels[1].where(F.col("in_large") >= min_baskets)
+            unlisted = _grown(frequent_in_large, pairs, size, join)
         candidates = (
             union_all([listed.withColumn("in_small", F.lit(1)), unlisted])
             .groupBy("items")
@@ -110,22 +122,46 @@ def _extended(listed: DataFrame) -> DataFrame:
     )
 
 
-def _joined(frequent_in_large: DataFrame, size: int, join: Join) -> DataFrame:
-    """The sets of ``size`` items made of two given sets that differ in their last item.
+def pairs_within(
+    large: DataFrame, basket: Sequence[str], singles: DataFrame, join: Join
+) -> DataFrame:
+    """The pairs of ``items`` among the ``members`` of baskets, and in ``in_large`` how often.
 
-    Only these can be frequent without any small basket having listed them. There are none once
-    the threshold exceeds the number of large baskets.
+    Only the items of ``singles`` are paired, and there are none of those once the threshold
+    exceeds the number of large baskets. A chunk meets the later chunks of its own basket under a
+    key of its own, so the largest basket is shared by as many tasks as it has pairs of chunks.
     """
-    sets = frequent_in_large.withColumns(
-        {"stem": F.slice("items", 1, size - 2), "item": F.element_at("items", -1)}
+    held = large.select(*basket, F.posexplode(F.sort_array("members")).alias("place", "item"))
+    held = join(held.withColumn("items", F.array("item")), singles, ["items"], "left_semi")
+    chunks = held.groupBy(*basket, F.expr(f"place div {_CHUNK} AS chunk")).agg(
+        F.collect_list("item").alias("members")
     )
-    endings = sets.select("stem", F.col("item").alias("ending"))
-    cores = sets.sparkSession.sparkContext.defaultParallelism
+    chunks = chunks.withColumn("last", F.max("chunk").over(Window.partitionBy(*basket)))
+    lower = chunks.selectExpr(*basket, "chunk", "explode(sequence(chunk, last))", "members")
+    upper = chunks.selectExpr(*basket, "explode(sequence(0, chunk))", "chunk", "members")
+    meeting = [*basket, "low", "high"]
     return (
-        join(sets.repartition(cores, "items"), endings, ["stem"], "inner")
-        .where("ending > item")
-        .select(F.concat("items", F.array("ending")).alias("items"), "in_large")
+        lower.toDF(*meeting, "firsts")
+        .join(upper.toDF(*meeting, "seconds").hint("merge"), meeting)
+        .select(F.explode("firsts").alias("first"), "seconds")
+        .select("first", F.explode("seconds").alias("second"))
+        .where("first < second")
+        .groupBy("first", "second")
+        .count()
+        .select(F.array("first", "second").alias("items"), F.col("count").alias("in_large"))
+    )
+
+
+def _grown(sets: DataFrame, pairs: DataFrame, size: int, join: Join) -> DataFrame:
+    """Each set with one more item that pairs with its last, and could also take its place."""
+    endings = pairs.selectExpr("items[0] AS last", "items[1] AS ending")
+    spread = sets.repartition("items").withColumn("last", F.element_at("items", -1))
+    grown = attach(spread, endings, ["last"], "inner").select(
+        F.concat("items", F.array("ending")).alias("grown"),
+        F.concat(F.slice("items", 1, size - 2), F.array("ending")).alias("items"),
+        "in_large",
     )
+    return join(grown, sets, ["items"], "left_semi").selectExpr("grown AS items", "in_large")
 
 
 def _with_large_baskets(candidates: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:

@@ -87,11 +87,17 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(side, busy, on, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
+    spread = salted(rows, F.when(salts > 1, F.pmod(_row_hash(rows), salts)).otherwise(0))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but maps and variants, which Spark cannot hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*["`" + name.replace("`", "``") + "`" for name in names])
+
+
 def _busiest_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The N busiest keys and the portions that each gets. Any other has under 1/N of the rows."""
     portions = max(MIN_PORTIONS, int(rows.sparkSession.conf.get(PARTITIONS_SETTING)))
