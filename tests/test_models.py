@@ -244,41 +244,89 @@ def test_the_promotion_estimate_lies_between_its_extremes(spark, awkward_dir):
         assert low - Decimal("0.01") <= row.incremental_profit <= high + Decimal("0.01")
 
 
-def test_markdowns_go_to_slow_stock_as_far_as_the_margin_allows(spark, tmp_path):
-    products = {
-        "a little slow": (620, "50"), "very slow": (2000, "70"), "no margin": (2000, "90"),
-        "unknown": (None, "50"), **{f"quick {number}": (10, "50") for number in range(8)},
-    }
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_the_promotion_estimate_covers_all_holiday_profit(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    estimate = queries.promotion_incremental_profit(spark, data_dir)
+    profits = dict(estimate.groupBy("year").sum("actual_profit").collect())
+    for year in defined("q4_margin_comparison", data_dir).to_pylist():
+        assert float(profits[year["year"]]) == pytest.approx(2 * year["peak_monthly_profit"], 1e-12)
+
+
+def test_a_category_without_an_october_borrows_that_of_the_chain(spark, tmp_path):
+    toy = {"product_id": "P2", "product_category": "Toys", "order_date": "2023-12-01"}
     lines = [
+        line("T1", order_date="2023-10-01", **priced(1, "100.00", 5, "60")),
+        line("T2", **toy, **priced(1, "100.00", 20, "60")),
+        line("T3", **toy, **priced(1, "100.00", 20, "60") | {"sales_amount": "7", "profit": "3"}),
+    ]
+    (row,) = queries.promotion_incremental_profit(spark, data_folder(tmp_path, lines)).collect()
+    assert (row.product_category, row.baseline, row.usual_discount_pct) == ("Toys", "chain", 5)
+    assert (row.actual_profit, row.profit_without_promotions) == (20 + 3, 35 + 3)
+
+
+def two_sales(name: str, stock: int | None, cost: str, **fields: str) -> list[dict]:
+    """Sales that show an elasticity of -2, and about 32 units a month at list price."""
+    return [
         line(
-            f"{name} {discount}",
+            f"{name} {discount} {fields}",
             product_id=name,
             inventory_level=stock and str(stock),
             **priced(units, "100.00", discount, cost),
+            **fields,
         )
-        for name, (stock, cost) in products.items()
         for discount, units in ((0, 16), (20, 25))
     ]
-    plan = queries.markdown_plan(spark, data_folder(tmp_path, lines))
-    chosen = {
-        name: rest
-        for name, *rest in plan.select("product_id", "recommended_discount", "reason").collect()
-    }
-    assert chosen["quick 0"] == [0, "sells_well"]
-    assert chosen["a little slow"] == [10, "clears_stock"]
-    assert chosen["very slow"] == [15, "deepest_affordable"]
-    assert chosen["no margin"] == [0, "below_floor_at_list_price"]
-    assert chosen["unknown"] == [0, "stock_unknown"]
+
+
+def advice(spark, data_dir: str, month: str) -> dict:
+    plan = queries.markdown_plan(spark, data_dir).where(f"year_month = '{month}'")
+    return {row.product_id: (row.recommended_discount, row.reason) for row in plan.collect()}
+
+
+def test_markdowns_go_to_slow_stock_as_far_as_the_margin_allows(spark, tmp_path):
+    lines = [
+        *two_sales("a little slow", 700, "50"),
+        *two_sales("very slow", 2000, "71.40"),
+        *two_sales("no margin", 1500, "90"),
+        *two_sales("on the floor", 1500, "84"),
+        *two_sales("unknown", None, "50"),
+        *[sale for number in range(8) for sale in two_sales(f"quick {number}", 10, "50")],
+        *two_sales("slow toy", 210, "50", product_category="Toys"),
+        *two_sales("quick toy", 1, "50", product_category="Toys"),
+        *two_sales("forgotten", 40, "50", product_category="Attic", order_date="2022-06-01"),
+    ]
+    april = advice(spark, data_folder(tmp_path / "to march", lines), "2024-04")
+    assert april["quick 0"] == (0, "not_slow")
+    assert april["slow toy"] == (5, "clears_stock")
+    assert april["a little slow"] == (10, "reaches_category_pace")
+    assert april["very slow"] == (15, "deepest_affordable")
+    assert april["forgotten"] == (30, "not_selling")
+    assert april["on the floor"] == (0, "no_room_above_floor")
+    assert april["no margin"] == (0, "below_floor_at_list_price")
+    assert april["unknown"] == (0, "stock_unknown")
+
+    sold_out = {"order_date": "2024-04-02", "inventory_level": "0", **priced(900, "5.00", 30, "4")}
+    lines += [line(f"{name} april", product_id=name, **sold_out) for name in april]
+    assert advice(spark, data_folder(tmp_path / "to april", lines), "2024-04") == april
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_no_planned_markdown_breaks_the_floor(spark, request, data):
-    plan = queries.markdown_plan(spark, request.getfixturevalue(data)).toPandas()
+def test_the_plan_covers_every_product_keeps_the_floor_and_gives_true_reasons(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    plan = queries.markdown_plan(spark, data_dir).toPandas()
     marked_down = plan[plan.recommended_discount > 0]
     assert not plan.duplicated(["product_id", "year_month"]).any()
     assert len(marked_down) > 0 and marked_down.is_slow.all()
     assert (marked_down.expected_margin_pct >= 16).all()
 
+    sold = set(defined("fact_sales", data_dir)["product_id"].to_pylist())
+    assert set(plan[plan.year_month == plan.year_month.max()].product_id) == sold
+    assert plan[(plan.stock > 0) & (plan.expected_units == 0)].is_slow.all()
+    assert (plan[plan.reason == "clears_stock"].expected_cover <= 6).all()
+    still_slow = plan[plan.reason == "deepest_affordable"]
+    assert (still_slow.expected_cover > still_slow.target_cover).all()
+
 
 def test_a_constant_is_not_mistaken_for_a_tiny_variance(as_at_scale, tmp_path):
     """Means of a constant differ in their last bit from one partition to the next."""

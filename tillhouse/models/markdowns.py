@@ -10,8 +10,8 @@ from tillhouse.functions import dates
 from tillhouse.functions.arithmetic import ratio
 from tillhouse.models import price_response as response
 from tillhouse.models.elasticity import price_share
+from tillhouse.models.stock_position import PEERS, stock_position
 from tillhouse.operators.joins import attach
-from tillhouse.reports import measures as m
 from tillhouse.rules import DEFAULT_RULES, MARGIN_FLOOR
 from tillhouse.session import checkpoint
 from tillhouse.warehouse.star import Star
@@ -20,42 +20,63 @@ from tillhouse.warehouse.star import Star
 def markdown_plan(
     star: Star,
     floor: Decimal = MARGIN_FLOOR,
+    clear_within_months: float = 6,
     slow_factor: float = 1.25,
+    demand_months: int = 12,
     tiers: Sequence[int] = DEFAULT_RULES.discount_tiers,
 ) -> DataFrame:
-    """Per product and month, the discount tier that its stock calls for and its margin allows.
+    """Per product and month, the tier that its stock calls for and its margin allows.
 
-    Stock is slow if, at undiscounted demand, it lasts over ``slow_factor`` times as long as that
-    of its category. It gets the shallowest tier that brings it back to that target, or else the
-    deepest that keeps the margin at the floor. Everything else gets no discount.
+    Each month is planned from earlier ones, and the last is the month after the data ends. Stock
+    is slow if at list price it outlasts both ``clear_within_months`` and ``slow_factor`` times
+    the stock of its category. It gets the shallowest tier that makes it no longer slow, or else
+    the deepest that keeps the margin at the floor. The ``reason`` of a markdown is:
+
+    - ``clears_stock``: the stock then sells within ``clear_within_months``.
+    - ``reaches_category_pace``: it takes longer, but is no longer slow for its category.
+    - ``deepest_affordable``: it stays slow, and the floor or the tiers allow no more.
+    - ``not_selling``: nothing was sold in ``demand_months``, so there is no demand to go by.
     """
     none, chosen = F.lit(0), F.col("recommended_discount")
-    is_slow, responds = F.coalesce(~_clears(none), F.lit(False)), F.col("elasticity") < 0
-    affordable = F.filter(F.lit(sorted(tiers)), lambda tier: _margin(tier) >= float(floor))
-    best = F.coalesce(F.array_min(F.filter(affordable, _clears)), F.array_max(affordable))
+
+    def keeps_floor(tier: Column) -> Column:
+        return _margin_pct(tier) >= float(100 * floor)
+
+    def is_enough(tier: Column) -> Column:
+        return _sells_within(tier, F.col("target_cover"))
+
+    is_slow, is_dead = F.coalesce(~is_enough(none), F.lit(False)), F.col("base_units") == 0
+    can_help = is_dead | (F.col("elasticity") < 0)
+    affordable = F.filter(F.lit(sorted(tiers)), keeps_floor)
+    best = F.coalesce(F.array_min(F.filter(affordable, is_enough)), F.array_max(affordable))
     reason = (
-        F.when(_margin(none) < float(floor), "below_floor_at_list_price")
-        .when(F.isnull("stock"), "stock_unknown")
-        .when(~is_slow, "sells_well")
-        .when(~responds, "no_price_response")
-        .when(_clears(chosen), "clears_stock")
+        F.when(F.isnull("stock"), "stock_unknown")
+        .when(F.isnull("cost_share"), "margin_unknown")
+        .when(~keeps_floor(none), "below_floor_at_list_price")
+        .when(~is_slow, "not_slow")
+        .when(~can_help, "no_price_response")
+        .when(chosen == 0, "no_room_above_floor")
+        .when(is_dead, "not_selling")
+        .when(_sells_within(chosen, F.lit(clear_within_months)), "clears_stock")
+        .when(is_enough(chosen), "reaches_category_pace")
         .otherwise("deepest_affordable")
     )
     return (
-        _with_target_cover(checkpoint(_stock_position(star)), slow_factor)
-        .withColumn("recommended_discount", F.coalesce(F.when(is_slow & responds, best), none))
+        _with_target_cover(stock_position(star, demand_months), clear_within_months, slow_factor)
+        .withColumn("recommended_discount", F.coalesce(F.when(is_slow & can_help, best), none))
         .select(
             "product_id",
             dates.year_month(),
             "product_category",
             "stock",
-            _cover(none).alias("months_of_cover"),
+            ratio("stock", "base_units").alias("months_of_cover"),
             "target_cover",
             is_slow.alias("is_slow"),
-            "avg_discount_pct",
+            "recent_discount_pct",
             "recommended_discount",
             _units(chosen).alias("expected_units"),
-            (100 * _margin(chosen)).alias("expected_margin_pct"),
+            ratio("stock", _units(chosen)).alias("expected_cover"),
+            _margin_pct(chosen).alias("expected_margin_pct"),
             reason.alias("reason"),
         )
     )
@@ -65,49 +86,17 @@ def _units(discount: Column) -> Column:
     return F.col("base_units") * response.lift(discount)
 
 
-def _margin(discount: Column) -> Column:
-    return 1 - ratio("cost", F.col("list_value") * price_share(discount))
-
-
-def _cover(discount: Column) -> Column:
-    """The months that the stock would last at a discount."""
-    return ratio("stock", _units(discount))
+def _margin_pct(discount: Column) -> Column:
+    """Rounded far down, so that a margin exactly on the floor does not fall short by a last bit."""
+    return F.round(100 * (1 - ratio("cost_share", price_share(discount))), 9)
 
 
-def _clears(discount: Column) -> Column:
-    return _cover(discount) <= F.col("target_cover")
+def _sells_within(discount: Column, months: Column) -> Column:
+    return F.col("stock") <= months * _units(discount)
 
 
-def _stock_position(star: Star) -> DataFrame:
-    """Per product and month: demand, cost and the ``stock`` of the stores that sold it."""
-    key = ["product_id", "month_start"]
-    lines = response.sound_lines(star, "store_id", "inventory_level")
-    lines = checkpoint(lines.drop("transaction_id"))
-    stock = (
-        lines.where("inventory_level >= 0")
-        .groupBy(*key, "store_id")
-        .agg(F.avg("inventory_level").alias("stock"))
-        .groupBy(*key)
-        .agg(F.sum("stock").alias("stock"))
-    )
-    demand = (
-        response.monthly_price_points(star, lines)
-        .groupBy(*key, "product_category", "elasticity")
-        .agg(
-            *m.counted_up("list_value", "cost"),
-            response.mean_discount(),
-            *response.undiscounted("units"),
-        )
-    )
-    return demand.join(stock, key, "left")
-
-
-def _with_target_cover(position: DataFrame, slow_factor: float) -> DataFrame:
-    peers = ["product_category", "month_start"]
+def _with_target_cover(position: DataFrame, least_months: float, slow_factor: float) -> DataFrame:
     usual_cover = ratio(F.sum("stock"), F.sum("base_units"))
-    targets = (
-        position.where("stock IS NOT NULL")
-        .groupBy(*peers)
-        .agg((slow_factor * usual_cover).alias("target_cover"))
-    )
-    return attach(position, checkpoint(targets), peers)
+    target = F.greatest(slow_factor * usual_cover, F.lit(float(least_months))).alias("target_cover")
+    targets = position.where("stock IS NOT NULL").groupBy(*PEERS).agg(target)
+    return attach(position, checkpoint(targets), PEERS)

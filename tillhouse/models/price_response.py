@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.arithmetic import ratio
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.models.elasticity import fit_elasticity, is_informative, price_points, price_share
 from tillhouse.operators.joins import attach
@@ -12,35 +11,35 @@ from tillhouse.reports import measures as m
 from tillhouse.session import checkpoint
 from tillhouse.warehouse.star import Star
 
+# The figures of a line that repricing it needs.
+FIGURES = ("discount_percentage", "quantity", "unit_price", "sales_amount", "profit")
 
-def sound_lines(star: Star, *columns: str) -> DataFrame:
-    """Net lines whose price, quantity and amounts agree, so that they can be repriced on paper."""
+
+def is_sound() -> Column:
+    """Whether a line's price, quantity and amounts agree, so that it can be repriced on paper."""
     adds_up = m.has_amounts() & (F.col("unit_price") > 0) & ~F.col("is_unresolved_amount")
-    figures = ("discount_percentage", "quantity", "unit_price", "sales_amount", "profit")
-    return star.net_lines(
-        "product_id", dates.month_start(), *figures, *columns, where=is_informative() & adds_up
-    )
+    return (is_informative() & adds_up).alias("is_sound")
 
 
-def monthly_price_points(star: Star, lines: DataFrame) -> DataFrame:
-    """Sales per product, month and discount, with the ``elasticity`` of the product's category.
+def monthly_price_points(star: Star) -> DataFrame:
+    """All net sales per product, month, discount and ``is_sound``, with an ``elasticity``.
 
-    An elasticity that is unknown, or says that lower prices sell less, is taken as no response.
+    It is that of the category, fitted on sound lines. One that is unknown, or says that lower
+    prices sell less, is taken as no response.
     """
     points = price_points(
         star,
-        lines,
+        star.net_lines("product_id", dates.month_start(), *FIGURES, is_sound()),
         "month_start",
-        units=F.col("quantity"),
+        "is_sound",
         list_value=m.list_value(),
         cost=F.col("sales_amount") - F.col("profit"),
         profit=F.col("profit"),
     )
     points = checkpoint(points.fillna(UNKNOWN, "product_category"))
-    response = fit_elasticity(points).select(
-        "product_category", F.least("elasticity", F.lit(0.0)).alias("elasticity")
-    )
-    return attach(points, checkpoint(response), ["product_category"])
+    response = fit_elasticity(points.where("is_sound")).select("product_category", "elasticity")
+    points = attach(points, checkpoint(response), ["product_category"])
+    return points.withColumn("elasticity", F.least("elasticity", F.lit(0.0)))
 
 
 def lift(discount: Column) -> Column:
@@ -48,13 +47,12 @@ def lift(discount: Column) -> Column:
     return F.pow(price_share(discount), "elasticity")
 
 
-def undiscounted(*names: str) -> list[Column]:
-    """Aggregates ``base_<name>``: the sums of price points, had no discount been given."""
-    own_lift = lift(F.col("discount_percentage"))
-    return [F.sum(F.col(name) / own_lift).alias(f"base_{name}") for name in names]
+def sound(figure: Column | str) -> Column:
+    """A figure of sound price points, and null for the others."""
+    return F.when(F.col("is_sound"), F.col(figure) if isinstance(figure, str) else figure)
 
 
-def mean_discount(discount: str = "discount_percentage") -> Column:
-    """Aggregate: the mean discount of the lines behind rows that count their ``transactions``."""
-    weighted = F.sum(F.col(discount) * F.col("transactions"))
-    return ratio(weighted, F.sum("transactions")).alias("avg_discount_pct")
+def undiscounted(*names: str) -> list[Column]:
+    """Aggregates ``base_<name>``: the sums of sound price points, had no discount been given."""
+    own_lift = lift(F.col("discount_percentage"))
+    return [F.sum(sound(F.col(name) / own_lift)).alias(f"base_{name}") for name in names]

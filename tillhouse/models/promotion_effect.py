@@ -3,9 +3,12 @@
 Without the promotions every line would have had October's average discount, and a quantity lower
 by its category's elasticity. Some lines would not have been sold at all. How many is estimated
 from how the chain's traffic follows its discounts in the rest of the year.
+
+Responses are fitted on sound lines only, but every net line counts in the profit. One whose
+figures do not add up cannot be repriced, and is taken to earn the same either way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
@@ -19,7 +22,10 @@ from tillhouse.warehouse.star import Star
 
 
 def promotion_incremental_profit(star: Star) -> DataFrame:
-    """The profit that the promotions added, per year and category that traded in both periods.
+    """The profit that the promotions added, per year and category that traded during them.
+
+    ``baseline`` says whose October stands for the usual: that of the ``category``, else that of
+    the whole ``chain``. With ``none``, the usual is no discount and the same traffic.
 
     The traffic drawn in is the least certain part, so both extremes are given as well: all
     traffic above October's is due to the season (``if_traffic_seasonal``), or all of it to the
@@ -27,7 +33,7 @@ def promotion_incremental_profit(star: Star) -> DataFrame:
     """
     months = checkpoint(_category_months(star))
     usual = F.col("usual_discount_pct")
-    at_usual_discount = response.lift(usual) * (
+    at_usual_discount = F.col("unsound_profit") + response.lift(usual) * (
         F.col("base_list_value") * price_share(usual) - F.col("base_cost")
     )
     extra_points = F.greatest(F.col("peak_discount_pct") - usual, F.lit(0))
@@ -42,6 +48,7 @@ def promotion_incremental_profit(star: Star) -> DataFrame:
         "transactions",
         "peak_discount_pct",
         "usual_discount_pct",
+        "baseline",
         "elasticity",
         (100 * (1 - traffic_anyway)).alias("traffic_drawn_in_pct"),
         money("profit").alias("actual_profit"),
@@ -53,12 +60,15 @@ def promotion_incremental_profit(star: Star) -> DataFrame:
 
 
 def _category_months(star: Star) -> DataFrame:
+    points_given = F.col("discount_percentage") * F.col("transactions")
     return (
-        response.monthly_price_points(star, response.sound_lines(star))
+        response.monthly_price_points(star)
         .groupBy("product_category", "elasticity", "month_start")
         .agg(
             *m.counted_up("transactions", "profit"),
-            response.mean_discount(),
+            F.sum(F.when(~F.col("is_sound"), F.col("profit"))).alias("unsound_profit"),
+            F.sum(response.sound("transactions")).alias("sound_lines"),
+            F.sum(response.sound(points_given)).alias("discount_points"),
             *response.undiscounted("list_value", "cost"),
         )
         .select("*", dates.year("month_start"), F.month("month_start").alias("month"))
@@ -69,21 +79,31 @@ def _category_months(star: Star) -> DataFrame:
 def _seasons(months: DataFrame) -> DataFrame:
     """Each peak's sums, with October's discount and its traffic as a share of the peak's."""
 
-    def peak(name: str) -> Column:
-        return F.when(F.col("month").isin(*PEAK_MONTHS), F.col(name))
-
-    def baseline(name: str) -> Column:
-        return F.when(F.col("month") == BASELINE_MONTH, F.col(name))
+    def summed(name: str, *among: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("month").isin(*among), F.col(name))))
 
-    sums = ("transactions", "profit", "base_list_value", "base_cost")
-    usual_traffic = ratio(F.avg(baseline("daily_lines")), F.avg(peak("daily_lines")))
+    paces = ("sound_lines", "discount_points", "daily_lines")
+    sums = ("transactions", "profit", "unsound_profit", "base_list_value", "base_cost", *paces)
     seasons = months.groupBy("year", "product_category", "elasticity").agg(
-        *[F.sum(peak(name)).alias(name) for name in sums],
-        F.avg(peak("avg_discount_pct")).alias("peak_discount_pct"),
-        F.avg(baseline("avg_discount_pct")).alias("usual_discount_pct"),
-        F.least(usual_traffic, F.lit(1.0)).alias("usual_traffic"),
+        *[summed(name, *PEAK_MONTHS).alias(name) for name in sums],
+        *[summed(name, BASELINE_MONTH).alias(f"usual_{name}") for name in paces],
     )
-    return seasons.dropna(subset=["peak_discount_pct", "usual_discount_pct"])
+    has_own = F.col("usual_sound_lines") > 0
+
+    def nearest(name: str) -> Column:
+        return F.when(has_own, F.col(name)).otherwise(F.sum(name).over(Window.partitionBy("year")))
+
+    has_any = nearest("usual_sound_lines") > 0
+    discount = ratio(nearest("usual_discount_points"), nearest("usual_sound_lines"))
+    traffic = ratio(nearest("usual_daily_lines") * len(PEAK_MONTHS), nearest("daily_lines"))
+    return seasons.withColumns(
+        {
+            "baseline": F.when(has_own, "category").when(has_any, "chain").otherwise("none"),
+            "peak_discount_pct": ratio("discount_points", "sound_lines"),
+            "usual_discount_pct": F.zeroifnull(discount),
+            "usual_traffic": F.least(F.when(has_any, traffic), F.lit(1.0)),
+        }
+    ).where("transactions > 0")
 
 
 def _traffic_response(months: DataFrame) -> float:
@@ -93,7 +113,7 @@ def _traffic_response(months: DataFrame) -> float:
         .groupBy("year", "month")
         .agg(
             F.log(F.sum("daily_lines")).alias("traffic"),
-            response.mean_discount("avg_discount_pct"),
+            ratio(F.sum("discount_points"), F.sum("sound_lines")).alias("avg_discount_pct"),
         )
     )
     years = chain.groupBy("year").agg(
