@@ -24,7 +24,8 @@ def plan_of(result, capsys) -> str:
     "name",
     [
         "correction_trail", "v_customer_rfm", "v_product_performance", "v_return_cancel_rates",
-        "price_outliers", "product_bundles", "incremental_customer_refresh",
+        "price_outliers", "product_bundles", "incremental_customer_refresh", "dedup_transactions",
+        "stage_csv_exports",
     ],
 )
 def test_results_stand_when_nothing_can_be_broadcast(as_at_scale, awkward_dir, name):
@@ -47,6 +48,23 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, capsys, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [("v_category_performance", 2, 5), ("resolve_customers", 1, 3), ("typed_values", 1, 1)],
+)
+def test_no_spare_scan_or_shuffle(as_at_scale, sample_dir, capsys, name, scans, shuffles):
+    plan = plan_of(all_queries()[name](as_at_scale, sample_dir), capsys)
+    steps = re.findall(r"^\(\d+\) (Scan parquet|Exchange)", plan, re.MULTILINE)
+    assert (steps.count("Scan parquet"), steps.count("Exchange")) == (scans, shuffles)
+    assert "REPARTITION" not in plan
+
+
+def test_only_repeated_lines_are_shuffled_with_all_their_columns(spark, sample_dir, capsys):
+    all_queries()["dedup_transactions"](spark, sample_dir).explain()
+    steps = re.findall("LeftAnti|LeftSemi|Exchange hashpartitioning", capsys.readouterr().out)
+    assert steps == ["LeftAnti", "Exchange hashpartitioning", "LeftSemi"]
+
+
 def test_scratch_goes_to_the_folder_that_the_cluster_names(spark):
     assert fresh_folder(spark).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 

@@ -6,30 +6,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.screening import screen
+from tillhouse.operators.joins import broadcast_join, is_small
 from tillhouse.operators.rows import select_computed
 from tillhouse.rules import DEFAULT_RULES, CleaningRules
 from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.session import checkpoint
 from tillhouse.sources import inputs
 
 KEY = "transaction_id"
 
 
-def spread_if_small(raw: DataFrame) -> DataFrame:
-    """Use all cores on an extract that is so small that three tasks or fewer would read it.
+def merge_copies(raw: DataFrame) -> DataFrame:
+    """One row per transaction and its number of ``copies``. Rows that share an id must be equal.
 
-    The shuffle is the one that removing copies needs anyway, only earlier. Even if a third of
-    the rows are copies of one line, their task gets about as much as it would have read. A larger
-    extract is left alone, so that its copies are merged before they are shuffled.
+    The repeated ids are found on the key alone. While they are few enough to broadcast, only
+    their rows go through a shuffle with all their columns.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.select(KEY).rdd.getNumPartitions() <= min(3, cores // 2):
-        return raw.repartition(cores, KEY)
-    return raw
+    raw = raw.select(*RAW_COLUMNS)
 
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
 
-def merge_copies(raw: DataFrame) -> DataFrame:
-    """One row per transaction and its number of ``copies``. Rows that share an id must be equal."""
-    return spread_if_small(raw).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    repeated = checkpoint(raw.groupBy(KEY).count().where("count > 1").select(KEY))
+    if not is_small(repeated):
+        return merged(raw)
+    single = broadcast_join(raw, repeated, [KEY], "left_anti").selectExpr("*", "1L AS copies")
+    return single.union(merged(broadcast_join(raw, repeated, [KEY], "left_semi")))
 
 
 def least_version(raw: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class Lines:
 
     @cached_property
     def _screened(self) -> DataFrame:
-        return screen(spread_if_small(self.raw) if self.has_copies else self.raw, self.rules)
+        return screen(self.raw, self.rules)
 
     def select(
         self, *columns: Column | str, among: Column | None = None, where: Column | None = None

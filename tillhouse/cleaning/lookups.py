@@ -34,30 +34,41 @@ def product_lookup(raw: DataFrame) -> DataFrame:
     )
 
 
-def age_claims(lines: Lines) -> DataFrame:
-    """One row per customer and age as keyed in, with the evidence for it.
-
-    ``'42'`` and ``'42.0'`` are separate claims, and lines without a readable age make claims
-    with a null ``age``. Each row also carries the greatest name and gender on its lines.
-    """
-    entries = lines.select(
-        "customer_id",
-        "order_date",
+def identity_claim() -> list[Column]:
+    """What a screened line says of its customer: ``age_text``, ``age``, ``name``, ``gender``."""
+    return [
         F.col("raw_customer_age").alias("age_text"),
         F.col("reported_customer_age").alias("age"),
         F.col("raw_customer_name").alias("name"),
         gender(F.col("raw_customer_gender")).alias("gender"),
-        among=F.col("customer_id").isNotNull(),
-    )
-    return entries.groupBy("customer_id", "age_text", "age").agg(
-        F.col("age").between(*lines.rules.plausible_ages).alias("is_plausible"),
-        F.count("*").alias("line_count"),
+    ]
+
+
+def _claims_of(lines: Lines) -> DataFrame:
+    known = F.col("customer_id").isNotNull()
+    claims = lines.select("customer_id", "order_date", *identity_claim(), among=known)
+    return claims.withColumn("line_count", F.lit(1))
+
+
+def _per_age(claims: DataFrame, rules: CleaningRules) -> DataFrame:
+    return claims.groupBy("customer_id", "age_text", "age").agg(
+        F.col("age").between(*rules.plausible_ages).alias("is_plausible"),
+        F.sum("line_count").alias("line_count"),
         F.when(F.count("order_date") == F.count("*"), F.max("order_date")).alias("last_seen"),
         F.max("name").alias("name"),
         F.max("gender").alias("gender"),
     )
 
 
+def age_claims(lines: Lines) -> DataFrame:
+    """One row per customer and age as keyed in, with the evidence for it.
+
+    ``'42'`` and ``'42.0'`` are separate claims, and lines without a readable age make claims
+    with a null ``age``. Each row also carries the greatest name and gender on its lines.
+    """
+    return _per_age(_claims_of(lines), lines.rules)
+
+
 def resolve_customers(lines: Lines) -> DataFrame:
     """One name, gender and age per customer, and the number of ``distinct_ages`` on record.
 
@@ -65,6 +76,11 @@ def resolve_customers(lines: Lines) -> DataFrame:
     keyed in most often, then the one seen last (an undated line counts as the very last), then
     the smaller.
     """
+    return settle_customers(_claims_of(lines), lines.rules)
+
+
+def settle_customers(claims: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The same from claims that each stand for ``line_count`` lines, the last on ``order_date``."""
     strength = F.struct(
         "is_plausible",
         "line_count",
@@ -73,22 +89,28 @@ def resolve_customers(lines: Lines) -> DataFrame:
         F.bitwise_not("age"),
         "age",
     )
-    return age_claims(lines).groupBy("customer_id").agg(
+    return _per_age(claims, rules).groupBy("customer_id").agg(
         F.coalesce(F.max("name"), F.lit(UNKNOWN_CUSTOMER)).alias("customer_name"),
         F.coalesce(F.max("gender"), F.lit(UNKNOWN)).alias("customer_gender"),
         F.max(F.when(F.col("age").isNotNull(), strength))["age"].alias("customer_age"),
-        F.count_distinct("age").alias("distinct_ages"),
+        F.size(F.collect_set("age")).cast("long").alias("distinct_ages"),
     )
 
 
-def delivery_histogram(lines: Lines) -> DataFrame:
-    """How many lines of each shipping method report each number of delivery ``days``."""
-    reported = lines.select(
+def reported_deliveries(lines: Lines, *columns: str) -> DataFrame:
+    """The ``shipping_method`` and delivery ``days`` of the lines that report both."""
+    return lines.select(
         "shipping_method",
         F.col("reported_delivery_days").alias("days"),
+        *columns,
         where=F.expr("shipping_method IS NOT NULL AND reported_delivery_days IS NOT NULL"),
     )
-    return reported.groupBy("shipping_method", "days").agg(F.count("*").alias("line_count"))
+
+
+def delivery_histogram(lines: Lines) -> DataFrame:
+    """How many lines of each shipping method report each number of delivery ``days``."""
+    by_days = reported_deliveries(lines).groupBy("shipping_method", "days")
+    return by_days.agg(F.count("*").alias("line_count"))
 
 
 def delivery_medians(histogram: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def category_performance(star: Star) -> DataFrame:
         .agg(m.transactions(), m.units_sold(), *m.revenue_and_profit())
     )
     categories = (
-        products.join(star.dim_product, "product_id")
+        products.join(star.named_products, "product_id", "left")
         .groupBy("product_category", "product_subcategory")
         .agg(*m.counted_up("transactions", "units_sold"), *m.added_up("net_revenue", "net_profit"))
     )
@@ -49,7 +49,7 @@ def product_performance(star: Star) -> DataFrame:
         rounded_mean("discount_percentage").alias("avg_discount_pct"),
         rounded_mean("customer_rating").alias("avg_rating"),
     )
-    products = checkpoint(figures.join(star.dim_product, "product_id"))
+    products = checkpoint(figures.join(star.named_products, "product_id", "left"))
     return products.join(_profit_ranks(products), "product_id").select(
         "product_id",
         *PRODUCT_ATTRIBUTES,
