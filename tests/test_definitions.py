@@ -1,6 +1,8 @@
 """Every exact query against its SQL definition, on the sample and on deliberately awkward data."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from tillhouse.catalogue import all_queries
 from tillhouse.sql_definitions import definitions
 
 EXACT_QUERIES = [name for name in all_queries() if name in definitions()]
+LAYOUTS = tomllib.loads(Path(__file__).with_name("layouts.toml").read_text())
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +22,8 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     def compare(name: str, data: str) -> None:
         result = all_queries()[name](spark.newSession(), folders[data])
         assert_as_defined(result, name, folders[data])
+        if name in LAYOUTS:
+            assert ", ".join(map(" ".join, result.dtypes)).split() == LAYOUTS[name].split()
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
