@@ -6,22 +6,30 @@ from pathlib import Path
 
 import pytest
 
+from tillhouse.sources.files import write_text
 from tillhouse.sources.folder import TableFolder
 
 
 @contextmanager
 def stopped_while_writing(table: str):
-    """Expect the block to fail at the table whose name matches, leaving it half written."""
-    write = TableFolder.write
+    """Expect the block to fail at the table or note whose path ends so, leaving it half written."""
+    write, write_note = TableFolder.write, TableFolder.write_note
 
     def write_then_stop(folder, name, *args, **kwargs):
         stored = write(folder, name, *args, **kwargs)
-        if re.fullmatch(table, name):
+        if re.search(f"/{table}$", folder.path(name)):
             Path(folder.path(name), "_SUCCESS").unlink()
             raise InterruptedError("stopped on purpose")
         return stored
 
+    def stop_within_note(folder, name, note):
+        if re.search(f"/{table}$", folder.path(name)):
+            write_text(folder.spark, folder.path(name), "{")
+            raise InterruptedError("stopped on purpose")
+        write_note(folder, name, note)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(TableFolder, "write", write_then_stop)
+        patch.setattr(TableFolder, "write_note", stop_within_note)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -7,13 +7,13 @@ from tests.building import data_folder, line, message
 from tests.comparing import assert_as_defined, defined
 from tests.stopping import stopped_while_writing
 from tillhouse.incremental import queries
-from tillhouse.incremental.live_customers import LiveCustomers
-from tillhouse.incremental.live_facts import LiveFacts
 from tillhouse.incremental.messages import in_batches
+from tillhouse.incremental.refresh import merge_messages
 from tillhouse.incremental.staged_lines import StagedLines
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_extract, read_feed
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.warehouse.release import Release
 
 
 @pytest.fixture
@@ -21,11 +21,15 @@ def folder(spark, tmp_path) -> TableFolder:
     return TableFolder(spark, tmp_path / "tables")
 
 
+def released(folder: TableFolder, table: str):
+    return Release.current(folder, [table]).read(table)
+
+
 def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
     def rows(values: str):
         return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value)")
 
-    table = KeyedTable(folder, "stock", ["key"], "key string, value int", compact_every=2)
+    table = KeyedTable(folder, "stock", ["key"], "key string, value int", merge_every=2)
     assert table.read().collect() == []
     table.load(rows("('a', 1), ('b', 1), (NULL, 1)"))
     table.apply(rows("('a', 2), ('b', 0), ('c', 2)"), deleted=F.col("value") == 0)
@@ -41,6 +45,45 @@ def test_a_keyed_table_upserts_deletes_and_compacts(spark, folder):
     assert not any("snapshot-00000000" in file for file in table.read().inputFiles())
 
 
+def test_a_small_batch_opens_few_files_and_never_rewrites_the_snapshot(as_at_scale, tmp_path):
+    as_at_scale.conf.set("spark.sql.shuffle.partitions", 40)
+    folder, numbers = TableFolder(as_at_scale, tmp_path), as_at_scale.range(20_000)
+    table = KeyedTable(folder, "stock", ["id"], "id bigint, value int", merge_every=2)
+    table.load(numbers.withColumn("value", F.lit(0)))
+    snapshot = set(table.read().inputFiles())
+    for value in (1, 2, 3):
+        changes = numbers.where(f"id IN (7, {value})").withColumn("value", F.lit(value))
+        table.apply(changes, deleted=F.col("id") == 1)
+
+    found = table.find(numbers.where("id IN (1, 2, 7, 19999)"))
+    assert dict(found.collect()) == {2: 2, 7: 3, 19_999: 0}
+    assert (len(snapshot), len(snapshot & set(found.inputFiles()))) == (40, 2)
+    later = set(table.read().inputFiles()) - snapshot
+    assert {file.split("/")[-2].split("-")[0] for file in later} == {"merged", "changes"}
+    assert table.read().count() == 19_999
+
+
+def test_a_message_for_a_busy_account_does_not_read_its_lines(spark, folder, tmp_path, monkeypatch):
+    lines = [line(f"T{number:04d}", customer_segment=f"S{number}") for number in range(2000)]
+    queries.incremental_customer_refresh(spark, data_folder(tmp_path / "start", lines), folder.root)
+    find, rows_read = KeyedTable.find, []
+
+    def counting_find(table, wanted):
+        found = find(table, wanted)
+        rows_read.append(found.count())
+        return found
+
+    def segment_after(number: int, content: dict) -> str:
+        feed = data_folder(tmp_path / str(number), messages=[message(number, number, content)])
+        merge_messages(folder, read_feed(spark, feed))
+        return released(folder, "dim_customer").where("customer_id = 'C1'").first().latest_segment
+
+    monkeypatch.setattr(KeyedTable, "find", counting_find)
+    assert segment_after(1, line("T0005", order_date="2025-01-01")) == "Premium"
+    assert sum(rows_read) == 3
+    assert segment_after(2, line("T0005", customer_id="C2")) == "S1999"
+
+
 def test_batches_can_come_backwards_and_twice(spark, folder, awkward_dir):
     lines, feed = StagedLines(folder), read_feed(spark, awkward_dir)
     lines.start_from(read_extract(spark, awkward_dir))
@@ -52,13 +95,13 @@ def test_batches_can_come_backwards_and_twice(spark, folder, awkward_dir):
     assert lines.quarantine.read().count() == without_id.count() > 0
 
 
-@pytest.mark.parametrize("table", ["live_sales/changes-0*1", "live_delivery_days/version-1"])
+@pytest.mark.parametrize("table", [".*/fact_sales/changes-0*2-.*", ".*/delivery_days/changes.*"])
 def test_the_facts_recover_from_a_stop(spark, folder, awkward_dir, table):
     with stopped_while_writing(table):
         queries.incremental_fact_refresh(spark, awkward_dir, folder.root, batches=2)
     facts = queries.incremental_fact_refresh(spark, awkward_dir, folder.root, batches=1)
     assert_as_defined(facts, "incremental_fact_refresh", awkward_dir)
-    rejected = LiveFacts(folder).rejected_lines().count()
+    rejected = released(folder, "rejected_lines").count()
     assert facts.count() + rejected == defined("merged_lines", awkward_dir).num_rows
 
 
@@ -75,7 +118,7 @@ def test_versions_move_lines_between_facts_and_rejects_and_shift_the_median(
     assert dict(facts.select("transaction_id", "delivery_days").collect()) == {
         "untouched": 8.5, "mended": 9
     }
-    rejects = LiveFacts(folder).rejected_lines().select("transaction_id", "reasons")
+    rejects = released(folder, "rejected_lines").select("transaction_id", "reasons")
     assert rejects.collect() == [("broken", "null_order_date")]
 
 
@@ -91,15 +134,20 @@ def test_customers_are_inserted_updated_and_deleted_once(spark, folder, tmp_path
         message(3, 0, line("T4", customer_id="same", order_date="2025-09-01")),
     ]
     data_dir = data_folder(tmp_path / "data", lines, messages)
-    with stopped_while_writing("live_customers/changes-.*"):
-        queries.incremental_customer_refresh(spark, data_dir, folder.root)
+    for table in (
+        "customer_claims/snapshot", "lines/changes", "customer_claims_lines/changes",
+        "customer_claims/changes", "dim_customer_changes/batch", "dim_customer/changes",
+        "messages_without_id/changes", "released/", "reported/",
+    ):
+        with stopped_while_writing(f".*/{table}.*"):
+            queries.incremental_customer_refresh(spark, data_dir, folder.root)
 
     changes = queries.incremental_customer_refresh(spark, data_dir, folder.root)
     assert dict(changes.select("customer_id", "change_type").collect()) == {
         "gone": "delete", "new": "insert", "older": "update",
     }
     assert queries.incremental_customer_refresh(spark, data_dir, folder.root).count() == 0
-    stored = LiveCustomers(folder).read().select("customer_id", "age_band")
+    stored = released(folder, "dim_customer").select("customer_id", "age_band")
     assert sorted(stored.collect()) == [("new", "35-44"), ("older", "65+"), ("same", "35-44")]
 
 

@@ -65,7 +65,7 @@ def test_totals_are_taken_back_once_across_a_stop(session, tmp_path, table):
     def file_by_file():
         return totals.customer_totals(stream_feed(session, data_dir, bytes_per_batch=1), folder)
 
-    with stopped_while_writing(f"{table}/changes-0*1"):
+    with stopped_while_writing(f"{table}/changes-0*1-.*"):
         file_by_file().catch_up()
     assert file_by_file().catch_up().collect() == [("C1", date(2025, 9, 1), 1, 180)]
 
@@ -75,6 +75,15 @@ def test_messages_without_an_id_are_quarantined(session, tmp_path):
     assert queries.stream_clean_feed(session, data_dir, str(tmp_path / "out")).count() == 0
     stored = session.read.parquet(str(tmp_path / "out" / "clean_messages"))
     assert stored.select("message_id", "outcome").collect() == [(1, "quarantined")]
+    assert stored.first().raw_line.asDict() == line(None)
+
+
+def test_the_caller_chooses_the_state_partitions(session, tmp_path):
+    data_dir = data_folder(tmp_path / "data", messages=[message(1, 0, line("T1"))])
+    folder = TableFolder(session, tmp_path / "out")
+    live_table("margin_alerts", data_dir, folder).catch_up(state_partitions=3)
+    assert len(list(Path(folder.root).glob("stream_progress/*/state/0/[0-9]"))) == 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
 def test_a_return_waits_for_its_sale(session, tmp_path):
@@ -88,7 +97,8 @@ def test_a_return_waits_for_its_sale(session, tmp_path):
 
 def test_every_live_table_has_its_stream(session, tmp_path):
     data_dir, folder = data_folder(tmp_path / "data"), TableFolder(session, tmp_path / "out")
-    assert tuple(live_table(name, data_dir, folder).name for name in LIVE_TABLES) == LIVE_TABLES
+    jobs = [live_table(name, data_dir, folder.subfolder(name)) for name in LIVE_TABLES]
+    assert tuple(job.name for job in jobs) == LIVE_TABLES
 
 
 @pytest.mark.parametrize("table", ["staged_lines", "live_sales", "live_customers"])

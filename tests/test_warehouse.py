@@ -12,11 +12,12 @@ from tests.stopping import stopped_while_writing
 from tillhouse import cli
 from tillhouse.catalogue import all_queries
 from tillhouse.plans.cleaning import stored_sales
-from tillhouse.plans.star_schema import require_passed
+from tillhouse.plans.star_schema import build_star
 from tillhouse.reports.publishing import VIEWS
 from tillhouse.sources.folder import IncompleteTableError, TableFolder
 from tillhouse.warehouse import audit
-from tillhouse.warehouse.star import StoredStar
+from tillhouse.warehouse.release import NotReleasedError
+from tillhouse.warehouse.star import StoredStar, open_star
 
 LINES = awkward_lines(400)
 
@@ -100,8 +101,9 @@ def test_broken_keys_are_found(folder, copied):
     copied.write("dim_product", folder.read("dim_product").where("product_id <> 'P1'"))
     stores = folder.read("dim_store")
     copied.write("dim_store", stores.union(stores.where("store_id = 'S1'")))
+    star = StoredStar(copied)
     with pytest.raises(audit.IntegrityError, match="1 duplicate store_id, 1 orphan product_id"):
-        audit.enforce_keys(StoredStar(copied))
+        audit.enforce_keys(star.fact_sales, audit.dimensions_by_key(star))
 
     clean = stored_sales(folder)
     found = audit.constraint_audit(
@@ -114,22 +116,79 @@ def test_broken_keys_are_found(folder, copied):
 
 def test_lost_facts_and_wrong_control_totals_fail_the_checks(folder, copied):
     copied.write("fact_sales", folder.read("fact_sales").where("NOT is_cancelled"), ["year"])
+    star = StoredStar(copied)
     checks = audit.reconcile(
-        stored_sales(folder), StoredStar(copied), folder.read("rejected_lines"), {"net_revenue": 1}
+        stored_sales(folder), star.dated_facts, star.rejected_lines, star.dim_date,
+        {"net_revenue": 1},
     )
     with pytest.raises(
         audit.IntegrityError, match="cancelled_rows, control_net_revenue, row_count"
     ):
-        require_passed(checks)
+        audit.require_passed(checks)
 
 
-def test_validation_changes_nothing(folder, capsys):
+def assert_refused(folder: TableFolder) -> None:
+    with pytest.raises(NotReleasedError):
+        open_star(folder.spark, folder.root)
+    with pytest.raises(NotReleasedError):
+        cli.main(["publish", "--warehouse", folder.root])
+
+
+def test_a_build_that_breaks_a_key_cannot_be_read(folder, copied):
+    copied.write("sales_clean", stored_sales(folder).union(stored_sales(folder)))
+    with pytest.raises(audit.IntegrityError, match="duplicate transaction_id"):
+        build_star(copied)
+    assert_refused(copied)
+
+
+def test_a_build_that_misses_a_total_cannot_be_read(copied):
+    checks = build_star(copied, control_totals={"row_count": 401})
+    assert audit.failed_checks(checks) == ["control_row_count"]
+    assert_refused(copied)
+
+
+def test_a_stopped_rebuild_cannot_be_read(spark, copied, data_dir):
+    with stopped_while_writing("unique_lines"):
+        all_queries()["build_star_schema"](spark, data_dir, copied.root)
+    assert_refused(copied)
+
+
+def test_views_are_not_published_over_a_failed_build(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(audit, "failed_checks", lambda checks: ["row_count"])
+    session = spark.newSession()
+    with pytest.raises(NotReleasedError):
+        all_queries()["publish_report_views"](session, data_dir)
+    assert not session.catalog.tableExists("v_monthly_kpis")
+
+
+def test_a_store_that_is_listed_twice_is_rejected_on_reading(copied, tmp_path):
+    (tmp_path / "regions.csv").write_text("store_id,region_clean\nS1,North\nS1,South\n")
+    regions = ["--store-regions", str(tmp_path / "regions.csv")]
+    with pytest.raises(ValueError, match="2 rows with the store_id 'S1'"):
+        cli.main(["clean", *regions, "--warehouse", copied.root])
+
+
+def test_the_calendar_reports_the_lines_that_it_misses(spark, tmp_path):
+    days = {"T1": "2021-12-31", "T2": "2022-01-01", "T3": "2026-01-01", "T4": "soon", "T5": None}
+    lines = [line(name, order_date=day) for name, day in days.items()]
+    out = TableFolder(spark, tmp_path / "out")
+    calendar = all_queries()["dim_date"](spark, data_folder(tmp_path, lines * 2), out.root)
+    assert (calendar.count(), out.read("date_coverage").collect()) == (1461, [(2,)])
+    assert min(calendar.collect()) == (
+        20220101, date(2022, 1, 1), 2022, 1, 1, "January", "2022-01", date(2022, 1, 1), 52, 1, 6,
+        "Saturday", True,
+    )
+
+
+def test_validation_changes_nothing(spark, folder, data_dir, capsys):
     def files() -> dict:
         return {path: path.stat().st_mtime_ns for path in Path(folder.root).rglob("*")}
 
     before = files()
     cli.main(["validate", "--warehouse", folder.root])
     assert "dropped_rows" in capsys.readouterr().out
+    findings = all_queries()["validation_checks"](spark, folder.root)
+    assert_as_defined(findings, "validation_checks", data_dir)
     assert files() == before
 
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import all_queries
+from tillhouse.incremental import deliveries
 from tillhouse.plans import cleaning, staging, star_schema
 from tillhouse.plans.rebuild import STAGES, rebuild
 from tillhouse.reports.publishing import publish_views, share_views
@@ -20,6 +21,7 @@ from tillhouse.sources.files import bytes_under
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_hand_kept
 from tillhouse.streaming.live_tables import LIVE_TABLES, live_table
+from tillhouse.warehouse.audit import require_passed
 from tillhouse.warehouse.star import StoredStar
 
 
@@ -71,13 +73,18 @@ def _star(args: Namespace) -> None:
     calendar = Calendar(args.first_day, args.last_day)
     checks = star_schema.build_star(_warehouse(args), calendar, dict(args.control_total))
     checks.show(truncate=False)
-    star_schema.require_passed(checks)
+    require_passed(checks)
+
+
+def _append(args: Namespace) -> None:
+    """Add new CSV files to a built warehouse, each whole or not at all."""
+    release = deliveries.append_deliveries(_warehouse(args, args.deliveries), args.deliveries)
+    deliveries.ledger(release).read().groupBy("outcome").count().show()
 
 
 def _publish(args: Namespace) -> None:
     """Store the nine reports of a star schema that passed its checks."""
     folder = _warehouse(args)
-    star_schema.require_passed(folder.read("star_checks"))
     publish_views(StoredStar(folder))
     share_views(folder, args.database)
 
@@ -103,9 +110,9 @@ def _follow(args: Namespace) -> None:
     """Keep a table current from the files that arrive in the till feed."""
     job = live_table(args.table, args.data, _warehouse(args, args.data))
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.start(args.state_partitions, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up()
+        job.catch_up(args.state_partitions)
 
 
 def _list(args: Namespace) -> None:
@@ -134,6 +141,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--tables": {"help": "where the query keeps the tables that it stores"},
     "--every": {"help": "an interval such as '1 minute'; without one, catch up and stop"},
+    "--state-partitions": {"type": int, "help": "fixed for good when a stream first starts"},
     "--result": {"help": "a new folder for the result, which is otherwise shown"},
 }
 _STAR_OPTIONS = ("--warehouse", "--first-day", "--last-day", "--control-total")
@@ -146,10 +154,11 @@ _COMMANDS = {
     "stage": (_stage, ("--deliveries", "--warehouse")),
     "clean": (_clean, ("--store-regions", "--warehouse", "--extract")),
     "star": (_star, _STAR_OPTIONS),
+    "append": (_append, ("--deliveries", "--warehouse")),
     "publish": (_publish, ("--warehouse", "--database")),
     "validate": (_validate, ("--warehouse",)),
     "query": (_query, ("--data", "--tables", "--result")),
-    "follow": (_follow, ("--data", "--warehouse", "--every")),
+    "follow": (_follow, ("--data", "--warehouse", "--every", "--state-partitions")),
     "list": (_list, ()),
 }
 

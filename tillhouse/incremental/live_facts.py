@@ -1,93 +1,80 @@
 """The fact table and its rejects, kept equal to a full rebuild without one.
 
-Admitted and rejected lines share one stored table, so a new version moves a line from one to
-the other in a single write. Missing delivery days are filled on reading, from a small histogram
-that each batch adjusts. A median that shifts then rewrites no history.
+Every new version of a line is written to both tables, as a row in one and a deletion in the
+other. Missing delivery days are filled from a histogram that each batch adjusts. Only when that
+moves a median, which a large table hardly ever sees, are older lines looked for and restated.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning import lookups
-from tillhouse.cleaning.lines import KEY, Lines
-from tillhouse.incremental.messages import VERSION, as_first_versions, newer_than_stored
+from tillhouse.cleaning.lines import Lines
+from tillhouse.functions import dates
+from tillhouse.incremental.tally import SIGN, Tally
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rows import union_all
-from tillhouse.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, CleaningRules
-from tillhouse.schemas import clean_schema
-from tillhouse.session import checkpoint
-from tillhouse.sources.folder import TableFolder
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.session import checkpoint, in_parallel
 from tillhouse.warehouse import facts
+from tillhouse.warehouse.release import Release
 
-_DELIVERY = ("shipping_method", "reported_delivery_days")
+_HISTOGRAM = Tally("delivery_days", ("shipping_method", "days"))
 _LINE_COLUMNS = (
-    *[name for name in facts.SOURCE_COLUMNS if name not in (KEY, "delivery_days")],
+    *[name for name in facts.SOURCE_COLUMNS[1:] if name != "delivery_days"],
     "reported_delivery_days",
 )
-_SCHEMA = clean_schema(KEY, *VERSION, *_LINE_COLUMNS)
-_HISTOGRAM_SCHEMA = "shipping_method string, days decimal(6,2), line_count bigint"
-
-
-class LiveFacts:
-    """Facts and rejected lines in ``folder`` that follow the till feed."""
-
-    def __init__(
-        self,
-        folder: TableFolder,
-        rules: CleaningRules = DEFAULT_RULES,
-        calendar: Calendar = DEFAULT_CALENDAR,
-    ):
-        self.folder = folder
-        self.rules = rules
-        self.calendar = calendar
-        self.table = KeyedTable(folder, "live_sales", [KEY], _SCHEMA)
-
-    def start_from(self, extract: DataFrame) -> None:
-        """Load an extract, unless an earlier run has done so."""
-        if not self.table.exists():
-            self.table.load(as_first_versions(Lines(extract, self.rules).select(*_LINE_COLUMNS)))
-
-    def merge(self, batch: DataFrame) -> None:
-        """Clean a batch of messages, and insert, update or reject the lines that they carry."""
-        cleaned = Lines(batch, self.rules).select_with_copies(*VERSION, *_LINE_COLUMNS)
-        changes = checkpoint(newer_than_stored(cleaned, self.table, recall=_DELIVERY))
-        replaced = changes.select("replaced.*")
-        counts = [self._histogram(), _weighed(changes, 1), _weighed(replaced, -1)]
-        self.table.apply(changes)
-        self._store_histogram(union_all(counts))
-
-    def read(self) -> DataFrame:
-        """The current fact table."""
-        return facts.as_facts(self._cleaned().where(facts.is_admitted(self.calendar)))
-
-    def rejected_lines(self) -> DataFrame:
-        """The lines whose latest version breaks a constraint, with their reasons."""
-        rejected = self._cleaned().where(~facts.is_admitted(self.calendar))
-        return facts.as_rejects(rejected, self.calendar)
-
-    def _cleaned(self) -> DataFrame:
-        medians = checkpoint(lookups.delivery_medians(self._histogram()))
-        lines = attach(self.table.read(), medians, ["shipping_method"])
-        return lines.withColumn("delivery_days", lookups.imputed_delivery_days(self.rules))
-
-    def _histogram_name(self) -> str:
-        return f"live_delivery_days/version-{self.table.latest_version()}"
-
-    def _histogram(self) -> DataFrame:
-        """The delivery days of the table's version. After a load or a stop they are recounted."""
-        if not self.folder.complete_tables(self._histogram_name()):
-            self._store_histogram(_weighed(self.table.read(), 1))
-        return self.folder.read(self._histogram_name(), _HISTOGRAM_SCHEMA)
-
-    def _store_histogram(self, counts: DataFrame) -> None:
-        histogram = counts.groupBy("shipping_method", "days").agg(
-            F.sum("line_count").alias("line_count")
-        )
-        self.folder.write(self._histogram_name(), histogram.where("line_count > 0"))
 
 
-def _weighed(lines: DataFrame, weight: int) -> DataFrame:
-    """The lines that report their delivery, as entries to add to or take from the histogram."""
-    reported = lines.select(*_DELIVERY).dropna().toDF("shipping_method", "days")
-    return reported.withColumn("line_count", F.lit(weight))
+@dataclass(frozen=True)
+class Posted:
+    """The cleaned lines of a batch, and what was stored of them."""
+
+    clean: DataFrame
+    facts: DataFrame
+    rejects: DataFrame
+
+
+def start(release: Release, lines: Lines) -> None:
+    """Count the delivery days of a build."""
+    _HISTOGRAM.start(release, lookups.reported_deliveries(lines, SIGN))
+
+
+def post(release: Release, change: Lines) -> Posted:
+    """Clean the versions that arrive, and insert, update or reject their lines."""
+    medians = _medians(release, change)
+    lines = change.select(*_LINE_COLUMNS, among=F.col(SIGN) > 0)
+    moved = medians.where("has_moved").select("shipping_method")
+    if not moved.isEmpty():
+        standing = Lines(release.lines.read(), release.rules, has_copies=False)
+        filled = standing.select(*_LINE_COLUMNS, among=F.isnull("reported_delivery_days"))
+        restated = attach(filled, moved, ["shipping_method"], "left_semi")
+        lines = lines.unionByName(restated).distinct()
+    lines = attach(lines, medians.drop("has_moved"), ["shipping_method"])
+    days = lookups.imputed_delivery_days(release.rules)
+    clean = checkpoint(lines.withColumn("delivery_days", days))
+
+    admitted = facts.is_admitted(release.calendar)
+    date_key = dates.date_key("order_date").alias("date_key")
+    rows = clean.select("*", date_key, dates.year(), facts.reasons(release.calendar))
+    stored = in_parallel(
+        release.folder.spark,
+        lambda: release.table("fact_sales").apply(rows, ~admitted, release.batch),
+        lambda: release.table("rejected_lines").apply(rows, admitted, release.batch),
+    )
+    return Posted(clean, *stored)
+
+
+def _medians(release: Release, change: Lines) -> DataFrame:
+    """Per shipping method, the ``median_days`` after the change, and whether it ``has_moved``."""
+    entries = lookups.reported_deliveries(change, SIGN)
+    _HISTOGRAM.post(release, entries)
+    histogram = _HISTOGRAM.table(release, entries)
+    before = lookups.delivery_medians(histogram.at(release.batch - 1).read())
+    after = lookups.delivery_medians(histogram.read())
+    both = union_all([before.withColumnRenamed("median_days", "before"), after])
+    median = F.max("median_days")
+    has_moved = ~median.eqNullSafe(F.max("before"))
+    by_method = both.groupBy("shipping_method")
+    return checkpoint(by_method.agg(median.alias("median_days"), has_moved.alias("has_moved")))

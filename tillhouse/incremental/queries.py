@@ -1,18 +1,23 @@
-"""Apply the till feed of a data folder to tables that start from its extract.
+"""Apply the till feed or the deliveries of a data folder to stored tables.
 
-The extract is loaded only the first time that ``out_dir`` is used, so a run that was stopped, or
-whose feed has grown, is simply started again.
+Tables start from the extract only the first time that ``out_dir`` is used, so a run that was
+stopped, or whose input has grown, is simply started again. If ``out_dir`` is a built warehouse,
+all of its star schema is kept current, whichever part a query returns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import restatement
-from tillhouse.incremental.live_customers import LiveCustomers
-from tillhouse.incremental.live_facts import LiveFacts
+from tillhouse.incremental import deliveries, live_dimensions, restatement, starting
 from tillhouse.incremental.messages import in_batches
+from tillhouse.incremental.refresh import merge_messages
 from tillhouse.incremental.staged_lines import StagedLines
+from tillhouse.reports.publishing import publish_views, view_headlines
+from tillhouse.schemas import RAW_SCHEMA
 from tillhouse.sources import inputs
+from tillhouse.sources.csv_files import unpack_archive
 from tillhouse.sources.folder import TableFolder
+from tillhouse.warehouse.release import Release
+from tillhouse.warehouse.star import StoredStar
 
 
 def merge_feed_upsert(
@@ -30,20 +35,46 @@ def incremental_fact_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Apply the feed to the stored facts and rejects, batch by batch, and return the facts."""
-    facts = LiveFacts(TableFolder(spark, out_dir))
-    facts.start_from(inputs.read_extract(spark, data_dir))
+    folder = TableFolder(spark, out_dir)
+    starting.start_with_facts(folder, inputs.read_extract(spark, data_dir))
     for batch in in_batches(inputs.read_feed(spark, data_dir), batches):
-        facts.merge(batch)
-    return facts.read()
+        merge_messages(folder, batch)
+    return Release.current(folder, ["fact_sales"]).read("fact_sales").drop("year")
 
 
 def incremental_customer_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the feed to the stored customer dimension, and return the customers that changed."""
-    customers = LiveCustomers(TableFolder(spark, out_dir))
-    customers.start_from(inputs.read_extract(spark, data_dir))
-    return customers.merge(inputs.read_feed(spark, data_dir))
+    folder = TableFolder(spark, out_dir)
+    starting.start_with_customers(folder, inputs.read_extract(spark, data_dir))
+    release = merge_messages(folder, inputs.read_feed(spark, data_dir))
+    return live_dimensions.CUSTOMERS.unreported_changes(release)
+
+
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Carry the feed through the star into the nine views; return their keys and main measure."""
+    folder, regions = TableFolder(spark, out_dir), inputs.read_store_regions(spark, data_dir)
+    starting.start_with_star(folder, inputs.read_extract(spark, data_dir), regions)
+    publish_views(StoredStar(folder))
+    for batch in in_batches(inputs.read_feed(spark, data_dir), batches):
+        merge_messages(folder, batch)
+    publish_views(StoredStar(folder))
+    return view_headlines(spark)
+
+
+def atomic_delivery_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append each new delivery to the facts whole or not at all; return what became of each."""
+    folder = TableFolder(spark, out_dir)
+    release = starting.start_with_facts(folder, spark.createDataFrame([], RAW_SCHEMA).limit(0))
+    archive = inputs.read_export_archive(spark, data_dir)
+    unseen = archive.join(deliveries.ledger(release).read(), "file_name", "left_anti")
+    release = deliveries.append_deliveries(folder, unpack_archive(unseen))
+    return deliveries.delivery_outcomes(release)
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.rules import DEFAULT_RULES, CleaningRules
 from tillhouse.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillhouse.session import in_parallel
 from tillhouse.sources.folder import TableFolder
+from tillhouse.warehouse.release import withdraw
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ def clean_extract(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Clean an extract in which every row has an id, and rows that share one are copies."""
+    withdraw(folder)
     return _clean(folder.write("unique_lines", merge_copies(extract)), store_regions, folder, rules)
 
 
@@ -34,6 +36,7 @@ def clean_staged(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Clean staged records, which may lack an id (quarantined) or disagree under one."""
+    withdraw(folder)
     has_id = F.col(KEY).isNotNull()
     unique, _ = in_parallel(
         folder.spark,

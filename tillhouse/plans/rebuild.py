@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans.cleaning import clean_staged, validate_stored
 from tillhouse.plans.staging import stage_deliveries, staged_records
-from tillhouse.plans.star_schema import build_star, require_passed
+from tillhouse.plans.star_schema import build_star
 from tillhouse.reports.publishing import publish_views
 from tillhouse.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, CleaningRules
 from tillhouse.session import in_parallel
+from tillhouse.sources.csv_files import Landing
 from tillhouse.sources.folder import TableFolder
+from tillhouse.warehouse.audit import require_passed
+from tillhouse.warehouse.release import withdraw
 from tillhouse.warehouse.star import StoredStar
 
 STAGES = ("stage", "clean", "star", "publish")
 
 
 def rebuild(
-    landing: str,
+    landing: Landing | str,
     store_regions: DataFrame,
     folder: TableFolder,
     start_at: str = "stage",
@@ -34,16 +37,17 @@ def rebuild(
     """
     to_do = STAGES[STAGES.index(start_at) :]
     if "stage" in to_do:
+        withdraw(folder)
         stage_deliveries(landing, folder)
     if "clean" in to_do:
         clean_staged(staged_records(folder), store_regions, folder, rules)
     if "star" in to_do:
-        in_parallel(
+        checks, _ = in_parallel(
             folder.spark,
             lambda: build_star(folder, calendar, control_totals),
             lambda: folder.write("validation_checks", validate_stored(folder, rules)),
         )
-    require_passed(folder.read("star_checks"))
+        require_passed(checks)
     star = StoredStar(folder, rules)
     publish_views(star)
     return star

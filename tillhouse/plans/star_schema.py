@@ -11,6 +11,7 @@ from tillhouse.rules import DEFAULT_CALENDAR, Calendar
 from tillhouse.session import in_parallel
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import audit, dimensions, facts
+from tillhouse.warehouse.release import Release, withdraw
 from tillhouse.warehouse.star import StoredStar
 
 
@@ -22,9 +23,11 @@ def build_star(
     """Build the star schema from a cleaning run in ``folder``, and return its checks.
 
     Lines that break a constraint go to ``rejected_lines`` and do not stop the build. Keys and
-    totals are then checked on what was really stored; a broken key raises an error.
+    totals are then checked on what was really stored. A broken key raises an error and a failed
+    total is returned; the star is released to readers only if neither happened.
     """
     clean = stored_sales(folder)
+    withdraw(folder)
     admitted = facts.is_admitted(calendar)
 
     def write_products() -> None:
@@ -43,17 +46,14 @@ def build_star(
         write_customers,
     )
 
-    star = StoredStar(folder)
+    candidate = Release.candidate(folder, calendar=calendar)
+    star = StoredStar(folder, release=candidate)
+    totals = audit.reconcile(clean, star.dated_facts, rejects, star.dim_date, control_totals)
     checks, _ = in_parallel(
         folder.spark,
-        lambda: folder.write("star_checks", audit.reconcile(clean, star, rejects, control_totals)),
-        lambda: audit.enforce_keys(star),
+        lambda: folder.write("star_checks", totals),
+        lambda: audit.enforce_keys(star.fact_sales, audit.dimensions_by_key(star)),
     )
+    if not audit.failed_checks(checks):
+        candidate.issue()
     return checks
-
-
-def require_passed(checks: DataFrame) -> None:
-    """Raise an error that names the checks of a build that failed, if any did."""
-    failed = sorted(row.check_name for row in checks.where("NOT passed").collect())
-    if failed:
-        raise audit.IntegrityError(f"The star schema failed its checks: {', '.join(failed)}.")

@@ -13,6 +13,7 @@ from tillhouse.quality import anomalies, checks, corrections, log, order_ids, pr
 from tillhouse.session import in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
+from tillhouse.warehouse.release import is_warehouse
 from tillhouse.warehouse.star import open_star
 
 
@@ -33,7 +34,9 @@ def post_clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-alone audit, on stored tables that hold just the columns that it reads."""
+    """The stand-alone audit of a warehouse; raw tables are first cleaned as far as it reads."""
+    if is_warehouse(given := TableFolder(spark, data_dir)):
+        return validate_stored(given)
     folder, lines = TableFolder(spark), Lines.of_extract(spark, data_dir)
     in_parallel(
         spark,

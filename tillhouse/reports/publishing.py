@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import money
 from tillhouse.operators.rows import union_all
 from tillhouse.reports import fulfilment, products, rfm, sales
 from tillhouse.session import in_parallel
@@ -23,9 +24,22 @@ VIEWS = {
     "v_delivery_performance": fulfilment.delivery_performance,
 }
 
+# The key columns of each view, and then its leading measure.
+_HEADLINES = {
+    "v_monthly_kpis": ("month_start", "net_revenue"),
+    "v_category_performance": ("product_category", "product_subcategory", "net_revenue"),
+    "v_product_performance": ("product_id", "net_revenue"),
+    "v_store_region_performance": ("store_id", "net_revenue"),
+    "v_discount_impact": ("discount_percentage", "net_revenue"),
+    "v_customer_rfm": ("customer_id", "monetary"),
+    "v_return_cancel_rates": ("product_category", "country", "region", "returned_revenue"),
+    "v_payment_mix": ("payment_method", "sales_channel", "net_revenue"),
+    "v_delivery_performance": ("shipping_method", "avg_delivery_days"),
+}
+
 
 def publish_views(star: StoredStar) -> None:
-    """Create or replace the nine views in this session. Publish again after every build."""
+    """Create or replace the nine views in this session. Publish again to show new data."""
 
     def publish(name: str) -> None:
         VIEWS[name](star).createOrReplaceTempView(name)
@@ -58,3 +72,16 @@ def view_row_counts(spark: SparkSession) -> DataFrame:
         spark.table(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
         for name in VIEWS
     )
+
+
+def view_headlines(spark: SparkSession) -> DataFrame:
+    """Every row of every published view, as up to three keys in text and one ``measure``."""
+
+    def headlines(name: str) -> DataFrame:
+        *keys, measure = _HEADLINES[name]
+        padded = [*map(F.col, keys), F.lit(None), F.lit(None)][:3]
+        texts = [key.cast("string").alias(f"key_{n}") for n, key in enumerate(padded, start=1)]
+        view_name = F.lit(name).alias("view_name")
+        return spark.table(name).select(view_name, *texts, money(measure).alias("measure"))
+
+    return union_all(map(headlines, VIEWS))

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -42,16 +42,25 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the user has not chosen."""
-    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, settings[name])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_choices:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those of the settings that the user has not chosen."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    return overriding(spark, {name: settings[name] for name in open_choices})
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -56,8 +56,17 @@ def read_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A small table such as the store regions, from a CSV file with a header or from Parquet."""
+    """A small table such as the store regions, from a CSV file with a header or from Parquet.
+
+    Its first column is its key. A key that is missing or listed twice is an error, as it would
+    multiply every line that is joined to it.
+    """
     reader = spark.read.schema(schema)
     if path.lower().endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
-    return reader.parquet(path)
+        table = reader.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    else:
+        table = reader.parquet(path)
+    key = table.columns[0]
+    if fault := table.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").first():
+        raise ValueError(f"{path} has {fault['count']} rows with the {key} {fault[key]!r}.")
+    return table

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.lines import KEY
 from tillhouse.cleaning.lookups import region_lookup
-from tillhouse.cleaning.screening import screen
+from tillhouse.cleaning.screening import raw_name, screen
 from tillhouse.functions.arithmetic import percent
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.rows import select_computed
 from tillhouse.rules import DEFAULT_RULES, MARGIN_FLOOR, CleaningRules
+from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.folder import TableFolder
 from tillhouse.streaming.job import StreamJob, appending
 
@@ -46,17 +47,20 @@ def clean_feed(
     """Append every message once, cleaned on its own.
 
     Messages without a transaction id go to ``outcome=quarantined`` of the same table, and so
-    are committed together with the rest of their batch.
+    are committed together with the rest of their batch. They keep their ``raw_line`` as it was
+    sent, so that it can be repaired.
     """
     screened = [name for name in CLEANED_COLUMNS if name not in ("message_id", "region")]
     outcome = F.when(F.isnull(KEY), "quarantined").otherwise("cleaned")
+    sent = F.struct(*[F.col(raw_name(name)).alias(name) for name in RAW_COLUMNS])
     messages = (
-        distinct_messages(feed, rules, *screened)
+        distinct_messages(feed, rules, *screened, F.when(F.isnull(KEY), sent).alias("raw_line"))
         .join(broadcast_if_small(region_lookup(store_regions)), "store_id", "left")
-        .select(*CLEANED_COLUMNS, outcome.alias("outcome"))
+        .select(*CLEANED_COLUMNS, "raw_line", outcome.alias("outcome"))
     )
     job = appending("clean_messages", folder, messages, partition_by=["outcome"])
-    return replace(job, read=lambda: job.read().where("outcome = 'cleaned'").drop("outcome"))
+    is_cleaned = F.col("outcome") == "cleaned"
+    return replace(job, read=lambda: job.read().where(is_cleaned).select(*CLEANED_COLUMNS))
 
 
 def margin_alerts(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import PARTITIONS_SETTING, unless_set
+from tillhouse.session import PARTITIONS_SETTING, overriding, unless_set
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.keyed_table import KeyedTable
 
@@ -32,18 +32,23 @@ class StreamJob:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start with one of Spark's triggers, such as ``processingTime="1 minute"``."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start with one of Spark's triggers, such as ``processingTime="1 minute"``.
+
+        The first start fixes ``state_partitions`` for good, so size it for the state of the years
+        to come. Without it, the session's shuffle partitions count if set, and else its cores.
+        """
         progress = self.folder.path(f"stream_progress/{self.name}")
         spark = self.folder.spark
         # Streams do not merge small partitions, and each partition opens its own stores.
         one_per_core = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
-        with unless_set(spark, STATE_SETTINGS | one_per_core):
+        chosen = {PARTITIONS_SETTING: str(state_partitions)} if state_partitions else {}
+        with overriding(spark, chosen), unless_set(spark, STATE_SETTINGS | one_per_core):
             return self.writer.trigger(**trigger).start(checkpointLocation=progress)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Work through the messages that have arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
 

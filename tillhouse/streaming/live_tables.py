@@ -1,14 +1,18 @@
 """Every table that can follow the till feed, by name."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.live_customers import LiveCustomers
-from tillhouse.incremental.live_facts import LiveFacts
+from tillhouse.incremental import starting
+from tillhouse.incremental.refresh import merge_messages
 from tillhouse.incremental.staged_lines import StagedLines
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 from tillhouse.streaming import events, monitors, totals
 from tillhouse.streaming.job import StreamJob
+from tillhouse.warehouse.release import Release
 
 # Tables that are made from the feed alone.
 _OF_THE_FEED = {
@@ -20,14 +24,10 @@ _OF_THE_FEED = {
     "customer_totals": totals.customer_totals,
 }
 
-# Tables that start from the extract and have the feed merged in.
-_ON_TOP_OF_THE_EXTRACT = {
-    "staged_lines": StagedLines,
-    "live_sales": LiveFacts,
-    "live_customers": LiveCustomers,
-}
+# The star schema or a part of it, and the table by which each is read.
+_OF_THE_STAR = {"live_sales": "fact_sales", "live_customers": "dim_customer", "star": "fact_sales"}
 
-LIVE_TABLES = ("clean_messages", *_OF_THE_FEED, *_ON_TOP_OF_THE_EXTRACT)
+LIVE_TABLES = ("clean_messages", *_OF_THE_FEED, "staged_lines", *_OF_THE_STAR)
 
 
 def live_table(name: str, data_dir: str, folder: TableFolder) -> StreamJob:
@@ -39,11 +39,22 @@ def live_table(name: str, data_dir: str, folder: TableFolder) -> StreamJob:
     if name in _OF_THE_FEED:
         return _OF_THE_FEED[name](feed, folder)
 
-    table = _ON_TOP_OF_THE_EXTRACT[name](folder)
-    table.start_from(inputs.read_extract(spark, data_dir))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merging(merge: Callable[[DataFrame], object], read: Callable[[], DataFrame]) -> StreamJob:
         """Merging a batch again changes nothing, so its number is not needed."""
-        table.merge(batch)
-
-    return StreamJob(name, folder, feed.writeStream.foreachBatch(merge), table.read)
+        writer = feed.writeStream.foreachBatch(lambda batch, _: merge(batch))
+        return StreamJob(name, folder, writer, read)
+
+    extract = inputs.read_extract(spark, data_dir)
+    if name == "staged_lines":
+        lines = StagedLines(folder)
+        lines.start_from(extract)
+        return merging(lines.merge, lines.read)
+
+    shown = _OF_THE_STAR[name]
+    if name == "live_sales":
+        starting.start_with_facts(folder, extract)
+    elif name == "live_customers":
+        starting.start_with_customers(folder, extract)
+    else:
+        starting.start_with_star(folder, extract, inputs.read_store_regions(spark, data_dir))
+    return merging(partial(merge_messages, folder), lambda: Release.current(folder, ()).read(shown))

@@ -6,12 +6,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cleaning.lines import Lines
 from tillhouse.functions.arithmetic import money, total_or_zero
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rows import union_all
 from tillhouse.session import checkpoint_all
 from tillhouse.warehouse.facts import line_violations
-from tillhouse.warehouse.star import ATTRIBUTES_BY_ENTITY, Star, StoredStar
+from tillhouse.warehouse.star import ATTRIBUTES_BY_ENTITY, Star
 
 
 class IntegrityError(RuntimeError):
@@ -58,12 +59,20 @@ def constraint_audit(clean: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def key_violations(star: StoredStar) -> DataFrame:
-    """One row per primary or foreign key that the stored tables break, with the keys at fault."""
-    fact = star.fact_sales
-    dimensions = {f"{entity}_id": star.dimension(entity) for entity in ATTRIBUTES_BY_ENTITY}
-    dimensions["date_key"] = star.dim_date
+def orphan_dates(lines: Lines, dim_date: DataFrame) -> DataFrame:
+    """One row: how many lines have a readable date that the date dimension lacks."""
+    days = F.broadcast(dim_date.select(F.col("full_date").alias("order_date")))
+    orphans = lines.select_with_copies("order_date").dropna().join(days, "order_date", "left_anti")
+    return orphans.agg(F.count_distinct("transaction_id").alias("orphan_lines"))
 
+
+def dimensions_by_key(star: Star) -> dict[str, DataFrame]:
+    by_id = {f"{entity}_id": star.dimension(entity) for entity in ATTRIBUTES_BY_ENTITY}
+    return {**by_id, "date_key": star.dim_date}
+
+
+def key_violations(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per primary or foreign key that the tables break, with the keys at fault."""
     uses = fact.selectExpr(*[f"string({key}) AS {key}" for key in dimensions])
     mentions = [
         uses.unpivot([], list(dimensions), "key", "value").withColumn("defines", F.lit(0)),
@@ -86,9 +95,9 @@ def key_violations(star: StoredStar) -> DataFrame:
     )
 
 
-def enforce_keys(star: StoredStar) -> None:
-    """Raise :class:`IntegrityError` unless all five primary and four foreign keys hold."""
-    found = key_violations(star).collect()
+def enforce_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise :class:`IntegrityError` unless all primary and foreign keys hold."""
+    found = key_violations(fact, dimensions).collect()
     if found:
         details = sorted(f"{row.keys_at_fault} {row.fault} {row.key}" for row in found)
         raise IntegrityError(f"The star schema breaks its keys: {', '.join(details)}.")
@@ -106,8 +115,9 @@ def _measures() -> dict[str, Column]:
 
 def reconcile(
     clean: DataFrame,
-    star: Star,
+    facts: DataFrame,
     rejects: DataFrame,
+    dim_date: DataFrame,
     control_totals: Mapping[str, int | Decimal] | None = None,
 ) -> DataFrame:
     """Check that facts and rejects together add up to the cleaned lines, measure by measure.
@@ -123,9 +133,9 @@ def reconcile(
     used = (
         "order_date", "sales_amount", "is_net_revenue", "is_cancelled", "status_return_mismatch"
     )
-    sides = {"expected": clean, "in_fact": star.facts(*used), "in_rejects": rejects}
+    sides = {"expected": clean, "in_fact": facts, "in_rejects": rejects}
     rows = union_all(table.selectExpr(f"'{side}' AS side", *used) for side, table in sides.items())
-    days = F.broadcast(star.dim_date.select("full_date"))
+    days = F.broadcast(dim_date.select("full_date"))
     per_side = (
         rows.join(days, F.col("order_date") == F.col("full_date"), "left")
         .groupBy("side")
@@ -149,3 +159,13 @@ def reconcile(
             " AS passed",
         )
     )
+
+
+def failed_checks(checks: DataFrame) -> list[str]:
+    return sorted(row.check_name for row in checks.where("passed IS NOT TRUE").collect())
+
+
+def require_passed(checks: DataFrame) -> None:
+    """Raise an error that names the checks of :func:`reconcile` that failed, if any did."""
+    if failed := failed_checks(checks):
+        raise IntegrityError(f"The star schema failed its checks: {', '.join(failed)}.")

@@ -19,6 +19,9 @@ OLDEST_BAND = "65+"
 # What a line says about its customer's segment, and when.
 SEGMENT_COLUMNS = ("customer_id", "customer_segment", "order_date", "order_time")
 
+# What a line says about its store.
+STORE_SPELLINGS = ("store_id", "store_name", "country", "raw_city")
+
 
 def dim_date(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per day of the calendar, keyed by the number ``yyyyMMdd``.
@@ -52,15 +55,16 @@ def dim_store(clean: DataFrame) -> DataFrame:
 
 def dim_store_of_lines(lines: Lines, store_regions: DataFrame) -> DataFrame:
     """The store dimension straight from raw lines. Spellings are counted, and then cleaned."""
-    spellings = ("store_id", "store_name", "country", "raw_city")
-    variants = (
-        lines.select(*spellings, among=F.col("store_id").isNotNull())
-        .groupBy(*spellings)
-        .count()
-        .withColumn("city", title_case(F.col("raw_city")))
-    )
+    spellings = lines.select(*STORE_SPELLINGS, among=F.col("store_id").isNotNull())
+    counted = spellings.groupBy(*STORE_SPELLINGS).count()
+    return dim_store_of_spellings(counted, region_lookup(store_regions))
+
+
+def dim_store_of_spellings(counted: DataFrame, regions: DataFrame) -> DataFrame:
+    """The store dimension from the ``count`` of lines that have each of the spellings."""
+    variants = counted.withColumn("city", title_case(F.col("raw_city")))
     stores = most_frequent(variants, "store_id", ("store_name", "country", "city"))
-    located = stores.join(region_lookup(store_regions), "store_id", "left")
+    located = stores.join(regions, "store_id", "left")
     return located.select("store_id", *STORE_ATTRIBUTES)
 
 

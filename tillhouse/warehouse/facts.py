@@ -7,6 +7,7 @@ from tillhouse.functions import dates
 from tillhouse.functions.text import names_that_apply
 from tillhouse.rules import DEFAULT_CALENDAR, Calendar
 from tillhouse.schemas import FACT_COLUMNS, FLAG_COLUMNS
+from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources.folder import TableFolder
 
 REQUIRED_COLUMNS = (
@@ -85,3 +86,16 @@ def write_facts(facts: DataFrame, folder: TableFolder) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, folder: TableFolder) -> DataFrame:
     return folder.write("rejected_lines", rejects)
+
+
+def load_facts(
+    clean: DataFrame, folder: TableFolder, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Store cleaned lines as facts and rejects, working them out only once; return the facts."""
+    clean, admitted = checkpoint(clean), is_admitted(calendar)
+    stored, _ = in_parallel(
+        folder.spark,
+        lambda: write_facts(as_facts(clean.where(admitted)), folder),
+        lambda: write_rejects(as_rejects(clean.where(~admitted), calendar), folder),
+    )
+    return stored

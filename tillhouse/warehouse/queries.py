@@ -3,16 +3,37 @@
 What is stored goes to ``out_dir``, or without one to a new folder in the shared folder.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.lines import Lines
 from tillhouse.cleaning.sales import CleanSales
-from tillhouse.session import checkpoint, in_parallel
+from tillhouse.rules import DEFAULT_CALENDAR, Calendar
+from tillhouse.session import checkpoint
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import audit, dimensions, facts
 from tillhouse.warehouse.flat_extract import write_flat_extract
+from tillhouse.warehouse.release import withdraw
 from tillhouse.warehouse.star import ExtractStar, open_star
 
+log = logging.getLogger(__name__)
+
+
+def dim_date(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Store and return the calendar, and store in ``date_coverage`` how many lines it misses."""
+    folder = TableFolder(spark, out_dir)
+    withdraw(folder)
+    days = folder.write("dim_date", dimensions.dim_date(spark, calendar))
+    orphans = audit.orphan_dates(Lines.of_extract(spark, data_dir), days)
+    log.info("Lines outside the calendar: %d", *folder.write("date_coverage", orphans).first())
+    return days
+
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store, with the name and place that most of its lines give."""
@@ -31,14 +52,10 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact table and the lines that it rejects, and return the facts."""
-    folder, admitted = TableFolder(spark, out_dir), facts.is_admitted()
-    clean = checkpoint(CleanSales(Lines.of_extract(spark, data_dir)).select(*facts.SOURCE_COLUMNS))
-    stored, _ = in_parallel(
-        spark,
-        lambda: facts.write_facts(facts.as_facts(clean.where(admitted)), folder),
-        lambda: facts.write_rejects(facts.as_rejects(clean.where(~admitted)), folder),
-    )
-    return stored
+    folder = TableFolder(spark, out_dir)
+    withdraw(folder)
+    sales = CleanSales(Lines.of_extract(spark, data_dir))
+    return facts.load_facts(sales.select(*facts.SOURCE_COLUMNS), folder)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,18 +19,13 @@ from tillhouse.cleaning.sales import CleanSales
 from tillhouse.functions import dates
 from tillhouse.operators.joins import join_for
 from tillhouse.rules import DEFAULT_CALENDAR, DEFAULT_RULES, Calendar, CleaningRules
-from tillhouse.schemas import (
-    CUSTOMER_ATTRIBUTES,
-    PRODUCT_ATTRIBUTES,
-    STORE_ATTRIBUTES,
-    STORED_FACT_SCHEMA,
-    clean_schema,
-)
+from tillhouse.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from tillhouse.session import checkpoint, in_parallel
 from tillhouse.sources import inputs
 from tillhouse.sources.folder import TableFolder
 from tillhouse.warehouse import dimensions
 from tillhouse.warehouse.facts import has_ids, is_dated_and_flagged
+from tillhouse.warehouse.release import Release, is_warehouse
 
 ORDER = ("customer_id", "order_date")
 
@@ -133,26 +128,43 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The star schema that a build left in a folder. Reports on it clean nothing again."""
+    """The star schema of a warehouse folder. Reports on it clean nothing again.
 
-    def __init__(self, folder: TableFolder, rules: CleaningRules = DEFAULT_RULES):
+    It is the last state that passed its checks, with the batches applied until it was opened.
+    Where there is none, opening it fails with :class:`NotReleasedError`.
+    """
+
+    def __init__(
+        self,
+        folder: TableFolder,
+        rules: CleaningRules = DEFAULT_RULES,
+        release: Release | None = None,
+    ):
         self.spark = folder.spark
         self.folder = folder
-        self.rules = rules
+        self.release = release or Release.current(folder, rules=rules)
+        self.calendar = self.release.calendar
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.folder.read("fact_sales", STORED_FACT_SCHEMA)
+        return self.release.read("fact_sales")
+
+    @property
+    def dated_facts(self) -> DataFrame:
+        return self.fact_sales.withColumn("order_date", dates.day_of_key("date_key"))
+
+    @cached_property
+    def rejected_lines(self) -> DataFrame:
+        return self.release.read("rejected_lines")
 
     def facts(
         self, *columns: Column | str, among: Column | None = None, where: Column | None = None
     ) -> DataFrame:
-        rows = self.fact_sales.withColumn("order_date", dates.day_of_key("date_key"))
-        return rows.where(_both(_both(F.lit(True), among), where)).select(KEY, *columns)
+        return self.dated_facts.where(_both(_both(F.lit(True), among), where)).select(KEY, *columns)
 
     def between(self, first_day: date, last_day: date) -> "StoredStar":
         """The same star with only the facts of these days. Other files are not read."""
-        period = StoredStar(self.folder, self.rules)
+        period = StoredStar(self.folder, release=self.release)
         period.calendar = Calendar(
             max(first_day, self.calendar.first_day), min(last_day, self.calendar.last_day)
         )
@@ -162,29 +174,25 @@ class StoredStar(Star):
         )
         return period
 
-    @cached_property
-    def calendar(self) -> Calendar:
-        return Calendar(*self.dim_date.agg(F.min("full_date"), F.max("full_date")).first())
-
     @cached_property
     def lines(self) -> Lines:
-        return Lines(self.folder.read("unique_lines"), self.rules, has_copies=False)
+        return Lines(self.release.read("unique_lines"), self.release.rules, has_copies=False)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self.folder.read("dim_date")
+        return self.release.read("dim_date")
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return self.folder.read("dim_store", clean_schema("store_id", *STORE_ATTRIBUTES))
+        return self.release.read("dim_store")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self.folder.read("dim_product", clean_schema("product_id", *PRODUCT_ATTRIBUTES))
+        return self.release.read("dim_product")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self.folder.read("dim_customer", clean_schema("customer_id", *CUSTOMER_ATTRIBUTES))
+        return self.release.read("dim_customer")
 
     def lookup(self, entity: str, *columns: str) -> DataFrame:
         return self.dimension(entity).select(*columns)
@@ -271,4 +279,4 @@ class ExtractStar(Star):
 def open_star(spark: SparkSession, path: str) -> Star:
     """The star schema of a folder: as stored if it is a built warehouse, else of its raw tables."""
     folder = TableFolder(spark, path)
-    return StoredStar(folder) if folder.complete_tables("star_checks") else ExtractStar(spark, path)
+    return StoredStar(folder) if is_warehouse(folder) else ExtractStar(spark, path)
