@@ -76,10 +76,12 @@ def test_settings_of_the_user_are_kept_and_others_are_restored(spark):
     assert spark.conf.get(open_choice, None) is None
 
 
-def test_shuffles_are_sized_from_the_input_unless_the_user_did(spark):
+def test_shuffles_are_sized_from_the_input_unless_the_user_did(spark, sample_dir):
     session = spark.newSession()
     size_shuffles(session, input_bytes=2**40)
     assert session.conf.get(PARTITIONS_SETTING) == "8"
     session.conf.unset(PARTITIONS_SETTING)
+    all_queries()["typed_values"](session, sample_dir)
+    assert session.conf.get(PARTITIONS_SETTING) == "2"
     size_shuffles(session, input_bytes=2**40)
     assert session.conf.get(PARTITIONS_SETTING) == "16384"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_OWN_PARTITIONS_SETTING = "spark.tillhouse.sizedPartitions"
 
 # This much Parquet is about two million lines, or a gigabyte of full rows in memory.
 INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
@@ -34,11 +35,20 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give an input enough shuffle partitions not to spill, unless the user has chosen a number.
 
-    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    A later, larger input raises the number again. Adaptive execution merges partitions wherever
+    a shuffle turns out to be small.
     """
-    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+    if shuffles_are_open(spark):
+        earlier = int(spark.conf.get(_OWN_PARTITIONS_SETTING, "0"))
         needed = input_bytes // INPUT_BYTES_PER_PARTITION
-        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+        for setting in (_OWN_PARTITIONS_SETTING, PARTITIONS_SETTING):
+            spark.conf.set(setting, max(earlier, needed, spark.sparkContext.defaultParallelism))
+
+
+def shuffles_are_open(spark: SparkSession) -> bool:
+    """Whether the user has left the number of shuffle partitions to :func:`size_shuffles`."""
+    own_choice = spark.conf.get(_OWN_PARTITIONS_SETTING, None)
+    return spark.conf.get(PARTITIONS_SETTING, None) in (None, own_choice)
 
 
 @contextmanager
@@ -69,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()

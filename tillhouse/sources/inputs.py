@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.session import shuffles_are_open, size_shuffles
+from tillhouse.sources.files import bytes_under
 
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(input_path(data_dir, table))
+def read_input(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    """A table of a data folder. Unless the user has sized the shuffles, they are sized for it."""
+    path = input_path(data_dir, table)
+    rows = spark.read.schema(schema).parquet(path)
+    if shuffles_are_open(spark):
+        size_shuffles(spark, bytes_under(spark, path))
+    return rows
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales extract: 36 text columns, one row per delivered copy of a line."""
-    return _read(spark, data_dir, "pos_lines", schemas.RAW_SCHEMA)
+    return read_input(spark, data_dir, "pos_lines", schemas.RAW_SCHEMA)
 
 
 def read_extract_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +32,7 @@ def read_extract_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till messages, each a new line or a later version of one."""
-    return _read(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
+    return read_input(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 2**30) -> DataFrame:
@@ -42,17 +49,17 @@ def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 2**30
 
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV files, one row per file."""
-    return _read(spark, data_dir, "pos_exports", schemas.EXPORT_ARCHIVE_SCHEMA)
+    return read_input(spark, data_dir, "pos_exports", schemas.EXPORT_ARCHIVE_SCHEMA)
 
 
 def read_store_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of each store's proper region."""
-    return _read(spark, data_dir, "store_regions", schemas.STORE_REGIONS_SCHEMA)
+    return read_input(spark, data_dir, "store_regions", schemas.STORE_REGIONS_SCHEMA)
 
 
 def read_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented name and type of each field of the extract."""
-    return _read(spark, data_dir, "field_dictionary", schemas.DICTIONARY_SCHEMA)
+    return read_input(spark, data_dir, "field_dictionary", schemas.DICTIONARY_SCHEMA)
 
 
 def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:

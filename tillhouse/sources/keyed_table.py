@@ -26,6 +26,9 @@ _SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
 # A sorted folder is rewritten only when what came after it has a tenth as many rows.
 _GROWTH = 10
 
+# A batch that is too large to look at key by key is summed up in this many ranges.
+_SPANS = 4096
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -92,8 +95,8 @@ class KeyedTable:
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a checkpointed frame on the leading keys that it has.
 
-        As long as ``wanted`` is small enough to broadcast, only the files whose key range holds
-        one of its keys are opened, and they are filtered, not shuffled. A base is not searched.
+        Only the files whose key range can hold a wanted key are opened. As long as ``wanted`` is
+        small enough to broadcast, they are filtered and not shuffled. A base is not searched.
         """
         on = [key for key in self.keys if key in wanted.columns]
         if on != list(self.keys[: len(on)]):
@@ -101,10 +104,11 @@ class KeyedTable:
         parts, keys = self._note()["parts"], wanted.select(*on)
         if not parts:
             return self._scan([]).select(*self._fields.names)
-        sources = parts
         if is_small(keys):
-            sources, keys = self._files_holding(parts, keys), F.broadcast(keys)
-        found = join_null_safe(self._scan(sources), keys, on, "left_semi")
+            sought, keys = [(key, key) for key in keys.collect()], F.broadcast(keys)
+        else:
+            sought = _spans(keys)
+        found = join_null_safe(self._scan(self._holding(parts, sought)), keys, on, "left_semi")
         is_unchanged = parts[-1].startswith(_SNAPSHOT)
         return found.select(*self._fields.names) if is_unchanged else self._current(found)
 
@@ -159,13 +163,15 @@ class KeyedTable:
     def _ranges(self, part: str) -> list[Row]:
         return _collected(self.folder.spark, self._home.path(f"ranges/{part}"))
 
-    def _files_holding(self, parts: list[str], keys: DataFrame) -> list[str]:
-        sought, width = sorted(map(_in_order, keys.collect())), len(keys.columns)
+    def _holding(self, parts: list[str], spans: Sequence[tuple]) -> list[str]:
+        """The unsorted folders, and the files of sorted ones that overlap one of the spans."""
+        lows, highs = [sorted(_in_order(span[end]) for span in spans) for end in (0, 1)]
+        width = len(lows[0]) if lows else 0
         sources = [part for part in parts if part.startswith(_CHANGES)]
         for part in parts[: len(parts) - len(sources)]:
             for file in self._ranges(part):
                 low, high = _in_order(file.low[:width]), _in_order(file.high[:width])
-                if bisect_left(sought, low) < bisect_right(sought, high):
+                if bisect_left(highs, low) < bisect_right(lows, high):
                     sources.append(f"{part}/{file.file_name}")
         return sources
 
@@ -194,6 +200,13 @@ def _collected(spark: SparkSession, ranges_path: str) -> list[Row]:
     return spark.read.parquet(ranges_path).collect()
 
 
+def _spans(keys: DataFrame) -> list[Row]:
+    """The lowest and highest key of each of a bounded number of slices."""
+    sliced, key = keys.repartitionByRange(_SPANS, *keys.columns), F.struct(*keys.columns)
+    by_slice = sliced.groupBy(F.spark_partition_id().alias("slice"))
+    return by_slice.agg(F.min(key), F.max(key)).drop("slice").collect()
+
+
 def _in_order(key: Sequence) -> tuple:
     """A key that sorts in Python as it does in Spark, where null comes first."""
     return tuple((value is not None, value) for value in key)
