@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.inputs import input_path
+from tillhouse.sources.inputs import read_input
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -16,7 +16,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    return read_input(spark, data_dir, table, SCHEMAS[table])
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

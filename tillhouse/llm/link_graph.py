@@ -68,14 +68,12 @@ def propagate(
     restart = seeds.select(kind.alias("kind"), "host").dropna().distinct()
     restart = checkpoint(restart.withColumn("score", F.lit(1 - settings.damping)))
     flows, lanes = _flows(edges, settings)
-    hosts_are_few = is_small(lanes.select(*_NODE).union(restart.select(*_NODE)))
     standing = scratch_table(restart.join(lanes, _NODE, "full").fillna({"score": 0.0}))
+    hosts_are_few = is_small(_by_lane(standing))
 
     scores = standing
     for step in range(1, settings.steps + 1):
-        senders = scores.where("score > 0 AND lanes > 0").select(
-            *_NODE, "score", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        )
+        senders = _by_lane(scores.where("score > 0"))
         sent = flows.join(F.broadcast(senders) if hosts_are_few else senders, [*_NODE, "lane"])
         sent = sent.selectExpr("kind", "target AS host", "score * share AS score")
         scores = sent.unionByName(standing, allowMissingColumns=True).groupBy(*_NODE).agg(
@@ -87,6 +85,11 @@ def propagate(
     return by_kind.sum("score").fillna(0.0)
 
 
+def _by_lane(scores: DataFrame) -> DataFrame:
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return scores.where("lanes > 0").select(*_NODE, "score", lane)
+
+
 def _flows(edges: DataFrame, settings: Propagation) -> tuple[DataFrame, DataFrame]:
     """Each edge in both directions with its ``share`` and ``lane``, and ``lanes`` per sender."""
     flows = scratch_table(edges).selectExpr(
