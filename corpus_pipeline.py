@@ -60,9 +60,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each is stored in the shared folder and read back."""
-    folder = TableFolder(spark)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, storing each in ``out_dir`` or else the shared folder."""
+    folder = TableFolder(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
