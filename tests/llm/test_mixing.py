@@ -69,10 +69,10 @@ def test_odd_rows_and_clashing_columns(spark):
         (3, " ", "de", "s", "x", "r"),
     ]
     fields = "doc_id long, text string, lang string, source string, epoch string, plan string"
-    mixed = mix(table(spark, rows, fields), Recipe(share=2)).drop("text", "draw")
-    assert Counter(map(tuple, mixed.collect())) == {
-        (1, None, None, 0, "p", "other", 2): 2,
-        (1, None, None, 1, "p", "other", 2): 2,
+    mixed = mix(table(spark, rows, fields), Recipe(share=2, domain_column="plan"))
+    assert Counter(map(tuple, mixed.drop("text", "draw").collect())) == {
+        (1, None, None, 0, "p", "p", 2): 2,
+        (1, None, None, 1, "p", "p", 2): 2,
         (None, "en", "s", 0, None, "other", 380_000): 1,
         (None, "en", "s", 1, None, "other", 380_000): 1,
     }

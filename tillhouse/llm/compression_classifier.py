@@ -78,8 +78,8 @@ def fit_classifier(
         bad, good = [_dictionary(texts, dictionary_bytes, level) for texts in classes]
         return Dictionaries(bad, good, level, segment_bytes)
 
-    def held_out_margins(learn: np.ndarray, judge: np.ndarray) -> np.ndarray:
-        return trained(learn).margins(sample.texts.take(judge))
+    def held_out_margins(learn: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        return trained(learn).margins(sample.texts.take(unseen))
 
     dictionaries = trained(np.arange(len(sample.labels)))
     return CompressionClassifier(dictionaries, cross_calibrate(sample, held_out_margins))

@@ -33,13 +33,15 @@ class Recipe:
     ``weights`` gives nodes their weight among their siblings, by path: ``("web",)``,
     ``("web", "en")`` or ``("web", "en", "forum")``. In a path, ``"*"`` stands for any name, and
     the entry with the fewest of those applies. A node without an entry weighs 1, and weight 0
-    leaves it out. ``domains`` maps sources to domains; all others fall under ``default_domain``.
-    The budget is ``tokens`` if given, and otherwise ``share`` of the corpus's tokens.
+    leaves it out. A document's domain is the first that is known of its ``domain_column``, the
+    entry of its source in ``domains``, and ``default_domain``. The budget is ``tokens`` if given,
+    and otherwise ``share`` of the corpus's tokens.
     """
 
     weights: Mapping[tuple[str, ...], float] = field(default_factory=dict)
     domains: Mapping[str, str] = field(default_factory=dict)
     default_domain: str = "other"
+    domain_column: str | None = None
     tokens: int | None = None
     share: float = 1.0
     max_epochs: int = 2
@@ -100,6 +102,8 @@ def _leaf(recipe: Recipe) -> Column:
     if recipe.domains:
         listed = F.create_map(*[F.lit(name) for entry in recipe.domains.items() for name in entry])
         domain = F.coalesce(F.try_element_at(listed, F.col("source")), domain)
+    if recipe.domain_column:
+        domain = F.coalesce(recipe.domain_column, domain)
     return F.struct(domain.alias("domain"), "lang", "source")
 
 

@@ -88,9 +88,9 @@ def fit_ngram_classifier(
             bias += pull
         return weights, float(bias)
 
-    def held_out_margins(learn: np.ndarray, judge: np.ndarray) -> np.ndarray:
+    def held_out_margins(learn: np.ndarray, unseen: np.ndarray) -> np.ndarray:
         weights, bias = descend(learn)
-        judged = [vectors[row] for row in judge]
+        judged = [vectors[row] for row in unseen]
         return np.array([[(weights[buckets] * values).sum() + bias] for buckets, values in judged])
 
     weights, bias = descend(np.arange(len(vectors)))

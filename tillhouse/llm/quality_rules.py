@@ -61,7 +61,7 @@ def keep_passing(
 def verdict(text: Column | str, classifier: NgramClassifier, thresholds: Thresholds) -> Column:
     """A struct of the ``VERDICT_FIELDS``."""
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         repeated = _repeated_words(words)
         failed = words.counts < thresholds.min_words
@@ -78,7 +78,7 @@ def verdict(text: Column | str, classifier: NgramClassifier, thresholds: Thresho
             probability=probability,
         )
 
-    return map_texts(text, judge, VERDICT_FIELDS, chunk_bytes=256 * 1024)
+    return map_texts(text, assess, VERDICT_FIELDS, chunk_bytes=256 * 1024)
 
 
 def _symbols(texts: pa.Array) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Exact token counts from a two-tier lookup, without a shuffle.
+"""Exact token counts from a two-tier lookup, without shuffling any pre-token.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and never merges across them, so
 the count of a text is the sum over its pre-tokens, and most of those are seen over and over.

@@ -90,7 +90,7 @@ def cross_calibrate(
 ) -> Calibration:
     """Calibrate on margins of texts that the classifier had not seen.
 
-    ``margins_of(learn, judge)`` fits on the first rows of the sample and judges the second. With
+    ``margins_of(learn, unseen)`` fits on the first rows of the sample and scores the second. With
     fewer than two texts of a class there is nothing to compare, and every text gets the smoothed
     share of label 1, which is one half where there are no labels at all.
     """
