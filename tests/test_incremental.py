@@ -95,7 +95,7 @@ def test_batches_can_come_backwards_and_twice(spark, folder, awkward_dir):
     assert lines.quarantine.read().count() == without_id.count() > 0
 
 
-@pytest.mark.parametrize("table", [".*/fact_sales/changes-0*2-.*", ".*/delivery_days/changes.*"])
+@pytest.mark.parametrize("table", ["fact_sales/changes-0*2-.*", "delivery_days/batch-0*1"])
 def test_the_facts_recover_from_a_stop(spark, folder, awkward_dir, table):
     with stopped_while_writing(table):
         queries.incremental_fact_refresh(spark, awkward_dir, folder.root, batches=2)
@@ -139,7 +139,7 @@ def test_customers_are_inserted_updated_and_deleted_once(spark, folder, tmp_path
         "customer_claims/changes", "dim_customer_changes/batch", "dim_customer/changes",
         "messages_without_id/changes", "released/", "reported/",
     ):
-        with stopped_while_writing(f".*/{table}.*"):
+        with stopped_while_writing(f"{table}.*"):
             queries.incremental_customer_refresh(spark, data_dir, folder.root)
 
     changes = queries.incremental_customer_refresh(spark, data_dir, folder.root)

@@ -1,8 +1,8 @@
 """The fact table and its rejects, kept equal to a full rebuild without one.
 
 Every new version of a line is written to both tables, as a row in one and a deletion in the
-other. Missing delivery days are filled from a histogram that each batch adjusts. Only when that
-moves a median, which a large table hardly ever sees, are older lines looked for and restated.
+other. Missing delivery days are filled from a histogram that each batch adjusts. The lines that
+lack them are listed by shipping method, so a median that moves restates just those.
 """
 
 from dataclasses import dataclass
@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning import lookups
-from tillhouse.cleaning.lines import Lines
+from tillhouse.cleaning.lines import KEY, Lines
 from tillhouse.functions import dates
-from tillhouse.incremental.tally import SIGN, Tally
+from tillhouse.incremental.tally import SIGN
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rows import union_all
+from tillhouse.schemas import RAW_COLUMNS, text_schema
 from tillhouse.session import checkpoint, in_parallel
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.warehouse import facts
 from tillhouse.warehouse.release import Release
 
-_HISTOGRAM = Tally("delivery_days", ("shipping_method", "days"))
+_HISTOGRAM_SCHEMA = f"shipping_method string, days decimal(6,2), {SIGN} bigint"
+_GAP = ("shipping_method", KEY)
 _LINE_COLUMNS = (
     *[name for name in facts.SOURCE_COLUMNS[1:] if name != "delivery_days"],
     "reported_delivery_days",
@@ -37,20 +40,25 @@ class Posted:
 
 
 def start(release: Release, lines: Lines) -> None:
-    """Count the delivery days of a build."""
-    _HISTOGRAM.start(release, lookups.reported_deliveries(lines, SIGN))
+    """Count the delivery days of a build, and list the lines that lack them."""
+    _store_histogram(release, lookups.reported_deliveries(lines, SIGN))
+    _gap_list(release).load(checkpoint(_gaps(lines)), version=0)
 
 
 def post(release: Release, change: Lines) -> Posted:
     """Clean the versions that arrive, and insert, update or reject their lines."""
-    medians = _medians(release, change)
-    lines = change.select(*_LINE_COLUMNS, among=F.col(SIGN) > 0)
+    gaps = _gaps(change).groupBy(*_GAP).agg(F.sum(SIGN).alias(SIGN))
+    medians, _ = in_parallel(
+        release.folder.spark,
+        lambda: _medians(release, change),
+        lambda: _gap_list(release).apply(gaps, F.col(SIGN) < 0, release.batch),
+    )
+    arrived = change.raw.where(F.col(SIGN) > 0).select(*RAW_COLUMNS)
     moved = medians.where("has_moved").select("shipping_method")
     if not moved.isEmpty():
-        standing = Lines(release.lines.read(), release.rules, has_copies=False)
-        filled = standing.select(*_LINE_COLUMNS, among=F.isnull("reported_delivery_days"))
-        restated = attach(filled, moved, ["shipping_method"], "left_semi")
-        lines = lines.unionByName(restated).distinct()
+        filled = release.lines.find(checkpoint(_gap_list(release).find(moved)))
+        arrived = arrived.union(filled.select(*RAW_COLUMNS)).distinct()
+    lines = Lines(arrived, release.rules, has_copies=False).select(*_LINE_COLUMNS)
     lines = attach(lines, medians.drop("has_moved"), ["shipping_method"])
     days = lookups.imputed_delivery_days(release.rules)
     clean = checkpoint(lines.withColumn("delivery_days", days))
@@ -66,13 +74,30 @@ def post(release: Release, change: Lines) -> Posted:
     return Posted(clean, *stored)
 
 
+def _gap_list(release: Release) -> KeyedTable:
+    return release.keyed("lines_without_days", _GAP, text_schema(*_GAP))
+
+
+def _gaps(lines: Lines) -> DataFrame:
+    is_gap = F.expr("shipping_method IS NOT NULL AND reported_delivery_days IS NULL")
+    return lines.select("shipping_method", SIGN, where=is_gap)
+
+
+def _histogram_name(batch: int) -> str:
+    return f"delivery_days/batch-{batch:08d}"
+
+
+def _store_histogram(release: Release, entries: DataFrame) -> DataFrame:
+    """It does not grow with the lines, so each batch stores all of it."""
+    counts = entries.groupBy("shipping_method", "days").agg(F.sum(SIGN).alias(SIGN))
+    return release.updates.write(_histogram_name(release.batch), counts.where(F.col(SIGN) > 0))
+
+
 def _medians(release: Release, change: Lines) -> DataFrame:
     """Per shipping method, the ``median_days`` after the change, and whether it ``has_moved``."""
-    entries = lookups.reported_deliveries(change, SIGN)
-    _HISTOGRAM.post(release, entries)
-    histogram = _HISTOGRAM.table(release, entries)
-    before = lookups.delivery_medians(histogram.at(release.batch - 1).read())
-    after = lookups.delivery_medians(histogram.read())
+    earlier = release.updates.read(_histogram_name(release.batch - 1), _HISTOGRAM_SCHEMA)
+    entries = union_all([earlier, lookups.reported_deliveries(change, SIGN)])
+    before, after = map(lookups.delivery_medians, (earlier, _store_histogram(release, entries)))
     both = union_all([before.withColumnRenamed("median_days", "before"), after])
     median = F.max("median_days")
     has_moved = ~median.eqNullSafe(F.max("before"))

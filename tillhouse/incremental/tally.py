@@ -33,7 +33,7 @@ class Tally:
         if self.best:
             entries = checkpoint(entries.select(*self.group, "leader", SIGN))
             self._members(release, entries).load(entries, version=0)
-        self.table(release, entries).load(self._summed(entries), version=0)
+        self._groups(release, entries).load(self._summed(entries), version=0)
 
     def post(self, release: Release, entries: DataFrame) -> DataFrame:
         """Store a batch's entries, and return all groups of the owners whom they touch.
@@ -43,7 +43,7 @@ class Tally:
         line = [*self.group, "leader"] if self.best else self.group
         entries = entries.groupBy(*line).agg(F.sum(SIGN).alias(SIGN))
         entries = checkpoint(entries.where(F.col(SIGN) != 0))
-        table = self.table(release, entries)
+        table = self._groups(release, entries)
         stored = table.at(release.batch - 1).find(entries.select(self.group[0]))
         both = union_all([stored, entries.withColumn("is_changed", F.lit(True))])
         is_changed = F.max("is_changed").alias("is_changed")
@@ -54,8 +54,7 @@ class Tally:
         table.apply(groups.where("is_changed"), F.col(SIGN) == 0, release.batch)
         return groups.drop("is_changed")
 
-    def table(self, release: Release, entries: DataFrame) -> KeyedTable:
-        """The stored groups. Their layout follows from that of the ``entries``."""
+    def _groups(self, release: Release, entries: DataFrame) -> KeyedTable:
         return release.keyed(self.name, self.group, _layout(self._summed(entries)))
 
     def _members(self, release: Release, entries: DataFrame) -> KeyedTable:
