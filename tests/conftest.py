@@ -7,12 +7,10 @@ from tests import building, comparing
 from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tillhouse.session import SHARED_FOLDER_SETTING, session_builder
 
-# On small data the time goes into compiling, so compile cheaply and keep what was compiled.
+# On small data the time goes into compiling, so compile cheaply.
 MANY_SMALL_JOBS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
