@@ -3,7 +3,7 @@
 One Zstandard dictionary is trained on good text and one on bad. A text is compressed with both,
 and the difference of the two sizes, over their sum, says which kind it resembles. A text that
 mostly repeats itself needs neither dictionary, so its difference is near zero whatever it says;
-the calibration therefore also gets to see how far the text shrank.
+the calibration therefore also gets to see how far the text shrinks without any dictionary.
 
 Deep into a long text the compressor has learnt from the text itself and the dictionary no longer
 matters. Texts are therefore compressed in short segments, all of which count alike.
@@ -32,22 +32,23 @@ class Dictionaries:
     segment_bytes: int
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
+        """With the bad dictionary, with the good one, and with none."""
         return [
             zstandard.ZstdCompressor(
                 self.level, zstandard.ZstdCompressionDict(content), write_dict_id=False
             )
-            for content in (self.bad, self.good)
+            for content in (self.bad, self.good, b"")
         ]
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the normalised difference in size and the log of the share that is left."""
+        """Per text, the normalised difference in size and the share left without a dictionary."""
         raw = texts.cast(pa.large_binary()).to_pylist()
-        bad, good = [
+        bad, good, alone = [
             np.array([self._compressed_size(text, compressor) for text in raw])
             for compressor in self.compressors()
         ]
         sizes = np.array([max(len(text), 1) for text in raw])
-        return np.column_stack([(bad - good) / (bad + good), np.log((bad + good) / (2 * sizes))])
+        return np.column_stack([(bad - good) / (bad + good), np.minimum(alone / sizes, 1)])
 
     def _compressed_size(self, text: bytes, compressor: zstandard.ZstdCompressor) -> int:
         segments = max(1, round(len(text) / self.segment_bytes))
