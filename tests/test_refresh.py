@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import awkward_lines, awkward_messages, data_folder, line, message
+from tests.building import awkward_lines, awkward_messages, csv_text, data_folder, line, message
 from tests.comparing import assert_as_defined, defined
 from tests.stopping import stopped_while_writing
+from tillhouse import cli
 from tillhouse.catalogue import all_queries
 from tillhouse.incremental import queries
 from tillhouse.incremental.live_dimensions import LiveDimension
@@ -83,6 +84,16 @@ def test_a_batch_that_breaks_a_key_is_never_seen(spark, copied, merged_dir, tmp_
     assert_as_defined(StoredStar(copied).fact_sales.drop("year"), "fact_sales", merged_dir)
 
 
+def test_later_files_are_appended_to_the_whole_star(copied, tmp_path):
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "a.csv").write_text(csv_text([line("A1", product_id="new")]))
+    (tmp_path / "later" / "b.csv").write_text(csv_text([line("B1"), line("B2", store_id=None)]))
+    cli.main(["append", "--deliveries", str(tmp_path / "later"), "--warehouse", copied.root])
+    star = StoredStar(copied)
+    added = star.fact_sales.where("transaction_id < 'C'").join(star.dim_product, "product_id")
+    assert added.select("transaction_id", "product_name").collect() == [("A1", "Kettle")]
+
+
 def test_a_new_build_leaves_old_batches_behind(spark, copied, data_dir):
     all_queries()["build_star_schema"](spark, data_dir, copied.root)
     assert_as_defined(StoredStar(copied).fact_sales.drop("year"), "fact_sales", data_dir)
