@@ -1,6 +1,6 @@
 """Running array code on a text column, in chunks of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,10 @@ def map_texts(
     return in_chunks(whole_text(text))
 
 
+def lengths_of(values: Collection[Sized]) -> np.ndarray:
+    return np.fromiter(map(len, values), np.int64, len(values))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, followed by where the last ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

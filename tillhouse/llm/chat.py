@@ -7,20 +7,29 @@ their own, which keeps every other token inside one turn.
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, islice
+from operator import attrgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tillhouse.llm.batches import limit_batches, whole_text
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+
+from tillhouse.llm.batches import (
+    bounds_of,
+    lengths_of,
+    limit_batches,
+    lists_of,
+    struct_of,
+    whole_text,
+)
+from tillhouse.llm.offsets import SPLIT_PATTERN, SpanEncoder, load_span_encoder, special_tokens
 from tillhouse.operators.joins import join_for
 from tillhouse.operators.ordering import with_position
 from tillhouse.session import checkpoint
@@ -44,6 +53,7 @@ _DIGEST = pa.schema({
     "loss_tokens": pa.int64(),
 })
 _ROWS_AT_ONCE = 128
+_DIGESTS_AT_ONCE = 4096
 
 # A role and what it says.
 Turn = tuple[str, str]
@@ -84,7 +94,8 @@ class ChatTemplate:
 
     @cached_property
     def _needs_escape(self) -> re.Pattern:
-        return re.compile(f"(?={'|'.join(map(re.escape, (ESCAPE, *self.controls)))}).", re.DOTALL)
+        openings = [f"{re.escape(it[0])}(?={re.escape(it[1:])})" for it in (ESCAPE, *self.controls)]
+        return re.compile("|".join(openings))
 
     @cached_property
     def _turn(self) -> re.Pattern:
@@ -94,7 +105,7 @@ class ChatTemplate:
         return self._needs_escape.sub(lambda found: found[0] + ESCAPE, text)
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL) if ESCAPE in text else text
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
         """The text, and the sorted spans of it to learn from, in code points."""
@@ -118,6 +129,7 @@ def format_conversations(
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
     max_turns: int = 1024,
+    split_pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """One example per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -126,38 +138,30 @@ def format_conversations(
     consecutive parts, numbered by ``part``, that different tasks work on. As no token crosses a
     marker, their tokens end to end are exactly those of the whole.
 
+    The tokenizer is a ``.json`` file of the tokenizers library, or a ``.tiktoken`` rank file with
+    its ``split_pattern``.
+
     Turns are ordered by number with null last, then by role and text; repeated rows all stay. A
     null role or text is empty, and the rows without a ``conv_id`` are one conversation. Texts are
     never cut. Other columns are not read.
     """
     limit_batches(turns.sparkSession)
-    tokenizer = turns.sparkSession.sparkContext.broadcast(_with_markers(tokenizer_path, template))
+    path = Path(tokenizer_path)
+    definition = path.suffix, path.read_bytes()
+    if exposed := special_tokens(*definition) - set(template.controls):
+        raise ValueError(f"The template must reserve the special tokens {sorted(exposed)}.")
+    tokenizer = turns.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf(from_arrow_schema(_EXAMPLE))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = tokenizers.Tokenizer.from_str(tokenizer.value)
+        encoder = load_span_encoder(*tokenizer.value, template.markers, split_pattern)
         for conversations in _portions(batches):
-            examples = [_example(said, template, encoder) for said in conversations.to_pylist()]
-            yield pa.array(examples, pa.struct(_EXAMPLE))
+            yield _examples(conversations, template, encoder)
 
     parts = _gathered(turns, max_turns).withColumn("example", encode("turns"))
     return parts.select("key.conv_id", "part", "is_split", "example.*")
 
 
-def _with_markers(tokenizer_path: str, template: ChatTemplate) -> str:
-    """The tokenizer, as JSON, with the markers added after its own vocabulary."""
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path)
-    added = tokenizer.get_added_tokens_decoder().values()
-    if exposed := {token.content for token in added if token.special} - set(template.controls):
-        raise ValueError(f"The template must reserve the special tokens {sorted(exposed)}.")
-    tokenizer.add_special_tokens(list(template.markers))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor may trim white space from the offsets.
-    tokenizer.post_processor = None
-    return tokenizer.to_str()
-
-
 def _gathered(turns: DataFrame, max_turns: int) -> DataFrame:
     """The sorted ``turns`` of each ``key`` and ``part``."""
     said = F.struct(
@@ -189,17 +193,25 @@ def _portions(batches: Iterator) -> Iterator:
             yield batch.slice(start, _ROWS_AT_ONCE)
 
 
-def _example(said: list[dict], template: ChatTemplate, encoder: tokenizers.Tokenizer) -> dict:
-    text, spans = template.render(map(itemgetter("role", "text"), said))
-    encoding = encoder.encode(text, add_special_tokens=False)
-    starts, stops = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
-    return {
-        "text": text,
-        "token_ids": np.array(encoding.ids, np.int32),
-        "token_starts": starts,
-        "token_stops": stops,
-        "loss_mask": tokens_within(starts, stops, spans),
-    }
+def _examples(conversations: pa.Array, template: ChatTemplate, encoder: SpanEncoder) -> pa.Array:
+    """With the texts laid end to end, one search finds the masks of all of them."""
+    said = conversations.flatten()
+    turns = zip(*[said.field(name).to_numpy(zero_copy_only=False) for name in ("role", "text")])
+    sizes = conversations.value_lengths().to_numpy()
+    texts, spans = zip(*[template.render(islice(turns, size)) for size in sizes])
+    tokens = encoder(texts)
+
+    origins = bounds_of(lengths_of(texts))[:-1]
+    learned = np.concatenate(spans) + np.repeat(origins, lengths_of(spans))[:, None]
+    shifts = np.repeat(origins, tokens.counts)
+    mask = tokens_within(tokens.starts + shifts, tokens.stops + shifts, learned)
+    return struct_of(
+        text=pa.array(texts, pa.string()),
+        token_ids=lists_of(tokens.ids, tokens.counts),
+        token_starts=lists_of(tokens.starts, tokens.counts),
+        token_stops=lists_of(tokens.stops, tokens.counts),
+        loss_mask=lists_of(mask, tokens.counts),
+    )
 
 
 def tokens_within(starts: np.ndarray, stops: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -221,45 +233,64 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     examples = examples.drop("token_ids")
     split = examples.where("is_split").repartition("conv_id")
     split = split.sortWithinPartitions("conv_id", "part")
+    schema = _DIGEST.insert(0, pa.field("conv_id", to_arrow_type(split.schema["conv_id"].dataType)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        ids, digests = [], []
-        for conv_id, parts in groupby(rows, key=itemgetter("conv_id")):
-            if len(ids) == _ROWS_AT_ONCE:
-                yield _digest_batch(ids, digests)
-                ids, digests = [], []
-            ids.append(conv_id)
-            digests.append(_digest(parts, template))
-        if ids:
-            yield _digest_batch(ids, digests)
-
-    fields = f"{examples.select('conv_id').schema.toDDL()}, {from_arrow_schema(_DIGEST).toDDL()}"
-    return examples.where("NOT is_split").union(split).mapInArrow(digest, fields)
-
-
-def _digest_batch(ids: list[pa.Scalar], digests: list[dict]) -> pa.RecordBatch:
-    batch = pa.RecordBatch.from_pylist(digests, _DIGEST)
-    return batch.add_column(0, "conv_id", pa.array(ids, ids[0].type))
-
-
-def _digest(parts: Iterable[pa.StructScalar], template: ChatTemplate) -> dict:
+        parts = (part for portion in _portions(batches) for part in _parts(portion))
+        digests = (
+            {"conv_id": conv_id, **_digest(own_parts, template)}
+            for conv_id, own_parts in groupby(parts, key=attrgetter("conv_id"))
+        )
+        while rows := list(islice(digests, _DIGESTS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return examples.where("NOT is_split").union(split).mapInArrow(digest, from_arrow_schema(schema))
+
+
+@dataclass
+class _Part:
+    """An example as the audit sees it. ``masked`` has the text under each run of the mask."""
+
+    conv_id: object
+    text: str
+    masked: list[str]
+    n_tokens: int
+    loss_tokens: int
+
+
+def _parts(examples: pa.RecordBatch) -> Iterator[_Part]:
+    starts, stops, mask = [
+        examples[name].flatten().to_numpy(zero_copy_only=False)
+        for name in ("token_starts", "token_stops", "loss_mask")
+    ]
+    n_tokens = examples["loss_mask"].value_lengths().to_numpy()
+    bounds = bounds_of(n_tokens)
+    edges = np.diff(mask, prepend=False, append=False)
+    edges[bounds] = True
+    firsts, lasts = np.flatnonzero(mask & edges[:-1]), np.flatnonzero(mask & edges[1:])
+    runs = map(slice, starts[firsts].tolist(), stops[lasts].tolist())
+    run_bounds = np.searchsorted(firsts, bounds)
+
+    texts = examples["text"].to_numpy(zero_copy_only=False)
+    masked = [[text[run] for run in islice(runs, n)] for text, n in zip(texts, np.diff(run_bounds))]
+    loss_tokens = np.diff(bounds_of(lasts + 1 - firsts)[run_bounds])
+    ids = examples["conv_id"].to_pylist()
+    return map(_Part, ids, texts, masked, n_tokens.tolist(), loss_tokens.tolist())
+
+
+def _digest(parts: Iterable[_Part], template: ChatTemplate) -> dict:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
-    totals = dict.fromkeys(_DIGEST.names, 0)
+    totals = Counter()
     for part in parts:
-        text = part["text"].as_py()
-        starts, stops, mask = [
-            part[name].values.to_numpy(zero_copy_only=False)
-            for name in ("token_starts", "token_stops", "loss_mask")
-        ]
-        for role, said in template.parse(text):
-            turns_hash.update(f"{role}\n{said}\n".encode())
-            totals["n_turns"] += 1
-        for first, end in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            learned = template.unescape(text[starts[first] : stops[end - 1]])
-            loss_hash.update(learned.encode())
-            totals["loss_chars"] += len(learned)
-        totals["formatted_chars"] += len(text)
-        totals["n_tokens"] += len(mask)
-        totals["loss_tokens"] += int(mask.sum())
-    return totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+        turns = template.parse(part.text)
+        learned = "".join(map(template.unescape, part.masked))
+        turns_hash.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        loss_hash.update(learned.encode())
+        totals.update(
+            n_turns=len(turns),
+            loss_chars=len(learned),
+            formatted_chars=len(part.text),
+            n_tokens=part.n_tokens,
+            loss_tokens=part.loss_tokens,
+        )
+    return {**totals, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
