@@ -6,11 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.writing import ODD_TEXTS, by_id, documents, prose, table
 from tillhouse.llm import packing, queries
 from tillhouse.llm.language_model import Backoff, count_ngrams, score_against, score_within_corpus
+from tillhouse.llm.ngram_shards import Route, ShardedNgrams, addresses_of, deal
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -75,15 +77,39 @@ def test_a_worked_example(spark):
     assert (row.n_words, row.n_backoffs, row.n_unknown) == (6, 3, 1)
 
 
-@pytest.mark.parametrize("order", [1, 5])
-def test_small_blocks_and_odd_texts_change_no_score(as_at_scale, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 256), (5, 256), (3, 16)])
+def test_small_blocks_relays_and_odd_texts_change_no_score(as_at_scale, order, max_fan_out):
     rng = random.Random(0)
     texts = [prose(rng, rng.randint(0, 80)) for _ in range(40)]
     texts += [*texts[:3], "the " * 3000, "", prose(rng, 20_000), *ODD_TEXTS]
-    scores = score_within_corpus(documents(as_at_scale, texts), Backoff(order, block_bytes=1000))
+    settings = Backoff(order, block_bytes=1000, max_fan_out=max_fan_out)
+    scores = score_within_corpus(documents(as_at_scale, texts), settings)
     assert_scored_by_the_others(by_id(scores), texts, order)
 
 
+@pytest.mark.parametrize("max_fan_out", [256, 16])
+def test_a_large_corpus_is_scored_with_the_counts_of_a_small_one(as_at_scale, max_fan_out):
+    rng = random.Random(1)
+    texts = [*[prose(rng, 100) for _ in range(40)], *ODD_TEXTS]
+    settings = Backoff(block_bytes=2000, ngrams_per_shard=16, max_fan_out=max_fan_out)
+    counts = count_ngrams(documents(as_at_scale, texts[:5]), settings)
+    rows = by_id(score_against(documents(as_at_scale, texts), counts))
+    for row, text in zip(rows, texts, strict=True):
+        assert row[1:] == pytest.approx(score_by_hand(text, ngrams_of(texts[:5], 3), Counter(), 3))
+
+
+@pytest.mark.parametrize(("loads", "max_fan_out"), [(400, 16), (8000, 400)])
+def test_no_group_gets_the_commonest_word_of_every_block(spark, loads, max_fan_out):
+    route = Route.to(400, loads, max_fan_out)
+    word = addresses_of(np.array([2**64 - 1], np.uint64), route.shards)
+    dealt = [deal(block, word, np.array([7]), route.span) for block in range(400)]
+    ngrams = ShardedNgrams(spark.createDataFrame(pa.table(pa.concat_batches(dealt))), route)
+    groups = ngrams.at_shards.groupBy(*ngrams.group).count().collect()
+    if ngrams.at_relays is not None:
+        groups += ngrams.at_relays.groupBy("relay").count().collect()
+    assert max(group["count"] for group in groups) <= 40
+
+
 def test_every_row_is_a_document_whatever_its_id(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", None), (None, "a b", "x")]
     scores = score_within_corpus(table(spark, rows, "doc_id long, text string, n_words string"))

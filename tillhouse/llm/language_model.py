@@ -11,11 +11,7 @@ models in machine translation", 2007). The model is as large as the corpus, so i
     scores   what was found, brought back to its block and summed per document
 
 An n-gram leaves each block once, however often it occurs there, so the most frequent words weigh
-no more on a shard than others. The n-grams that one block sends to one shard share a row, at
-four to six bytes each, where a row apiece would take several times that.
-
-An n-gram is known by its shard and 40 further bits of its hash. Shards do not grow with the
-corpus, so at any size about one lookup in a million, at most, finds a stranger's count.
+no more on a shard than others. :mod:`ngram_shards` has the count table and the join.
 """
 
 import math
@@ -30,27 +26,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import packing
+from tillhouse.llm import ngram_shards, packing
 from tillhouse.llm.batches import chunks, limit_batches, lists_of, ranges, whole_text
+from tillhouse.llm.ngram_shards import Route, ShardedNgrams, run_starts
 from tillhouse.llm.words import split_words, window_hashes, within_one_text, xxh64
 from tillhouse.session import PARTITIONS_SETTING, fresh_folder
 
-_KEY_BITS = np.uint64(40)
-_SHARD_BITS = np.uint64(64) - _KEY_BITS
 _MIN_SHARDS = 256
 
-# Most n-grams occur once, so a count is stored as the number of repeats.
-_COUNT_FIELDS = f"shard int, keys {packing.ASCENDING}, repeats {packing.SPARSE}"
-
 
 @dataclass(frozen=True)
 class Backoff:
-    """The model, and the size of the pieces that one task holds in memory."""
+    """The model, and the size of the pieces that one task holds in memory.
+
+    A block sends to at most ``max_fan_out`` shards itself, and to more through relays.
+    """
 
     order: int = 3
     penalty: float = 0.4
     block_bytes: int = 6 * 1024 * 1024
     ngrams_per_shard: int = 2**20
+    max_fan_out: int = 2**16
 
 
 @dataclass(frozen=True)
@@ -77,9 +73,9 @@ def score_within_corpus(docs: DataFrame, settings: Backoff = Backoff()) -> DataF
     """
     blocks = _blocks(docs, settings)
     n_words, shards = _size_of(blocks, settings)
-    ngrams = _ngrams(blocks, settings.order, shards)
+    ngrams = _ngrams(blocks, n_words, shards, settings)
     # What occurs once is unknown to all other documents, so its count is never needed.
-    counts = NgramCounts(_added_up(ngrams, min_count=2), shards, n_words, settings)
+    counts = NgramCounts(ngrams.added_up(min_count=2), shards, n_words, settings)
     return _scores(blocks, ngrams, counts, leave_own_out=True)
 
 
@@ -87,14 +83,15 @@ def count_ngrams(docs: DataFrame, settings: Backoff = Backoff()) -> NgramCounts:
     """Count every n-gram of every document, for :func:`score_against`."""
     blocks = _blocks(docs, settings)
     n_words, shards = _size_of(blocks, settings)
-    table = _added_up(_ngrams(blocks, settings.order, shards), min_count=1)
+    table = _ngrams(blocks, n_words, shards, settings).added_up(min_count=1)
     return NgramCounts(table, shards, n_words, settings)
 
 
 def score_against(docs: DataFrame, counts: NgramCounts) -> DataFrame:
     """As :func:`score_within_corpus`, with the counts of another corpus, such as a trusted one."""
     blocks = _blocks(docs, counts.settings)
-    ngrams = _ngrams(blocks, counts.settings.order, counts.shards)
+    n_words, _ = _size_of(blocks, counts.settings)
+    ngrams = _ngrams(blocks, n_words, counts.shards, counts.settings)
     return _scores(blocks, ngrams, counts, leave_own_out=False)
 
 
@@ -121,75 +118,35 @@ def _blocks(docs: DataFrame, settings: Backoff) -> DataFrame:
 def _size_of(blocks: DataFrame, settings: Backoff) -> tuple[int, int]:
     """The words of the corpus, and the shards that its n-grams need."""
     n_words = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
-    needed = math.ceil(n_words * settings.order / settings.ngrams_per_shard)
-    return n_words, min(max(needed, _MIN_SHARDS), 2 ** int(_SHARD_BITS))
-
+    return n_words, min(max(_loads(n_words, settings), _MIN_SHARDS), ngram_shards.MAX_SHARDS)
 
-def _ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    explode = partial(_explode_blocks, order=order, shards=shards)
-    ngrams = blocks.drop("ids").mapInArrow(explode, f"block long, {_COUNT_FIELDS}")
-    return ngrams.repartition("shard")
 
+def _loads(n_words: int, settings: Backoff) -> int:
+    return math.ceil(n_words * settings.order / settings.ngrams_per_shard)
 
-def _added_up(ngrams: DataFrame, min_count: int) -> DataFrame:
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(rows)
-        order = np.argsort(keys)
-        firsts = _run_starts(keys[order])
-        totals = np.add.reduceat(counts[order], firsts)
-        kept = totals >= min_count
-        one_run = np.array([0, kept.sum()])
-        cells = _packed(keys[order[firsts[kept]]], totals[kept], one_run)
-        return pa.table({"shard": rows["shard"][:1], **cells})
 
-    return ngrams.groupBy("shard").applyInArrow(add_up, _COUNT_FIELDS)
+def _ngrams(blocks: DataFrame, n_words: int, shards: int, settings: Backoff) -> ShardedNgrams:
+    route = Route.to(shards, _loads(n_words, settings), settings.max_fan_out)
+    explode = partial(_explode_blocks, order=settings.order, route=route)
+    return ShardedNgrams(blocks.drop("ids").mapInArrow(explode, ngram_shards.NGRAM_FIELDS), route)
 
 
 def _scores(
-    blocks: DataFrame, ngrams: DataFrame, counts: NgramCounts, leave_own_out: bool
+    blocks: DataFrame, ngrams: ShardedNgrams, counts: NgramCounts, leave_own_out: bool
 ) -> DataFrame:
-    by_shard = ngrams.groupBy("shard").cogroup(counts.table.groupBy("shard"))
-    found = by_shard.applyInArrow(_join_shard, f"block long, shard int, counts {packing.SPARSE}")
-    shards, n_words, settings = counts.shards, counts.n_words, counts.settings
+    found = ngrams.joined_to(counts.table)
+    route, n_words, settings = ngrams.route, counts.n_words, counts.settings
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, answers, shards, n_words, settings, leave_own_out)
+        return _score_block(block, answers, route, n_words, settings, leave_own_out)
 
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
     fields = f"doc_id {id_type}, n_words long, log10_score double, n_backoffs long, n_unknown long"
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, fields)
+    scores = blocks.groupBy("block").cogroup(found.groupBy("sender")).applyInArrow(score, fields)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "n_backoffs", "n_unknown")
 
 
-def _column(rows: pa.Table, name: str) -> pa.Array:
-    return rows[name].combine_chunks()
-
-
-def _packed(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    return {
-        "keys": packing.pack_ascending(keys, bounds),
-        "repeats": packing.pack_sparse(counts - 1, bounds),
-    }
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, bounds = packing.unpack_ascending(_column(rows, "keys"))
-    return keys, packing.unpack_sparse(_column(rows, "repeats"), bounds) + 1
-
-
-def _key_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes << _SHARD_BITS >> _SHARD_BITS
-
-
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Where a row differs from the one before it."""
-    opens = np.arange(len(columns[0])) == 0
-    for column in columns:
-        opens[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(opens)
-
-
 def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The documents in blocks of their own size, whatever the size of Spark's batches."""
     waiting = []
@@ -224,53 +181,35 @@ def _addresses(block: pa.RecordBatch, order: int, shards: int) -> Iterator[tuple
     hashes = vocabulary[packing.unpack_varying(block["codes"])]
     for width, windows in enumerate(window_hashes(hashes, order), start=1):
         starts = np.flatnonzero(within_one_text(owners, width))
-        windows = windows[starts]
-        shard = ((windows >> _KEY_BITS) * np.uint64(shards)) >> _SHARD_BITS
-        yield starts, (shard << _KEY_BITS) | _key_of(windows)
+        yield starts, ngram_shards.addresses_of(windows[starts], shards)
 
 
 def _explode_blocks(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int
+    batches: Iterator[pa.RecordBatch], order: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        addresses = np.concatenate([each for _, each in _addresses(block, order, shards)])
+        addresses = np.concatenate([each for _, each in _addresses(block, order, route.shards)])
         addresses, counts = np.unique(addresses, return_counts=True)
-        firsts = _run_starts(addresses >> _KEY_BITS)
-        bounds = np.append(firsts, len(addresses))
-        yield pa.record_batch({
-            "block": np.full(len(firsts), block["block"][0].as_py()),
-            "shard": (addresses[firsts] >> _KEY_BITS).astype(np.int32),
-            **_packed(_key_of(addresses), counts, bounds),
-        })
-
-
-def _join_shard(ngrams: pa.Table, counts: pa.Table) -> pa.Table:
-    """A left join on the key. The counts go back in the order asked for, so the keys need not."""
-    asked, bounds = packing.unpack_ascending(_column(ngrams, "keys"))
-    known, totals = _unpacked(counts)
-    rows = pc.index_in(asked, value_set=pa.array(known)).fill_null(len(known)).to_numpy()
-    found = packing.pack_sparse(np.append(totals, 0)[rows], bounds)
-    return ngrams.select(["block", "shard"]).append_column("counts", found)
+        yield ngram_shards.deal(block["block"][0].as_py(), addresses, counts, route.span)
 
 
 def _counts_by_width(
-    block: pa.RecordBatch, answers: pa.Table, owners: np.ndarray | None, order: int, shards: int
+    block: pa.RecordBatch, answers: pa.Table, owners: np.ndarray | None, order: int, route: Route
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per width, the starts and counts of n-grams, less those of their ``owners`` if given."""
-    starts, addresses = zip(*_addresses(block, order, shards))
+    starts, addresses = zip(*_addresses(block, order, route.shards))
     addresses = np.concatenate(addresses)
     ranking = np.argsort(addresses)
-    kinds, firsts = np.zeros(len(ranking), np.int64), _run_starts(addresses[ranking])
+    kinds, firsts = np.zeros(len(ranking), np.int64), run_starts(addresses[ranking])
     kinds[firsts[1:]] = 1
     # Sorting again, by kind and then by place, lines up the repeats within each document.
     ranked = np.sort((np.cumsum(kinds) << 32) | ranking)
     kinds, ranking = ranked >> 32, ranked & 0xFFFFFFFF
 
-    by_shard = np.append(_run_starts(addresses[ranking[firsts]] >> _KEY_BITS), len(firsts))
-    totals = packing.unpack_sparse(_column(answers.sort_by("shard"), "counts"), by_shard)[kinds]
+    totals = ngram_shards.answered(answers, addresses[ranking[firsts]], route.span)[kinds]
     if owners is not None:
         writers = np.concatenate([owners[each] for each in starts])[ranking]
-        own = np.diff(_run_starts(kinds, writers), append=len(kinds))
+        own = np.diff(run_starts(kinds, writers), append=len(kinds))
         totals = np.maximum(totals - np.repeat(own, own), 0)
     counts = np.empty_like(totals)
     counts[ranking] = totals
@@ -280,7 +219,7 @@ def _counts_by_width(
 def _score_block(
     block: pa.Table,
     answers: pa.Table,
-    shards: int,
+    route: Route,
     n_words: int,
     settings: Backoff,
     leave_own_out: bool,
@@ -289,7 +228,7 @@ def _score_block(
     lengths = block["lengths"].flatten().to_numpy()
     owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     by_width = _counts_by_width(
-        block, answers, owners if leave_own_out else None, settings.order, shards
+        block, answers, owners if leave_own_out else None, settings.order, route
     )
 
     _, contexts = next(by_width)
