@@ -31,7 +31,15 @@ LEAKS = {
     "a word put in": ITEM.replace("more than", "more, really, than"),
     "thirteen words": " ".join(ITEM.split()[:13]),
 }
+LONGER_PARAMETERS = WALK.format(
+    "Mary Ann", "twenty-five", "miles", "Mr. Raj Rao", "two hundred", "miles", "Mary Ann",
+    "Mr. Raj Rao", "miles", "Mary Ann",
+)
 CLEAN = {
+    "longer slots filled at random": WALK.format(
+        "Mary Ann", "twenty-five", "miles", "Raj Rao", "two hundred", "hours", "Lee Wu", "Kim Oh",
+        "dollars", "Max Roe",
+    ),
     "slots filled at random": WALK.format(
         "Zoë", 4, "miles", "Raj", 5, "hours", "Lee", "Kim", "dollars", "Max"
     ),
@@ -47,6 +55,7 @@ CLEAN = {
 def reports(spark) -> dict:
     rng = random.Random(0)
     cases = {**LEAKS, **CLEAN, "two items": f"{SHORT_ITEM} {LEAKS['thirteen words']}"}
+    cases["longer parameters"] = LONGER_PARAMETERS
     texts = {name: f"{prose(rng, 50)} {text} {prose(rng, 50)}" for name, text in cases.items()}
     texts |= {"end of a long text": f"{very_long_text()} {ITEM}", **dict(enumerate(ODD_TEXTS))}
     texts |= {"first half": "which gas do", "second half": "plants absorb"}
@@ -74,6 +83,11 @@ def test_a_clean_text_is_left_alone(reports, case):
     assert reports[case][1:] == (False, 0, None, 0, 0, None, False)
 
 
+def test_a_slot_can_be_filled_with_several_words(reports):
+    # Of the item's 27 words, "If Tom" is read as one name.
+    assert reports["longer parameters"][1:] == (True, 1, 1, 26, 1, 1, True)
+
+
 def test_the_best_covered_item_is_named(reports):
     assert reports["two items"][1:6] == (True, 2, 2, 5, 1)
 

@@ -2,6 +2,7 @@
 
 1. Items and documents are read as templates, and cut into windows of a few tokens. Each window is
    hashed by its shape, and also by its spelling, which finds copies whose case was changed.
+   A second reading takes a name or number of several words as one slot.
 2. The windows are joined on that hash. A Bloom filter of the benchmark's windows, of bounded
    size, first discards nearly all others where they are made, so that only likely hits are rows.
 3. Hits that place an item at the same spot of a document form an alignment. Its slots must be
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, chunks, limit_batches, lists_of, whole_text
 from tillhouse.llm.rows import document_key, unused_name
-from tillhouse.llm.templates import WORD, Tokens, read_tokens
+from tillhouse.llm.templates import WORD, Tokens, merge_slots, read_tokens
 from tillhouse.llm.words import window_hashes, within_one_text
 from tillhouse.operators.joins import attach, broadcast_join, is_small, salted_join
 from tillhouse.session import checkpoint
@@ -30,6 +31,9 @@ from tillhouse.session import checkpoint
 _CELLS_PER_WINDOW = 8
 _MAX_CELL_BITS = 21
 
+_WINDOW = ["reading", "hash"]
+_MEASURES = ["matched_tokens", "coverage", "slot_consistency", "reparameterised"]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -58,10 +62,7 @@ def contamination_report(
     null included, share their report.
     """
     leaks = find_leaks(docs, benchmark, rule)
-    worst = F.struct(
-        (-F.col("coverage")).alias("rank"), "item_id", "matched_tokens", "coverage",
-        "slot_consistency", "reparameterised",
-    )
+    worst = F.struct((-F.col("coverage")).alias("rank"), "item_id", *_MEASURES)
     by_id = leaks.groupBy(F.struct("document.doc_id").alias("id")).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(worst).alias("worst")
     )
@@ -93,8 +94,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     ``matched_tokens`` and ``coverage`` say how much of the item was found, ``slot_consistency``
     is that of the least consistent alignment, and ``reparameterised`` is true if a slot was filled
-    differently. Whole texts are searched. Null and empty texts match nothing, on either side, and
-    repeated rows count once. Only ``doc_id``, ``item_id`` and the two ``text`` columns are read.
+    differently. They come from the reading that found more. Whole texts are searched. Null and
+    empty texts match nothing, on either side, and repeated rows count once. Only ``doc_id``,
+    ``item_id`` and the two ``text`` columns are read.
     """
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     items = items.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item", "text")
@@ -107,23 +109,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     hits = hits.withColumnsRenamed({"place": "found_at", "spellings": "fillers"})
     windows = windows.drop("pattern")
     if is_small(windows):
-        hits = broadcast_join(hits, windows, ["hash"], "inner")
+        hits = broadcast_join(hits, windows, _WINDOW, "inner")
     else:
-        hits = salted_join(checkpoint(hits), windows, ["hash"], "inner")
+        hits = salted_join(checkpoint(hits), windows, _WINDOW, "inner")
 
     consistent = _alignments(hits).where(F.col("consistency") >= rule.min_consistency)
     places = consistent.withColumn("place", F.explode("places"))
-    leaks = places.groupBy("document", "item", "item_tokens").agg(
+    leaks = places.groupBy("document", "item", "reading", "item_tokens").agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
         F.min("consistency").alias("slot_consistency"),
         F.max("reparameterised").alias("reparameterised"),
     )
     leaks = leaks.withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
     enough = (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage)
-    return leaks.where(enough).select(
-        "document", "item.item_id", "matched_tokens", "coverage", "slot_consistency",
-        "reparameterised",
-    )
+    fuller = F.max_by(F.struct(*_MEASURES), F.struct("matched_tokens", -F.col("reading")))
+    leaks = leaks.where(enough).groupBy("document", "item").agg(fuller.alias("leak"))
+    return leaks.select("document", "item.item_id", "leak.*")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -131,13 +132,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
     shift = (F.col("found_at") - F.col("place")).alias("shift")
     hits = hits.withColumn("places", F.sequence("place", F.col("place") + F.size("slots") - 1))
     tokens = F.collect_set(F.arrays_zip("places", "slots", "spellings", "fillers"))
-    aligned = hits.groupBy("document", "item", "item_tokens", shift).agg(
+    aligned = hits.groupBy("document", "item", "reading", "item_tokens", shift).agg(
         F.array_distinct(F.flatten(tokens)).alias("tokens")
     )
     aligned = aligned.withColumn("filled", F.filter("tokens", lambda token: token["slots"]))
     changed = F.exists("filled", lambda slot: slot["spellings"] != slot["fillers"])
     return aligned.select(
-        "document", "item", "item_tokens", "tokens.places",
+        "document", "item", "reading", "item_tokens", "tokens.places",
         _consistency(F.col("filled.spellings"), F.col("filled.fillers")).alias("consistency"),
         changed.alias("reparameterised"),
     )
@@ -154,9 +155,9 @@ def _consistency(originals: Column, fillers: Column) -> Column:
 
 
 def _windows(keyed_texts: DataFrame, select, more_fields: str = "") -> DataFrame:
-    """Rows of the key, ``hash``, ``place`` and ``spellings`` of the windows that ``select`` picks.
+    """Rows of the key, ``reading``, ``hash``, ``place`` and ``spellings`` of some windows.
 
-    ``select`` takes tokens and yields a width, starts, hashes and any further columns.
+    ``select`` picks them: it takes tokens and yields a width, starts, hashes and further columns.
     """
     limit_batches(keyed_texts.sparkSession)
     key, key_type = keyed_texts.dtypes[0]
@@ -165,16 +166,22 @@ def _windows(keyed_texts: DataFrame, select, more_fields: str = "") -> DataFrame
         for keys, texts in (batch.columns for batch in batches):
             for chunk in chunks(texts):
                 tokens = read_tokens(texts[chunk])
-                for width, starts, hashes, more in select(tokens):
-                    yield pa.record_batch({
-                        key: keys[chunk].take(tokens.owners[starts]),
-                        "hash": hashes.view(np.int64),
-                        "place": tokens.places[starts],
-                        "spellings": _from_each(starts, width, tokens.spellings.view(np.int64)),
-                        **more,
-                    })
-
-    fields = [f"{key} {key_type}, hash long, place long, spellings array<long>", more_fields]
+                for reading, as_read in enumerate((tokens, merge_slots(tokens))):
+                    yield from rows_of(keys[chunk], reading, as_read)
+
+    def rows_of(keys: pa.Array, reading: int, tokens: Tokens) -> Iterator[pa.RecordBatch]:
+        for width, starts, hashes, more in select(tokens):
+            yield pa.record_batch({
+                key: keys.take(tokens.owners[starts]),
+                "reading": np.full(len(starts), reading, np.int8),
+                "hash": hashes.view(np.int64),
+                "place": tokens.places[starts],
+                "spellings": _from_each(starts, width, tokens.spellings.view(np.int64)),
+                **more,
+            })
+
+    own_fields = "reading byte, hash long, place long, spellings array<long>"
+    fields = [f"{key} {key_type}", own_fields, more_fields]
     return keyed_texts.toDF(key, "text").mapInArrow(cut, ", ".join(filter(None, fields)))
 
 

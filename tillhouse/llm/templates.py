@@ -73,6 +73,21 @@ def read_tokens(texts: pa.Array) -> Tokens:
     return Tokens(owners, places, kinds[tokens], spellings[tokens], shapes[tokens], counts)
 
 
+def merge_slots(tokens: Tokens) -> Tokens:
+    """Read adjacent slots of one kind as one, as in "Mary Ann" or "two hundred fifty"."""
+    kinds = tokens.kinds
+    firsts = np.flatnonzero((kinds == WORD) | (kinds != np.roll(kinds, 1)) | (tokens.places == 0))
+    counts = np.diff(np.searchsorted(firsts, bounds_of(tokens.counts)))
+    return Tokens(
+        owners=tokens.owners[firsts],
+        places=ranges(np.zeros_like(counts), counts),
+        kinds=kinds[firsts],
+        spellings=np.add.reduceat(tokens.spellings, firsts),
+        shapes=tokens.shapes[firsts],
+        counts=counts,
+    )
+
+
 def _tokens_of(words: pa.Array) -> Words:
     """Most words are letters with punctuation around them; only the rest need the pattern."""
     bare = pc.ascii_trim(words, _OUTER_PUNCTUATION)
