@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.writing import ODD_TEXTS, by_id, documents, prose, table, very_long_text
-from tillhouse.llm import queries
-from tillhouse.llm.decontamination import contamination_report, drop_contaminated
+from tillhouse.llm import decontamination, queries
+from tillhouse.llm.decontamination import LeakRule, contamination_report, drop_contaminated
 from tillhouse.llm.templates import NAME, NUMBER, UNIT, WORD, read_tokens
 
 WALK = (
@@ -100,6 +100,34 @@ def test_rows_go_by_their_own_text_when_nothing_can_be_broadcast(as_at_scale):
     assert by_id(drop_contaminated(docs, benchmark)) == clean
 
 
+def test_a_stock_phrase_pairs_no_strangers_and_still_counts(as_at_scale, monkeypatch):
+    rng, phrase = random.Random(0), "which of the following is the best answer to"
+    items = [f"{phrase} {sign}x {prose(rng, 20)}" for sign in "abcdefghijkl"]
+    texts = [f"{phrase} this {prose(rng, 20)}" for _ in range(30)]
+    texts += [items[3], " ".join(items[5].split()[:13]), " ".join(items[7].split()[:12])]
+    docs, benchmark = documents(as_at_scale, texts), table(as_at_scale, enumerate(items), ITEMS)
+    align, compared = decontamination._alignments, []
+
+    def counting(hits):
+        compared.append(hits.select("document", "item").distinct().count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    filtered, exhaustive = [
+        sorted(decontamination.find_leaks(docs, benchmark, rule).collect())
+        for rule in (LeakRule(), LeakRule(stock_uses=100))
+    ]
+    assert filtered == exhaustive
+    assert [(leak.document.doc_id, leak.item_id) for leak in filtered] == [(30, 3), (31, 5)]
+    assert compared == [3, len(texts) * len(items)]
+
+
+def test_copies_of_an_item_are_one_item(spark):
+    benchmark = table(spark, [(number, ITEM) for number in (9, None, 4, 7)], ITEMS)
+    (report,) = contamination_report(documents(spark, [ITEM]), benchmark).collect()
+    assert (report.n_items, report.item_id) == (1, 4)
+
+
 def test_either_table_can_be_empty(spark):
     assert contamination_report(documents(spark, []), table(spark, BENCHMARK, ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, [ITEM]), table(spark, [], ITEMS)).count() == 1

@@ -9,6 +9,10 @@
    filled consistently: what the item names twice is named alike twice, and different stays
    different.
 4. A document leaks an item if its consistent alignments cover enough of that item.
+
+A stock phrase such as "which of the following is the best answer" would pair every document that
+has it with every item that has it. Where it is too little of an item to be a leak, it is therefore
+looked for only in documents that share something else with that item. That loses no leak.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, chunks, limit_batches, lists_of, whole_text
@@ -41,7 +45,8 @@ class LeakRule:
 
     An item with fewer tokens than a ``window`` must match whole, and one with fewer than
     ``min_item_tokens`` is too common to tell a leak by. A window with fewer than
-    ``min_plain_words`` is nearly all slots, so it matches only as spelt.
+    ``min_plain_words`` is nearly all slots, so it matches only as spelt. One that the benchmark
+    has ``stock_uses`` times is a stock phrase; that number changes the work, never the result.
     """
 
     window: int = 8
@@ -50,6 +55,12 @@ class LeakRule:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_consistency: float = 0.8
+    stock_uses: int = 8
+
+    def is_enough(self, matched_tokens: Column) -> Column:
+        """Whether so many of an item's ``item_tokens`` are a leak."""
+        coverage = matched_tokens / F.col("item_tokens")
+        return (matched_tokens >= self.min_tokens) | (coverage >= self.min_coverage)
 
 
 def contamination_report(
@@ -95,10 +106,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``matched_tokens`` and ``coverage`` say how much of the item was found, ``slot_consistency``
     is that of the least consistent alignment, and ``reparameterised`` is true if a slot was filled
     differently. They come from the reading that found more. Whole texts are searched. Null and
-    empty texts match nothing, on either side, and repeated rows count once. Only ``doc_id``,
-    ``item_id`` and the two ``text`` columns are read.
+    empty texts match nothing, on either side, and repeated rows count once. Items with the same
+    text are one item, under the smallest of their ids. Only ``doc_id``, ``item_id`` and the two
+    ``text`` columns are read.
     """
-    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+    items = benchmark.select("item_id", whole_text("text").alias("text"))
+    items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.selectExpr("struct(item_id, xxhash64(text) AS text_hash) AS item", "text")
     item_fields = "pattern long, slots array<boolean>, item_tokens long"
     windows = checkpoint(_windows(items, partial(_item_windows, rule=rule), item_fields))
@@ -107,11 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     search = partial(_likely_windows, widths=widths, cells=_bloom_filter(windows))
     hits = _windows(docs.select(document_key().alias("document"), whole_text("text")), search)
     hits = hits.withColumnsRenamed({"place": "found_at", "spellings": "fillers"})
-    windows = windows.drop("pattern")
-    if is_small(windows):
-        hits = broadcast_join(hits, windows, _WINDOW, "inner")
-    else:
-        hits = salted_join(checkpoint(hits), windows, _WINDOW, "inner")
+    hits = _matched(hits, windows.drop("pattern"), rule)
 
     consistent = _alignments(hits).where(F.col("consistency") >= rule.min_consistency)
     places = consistent.withColumn("place", F.explode("places"))
@@ -121,16 +130,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         F.max("reparameterised").alias("reparameterised"),
     )
     leaks = leaks.withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-    enough = (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage)
+    enough = rule.is_enough(F.col("matched_tokens"))
     fuller = F.max_by(F.struct(*_MEASURES), F.struct("matched_tokens", -F.col("reading")))
     leaks = leaks.where(enough).groupBy("document", "item").agg(fuller.alias("leak"))
     return leaks.select("document", "item.item_id", "leak.*")
 
 
+def _matched(hits: DataFrame, windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Hits beside the windows that they equal, for every document and item that can be a leak."""
+    uses = windows.groupBy(*_WINDOW).agg(F.count("*").alias("uses"))
+    common = checkpoint(uses.where(F.col("uses") >= rule.stock_uses))
+    if common.isEmpty():
+        return _joined(hits, windows)
+    hits, stock = checkpoint(hits), checkpoint(_stock_windows(windows, common, rule))
+    telling = checkpoint(windows.join(stock, ["item", "place", *_WINDOW], "left_anti"))
+    found = checkpoint(_joined(hits, telling))
+    suspects = checkpoint(found.select("document", "item", "reading").distinct())
+    wanted = attach(suspects, stock, ["item", "reading"], "inner")
+    return found.unionByName(wanted.join(hits.distinct(), ["document", *_WINDOW]))
+
+
+def _joined(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    if is_small(windows):
+        return broadcast_join(hits, windows, _WINDOW, "inner")
+    return salted_join(checkpoint(hits), windows, _WINDOW, "inner")
+
+
+def _stock_windows(windows: DataFrame, common: DataFrame, rule: LeakRule) -> DataFrame:
+    """Of each item, as many of its commonest windows as together fall short of a leak."""
+    commonest = Window.partitionBy("item", "reading").orderBy(F.desc("uses"), "place", "hash")
+    shared = attach(windows, common, _WINDOW, "inner")
+    # At most two windows start at one place, so more than these always cover enough.
+    shared = shared.withColumn("rank", F.row_number().over(commonest))
+    shared = shared.where(F.col("rank") <= 2 * rule.min_tokens)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(_places()).over(commonest))))
+    short = shared.withColumn("covered", covered).where(~rule.is_enough(F.col("covered")))
+    return short.select(windows.columns)
+
+
+def _places() -> Column:
+    """The places of a window's tokens in its item."""
+    return F.sequence("place", F.col("place") + F.size("slots") - 1)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Merge the hits of each alignment. There are at most as many as the item has windows."""
     shift = (F.col("found_at") - F.col("place")).alias("shift")
-    hits = hits.withColumn("places", F.sequence("place", F.col("place") + F.size("slots") - 1))
+    hits = hits.withColumn("places", _places())
     tokens = F.collect_set(F.arrays_zip("places", "slots", "spellings", "fillers"))
     aligned = hits.groupBy("document", "item", "reading", "item_tokens", shift).agg(
         F.array_distinct(F.flatten(tokens)).alias("tokens")
