@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import attach
 from tillhouse.session import checkpoint
 
 ROWS_PER_CLASS = 2000
@@ -40,7 +41,7 @@ def labelled_sample(
     """
     label = F.col(label_column).cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = attach(docs.select("doc_id"), checkpoint(known), ["doc_id"], "inner").distinct()
     known = checkpoint(known.withColumn("draw", F.xxhash64("doc_id")))
     class_sizes = dict(known.groupBy("label").count().collect())
 
