@@ -8,11 +8,19 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.writing import ODD_TEXTS, by_id, documents, prose, table
 from tillhouse.llm import packing, queries
-from tillhouse.llm.language_model import Backoff, count_ngrams, score_against, score_within_corpus
+from tillhouse.llm.language_model import (
+    Backoff,
+    NgramCounts,
+    count_ngrams,
+    score_against,
+    score_within_corpus,
+)
 from tillhouse.llm.ngram_shards import Route, ShardedNgrams, addresses_of, deal
+from tillhouse.sources.folder import IncompleteTableError
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -116,6 +124,18 @@ def test_every_row_is_a_document_whatever_its_id(spark):
     assert_scored_by_the_others(by_id(scores), [row[1] for row in rows], 3)
 
 
+def test_a_saved_model_scores_alike_and_is_never_written_over(spark, tmp_path):
+    corpus, path = ["a b c", "a b d"], str(tmp_path)
+    with pytest.raises(IncompleteTableError):
+        NgramCounts.load(spark, path)
+    counts = count_ngrams(documents(spark, corpus), Backoff(order=2))
+    counts.save(path)
+    (row,) = score_against(documents(spark, ["a b x"]), NgramCounts.load(spark, path)).collect()
+    assert row[1:] == pytest.approx(score_by_hand("a b x", ngrams_of(corpus, 2), Counter(), 2))
+    with pytest.raises(AnalysisException, match="already exists"):
+        counts.save(path)
+
+
 def test_empty_tables(spark):
     assert score_within_corpus(documents(spark, [])).collect() == []
     (row,) = score_against(documents(spark, ["a b"]), count_ngrams(documents(spark, []))).collect()

@@ -17,13 +17,13 @@ no more on a shard than others. :mod:`ngram_shards` has the count table and the
 import math
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ngram_shards, packing
@@ -31,6 +31,7 @@ from tillhouse.llm.batches import chunks, limit_batches, lists_of, ranges, whole
 from tillhouse.llm.ngram_shards import Route, ShardedNgrams, run_starts
 from tillhouse.llm.words import split_words, window_hashes, within_one_text, xxh64
 from tillhouse.session import PARTITIONS_SETTING, fresh_folder
+from tillhouse.sources.folder import IncompleteTableError, TableFolder
 
 _MIN_SHARDS = 256
 
@@ -51,13 +52,29 @@ class Backoff:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A ``table`` with a row per shard. Store it to score several corpora with one model."""
+    """A ``table`` with a row per shard. Save it to score several corpora with one model."""
 
     table: DataFrame
     shards: int
     n_words: int
     settings: Backoff
 
+    def save(self, path: str) -> None:
+        """Write the model to a folder. One that holds a model already is refused."""
+        folder = TableFolder(self.table.sparkSession, path)
+        self.table.write.parquet(folder.path("counts"))
+        note = {"shards": self.shards, "n_words": self.n_words, "settings": asdict(self.settings)}
+        folder.write_note("model.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramCounts":
+        """A saved model. One that was left half written is refused."""
+        folder = TableFolder(spark, path)
+        if not (note := folder.read_note("model.json")):
+            raise IncompleteTableError(f"There is no complete language model at {path}.")
+        table = spark.read.parquet(folder.path("counts"))
+        return cls(table, note["shards"], note["n_words"], Backoff(**note["settings"]))
+
 
 def score_within_corpus(docs: DataFrame, settings: Backoff = Backoff()) -> DataFrame:
     """Score each document with the counts of all the others; its own would flatter it.
