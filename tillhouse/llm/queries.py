@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import format_conversations
 from tillhouse.llm.compression_classifier import classify, fit_classifier
 from tillhouse.llm.decontamination import contamination_report
 from tillhouse.llm.inputs import read_table, tokenizer_file
@@ -36,6 +37,8 @@ TRAINING_MIX = Recipe(
     max_epochs=2,
 )
 
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
+
 URL_RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -114,6 +117,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, its formatted text, token ids and loss mask."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(CHAT_TOKENIZER))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether its URL is allowed or blocked, and by which rule or reputation."""
     return filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
