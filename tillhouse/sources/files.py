@@ -35,6 +35,15 @@ def hidden_under(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name != "_SUCCESS" and not name.endswith(".crc"))
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with an entry that no Parquet table of Spark has."""
+    file_system, location = _located(spark, path)
+    if not file_system.exists(location):
+        return False
+    own = _matches(spark, path + "/{part-*.parquet,*=*,_*,.*}")
+    return file_system.isFile(location) or len(own) < len(_matches(spark, f"{path}/*"))
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, location = _located(spark, path)

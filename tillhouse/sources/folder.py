@@ -36,7 +36,12 @@ class TableFolder:
         return files.exists(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table in place of its last version, and return it as stored."""
+        """Store a table in place of its last version, and return it as stored.
+
+        Anything else of that name is refused and left alone, as the folder may have been mistaken.
+        """
+        if files.holds_other_files(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} is not a stored table, and is not replaced.")
         writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.parquet(self.path(name), partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
