@@ -31,6 +31,13 @@ def links_to(*hosts: str) -> str:
     return "".join(f'<a class="x" href="https://{host}/page">link</a>' for host in hosts)
 
 
+def blocked_hosts(spark, sites: dict[str, str]) -> set[str]:
+    rows = [(number, f"http://{host}/", html) for number, (host, html) in enumerate(sites.items())]
+    rules = rule_table(spark, [("edu", "/", "allow")])
+    judged = filter_urls(table(spark, rows, PAGES), rules, propagation=FEW_STEPS)
+    return {row.host for row in judged.collect() if row.verdict == "block"}
+
+
 def test_the_longest_fitting_rule_decides(spark):
     urls = [
         "http://example.com/en/a", "https://WWW.Example.COM/en/", "http://a.www.example.com/en/?q",
@@ -68,9 +75,9 @@ def test_scores_equal_those_of_a_dense_power_iteration(as_at_scale):
     edges = table(as_at_scale, [(str(a), str(b)) for a, b in pairs], "source string, target string")
     seeds = [("0", True), ("0", True), ("1", True), ("1", False), ("5", False), (None, True)]
     seeds = table(as_at_scale, [*seeds, ("9", None)], "host string, trusted boolean")
-    found = np.zeros((size, 2))
+    found = np.zeros((size, 3))
     for row in propagate(edges, seeds, Propagation(steps=7, lane_links=4)).collect():
-        found[int(row.host)] = row.trust, row.distrust
+        found[int(row.host)] = row.trust, row.distrust, row.exposure
 
     links = np.zeros((size, size))
     links[tuple(zip(*pairs))] = 1
@@ -80,6 +87,11 @@ def test_scores_equal_those_of_a_dense_power_iteration(as_at_scale):
             scores = restart + 0.85 * (scores / np.maximum(graph.sum(axis=1), 1)) @ graph
         assert found[:, column] == pytest.approx(scores)
 
+    chances = is_blocked = np.isin(np.arange(size), [1, 5])
+    for _ in range(7):
+        chances = np.where(is_blocked, 1, 0.85 * links @ chances / np.maximum(links.sum(axis=1), 1))
+    assert found[:, 2] == pytest.approx(chances)
+
 
 def test_hosts_that_feed_a_blocked_one_are_blocked_unless_trusted(spark):
     sites = {
@@ -99,6 +111,28 @@ def test_hosts_that_feed_a_blocked_one_are_blocked_unless_trusted(spark):
     assert watchdog.trust > watchdog.distrust > 0.1
 
 
+@pytest.mark.parametrize("count", [2, 1000])
+def test_feeders_are_blocked_however_many_share_a_seed(spark, count):
+    seed, others = "www.big-casino.org", [f"other{number}.org" for number in range(50)]
+    feeders = {f"feeder{number}.org": links_to(seed) for number in range(count)}
+    sites = {
+        **feeders,
+        seed: links_to("victim.org"),
+        "victim.org": "",
+        "disguised.org": links_to(seed, *others[:2]),
+        "library.edu": links_to("directory.org", "watchdog.org"),
+        "directory.org": links_to(seed, "feeder0.org", *others),
+        "watchdog.org": links_to(seed, *others[:2]),
+    }
+    assert blocked_hosts(spark, sites) == {*feeders, seed, "disguised.org"}
+
+
+def test_a_farm_that_exchanges_links_with_a_seed_is_blocked(spark):
+    farm = {f"farm{number}.org": links_to("big-casino.org") for number in range(8)}
+    sites = {**farm, "big-casino.org": links_to(*farm), "doorway.org": links_to("farm0.org")}
+    assert blocked_hosts(spark, sites) == set(sites)
+
+
 def test_empty_tables_and_tied_rules(spark):
     empty = filter_urls(table(spark, [], PAGES), rule_table(spark, []), propagation=FEW_STEPS)
     assert empty.collect() == []

@@ -2,7 +2,12 @@
 
 Good sites seldom link to spam. So trust is a personalised PageRank that starts at trusted seeds
 and follows links, and distrust one that starts at blocked seeds and runs against them, to the
-hosts that link there. Both run in the same joins.
+hosts that link there.
+
+Distrust is divided among all hosts that link to a seed, so it says little about the feeders of a
+popular one. Exposure is divided by the linking host's own links instead: it is the chance that
+following links at random from there leads to a blocked seed, going on at each step with a chance
+of ``damping``. It does not depend on who else links there. All three run in the same joins.
 
 Every seed has a mass of 1, so a score means the same in a graph of any size. What reaches a host
 without links is let go rather than sent back to the seeds, which changes all scores by one factor.
@@ -21,6 +26,7 @@ from tillhouse.session import checkpoint, scratch_table
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
 _NODE = ["kind", "host"]
+_KINDS = ["trust", "distrust", "exposure"]
 _STEPS_PER_TABLE = 5
 
 
@@ -59,29 +65,33 @@ def host_edges(pages: DataFrame, link_parents: bool = True) -> DataFrame:
 def propagate(
     edges: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()
 ) -> DataFrame:
-    """``trust`` and ``distrust`` of every ``host`` that a seed reaches; the others have none.
+    """``trust``, ``distrust`` and ``exposure`` of every ``host`` that a seed reaches.
 
     ``edges`` are distinct. ``seeds`` has ``host`` and ``trusted``, which is false for a blocked
     host. Seeds with a null are ignored, repeated ones count once, and a host can be both kinds.
     """
-    kind = F.when(F.col("trusted"), "trust").when(~F.col("trusted"), "distrust")
-    restart = seeds.select(kind.alias("kind"), "host").dropna().distinct()
-    restart = checkpoint(restart.withColumn("score", F.lit(1 - settings.damping)))
+    restart = seeds.select(F.explode(F.lit(_KINDS)).alias("kind"), "host", "trusted")
+    restart = restart.where("trusted = (kind = 'trust')").select(*_NODE).dropna().distinct()
+    is_exposure = F.col("kind") == "exposure"
+    start = F.when(is_exposure, 1.0).otherwise(1 - settings.damping)
+    restart = checkpoint(restart.withColumn("score", start))
     flows, lanes = _flows(edges, settings)
     standing = scratch_table(restart.join(lanes, _NODE, "full").fillna({"score": 0.0}))
     hosts_are_few = is_small(_by_lane(standing))
 
+    # A walk ends at the first blocked seed, so links back to one add nothing to its exposure.
+    total = F.when(is_exposure, F.least(F.sum("score"), F.lit(1.0))).otherwise(F.sum("score"))
     scores = standing
     for step in range(1, settings.steps + 1):
         senders = _by_lane(scores.where("score > 0"))
         sent = flows.join(F.broadcast(senders) if hosts_are_few else senders, [*_NODE, "lane"])
         sent = sent.selectExpr("kind", "target AS host", "score * share AS score")
         scores = sent.unionByName(standing, allowMissingColumns=True).groupBy(*_NODE).agg(
-            F.sum("score").alias("score"), F.max("lanes").alias("lanes")
+            total.alias("score"), F.max("lanes").alias("lanes")
         )
         if step % _STEPS_PER_TABLE == 0:
             scores = scratch_table(scores)
-    by_kind = scores.where("score > 0").groupBy("host").pivot("kind", ["trust", "distrust"])
+    by_kind = scores.where("score > 0").groupBy("host").pivot("kind", _KINDS)
     return by_kind.sum("score").fillna(0.0)
 
 
@@ -91,16 +101,19 @@ def _by_lane(scores: DataFrame) -> DataFrame:
 
 
 def _flows(edges: DataFrame, settings: Propagation) -> tuple[DataFrame, DataFrame]:
-    """Each edge in both directions with its ``share`` and ``lane``, and ``lanes`` per sender."""
+    """Each edge once per kind with its ``share`` and ``lane``, and ``lanes`` per sender."""
     flows = scratch_table(edges).selectExpr(
-        "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, target)"
+        "stack(3, 'trust', source, target, 'distrust', target, source, 'exposure', target, source)"
+        " AS (kind, host, target)"
     )
     degrees = flows.groupBy(*_NODE).count()
     degrees = checkpoint(degrees.withColumn("lanes", F.ceil(F.col("count") / settings.lane_links)))
-    flows = attach(flows, degrees, _NODE).select(
+    out_links = degrees.where("kind = 'trust'").selectExpr("host AS target", "count AS out_links")
+    divisor = F.when(F.col("kind") == "exposure", F.col("out_links")).otherwise(F.col("count"))
+    flows = attach(attach(flows, degrees, _NODE), out_links, ["target"]).select(
         *_NODE,
         "target",
         F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-        (settings.damping / F.col("count")).alias("share"),
+        (settings.damping / divisor).alias("share"),
     )
     return scratch_table(flows), degrees.drop("count")

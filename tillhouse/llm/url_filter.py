@@ -35,11 +35,14 @@ def filter_urls(
     max_distrust: float = 0.1,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
+    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and its host's scores.
 
     A rule fits its host and all subdomains if the page's path starts with the rule's. The longest
     rule decides; among equally long ones, a block does. Without a rule, a page is blocked if its
-    host is a blocked seed, or has at least ``max_distrust`` and more distrust than trust.
+    host is a blocked seed, or has a ``distrust`` or an ``exposure`` of at least ``max_distrust``
+    that outweighs its ``trust``. Exposure finds the hosts whose links lead to blocked seeds,
+    however many others link there too; distrust finds those that supply much of a seed's links,
+    however many other links they have.
 
     The seeds are ``seeds`` if given (see :func:`propagate`). Otherwise a host is a blocked seed if
     its name has one of the ``blocked_words``, and else the kind of seed that the rule for its
@@ -59,13 +62,17 @@ def filter_urls(
     listed = seeds.where("NOT trusted").groupBy("host").agg(F.lit(True).alias("listed"))
     hosts = hosts.join(propagate(edges, seeds, propagation), "host", "left")
     judged = attach(located, checkpoint(hosts.join(listed, "host", "left")), ["host"])
-    judged = judged.fillna({"trust": 0.0, "distrust": 0.0, "listed": False})
+    judged = judged.fillna({"trust": 0.0, "distrust": 0.0, "exposure": 0.0, "listed": False})
     judged = judged.withColumn("fit", _longest_fit(F.col("path")))
 
     distrusted = (F.col("distrust") >= max_distrust) & (F.col("distrust") > F.col("trust"))
-    by_reputation = F.when(F.col("listed") | distrusted, "block").otherwise("allow")
+    # A seed starts with an exposure of 1, but with a trust of only 1 - damping.
+    outweighs_trust = F.col("exposure") * (1 - propagation.damping) > F.col("trust")
+    exposed = (F.col("exposure") >= max_distrust) & outweighs_trust
+    by_reputation = F.when(F.col("listed") | distrusted | exposed, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", by_reputation).alias("verdict")
-    return judged.select("page_id", "host", "path", "fit.rule", verdict, "trust", "distrust")
+    scores = ["trust", "distrust", "exposure"]
+    return judged.select("page_id", "host", "path", "fit.rule", verdict, *scores)
 
 
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
