@@ -1,6 +1,8 @@
 """Counts from the two tiers against the tokenizer library on whole texts."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.writing import ODD_TEXTS, by_id, documents, table, very_long_text
 from tillhouse.llm import queries
 from tillhouse.llm.inputs import tokenizer_file
-from tillhouse.llm.token_counts import build_counter, count_tokens
+from tillhouse.llm.token_counts import build_counter, count_tokens, safe_cuts, summarise_pieces
 
 TRICKY_PIECES = [
     "a", "the", "É", "é", "à", "7", "٣", "'", "'s", "'ll", ".", ",", "!", "_", "<", "|", " ", " ",
@@ -56,6 +58,28 @@ def test_only_what_the_table_lacks_reaches_the_cache(spark):
     assert counter.shared.value["cache"] == {b" rarely": 1}
 
 
+def test_the_table_knows_the_pieces_of_all_texts_however_many_or_long(spark):
+    texts = [f" {chr(0x4E00 + number % 4000)}" for number in range(8000)] + [" lengthy" * 5000]
+    docs = documents(spark, texts).repartition(4)
+    counter = build_counter(docs, tokenizer_file())
+    counter.count_texts(pa.array(texts))
+    missed = counter.shared.value["cache"]
+    assert b" lengthy" not in missed
+    # About 15 of 4,000 pieces lose their slot to another.
+    assert len(missed) < 40
+
+
+def test_a_summary_is_bounded_and_keeps_a_frequent_piece_that_comes_late():
+    cut_between = safe_cuts(".json", Path(tokenizer_file()).read_bytes())
+    texts = [f" w{number}" for number in range(3000)] + [" late", " later", " late"] * 200
+    batches = pa.table({"text": texts}).to_batches(max_chunksize=70)
+    summary = pa.Table.from_batches(summarise_pieces(iter(batches), cut_between, counters=50))
+    found = {row["piece"].decode(): row["n"] for row in summary.to_pylist()}
+    assert len(summary) <= 50 and {" late", " later"} <= set(found)
+    for piece, count in Counter(texts).items():
+        assert 0 <= count - found.get(piece, 0) <= len(texts) / 51
+
+
 def test_the_limit_long_texts_and_odd_rows_without_a_shuffle(spark, capsys):
     long = very_long_text()
     rows = [(1, " a" * 512, "x"), (2, " a" * 513, None), (3, long, "x"), *[(None, None, None)] * 2]

@@ -1,4 +1,4 @@
-"""Exact token counts from a two-tier lookup, without shuffling any pre-token.
+"""Exact token counts from a two-tier lookup, without shuffling any text.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and never merges across them, so
 the count of a text is the sum over its pre-tokens, and most of those are seen over and over.
@@ -11,9 +11,9 @@ several pre-tokens, which costs a little speed and never changes a count.
 
 import json
 import string
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounds_of, bytes_of, chunks, cut_bytes, map_texts, whole_text
+from tillhouse.llm.batches import (
+    bounds_of,
+    bytes_of,
+    chunks,
+    cut_bytes,
+    limit_batches,
+    map_texts,
+    whole_text,
+)
 from tillhouse.llm.words import xxh64
 
 # Longer pieces hardly ever come again, so neither tier keeps them.
@@ -98,37 +106,62 @@ def build_counter(
     tokenizer_path: str,
     table_slots: int = 2**19,
     cache_entries: int = 500_000,
-    sample_rows: int = 3000,
-    sample_text_bytes: int = 16 * 1024,
 ) -> TokenCounter:
     """Find the frequent pre-tokens of a corpus and broadcast their lengths, at 9 bytes a slot.
 
-    They are looked for in at most ``sample_rows`` texts of at most ``sample_text_bytes``. The
-    sample decides only which tier answers, never a count. The tokenizer is a ``.json`` file of
-    the tokenizers library or a sentencepiece ``.model``; one that is not plain byte-level BPE has
-    no safe cuts, and gets each text whole.
+    All texts are read, whole. Each partition sums up its pieces in at most ``table_slots``
+    counters, and only those summaries are merged. The table decides which tier answers, never a
+    count. The tokenizer is a ``.json`` file of the tokenizers library or a sentencepiece
+    ``.model``; one that is not plain byte-level BPE has no safe cuts, and gets each text whole.
     """
     path = Path(tokenizer_path)
     tokenizer = path.suffix, path.read_bytes()
     cut_between = safe_cuts(*tokenizer)
 
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = docs.select("text").sample(share, seed=0)
-    sample = sample.where(F.octet_length("text") <= sample_text_bytes).limit(sample_rows)
-    texts = sample.select(whole_text("text")).toArrow().column(0).combine_chunks()
-
-    table = _length_table(_frequent(texts, cut_between), load_encoder(*tokenizer), table_slots)
+    frequent = _frequent(docs, cut_between, table_slots)
+    table = _length_table(frequent, load_encoder(*tokenizer), table_slots)
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "table": table})
     return TokenCounter(shared, cut_between, cache_entries)
 
 
-def _frequent(texts: pa.Array, cut_between: np.ndarray) -> list[bytes]:
-    """The short pieces that occur more than once, the most frequent first."""
-    seen = Counter()
-    for chunk in chunks(texts):
-        pieces, counts = pc.value_counts(cut_pieces(texts[chunk], cut_between)[0]).flatten()
-        seen.update(dict(zip(pieces.to_numpy(zero_copy_only=False), counts.to_numpy().tolist())))
-    return [piece for piece, n in seen.most_common() if n > 1 and len(piece) <= LONGEST_KEPT_BYTES]
+def _frequent(docs: DataFrame, cut_between: np.ndarray, size: int) -> list[bytes]:
+    """As many as ``size`` short pieces that occur more than once, the most frequent first."""
+    limit_batches(docs.sparkSession)
+    summarise = partial(summarise_pieces, cut_between=cut_between, counters=size)
+    texts = docs.select(whole_text("text").alias("text"))
+    summaries = texts.mapInArrow(summarise, "piece binary, n long")
+    totals = summaries.groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
+    return totals.orderBy(F.desc("n"), "piece").limit(size).toArrow()["piece"].to_pylist()
+
+
+def summarise_pieces(
+    batches: Iterator[pa.RecordBatch], cut_between: np.ndarray, counters: int
+) -> Iterator[pa.RecordBatch]:
+    """A Misra-Gries summary of the short pieces of all texts: at most ``counters`` rows.
+
+    Of N pieces, an ``n`` is too low by at most N / (counters + 1), so no ``piece`` that occurs more
+    often than that is lost. The same holds for the sum of several summaries.
+    """
+    waiting, rows = [], 0
+    for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"])):
+        pieces, counts = pc.value_counts(cut_pieces(texts, cut_between)[0]).flatten()
+        is_short = pc.less_equal(pc.binary_length(pieces), LONGEST_KEPT_BYTES)
+        waiting.append(pa.table({"piece": pieces, "n": counts}).filter(is_short))
+        rows += len(waiting[-1])
+        if rows > counters:
+            waiting, rows = [_reduced(waiting, counters)], 0
+    if waiting:
+        yield from _reduced(waiting, counters).to_batches()
+
+
+def _reduced(summaries: list[pa.Table], counters: int) -> pa.Table:
+    """The summaries added up, and all lowered by the count of the first piece that has no room."""
+    totals = pa.concat_tables(summaries).group_by("piece", use_threads=False)
+    totals = totals.aggregate([("n", "sum")])
+    counts = totals["n_sum"].to_numpy()
+    if len(counts) > counters:
+        counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+    return pa.table({"piece": totals["piece"], "n": counts}).filter(pa.array(counts > 0))
 
 
 def _length_table(pieces: list[bytes], encoder: Encoder, size: int) -> tuple[np.ndarray, ...]:
