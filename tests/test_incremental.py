@@ -63,6 +63,30 @@ def test_a_small_batch_opens_few_files_and_never_rewrites_the_snapshot(as_at_sca
     assert table.read().count() == 19_999
 
 
+def test_finding_rows_collects_file_names_and_no_keys(spark, folder, monkeypatch):
+    table = KeyedTable(folder, "stock", ["id"], "id bigint")
+    table.load(spark.range(20_000))
+    wanted, collected = spark.range(0, 30_000, 2), []
+    collect = type(wanted).collect
+
+    def counting_collect(rows):
+        collected.extend(result := collect(rows))
+        return result
+
+    monkeypatch.setattr(type(wanted), "collect", counting_collect)
+    assert table.find(wanted).count() == 10_000
+    assert len(collected) < 20
+
+
+def test_files_are_chosen_in_the_order_that_spark_gives_the_keys(spark, folder):
+    table = KeyedTable(folder, "stock", ["key", "day"], "key string collate UTF8_LCASE, day int")
+    rows = spark.sql("SELECT * FROM VALUES ('a', NULL), ('B', 1), ('c', 2) AS t(key, day)")
+    table.load(rows)
+    wanted = rows.selectExpr("key COLLATE UTF8_LCASE AS key", "day")
+    assert table.find(wanted.where("day = 1").select("key")).collect() == [("B", 1)]
+    assert table.find(wanted.where("day IS NULL")).collect() == [("a", None)]
+
+
 def test_a_message_for_a_busy_account_does_not_read_its_lines(spark, folder, tmp_path, monkeypatch):
     lines = [line(f"T{number:04d}", customer_segment=f"S{number}") for number in range(2000)]
     queries.incremental_customer_refresh(spark, data_folder(tmp_path / "start", lines), folder.root)

@@ -6,13 +6,12 @@ readers never see half a batch. Reading lays the latest change of each key over
 """
 
 import uuid
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import cached_property, reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +25,7 @@ _SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
 # A sorted folder is rewritten only when what came after it has a tenth as many rows.
 _GROWTH = 10
 
-# A batch that is too large to look at key by key is summed up in this many ranges.
+# A batch is summed up in at most this many ranges. With fewer keys, each is a range of its own.
 _SPANS = 4096
 
 
@@ -104,11 +103,10 @@ class KeyedTable:
         parts, keys = self._note()["parts"], wanted.select(*on)
         if not parts:
             return self._scan([]).select(*self._fields.names)
-        if is_small(keys):
-            sought, keys = [(key, key) for key in keys.collect()], F.broadcast(keys)
-        else:
-            sought = _spans(keys)
-        found = join_null_safe(self._scan(self._holding(parts, sought)), keys, on, "left_semi")
+        are_few = is_small(keys)
+        as_stored = keys.select(*[F.col(key).try_cast(self._fields[key].dataType) for key in on])
+        stored = self._scan(self._holding(parts, _spans(as_stored, are_few), on))
+        found = join_null_safe(stored, F.broadcast(keys) if are_few else keys, on, "left_semi")
         is_unchanged = parts[-1].startswith(_SNAPSHOT)
         return found.select(*self._fields.names) if is_unchanged else self._current(found)
 
@@ -160,26 +158,29 @@ class KeyedTable:
         self._home.write(f"ranges/{part}", ranges.toDF("file_name", "low", "high", "rows"))
         return part
 
-    def _ranges(self, part: str) -> list[Row]:
-        return _collected(self.folder.spark, self._home.path(f"ranges/{part}"))
+    def _ranges(self, part: str) -> DataFrame:
+        """Per ``file`` of a sorted folder, its ``low`` and ``high`` key and its ``rows``."""
+        key = StructType([self._fields[name] for name in self.keys])
+        fields = StructType.fromDDL("file_name string, rows long").add("low", key).add("high", key)
+        ranges = self.folder.spark.read.schema(fields).parquet(self._home.path(f"ranges/{part}"))
+        return ranges.withColumn("file", F.concat(F.lit(f"{part}/"), "file_name"))
 
-    def _holding(self, parts: list[str], spans: Sequence[tuple]) -> list[str]:
+    def _holding(self, parts: list[str], spans: DataFrame, on: Sequence[str]) -> list[str]:
         """The unsorted folders, and the files of sorted ones that overlap one of the spans."""
-        lows, highs = [sorted(_in_order(span[end]) for span in spans) for end in (0, 1)]
-        width = len(lows[0]) if lows else 0
-        sources = [part for part in parts if part.startswith(_CHANGES)]
-        for part in parts[: len(parts) - len(sources)]:
-            for file in self._ranges(part):
-                low, high = _in_order(file.low[:width]), _in_order(file.high[:width])
-                if bisect_left(highs, low) < bisect_right(lows, high):
-                    sources.append(f"{part}/{file.file_name}")
-        return sources
+        unsorted = [part for part in parts if part.startswith(_CHANGES)]
+        ranges = [self._ranges(part) for part in parts if part not in unsorted]
+        if not ranges:
+            return unsorted
+        low, high = [F.struct(*[f"{end}.{key}" for key in on]) for end in ("low", "high")]
+        overlaps = (F.col("first") <= high) & (low <= F.col("last"))
+        files = reduce(DataFrame.union, ranges).join(F.broadcast(spans), overlaps, "left_semi")
+        return unsorted + [row.file for row in files.select("file").collect()]
 
     def _merge(self, parts: list[str], version: int) -> list[str]:
         kept = [part for part in parts if not part.startswith(_CHANGES)]
         newer_rows = self._scan(parts[len(kept) :]).count()
         while kept:
-            rows = sum(file.rows for file in self._ranges(kept[-1]))
+            rows = self._ranges(kept[-1]).agg(F.sum("rows")).first()[0] or 0
             if rows > _GROWTH * newer_rows:
                 break
             newer_rows += rows
@@ -194,19 +195,14 @@ def _new_part(kind: str, version: int) -> str:
     return f"{kind}-{version:08d}-{uuid.uuid4().hex[:8]}"
 
 
-@lru_cache(maxsize=64)
-def _collected(spark: SparkSession, ranges_path: str) -> list[Row]:
-    """One row per file of a sorted folder, which never changes once it is written."""
-    return spark.read.parquet(ranges_path).collect()
-
-
-def _spans(keys: DataFrame) -> list[Row]:
-    """The lowest and highest key of each of a bounded number of slices."""
-    sliced, key = keys.repartitionByRange(_SPANS, *keys.columns), F.struct(*keys.columns)
-    by_slice = sliced.groupBy(F.spark_partition_id().alias("slice"))
-    return by_slice.agg(F.min(key), F.max(key)).drop("slice").collect()
+def _spans(keys: DataFrame, are_few: bool) -> DataFrame:
+    """The ``first`` and ``last`` key of each of a bounded number of slices.
 
-
-def _in_order(key: Sequence) -> tuple:
-    """A key that sorts in Python as it does in Spark, where null comes first."""
-    return tuple((value is not None, value) for value in key)
+    Keys that are few enough to broadcast are sliced by one task, rather than by a task per slice.
+    """
+    if are_few:
+        number = F.ntile(_SPANS).over(Window.orderBy(*keys.columns))
+    else:
+        keys, number = keys.repartitionByRange(_SPANS, *keys.columns), F.spark_partition_id()
+    sliced = keys.select(F.struct(*keys.columns).alias("key"), number.alias("slice"))
+    return sliced.groupBy("slice").agg(F.min("key").alias("first"), F.max("key").alias("last"))
