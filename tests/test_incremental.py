@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import data_folder, line, message
-from tests.comparing import assert_as_defined, defined
+from tests.comparing import assert_as_defined, assert_same_rows, defined
 from tests.stopping import stopped_while_writing
 from tillhouse.incremental import queries
 from tillhouse.incremental.messages import in_batches
 from tillhouse.incremental.refresh import merge_messages
 from tillhouse.incremental.staged_lines import StagedLines
+from tillhouse.operators import joins
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_extract, read_feed
 from tillhouse.sources.keyed_table import KeyedTable
@@ -78,6 +79,40 @@ def test_finding_rows_collects_file_names_and_no_keys(spark, folder, monkeypatch
     assert len(collected) < 20
 
 
+def test_a_batch_too_large_to_broadcast_leaves_other_rows_unshuffled(spark, tmp_path, monkeypatch):
+    session, join, joined = spark.newSession(), joins.join_null_safe, []
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, 20_000)
+    table = KeyedTable(TableFolder(session, tmp_path), "stock", ["key"], "key string, id bigint")
+    rows = session.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
+    batch = rows.where("id % 20 = 0").withColumn("id", F.lit(-1))
+    table.load(rows)
+    table.apply(batch)
+
+    def counting_join(left, *others):
+        joined.append(left.count())
+        return join(left, *others)
+
+    monkeypatch.setattr(joins, "join_null_safe", counting_join)
+    assert_same_rows(table.find(batch).toArrow(), batch.toArrow())
+    assert_same_rows(table.read().toArrow(), rows.where("id % 20 > 0").union(batch).toArrow())
+    assert len(joined) == 2 and max(joined) < 2500
+
+
+@pytest.mark.parametrize(
+    "kind, stored, wanted",
+    [
+        ("string collate UTF8_LCASE", "'k' || id", "('K' || id) COLLATE UTF8_LCASE"),
+        ("bigint", "id", "int(id)"),
+    ],
+)
+def test_a_large_batch_finds_equal_keys_that_hash_apart(spark, tmp_path, kind, stored, wanted):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_LIMIT_SETTING, 2000)
+    table = KeyedTable(TableFolder(session, tmp_path), "stock", ["key"], f"key {kind}")
+    table.load(session.range(200).selectExpr(f"{stored} AS key"))
+    assert table.find(session.range(100).selectExpr(f"{wanted} AS key")).count() == 100
+
+
 def test_files_are_chosen_in_the_order_that_spark_gives_the_keys(spark, folder):
     table = KeyedTable(folder, "stock", ["key", "day"], "key string collate UTF8_LCASE, day int")
     rows = spark.sql("SELECT * FROM VALUES ('a', NULL), ('B', 1), ('c', 2) AS t(key, day)")

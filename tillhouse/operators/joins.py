@@ -1,7 +1,7 @@
 """Joins for keys that can be hot or null."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ DEFAULT_BROADCAST_LIMIT = 48 * 1024 * 1024
 # A salted join cuts its rows into at least this many portions of about equal size.
 MIN_PORTIONS = 1024
 
+# A Bloom filter has a 64-bit word for about three keys, and each word is a row of a broadcast.
+_KEY_BYTES_PER_WORD, _BYTES_PER_WORD = 128, 48
+
+# Equal values of these types have equal hashes. That does not hold for collated text.
+_HASHED_TYPES = ("string", "int", "bigint", "date")
+
 # A function of rows, a lookup, the key columns and optionally the kind of join.
 Join = Callable[..., DataFrame]
 
@@ -40,8 +46,11 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table may be broadcast. It is read to find out, so store or checkpoint it."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return size_in_bytes(rows) <= int(limit)
+    return size_in_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -49,6 +58,42 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The rows that have one of the keys, whose :func:`size_in_bytes` is given. Null is a key.
+
+    If the keys are too many to broadcast, only the rows that are likely to match are shuffled.
+    """
+    if key_bytes <= _broadcast_limit(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    likely, _ = _sieved(rows, keys, key_bytes)
+    return join_null_safe(likely, keys, keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out, with as little shuffling."""
+    if key_bytes <= _broadcast_limit(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
+    likely, unmatched = _sieved(rows, keys, key_bytes)
+    return unmatched.union(join_null_safe(likely, keys, keys.columns, "left_anti"))
+
+
+def _sieved(rows: DataFrame, keys: DataFrame, key_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys and those that cannot, by a broadcast Bloom filter."""
+    words = min(key_bytes // _KEY_BYTES_PER_WORD, _broadcast_limit(keys) // _BYTES_PER_WORD)
+    are_hashed_alike = all(key in rows.dtypes and key[1] in _HASHED_TYPES for key in keys.dtypes)
+    if words < 1 or not are_hashed_alike:
+        return rows, rows.limit(0)
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    masks = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_likely = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(side).drop("_word", "_bits") for side in (is_likely, ~is_likely))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored or checkpointed lookup to a large table, however skewed its keys are."""
     return join_for(lookup)(rows, lookup, on, how)

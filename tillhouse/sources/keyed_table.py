@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import broadcast_if_small, is_small, join_null_safe
+from tillhouse.operators.joins import is_small, size_in_bytes, with_keys, without_keys
 from tillhouse.operators.rows import first_per_key
 from tillhouse.sources.folder import TableFolder
 
@@ -87,15 +87,15 @@ class KeyedTable:
         below = below.select(*self._fields.names)
         if not parts:
             return below
-        changed = broadcast_if_small(self._scan(parts).select(*self.keys))
-        kept = join_null_safe(below, changed, self.keys, "left_anti")
+        changed = self._scan(parts).select(*self.keys)
+        kept = without_keys(below, changed, size_in_bytes(changed))
         return kept.union(self._current(self._scan(parts)))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a checkpointed frame on the leading keys that it has.
 
-        Only the files whose key range can hold a wanted key are opened. As long as ``wanted`` is
-        small enough to broadcast, they are filtered and not shuffled. A base is not searched.
+        Only the files whose key range can hold a wanted key are opened, and their rows are
+        filtered before any shuffle. A base is not searched.
         """
         on = [key for key in self.keys if key in wanted.columns]
         if on != list(self.keys[: len(on)]):
@@ -106,7 +106,7 @@ class KeyedTable:
         are_few = is_small(keys)
         as_stored = keys.select(*[F.col(key).try_cast(self._fields[key].dataType) for key in on])
         stored = self._scan(self._holding(parts, _spans(as_stored, are_few), on))
-        found = join_null_safe(stored, F.broadcast(keys) if are_few else keys, on, "left_semi")
+        found = with_keys(stored, keys, size_in_bytes(keys))
         is_unchanged = parts[-1].startswith(_SNAPSHOT)
         return found.select(*self._fields.names) if is_unchanged else self._current(found)
 
