@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.building import data_folder, line, message
 from tests.comparing import assert_as_defined, assert_same_rows, defined
 from tests.stopping import stopped_while_writing
+from tests.watching import tasks_per_stage
 from tillhouse.incremental import queries
 from tillhouse.incremental.messages import in_batches
 from tillhouse.incremental.refresh import merge_messages
@@ -113,6 +114,25 @@ def test_a_large_batch_finds_equal_keys_that_hash_apart(spark, tmp_path, kind, s
     assert table.find(session.range(100).selectExpr(f"{wanted} AS key")).count() == 100
 
 
+def test_many_keys_choose_their_files_without_being_sorted(as_at_scale, tmp_path):
+    table = KeyedTable(TableFolder(as_at_scale, tmp_path), "stock", ["id"], "id bigint")
+    table.load(as_at_scale.range(0, 400_000, 10))
+    with tasks_per_stage(as_at_scale) as tasks:
+        found = table.find(as_at_scale.range(110_000, 190_001))
+    assert found.count() == 8001
+    assert len(found.inputFiles()) <= 4
+    assert max(tasks) <= 8
+
+
+def test_a_key_that_a_batch_repeats_counts_once(as_at_scale, tmp_path):
+    table = KeyedTable(TableFolder(as_at_scale, tmp_path), "stock", ["id"], "id bigint")
+    table.load(as_at_scale.range(1000))
+    as_at_scale.conf.set(joins.BROADCAST_LIMIT_SETTING, joins.DEFAULT_BROADCAST_LIMIT)
+    found = table.find(as_at_scale.range(100_000).selectExpr("if(id = 0, 0L, 999L) AS id"))
+    assert sorted(found.collect()) == [(0,), (999,)]
+    assert len([file for file in found.inputFiles() if "snapshot" in file]) == 2
+
+
 def test_files_are_chosen_in_the_order_that_spark_gives_the_keys(spark, folder):
     table = KeyedTable(folder, "stock", ["key", "day"], "key string collate UTF8_LCASE, day int")
     rows = spark.sql("SELECT * FROM VALUES ('a', NULL), ('B', 1), ('c', 2) AS t(key, day)")

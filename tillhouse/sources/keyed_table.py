@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import is_small, size_in_bytes, with_keys, without_keys
+from tillhouse.operators.joins import size_in_bytes, with_keys, without_keys
 from tillhouse.operators.rows import first_per_key
+from tillhouse.session import checkpoint
 from tillhouse.sources.folder import TableFolder
 
 # A snapshot and merged changes are sorted, and each of their files has its key range on record.
@@ -28,6 +29,9 @@ _GROWTH = 10
 # A batch is summed up in at most this many ranges. With fewer keys, each is a range of its own.
 _SPANS = 4096
 
+# About 50,000 keys. The ranges of more than that bridge nearly every gap between them.
+_FEW_KEY_BYTES = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -103,10 +107,14 @@ class KeyedTable:
         parts, keys = self._note()["parts"], wanted.select(*on)
         if not parts:
             return self._scan([]).select(*self._fields.names)
-        are_few = is_small(keys)
+        key_bytes = size_in_bytes(keys)
+        if key_bytes > _FEW_KEY_BYTES:
+            keys = checkpoint(keys.distinct())
+            key_bytes = size_in_bytes(keys)
+        are_few = key_bytes <= _FEW_KEY_BYTES
         as_stored = keys.select(*[F.col(key).try_cast(self._fields[key].dataType) for key in on])
         stored = self._scan(self._holding(parts, _spans(as_stored, are_few), on))
-        found = with_keys(stored, keys, size_in_bytes(keys))
+        found = with_keys(stored, keys, key_bytes)
         is_unchanged = parts[-1].startswith(_SNAPSHOT)
         return found.select(*self._fields.names) if is_unchanged else self._current(found)
 
@@ -198,11 +206,11 @@ def _new_part(kind: str, version: int) -> str:
 def _spans(keys: DataFrame, are_few: bool) -> DataFrame:
     """The ``first`` and ``last`` key of each of a bounded number of slices.
 
-    Keys that are few enough to broadcast are sliced by one task, rather than by a task per slice.
+    Few keys are sliced by one task. Many make a single slice, which needs no sort and no sample.
     """
-    if are_few:
-        number = F.ntile(_SPANS).over(Window.orderBy(*keys.columns))
-    else:
-        keys, number = keys.repartitionByRange(_SPANS, *keys.columns), F.spark_partition_id()
-    sliced = keys.select(F.struct(*keys.columns).alias("key"), number.alias("slice"))
-    return sliced.groupBy("slice").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    key = F.struct(*keys.columns)
+    ends = F.min(key).alias("first"), F.max(key).alias("last")
+    if not are_few:
+        return keys.agg(*ends)
+    number = F.ntile(_SPANS).over(Window.orderBy(*keys.columns))
+    return keys.withColumn("_slice", number).groupBy("_slice").agg(*ends)
