@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates
 from tillhouse.functions.arithmetic import mean, percent, ratio
 from tillhouse.reports import measures as m
+from tillhouse.session import unmerged_partitions
 from tillhouse.warehouse.star import Star
 
 GEOGRAPHY = ("country", "region", "store_id")
@@ -99,6 +100,7 @@ def _customer_months_per_place(star: Star) -> DataFrame:
     """Each customer's lines, orders and money per month, at all four levels of geography.
 
     A customer has at most one row per store and month by the time that they are brought together.
+    Those rows then grow fourfold, so their partitions must not be merged for looking small.
     """
     in_stores = (
         star.net_lines("customer_id", "store_id", "order_date", "sales_amount", "profit")
@@ -110,7 +112,7 @@ def _customer_months_per_place(star: Star) -> DataFrame:
     ]
     return (
         star.with_attributes(in_stores, "country", "region")
-        .repartition("customer_id")
+        .repartition(unmerged_partitions(star.spark), "customer_id")
         .select(*in_stores.drop("store_id").columns, F.inline(F.array(*places)))
         .groupBy("customer_id", "geo_level", *GEOGRAPHY, "month_start")
         .agg(

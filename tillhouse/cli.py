@@ -16,7 +16,7 @@ from tillhouse.plans.rebuild import STAGES, rebuild
 from tillhouse.reports.publishing import publish_views, share_views
 from tillhouse.rules import DEFAULT_CALENDAR, Calendar
 from tillhouse.schemas import RAW_SCHEMA, STORE_REGIONS_SCHEMA
-from tillhouse.session import session_builder, size_shuffles
+from tillhouse.session import session_builder, size_shuffles, size_tasks
 from tillhouse.sources.files import bytes_under
 from tillhouse.sources.folder import TableFolder
 from tillhouse.sources.inputs import read_hand_kept
@@ -27,7 +27,9 @@ from tillhouse.warehouse.star import StoredStar
 
 def _session_for(input_path: str) -> SparkSession:
     spark = session_builder().getOrCreate()
-    size_shuffles(spark, bytes_under(spark, input_path))
+    input_bytes = bytes_under(spark, input_path)
+    size_shuffles(spark, input_bytes)
+    size_tasks(spark, input_bytes)
     return spark
 
 

@@ -13,10 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _OWN_PARTITIONS_SETTING = "spark.tillhouse.sizedPartitions"
+TASK_BYTES_SETTING = "spark.tillhouse.inputBytesPerTask"
+_SPLIT_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_SPLIT_SETTING = "spark.tillhouse.sizedInitialPartitions"
+_TASK_LIMIT_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 # This much Parquet is about two million lines, or a gigabyte of full rows in memory.
 INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
 
+# About a quarter of a million lines, which grow to eight times this size in a shuffle.
+DEFAULT_TASK_BYTES = 8 * 1024 * 1024
+
 # Results do not depend on these; they suit unattended jobs and make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,6 +63,32 @@ def shuffles_are_open(spark: SparkSession) -> bool:
     return spark.conf.get(PARTITIONS_SETTING, None) in (None, own_choice)
 
 
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Let a larger table of sales lines make more tasks, not larger ones.
+
+    Lines take twenty times the room in memory that they take as Parquet, so Spark's own limits
+    in bytes would give a task millions of them. Shuffles therefore start with a partition per
+    ``spark.tillhouse.inputBytesPerTask``, and scans and merged partitions aim at twice that size.
+    Each of these three settings of Spark is left alone if the user has chosen it.
+    """
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    for setting in _TASK_LIMIT_SETTINGS:
+        if input_bytes > task_bytes and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, 2 * task_bytes)
+    earlier = spark.conf.get(_SPLIT_SETTING, None)
+    if earlier in (None, spark.conf.get(_OWN_SPLIT_SETTING, None)):
+        least = int(spark.conf.get(PARTITIONS_SETTING))
+        split = max(least, int(earlier or 0), input_bytes // task_bytes)
+        if earlier or split > least:
+            for setting in (_OWN_SPLIT_SETTING, _SPLIT_SETTING):
+                spark.conf.set(setting, split)
+
+
+def unmerged_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get(_SPLIT_SETTING, None) or spark.conf.get(PARTITIONS_SETTING))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""

@@ -45,9 +45,11 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
 
 
 def bytes_under(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+    """The size of a file, of all files in a folder, or of all that a pattern matches."""
     file_system, location = _located(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    found = [] if file_system.exists(location) else _matches(spark, path)
+    places = [match.getPath() for match in found] or [location]
+    return sum(file_system.getContentSummary(place).getLength() for place in places)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.session import shuffles_are_open, size_shuffles
+from tillhouse.session import shuffles_are_open, size_shuffles, size_tasks
 from tillhouse.sources.files import bytes_under
 
 
@@ -20,9 +20,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str, schema: str) -> D
     return rows
 
 
+def _read_lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    rows = read_input(spark, data_dir, table, schema)
+    size_tasks(spark, bytes_under(spark, input_path(data_dir, table)))
+    return rows
+
+
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales extract: 36 text columns, one row per delivered copy of a line."""
-    return read_input(spark, data_dir, "pos_lines", schemas.RAW_SCHEMA)
+    return _read_lines(spark, data_dir, "pos_lines", schemas.RAW_SCHEMA)
 
 
 def read_extract_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def read_extract_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till messages, each a new line or a later version of one."""
-    return read_input(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
+    return _read_lines(spark, data_dir, "pos_feed", schemas.FEED_SCHEMA)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 2**30) -> DataFrame:
