@@ -1,8 +1,10 @@
 """An input that is large for its session is split, so that no task gets a large share of it."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import data_folder, line, message, priced
@@ -50,6 +52,14 @@ def outgrown(spark, data_dir):
     return outgrown_by(data_dir, spark)
 
 
+def most_rows_of_a_task(folder: Path, table: str) -> int:
+    """The most rows that one task wrote to a table, by the task numbers in its file names."""
+    rows = Counter()
+    for file in folder.glob(f"{table}/**/part-*.parquet"):
+        rows[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return max(rows.values())
+
+
 def test_task_sizes_that_the_user_chose_are_kept(outgrown, data_dir):
     chosen = {SPLIT_SETTING: "3", "spark.sql.files.maxPartitionBytes": "1g"}
     for name, value in chosen.items():
@@ -73,3 +83,10 @@ def test_the_drilldown_keeps_its_customers_in_small_tasks(outgrown, data_dir):
         result.collect()
     assert max(tasks) == 12
     assert_as_defined(result, "profit_drilldown", data_dir)
+
+
+def test_a_fact_refresh_stores_lines_and_facts_in_small_tasks(outgrown, data_dir, tmp_path):
+    facts = all_queries()["incremental_fact_refresh"](outgrown, data_dir, str(tmp_path), batches=1)
+    assert most_rows_of_a_task(tmp_path, "updates/*/lines/snapshot-*") < LINES / 4
+    assert most_rows_of_a_task(tmp_path, "fact_sales") < LINES / 4
+    assert_as_defined(facts, "incremental_fact_refresh", data_dir)
