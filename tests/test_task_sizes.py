@@ -90,3 +90,16 @@ def test_a_fact_refresh_stores_lines_and_facts_in_small_tasks(outgrown, data_dir
     assert most_rows_of_a_task(tmp_path, "updates/*/lines/snapshot-*") < LINES / 4
     assert most_rows_of_a_task(tmp_path, "fact_sales") < LINES / 4
     assert_as_defined(facts, "incremental_fact_refresh", data_dir)
+
+
+@pytest.fixture(scope="module")
+def published(spark, data_dir, tmp_path_factory):
+    """A session that has cleaned the lines, built their star and published it, and the folder."""
+    session, folder = outgrown_by(data_dir, spark), tmp_path_factory.mktemp("published")
+    all_queries()["publish_report_views"](session, data_dir, str(folder))
+    return session, folder
+
+
+def test_lines_are_joined_to_their_customers_in_small_tasks(published):
+    _, folder = published
+    assert most_rows_of_a_task(folder, "sales_clean") < LINES / 4
