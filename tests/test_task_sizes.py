@@ -103,3 +103,9 @@ def published(spark, data_dir, tmp_path_factory):
 def test_lines_are_joined_to_their_customers_in_small_tasks(published):
     _, folder = published
     assert most_rows_of_a_task(folder, "sales_clean") < LINES / 4
+
+
+def test_an_upsert_sorts_its_lines_in_small_tasks(outgrown, data_dir, tmp_path):
+    lines = all_queries()["merge_feed_upsert"](outgrown, data_dir, str(tmp_path), batches=1)
+    assert most_rows_of_a_task(tmp_path, "staged_lines/snapshot-*") < LINES / 4
+    assert_as_defined(lines, "merge_feed_upsert", data_dir)
