@@ -109,3 +109,12 @@ def test_an_upsert_sorts_its_lines_in_small_tasks(outgrown, data_dir, tmp_path):
     lines = all_queries()["merge_feed_upsert"](outgrown, data_dir, str(tmp_path), batches=1)
     assert most_rows_of_a_task(tmp_path, "staged_lines/snapshot-*") < LINES / 4
     assert_as_defined(lines, "merge_feed_upsert", data_dir)
+
+
+def test_versions_of_lines_are_compared_in_small_tasks(outgrown, data_dir):
+    outgrown.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    result = all_queries()["restated_months"](outgrown, data_dir)
+    with tasks_per_stage(outgrown) as tasks:
+        result.collect()
+    assert max(tasks) >= 6
+    assert_as_defined(result, "restated_months", data_dir)
