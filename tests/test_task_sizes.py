@@ -118,3 +118,8 @@ def test_versions_of_lines_are_compared_in_small_tasks(outgrown, data_dir):
         result.collect()
     assert max(tasks) >= 6
     assert_as_defined(result, "restated_months", data_dir)
+
+
+def test_a_build_lays_out_its_facts_in_small_tasks(published):
+    _, folder = published
+    assert most_rows_of_a_task(folder, "fact_sales") < LINES / 4
