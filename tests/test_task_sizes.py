@@ -123,3 +123,11 @@ def test_versions_of_lines_are_compared_in_small_tasks(outgrown, data_dir):
 def test_a_build_lays_out_its_facts_in_small_tasks(published):
     _, folder = published
     assert most_rows_of_a_task(folder, "fact_sales") < LINES / 4
+
+
+def test_a_published_view_is_worked_out_in_small_tasks(published, data_dir):
+    session, _ = published
+    view = session.table("v_customer_rfm")
+    tasks = Counter(row.task for row in view.selectExpr("*", "spark_partition_id() task").collect())
+    assert max(tasks.values()) < tasks.total() / 4
+    assert_as_defined(view, "v_customer_rfm", data_dir)
