@@ -131,3 +131,15 @@ def test_a_published_view_is_worked_out_in_small_tasks(published, data_dir):
     tasks = Counter(row.task for row in view.selectExpr("*", "spark_partition_id() task").collect())
     assert max(tasks.values()) < tasks.total() / 4
     assert_as_defined(view, "v_customer_rfm", data_dir)
+
+
+def test_conflicts_are_scanned_and_counted_in_small_tasks(spark, data_dir, tmp_path):
+    lines = pq.read_table(Path(data_dir, "pos_lines.parquet"))
+    pq.write_table(lines, tmp_path / "pos_lines.parquet", row_group_size=LINES // 12)
+    session = outgrown_by(str(tmp_path), spark)
+    result = all_queries()["attribute_conflicts"](session, str(tmp_path))
+    with tasks_per_stage(session) as tasks:
+        result.collect()
+    assert read_extract(session, str(tmp_path)).rdd.getNumPartitions() >= 6
+    assert len([count for count in tasks if count >= 4]) >= 2
+    assert_as_defined(result, "attribute_conflicts", data_dir)
